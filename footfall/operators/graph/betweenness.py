@@ -4,7 +4,7 @@ Seen from a root, every node hands one unit of credit, and all that it received,
 one step nearer the root. An edge's betweenness is half of what crosses it over all roots.
 """
 
-from enum import Enum
+from enum import StrEnum
 from functools import partial
 from math import ceil
 
@@ -22,7 +22,7 @@ from footfall.plans.staging import materialize, union_all
 _WATCHED_SHARE = 0.01
 
 
-class Split(Enum):
+class Split(StrEnum):
     """How a node divides its credit among its parents."""
 
     EQUAL = "equal"

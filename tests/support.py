@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,14 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_rows(result, rows)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     plain = [_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
