@@ -65,21 +65,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         SharedPath(spark, own_folder).delete()
 
 
+def write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder that no other job watches, and return a scan of it."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of an intermediate table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_scan(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the intermediate tables that it needed."""
     path = scratch_path(spark, "table")
     with scratch_scope(spark):
-        rows = build()
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return write_and_scan(build(), path)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

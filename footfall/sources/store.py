@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.plans.ordering import top_per_group
-from footfall.plans.staging import union_all
+from footfall.plans.staging import union_all, write_and_scan
 from footfall.sources.files import SharedPath
 
 # A table that has grown to more folders than this is rewritten as one.
@@ -135,10 +135,9 @@ class Commit:
         self, name: str, rows: DataFrame, schema: StructType, key: list[str]
     ) -> DataFrame:
         part = self._new_part(name)
-        folder = f"{self.store.path}/{part}"
-        rows.write.parquet(folder)
+        written = write_and_scan(rows, f"{self.store.path}/{part}")
         parts = [*self.tables.get(name, {}).get("parts", []), part]
         self.tables[name] = {"schema": schema.jsonValue(), "key": key, "parts": parts}
         if len(parts) > MAX_PARTS:
             self.replace(name, self.read(name))
-        return self.store.spark.read.schema(rows.schema).parquet(folder)
+        return written
