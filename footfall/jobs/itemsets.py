@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.baskets import as_lists, baskets_of, larger_than, state_baskets
+from footfall.operators.baskets import as_lists, baskets_of, large_baskets, large_state_baskets
 from footfall.operators.itemsets import frequent_itemsets, in_report_order, son_candidates
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
@@ -42,19 +42,18 @@ def mine_each_state(
     spark: SparkSession, threshold: int, support: int, pairs: str, businesses: str, output: str
 ) -> DataFrame:
     """Mine the large baskets of all states in one run and write one folder per state."""
-    baskets = state_baskets(
+    baskets = large_state_baskets(
         read_csv_records(spark, pairs, schemas.PAIR),
         read_json_records(spark, businesses, schemas.BUSINESS),
+        threshold,
     )
-    large = larger_than(materialize(baskets), threshold)
-    frequent = materialize(frequent_itemsets(large, support, scope=["state"]))
+    frequent = materialize(frequent_itemsets(baskets, support, scope=["state"]))
     write_json(in_report_order(frequent, ["state"]), output, partition_by=["state"])
     return frequent
 
 
 def _large_baskets(spark: SparkSession, threshold: int, pairs: str) -> DataFrame:
-    baskets = baskets_of(read_csv_records(spark, pairs, schemas.PAIR))
-    return larger_than(materialize(baskets), threshold)
+    return large_baskets(read_csv_records(spark, pairs, schemas.PAIR), threshold)
 
 
 def _mine_in_two_passes(baskets: DataFrame, support: int, chunks: int, output: str) -> DataFrame:

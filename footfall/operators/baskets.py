@@ -9,23 +9,38 @@ from footfall.functions.reviews import state_code
 from footfall.operators.rankings import business_categories
 from footfall.plans.joins import attach
 from footfall.plans.staging import materialize
+from footfall.sources.schemas import PAIR_KEY
 
 # The basket and item columns of each case: businesses by user, and users by business.
 CASES = {1: ("user_id", "business_id"), 2: ("business_id", "user_id")}
 
 
+def distinct_pairs(rows: DataFrame) -> DataFrame:
+    """Each user and business pair once, without null ids."""
+    return rows.select(*PAIR_KEY).where("user_id IS NOT NULL AND business_id IS NOT NULL").distinct()
+
+
 def baskets_of(pairs: DataFrame, case: int = 1) -> DataFrame:
     """The baskets of user and business pairs, in the orientation that ``case`` names."""
     if case not in CASES:
         raise ValueError(f"unknown case {case!r}: 1 mines businesses and 2 mines users")
     basket, item = CASES[case]
-    return pairs.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna().distinct()
+    return distinct_pairs(pairs).selectExpr(f"{basket} AS basket", f"{item} AS item")
+
 
+def larger_than(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The rows whose non-null ``key`` has strictly more than ``size`` of them."""
+    large = rows.groupBy(key).count().where(f"count > {size}").select(key)
+    return attach(rows, large, key, "semi")
 
-def larger_than(baskets: DataFrame, size: int) -> DataFrame:
-    """The rows of the baskets with strictly more than ``size`` items."""
-    large = baskets.groupBy("basket").count().where(f"count > {size}").select("basket")
-    return attach(baskets, large, "basket", "semi")
+
+def large_baskets(pairs: DataFrame, size: int) -> DataFrame:
+    """The baskets of the users with strictly more than ``size`` distinct businesses.
+
+    Most users have too few rows even with their repeats, and are left out before the costly step.
+    """
+    baskets = baskets_of(larger_than(pairs, "user_id", size))
+    return larger_than(materialize(baskets), "basket", size)
 
 
 def as_lists(baskets: DataFrame) -> DataFrame:
@@ -38,15 +53,15 @@ def as_lists(baskets: DataFrame) -> DataFrame:
 def pairs_by_state(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
     """Distinct ``(state, user_id, business_id)`` of the listed businesses that name a state."""
     states = businesses.select("business_id", state_code().alias("state")).dropna()
-    distinct_pairs = pairs.select("user_id", "business_id").dropna().distinct()
-    return distinct_pairs.join(states, "business_id").select("state", "user_id", "business_id")
+    return distinct_pairs(pairs).join(states, "business_id").select("state", *PAIR_KEY)
 
 
-def state_baskets(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
-    """``(state, basket, item)``: a user has one basket of businesses in each state."""
-    return pairs_by_state(pairs, businesses).selectExpr(
+def large_state_baskets(pairs: DataFrame, businesses: DataFrame, size: int) -> DataFrame:
+    """``(state, basket, item)``: like :func:`large_baskets`, with a basket per user and state."""
+    baskets = pairs_by_state(larger_than(pairs, "user_id", size), businesses).selectExpr(
         "state", "concat_ws(':', length(state), state, user_id) AS basket", "business_id AS item"
     )
+    return larger_than(materialize(baskets), "basket", size)
 
 
 def category_baskets(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

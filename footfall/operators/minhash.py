@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.operators.copies import copy_groups, originals_only
 from footfall.operators.overlap import KEY_PAIR, compare_sized, jaccard_pairs, suffixed
 from footfall.plans.joins import attach, tiled_join
-from footfall.plans.staging import materialize, side_by_side, union_all
+from footfall.plans.staging import materialize, side_by_side
 
 SEED = 20_240_101
 HASH_FUNCTION = "xxhash64(xxhash64(seed, member), position)"
@@ -29,6 +30,15 @@ class Layout:
         """The length of signature that the layout needs."""
         return self.n_bands * self.n_rows
 
+    def buckets(self, signature: str) -> str:
+        """SQL for the array of a signature's buckets. No two bands or layouts share a bucket."""
+        bands = (range(first, first + self.n_rows) for first in range(0, self.n_hashes, self.n_rows))
+        hashed = (
+            f"xxhash64({self.n_bands}, {rows[0]}, {', '.join(f'{signature}[{n}]' for n in rows)})"
+            for rows in bands
+        )
+        return f"array({', '.join(hashed)})"
+
 
 DEFAULT_LAYOUT = Layout()
 
@@ -46,15 +56,12 @@ def signatures(sets: DataFrame, n_hashes: int, seed: int = SEED) -> DataFrame:
 def band_buckets(signed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """``(key, size, layout, bucket, n_sets)`` for the buckets that hold more than one set.
 
-    ``layout`` is the index into ``layouts``; a bucket belongs to one band of one layout.
+    ``layout`` is the index into ``layouts``.
     """
-    bands = ", ".join(
-        f"{index}, xxhash64({index}, {band}, slice(signature, {band * each.n_rows + 1}, {each.n_rows}))"
-        for index, each in enumerate(layouts)
-        for band in range(each.n_bands)
-    )
-    n_bands = sum(each.n_bands for each in layouts)
-    buckets = signed.selectExpr("key", "size", f"stack({n_bands}, {bands}) AS (layout, bucket)")
+    per_layout = ", ".join(each.buckets("signature") for each in layouts)
+    buckets = signed.selectExpr(
+        "key", "size", f"posexplode(array({per_layout})) AS (layout, buckets)"
+    ).selectExpr("key", "size", "layout", "explode(buckets) AS bucket")
     shared = buckets.groupBy("bucket").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1")
     return attach(buckets, shared, "bucket")
 
@@ -98,53 +105,77 @@ def similar_pairs(sets: DataFrame, threshold: float, layout: Layout = DEFAULT_LA
     return found.unionByName(among_crowded.select(*found.columns)).distinct()
 
 
-def recall_report(sets: DataFrame, threshold: float, layouts: Sequence[Layout]) -> DataFrame:
-    """For each layout: the candidates it costs, and its recall beside what theory expects.
+def count_candidates(buckets: DataFrame) -> DataFrame:
+    """``(layout, n_candidates)``: how many pairs :func:`bucket_pairs` would return.
 
-    Copies agree in every band, so pairs of originals are weighted rather than unrolled.
+    Sets that lie in the same crowded buckets form a class. Pairs that share such a bucket are
+    counted by multiplying the sizes of their classes, and only the others are listed.
     """
-    groups = copy_groups(sets)
-    distinct_sets = originals_only(sets, groups)
+    common = ("layout", "bucket", "n_classes")
+    crowds = materialize(
+        buckets.where(f"n_sets > {CROWDED_BUCKET}")
+        .groupBy("layout", "key")
+        .agg(F.expr("sort_array(collect_list(bucket)) AS crowds"))
+    )
+    listed = (
+        bucket_pairs(buckets.where(f"n_sets <= {CROWDED_BUCKET}"))
+        .join(suffixed(crowds, 1, common), ["layout", "key_1"], "left")
+        .join(suffixed(crowds, 2, common), ["layout", "key_2"], "left")
+        .where("arrays_overlap(crowds_1, crowds_2) IS NOT TRUE")
+        .selectExpr("layout", "1L AS n")
+    )
+    classes = crowds.groupBy("layout", "crowds").count().withColumn("bucket", F.explode("crowds"))
+    classes = attach(classes, classes.groupBy("bucket").count().toDF("bucket", "n_classes"), "bucket")
+    first, second = (suffixed(classes, side, common) for side in (1, 2))
+    n_pairs = "IF(crowds_1 = crowds_2, count_1 * (count_1 - 1) DIV 2, count_1 * count_2) AS n"
+    multiplied = (
+        tiled_join(first, second, on=["layout", "bucket"], size="n_classes", salt="crowds_2")
+        .where("crowds_1 <= crowds_2 AND bucket = array_min(array_intersect(crowds_1, crowds_2))")
+        .selectExpr("layout", n_pairs)
+    )
+    return listed.union(multiplied).groupBy("layout").agg(F.expr("sum(n) AS n_candidates"))
 
-    def find_candidates() -> DataFrame:
-        signed = materialize(signatures(distinct_sets, max(each.n_hashes for each in layouts)))
-        return bucket_pairs(band_buckets(signed, layouts))
 
-    true_pairs, candidates = side_by_side(
-        sets.sparkSession, lambda: jaccard_pairs(distinct_sets, threshold), find_candidates
+def recall_report(sets: DataFrame, threshold: float, layouts: Sequence[Layout]) -> DataFrame:
+    """For each layout: the candidates it costs, and its recall beside what theory expects."""
+    spark = sets.sparkSession
+    signed = materialize(signatures(sets, max(each.n_hashes for each in layouts)))
+    true_pairs, costs = side_by_side(
+        spark,
+        lambda: _weighted_similar_pairs(sets, threshold),
+        lambda: dict(count_candidates(band_buckets(signed, layouts)).collect()),
     )
-    every_layout = f"explode(sequence(0, {len(layouts) - 1})) AS layout"
+
+    def figures(index: int, layout: Layout) -> str:
+        chance = f"1 - pow(1 - pow(similarity, {layout.n_rows}), {layout.n_bands})"
+        return f"""
+            struct({layout.n_bands} AS n_bands, {layout.n_rows} AS n_rows,
+                   coalesce(sum(n), 0) AS n_true, sum(n * ({chance})) / sum(n) AS expected_recall,
+                   {costs.get(index, 0)}L AS n_candidates,
+                   coalesce(sum(n) FILTER (WHERE is_found[{index}]), 0) AS n_found)
+        """
+
+    per_layout = ", ".join(each.buckets("signature") for each in layouts)
+    banded = signed.selectExpr("key", f"array({per_layout}) AS buckets")
+    return (
+        true_pairs.join(suffixed(banded, 1), "key_1")
+        .join(suffixed(banded, 2), "key_2")
+        .withColumn("is_found", F.zip_with("buckets_1", "buckets_2", F.arrays_overlap))
+        .selectExpr(f"array({', '.join(starmap(figures, enumerate(layouts)))}) AS layouts")
+        .select(F.inline("layouts"))
+        .withColumn("recall", F.try_divide("n_found", "n_true"))
+    )
+
+
+def _weighted_similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(key_1, key_2, similarity, n)``: one row for the ``n`` pairs among two groups of copies."""
+    groups = copy_groups(sets)
     weights = groups.where("key = original").select("key", "n_copies")
-    between_groups = (
-        true_pairs.selectExpr(*KEY_PAIR, "similarity", every_layout)
-        .join(candidates, ["layout", *KEY_PAIR], "full")
+    between = (
+        jaccard_pairs(originals_only(sets, groups), threshold)
         .join(suffixed(weights, 1), "key_1")
         .join(suffixed(weights, 2), "key_2")
-        .selectExpr(
-            "layout", "similarity", "n_bands > 0 AS is_candidate", "n_copies_1 * n_copies_2 AS n"
-        )
-    )
-    within_groups = weights.agg(F.expr("sum(n_copies * (n_copies - 1) DIV 2) AS n")).selectExpr(
-        every_layout, "1D AS similarity", "true AS is_candidate", "coalesce(n, 0) AS n"
-    )
-    return (
-        union_all([between_groups, within_groups])
-        .withColumn("n_bands", F.lit([each.n_bands for each in layouts])[F.col("layout")])
-        .withColumn("n_rows", F.lit([each.n_rows for each in layouts])[F.col("layout")])
-        .groupBy("n_bands", "n_rows")
-        .agg(
-            F.expr("sum(n) FILTER (WHERE similarity IS NOT NULL) AS n_true"),
-            F.expr("sum(n * (1 - pow(1 - pow(similarity, n_rows), n_bands))) AS n_expected"),
-            F.expr("sum(n) FILTER (WHERE is_candidate) AS n_candidates"),
-            F.expr("sum(n) FILTER (WHERE is_candidate AND similarity IS NOT NULL) AS n_found"),
-        )
-        .selectExpr(
-            "n_bands",
-            "n_rows",
-            "n_true",
-            "try_divide(n_expected, n_true) AS expected_recall",
-            "n_candidates",
-            "n_found",
-            "try_divide(n_found, n_true) AS recall",
-        )
+        .selectExpr(*KEY_PAIR, "similarity", "n_copies_1 * n_copies_2 AS n")
     )
+    within = weights.where("n_copies > 1")
+    return between.union(within.selectExpr("key", "key", "1D", "n_copies * (n_copies - 1) DIV 2"))

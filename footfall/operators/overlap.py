@@ -6,7 +6,7 @@ members from rare to popular and match sets on their rarer members only: two set
 enough must meet there (prefix filtering; Chaudhuri et al. 2006, Xiao et al. 2008).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.ratings import PairSums
@@ -79,49 +79,27 @@ def overlap_pairs(
     n_aside = min(min_shared - 1, MAX_SET_ASIDE)
     rows = sets if sums else sets.withColumn("value", F.lit(True))
     rows = rows.join(_shared_members(sets, touched), "member")
-    heads = (
-        top_per_group(rows, ["key"], [F.desc("code")], n_aside + 1)
-        .groupBy("key")
-        .agg(
-            F.expr(f"max(code) FILTER (WHERE position > {n_aside}) AS boundary"),
-            F.expr(
-                f"collect_list(struct(code, value)) FILTER (WHERE position <= {n_aside}) AS aside"
-            ),
-        )
-        .where("boundary IS NOT NULL")
-    )
-    heads = _number_sets(heads, touched)
-    rows = rows.join(heads, "key").select("code", "n_sets", "id", "is_touched", "boundary", "value")
+    heads = _number_sets(_put_aside(rows, n_aside), touched)
+    rows = rows.join(heads, "key").drop("key", "member", "aside")
+    x, y = F.col("value_x"), F.col("value_y")
+    # Each bit that only x's mask has stands for a member that x put aside and y lacks.
+    headroom = F.expr(f"{n_aside} - bit_count(mask_x & ~mask_y) AS headroom")
     matched = (
         _match_members(rows.where("code <= boundary"), rows)
         .where("boundary_x > boundary_y OR (boundary_x = boundary_y AND id_x > id_y)")
-        .groupBy("id_x", "id_y")
-        .agg(
-            F.expr("count(*) AS n_matched"),
-            *(
-                F.sum(term(F.col("value_x"), F.col("value_y"))).alias(name)
-                for name, term in sums.items()
-            ),
-        )
+        .groupBy("id_x", "id_y", headroom)
+        .agg(F.expr("count(*) AS n_matched"), *(F.sum(sums[name](x, y)).alias(name) for name in sums))
+        .where(f"n_matched + headroom >= {min_shared}")
     )
     lists = heads.selectExpr("id", "key", "aside.code AS codes", "map_from_entries(aside) AS values")
-    completed = (
-        matched.where(f"n_matched >= {min_shared - n_aside}")
-        .join(suffixed(lists, "x"), "id_x")
+    pairs = (
+        matched.join(suffixed(lists, "x"), "id_x")
         .join(suffixed(lists, "y"), "id_y")
         .withColumn("also", F.array_intersect("codes_x", "codes_y"))
+        .withColumn("n_shared", F.expr("n_matched + size(also)"))
+        .where(f"n_shared >= {min_shared}")
     )
-
-    def completed_sum(name: str):
-        x, y, term = F.col("values_x"), F.col("values_y"), sums[name]
-        return F.aggregate("also", name, lambda total, code: total + term(x[code], y[code]))
-
-    return completed.select(
-        F.expr("least(key_x, key_y) AS key_1"),
-        F.expr("greatest(key_x, key_y) AS key_2"),
-        F.expr("n_matched + size(also) AS n_shared"),
-        *(completed_sum(name).alias(name) for name in sums),
-    ).where(f"n_shared >= {min_shared}")
+    return pairs.select(*_ordered_keys(), "n_shared", *_completed_sums(sums))
 
 
 def jaccard_pairs(sets: DataFrame, threshold: float, touched: DataFrame | None = None) -> DataFrame:
@@ -138,25 +116,7 @@ def jaccard_pairs(sets: DataFrame, threshold: float, touched: DataFrame | None =
         raise ValueError("threshold must lie above 0 and at most at 1")
     tier = F.expr(f"shiftright(code, {_SERIAL_BITS}) * 16 + code % 16")
     rows = sets.join(_shared_members(sets, touched), "member", "left").withColumn("tier", tier)
-    at_or_above = F.sum("count").over(Window.partitionBy("key").orderBy(F.desc_nulls_last("tier")))
-
-    def last_tier(share: float) -> str:
-        return f"max(tier) FILTER (WHERE at_or_above >= {share - _SLACK}D * size)"
-
-    heads = (
-        rows.groupBy("key", "tier")
-        .count()
-        .withColumns(
-            {"at_or_above": at_or_above, "size": F.sum("count").over(Window.partitionBy("key"))}
-        )
-        .groupBy("key", "size")
-        .agg(
-            F.expr(f"{last_tier(threshold)} AS as_larger"),
-            F.expr(f"{last_tier(2 * threshold / (1 + threshold))} AS as_smaller"),
-        )
-        .where("as_larger IS NOT NULL")
-    )
-    heads = _number_sets(heads, touched)
+    heads = _number_sets(_last_tiers(rows, threshold), touched)
     rows = materialize(rows.where("code IS NOT NULL").join(heads, "key").drop("key", "member"))
     columns = ("code", "n_sets", "id", "is_touched", "size")
     candidates = (
@@ -174,13 +134,8 @@ def jaccard_pairs(sets: DataFrame, threshold: float, touched: DataFrame | None =
         compared.where(F.col("similarity") >= threshold)
         .join(heads.selectExpr("id AS key_1", "key AS key_x"), "key_1")
         .join(heads.selectExpr("id AS key_2", "key AS key_y"), "key_2")
-        .selectExpr(
-            "least(key_x, key_y) AS key_1",
-            "greatest(key_x, key_y) AS key_2",
-            "n_shared",
-            "size_1 + size_2 - n_shared AS n_either",
-            "similarity",
-        )
+        .withColumn("n_either", F.expr("size_1 + size_2 - n_shared"))
+        .select(*_ordered_keys(), "n_shared", "n_either", "similarity")
     )
 
 
@@ -238,6 +193,58 @@ def _shared_members(sets: DataFrame, touched: DataFrame | None) -> DataFrame:
     return materialize(counts.withColumn("code", F.expr(code)))
 
 
+def _put_aside(rows: DataFrame, n_aside: int) -> DataFrame:
+    """``(key, aside, mask, boundary)``: a set's most popular members, listed and hashed to bits."""
+    is_aside = f"FILTER (WHERE position <= {n_aside})"
+    return (
+        top_per_group(rows, ["key"], [F.desc("code")], n_aside + 1)
+        .groupBy("key")
+        .agg(
+            F.expr(f"collect_list(struct(code, value)) {is_aside} AS aside"),
+            F.expr(f"coalesce(bit_or(shiftleft(1L, hash(code) & 63)) {is_aside}, 0) AS mask"),
+            F.expr(f"max(code) FILTER (WHERE position > {n_aside}) AS boundary"),
+        )
+        .where("boundary IS NOT NULL")
+    )
+
+
+def _completed_sums(sums: PairSums) -> list[Column]:
+    """The sums with the terms of ``also`` added, as a generator so that no filter repeats it."""
+    if not sums:
+        return []
+
+    def add_terms(totals: Column, code: Column) -> Column:
+        x, y = F.col("values_x")[code], F.col("values_y")[code]
+        return F.struct(*((totals[name] + term(x, y)).alias(name) for name, term in sums.items()))
+
+    return [F.inline(F.array(F.aggregate("also", F.struct(*sums), add_terms)))]
+
+
+def _last_tiers(rows: DataFrame, threshold: float) -> DataFrame:
+    """``(key, size, as_larger, as_smaller)``: up to which tier a set is joined on, in each role."""
+    of_set = Window.partitionBy("key")
+
+    def last_tier(share: float) -> str:
+        return f"max(tier) FILTER (WHERE at_or_above >= {share - _SLACK}D * size)"
+
+    return (
+        rows.groupBy("key", "tier")
+        .count()
+        .withColumn("at_or_above", F.sum("count").over(of_set.orderBy(F.desc_nulls_last("tier"))))
+        .withColumn("size", F.sum("count").over(of_set))
+        .groupBy("key", "size")
+        .agg(
+            F.expr(f"{last_tier(threshold)} AS as_larger"),
+            F.expr(f"{last_tier(2 * threshold / (1 + threshold))} AS as_smaller"),
+        )
+        .where("as_larger IS NOT NULL")
+    )
+
+
+def _ordered_keys() -> list[Column]:
+    return [F.expr("least(key_x, key_y) AS key_1"), F.expr("greatest(key_x, key_y) AS key_2")]
+
+
 def _number_sets(heads: DataFrame, touched: DataFrame | None) -> DataFrame:
     """Add a compact ``id`` and the flag ``is_touched`` to a table with one row per set."""
     if touched is None:

@@ -4,12 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.plans.ordering import top_per_group
-from footfall.sources.schemas import PAIR_KEY
-
-
-def distinct_pairs(rows: DataFrame) -> DataFrame:
-    """Each user and business pair once, without null ids."""
-    return rows.select(*PAIR_KEY).where("user_id IS NOT NULL AND business_id IS NOT NULL").distinct()
 
 
 def home_cities(pairs: DataFrame, businesses: DataFrame) -> DataFrame:

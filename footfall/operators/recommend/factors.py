@@ -49,8 +49,14 @@ class FactorModel:
     settings: FactorSettings
 
     @classmethod
-    def train(cls, matrix: RatingMatrix, settings: FactorSettings = DEFAULT_SETTINGS) -> "FactorModel":
-        """Learn the vectors of all users and businesses of ``matrix``."""
+    def train(
+        cls, matrix: RatingMatrix, settings: FactorSettings = DEFAULT_SETTINGS
+    ) -> "FactorModel":
+        """Learn the vectors of all users and businesses of ``matrix``.
+
+        The solver holds all ratings of a code in one task, so a hot id is trained as several
+        shards. Each is a huge random part of its ratings; their vectors agree and are averaged.
+        """
         spark = matrix.ratings.sparkSession
         n_ratings = matrix.totals.n_ratings
         if not n_ratings:
@@ -68,10 +74,16 @@ class FactorModel:
             userCol="user",
             itemCol="business",
             ratingCol="stars",
-        ).fit(matrix.ratings)
-        factors = fitted.userFactors.union(fitted.itemFactors).toDF("code", "factors")
-        vectors = matrix.means.join(factors, "code")
-        return cls(materialize(vectors.select(*_VECTOR_KEY, "n_ratings", "mean", "factors")), settings)
+        ).fit(matrix.sharded_ratings())
+        averages = ", ".join(f"float(avg(features[{axis}]))" for axis in range(settings.rank))
+        vectors = (
+            fitted.userFactors.union(fitted.itemFactors)
+            .withColumnRenamed("id", "code")
+            .join(matrix.shards, "code")
+            .groupBy(*_VECTOR_KEY, "n_ratings", "mean")
+            .agg(F.expr(f"array({averages}) AS factors"))
+        )
+        return cls(materialize(vectors), settings)
 
     @classmethod
     def load(cls, store: Store) -> "FactorModel":

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.reviews import both_ids, review_month
-from footfall.sources.schemas import PAIR_KEY
+from footfall.operators.baskets import distinct_pairs
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 _REGISTER_BITS = 14
@@ -73,9 +73,7 @@ def basket_size_quantiles(
 ) -> DataFrame:
     """Percentiles of the businesses per user and of the users per business."""
     sizes = (
-        pairs.select(*PAIR_KEY)
-        .where("user_id IS NOT NULL AND business_id IS NOT NULL")
-        .distinct()
+        distinct_pairs(pairs)
         .select(both_ids())
         .groupBy("kind", "id")
         .agg(F.expr("count(*) AS size"))

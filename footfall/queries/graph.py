@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.communities import store_user_graph, trace_division
 from footfall.jobs.tracking import track_communities
 from footfall.operators import profiles
+from footfall.operators.baskets import distinct_pairs
 from footfall.operators.graph import divisive, modularity, paths, structure
 from footfall.operators.graph.betweenness import Split, betweenness, estimate_betweenness
 from footfall.operators.graph.components import Graph, label_components, threshold_sweep, with_sizes
@@ -92,14 +93,14 @@ def community_favourites(spark: SparkSession, folder: str) -> DataFrame:
     """The three businesses that most members of each divisive community go to."""
     pairs, businesses = load_tables(spark, folder, "interactions", "businesses")
     members = girvan_newman_communities(spark, folder)
-    return profiles.favourites(members, profiles.distinct_pairs(pairs), businesses, n=3)
+    return profiles.favourites(members, distinct_pairs(pairs), businesses, n=3)
 
 
 def city_modularity(spark: SparkSession, folder: str) -> DataFrame:
     """The modularity of splitting users by home city: how much of the graph geography explains."""
     pairs, businesses = load_tables(spark, folder, "interactions", "businesses")
     edges = _edges(spark, folder)
-    homes = profiles.home_cities(profiles.distinct_pairs(pairs), businesses)
+    homes = profiles.home_cities(distinct_pairs(pairs), businesses)
     labels = (
         structure.degrees(edges)
         .join(homes.withColumnRenamed("user_id", "node"), "node", "left")

@@ -17,6 +17,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops run the same generated code in every pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

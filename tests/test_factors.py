@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from footfall.jobs.prediction import fold_in_users
-from footfall.operators.recommend import retrieval
+from footfall.operators.recommend import matrix, retrieval
 from footfall.operators.recommend.factors import FOLD_IN_PENALTY, FactorModel, FactorSettings
 from footfall.operators.recommend.matrix import dense_ids, translate
 from footfall.queries import ratings, streams
@@ -54,7 +54,9 @@ def model_of(table, users: dict, businesses: dict) -> FactorModel:
     return FactorModel(table(rows, VECTORS), FactorSettings(rank=len(rows[0][-1])))
 
 
-def test_known_pairs_are_predicted_well(spark, folder, error_ratio):
+@pytest.mark.parametrize("shard_ratings", [matrix.SHARD_RATINGS, 80])
+def test_known_pairs_are_predicted_well(spark, folder, error_ratio, shard_ratings, monkeypatch):
+    monkeypatch.setattr(matrix, "SHARD_RATINGS", shard_ratings)
     rows = ratings.als_rating_predictions(spark, folder).collect()
     known = f"SELECT user_id, business_id FROM ({COLD_START_SPLIT}) WHERE kind IN ('warm', 'seen')"
     assert_rows([row[:2] for row in rows], run_sql(folder, known)[1])
