@@ -39,6 +39,11 @@ def clamp(estimate: Column) -> Column:
     return F.when(estimate.isNotNull(), bounded)
 
 
+def summed(sums: PairSums, x: str, y: str) -> list[Column]:
+    """Aggregates: each named term of columns ``x`` and ``y``, added up."""
+    return [F.sum(term(F.col(x), F.col(y))).alias(name) for name, term in sums.items()]
+
+
 def cosine() -> Column:
     """Cosine of two series from their ``MOMENTS``; 0 if either is empty or all zero."""
     return F.expr(
@@ -47,7 +52,7 @@ def cosine() -> Column:
 
 
 def pearson() -> Column:
-    """Correlation of two series from ``n_shared`` and their ``MOMENTS``; null if one is constant."""
+    """Correlation of two series from ``n_shared`` and ``MOMENTS``; null if one is constant."""
     spread_x = "(n_shared * sum_xx - sum_x * sum_x)"
     spread_y = "(n_shared * sum_yy - sum_y * sum_y)"
     return F.expr(

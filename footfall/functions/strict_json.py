@@ -2,6 +2,7 @@
 
 Spark's JSON reader is forgiving: it reads the number 7 as the string "7" and ignores whatever
 follows the first object of a line. Deliveries are judged more strictly, by way of variants.
+An object that has the same key twice is ambiguous and does not parse.
 """
 
 from pyspark.sql import Column
@@ -25,7 +26,8 @@ def parse_value(line: str) -> Column:
     only if the line held exactly one value. A generator keeps later filters from being pushed
     below it, where each of them would parse the line again.
     """
-    return F.expr(f"explode(array(try_parse_json('[' || {line} || ',' || xxhash64({line}) || ']')))")
+    marked = f"concat('[', {line}, ',', xxhash64({line}), ']')"
+    return F.expr(f"explode(array(try_parse_json({marked})))")
 
 
 def object_fields(line: str, parsed: str) -> Column:
@@ -46,8 +48,8 @@ def typed_field(fields: str, field: T.StructField) -> Column:
 def _typed(variant: str, declared: T.DataType) -> str:
     if isinstance(declared, T.StructType):
         members = ", ".join(
-            f"'{field.name}', " + _typed(f"variant_get({variant}, '$.{field.name}')", field.dataType)
-            for field in declared
+            f"'{name}', " + _typed(f"variant_get({variant}, '$.{name}')", declared[name].dataType)
+            for name in declared.names
         )
         accepted, value = "^OBJECT", f"named_struct({members})"
     elif isinstance(declared, T.ArrayType):

@@ -17,7 +17,8 @@ CASES = {1: ("user_id", "business_id"), 2: ("business_id", "user_id")}
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:
     """Each user and business pair once, without null ids."""
-    return rows.select(*PAIR_KEY).where("user_id IS NOT NULL AND business_id IS NOT NULL").distinct()
+    complete = rows.where("user_id IS NOT NULL AND business_id IS NOT NULL")
+    return complete.select(*PAIR_KEY).distinct()
 
 
 def baskets_of(pairs: DataFrame, case: int = 1) -> DataFrame:

@@ -117,8 +117,9 @@ def audit_pairs(tables: Mapping[str, DataFrame], businesses: DataFrame) -> DataF
     )
     complete = "user_id IS NOT NULL AND business_id IS NOT NULL"
     listed = businesses.selectExpr("'business' AS kind", "business_id AS id", "true AS is_listed")
+    both_or_none = (f"IF({complete}, {key}, NULL) AS {key}" for key in PAIR_KEY)
     per_id = (
-        rows.selectExpr("table_name", *(f"IF({complete}, {key}, NULL) AS {key}" for key in PAIR_KEY))
+        rows.selectExpr("table_name", *both_or_none)
         .groupBy("table_name", *PAIR_KEY)
         .agg(F.expr("count(*) AS n_rows"))
         .select("table_name", "n_rows", both_ids())

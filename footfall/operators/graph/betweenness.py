@@ -77,7 +77,9 @@ def top_edges(valued: DataFrame) -> DataFrame:
     return attach(valued, tops, "component").where(f"betweenness >= top * (1 - {kernels.TIE})")
 
 
-def _estimate(edges: DataFrame, nodes: DataFrame, split: Split, n_roots: int, seed: int) -> DataFrame:
+def _estimate(
+    edges: DataFrame, nodes: DataFrame, split: Split, n_roots: int, seed: int
+) -> DataFrame:
     """One sample's estimate. The node that names a component is always in it, so none is empty."""
     drawn = f"pmod(xxhash64({seed}, node), size) < {n_roots} OR node = component"
     roots = nodes.where(drawn).withColumnRenamed("node", "root")
@@ -114,7 +116,8 @@ def _credits(edges: DataFrame, roots: DataFrame | None, split: Split, tilted: bo
     if large is not None:
         of_large = None if roots is None else attach(roots, _names(large), "component", "semi")
         search = partial(_credits_by_joins, split=split, tilted=tilted)
-        credits = credits.unionByName(large.join(in_root_batches(large, of_large, search), EDGE, "left"))
+        by_joins = large.join(in_root_batches(large, of_large, search), EDGE, "left")
+        credits = credits.unionByName(by_joins)
     return credits.groupBy("component", *EDGE).agg(F.expr("coalesce(sum(credit), 0) AS credit"))
 
 

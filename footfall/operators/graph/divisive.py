@@ -155,7 +155,8 @@ def _remove_once(edges: DataFrame, split: Split) -> tuple[DataFrame, DataFrame]:
     nodes = edges.selectExpr(
         "stack(2, src, src_degree, dst, dst_degree) AS (node, degree)", "piece AS component"
     ).distinct()
-    parts = Graph(live, nodes).pieces(live.join(cut, EDGE, "anti")).withColumnRenamed("piece", "part")
+    kept = live.join(cut, EDGE, "anti")
+    parts = Graph(live, nodes).pieces(kept).withColumnRenamed("piece", "part")
     marked = materialize(at_both_ends(edges, parts, "part").join(cut, EDGE, "left"))
 
     from_nodes = (

@@ -33,7 +33,8 @@ class Component:
     def per_node(self, name: str) -> np.ndarray:
         """A node attribute that the edges carry as ``src_name`` and ``dst_name``."""
         values = np.zeros(len(self.names), np.int64)
-        values[self.src], values[self.dst] = self.columns[f"src_{name}"], self.columns[f"dst_{name}"]
+        values[self.src] = self.columns[f"src_{name}"]
+        values[self.dst] = self.columns[f"dst_{name}"]
         return values
 
     def roots(self) -> np.ndarray:
@@ -230,7 +231,7 @@ def _move_nodes(neighbours: list, volumes: list, total_volume: int, labels: list
             ties = defaultdict(int, {own: 0})
             for other, weight in neighbours[node]:
                 ties[labels[other]] += weight
-            gains = {label: tie * total_volume - volume * totals[label] for label, tie in ties.items()}
+            gains = {label: ties[label] * total_volume - volume * totals[label] for label in ties}
             labels[node] = max(gains, key=gains.get)
             totals[labels[node]] += volume
             settled = settled and labels[node] == own

@@ -55,7 +55,7 @@ def louvain_communities(graph: Graph) -> DataFrame:
 
 
 def _cluster(edges: DataFrame, volumes: DataFrame, total_volume: int) -> DataFrame:
-    """``(node, label)`` of weighted edges. Large components are contracted until they fit a task."""
+    """``(node, label)`` of weighted edges. A large component is contracted to fit a task."""
     small, large = tasks.split_by_size(edges)
     labels = tasks.run_kernel(
         tasks.pack(at_both_ends(small, volumes, "volume")),

@@ -43,8 +43,8 @@ def pack(edges: DataFrame, by: Sequence[str] = ("component",)) -> DataFrame:
 
 def deal_roots(packed: DataFrame) -> DataFrame:
     """Repeat each packed component once per ``block`` of its ``roots``, or of all its nodes."""
-    n_roots = "size(roots)" if "roots" in packed.columns else "size(array_union(edges.src, edges.dst))"
-    n_blocks = f"int(ceil({n_roots} * least(size(edges) / {TASK_VISITS}, 1 / {TASK_ROOTS})))"
+    roots = "roots" if "roots" in packed.columns else "array_union(edges.src, edges.dst)"
+    n_blocks = f"int(ceil(size({roots}) * least(size(edges) / {TASK_VISITS}, 1 / {TASK_ROOTS})))"
     blocks = packed.withColumn("n_blocks", F.expr(n_blocks)).withColumn(
         "block", F.expr("explode(sequence(0, n_blocks - 1))")
     )

@@ -153,7 +153,7 @@ def _frequent_pairs(
 
 
 def _first_tails(pairs: DataFrame, covers: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """For each item and basket of it: the commoner items there that it forms frequent pairs with."""
+    """For each basket of each item: the commoner items there that it forms frequent pairs with."""
     tails = (
         pairs.selectExpr(*scope, "array(rarer.item) AS prefix", "rarer.key", "other")
         .join(covers, "key")

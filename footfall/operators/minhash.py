@@ -1,4 +1,4 @@
-"""MinHash signatures and banded locality-sensitive hashing (Broder 1997; Indyk and Motwani 1998)."""
+"""MinHash and banded locality-sensitive hashing (Broder 1997; Indyk and Motwani 1998)."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,10 +32,10 @@ class Layout:
 
     def buckets(self, signature: str) -> str:
         """SQL for the array of a signature's buckets. No two bands or layouts share a bucket."""
-        bands = (range(first, first + self.n_rows) for first in range(0, self.n_hashes, self.n_rows))
+        values = [f"{signature}[{position}]" for position in range(self.n_hashes)]
         hashed = (
-            f"xxhash64({self.n_bands}, {rows[0]}, {', '.join(f'{signature}[{n}]' for n in rows)})"
-            for rows in bands
+            f"xxhash64({self.n_bands}, {first}, {', '.join(values[first : first + self.n_rows])})"
+            for first in range(0, self.n_hashes, self.n_rows)
         )
         return f"array({', '.join(hashed)})"
 
@@ -66,6 +66,21 @@ def band_buckets(signed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return attach(buckets, shared, "bucket")
 
 
+def band_loads(signed: DataFrame, layout: Layout) -> DataFrame:
+    """Per band: its buckets, the largest one's size and the pairs that listing them would cost."""
+    return (
+        signed.selectExpr(f"posexplode({layout.buckets('signature')}) AS (band, bucket)")
+        .groupBy("band", "bucket")
+        .agg(F.expr("count(*) AS n_sets"))
+        .groupBy("band")
+        .agg(
+            F.expr("count(*) AS n_buckets"),
+            F.expr("max(n_sets) AS largest_bucket"),
+            F.expr("sum(n_sets * (n_sets - 1) DIV 2) AS n_pairs"),
+        )
+    )
+
+
 def bucket_pairs(buckets: DataFrame) -> DataFrame:
     """``(layout, key_1, key_2, size_1, size_2, n_bands)`` of the sets that share a bucket."""
     first = suffixed(buckets, 1, ("bucket", "n_sets", "layout"))
@@ -125,7 +140,8 @@ def count_candidates(buckets: DataFrame) -> DataFrame:
         .selectExpr("layout", "1L AS n")
     )
     classes = crowds.groupBy("layout", "crowds").count().withColumn("bucket", F.explode("crowds"))
-    classes = attach(classes, classes.groupBy("bucket").count().toDF("bucket", "n_classes"), "bucket")
+    per_bucket = classes.groupBy("bucket").agg(F.expr("count(*) AS n_classes"))
+    classes = attach(classes, per_bucket, "bucket")
     first, second = (suffixed(classes, side, common) for side in (1, 2))
     n_pairs = "IF(crowds_1 = crowds_2, count_1 * (count_1 - 1) DIV 2, count_1 * count_2) AS n"
     multiplied = (

@@ -9,7 +9,7 @@ enough must meet there (prefix filtering; Chaudhuri et al. 2006, Xiao et al. 200
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.ratings import PairSums
+from footfall.functions.ratings import PairSums, summed
 from footfall.plans.joins import tiled_join
 from footfall.plans.ordering import top_per_group
 from footfall.plans.staging import materialize
@@ -81,17 +81,16 @@ def overlap_pairs(
     rows = rows.join(_shared_members(sets, touched), "member")
     heads = _number_sets(_put_aside(rows, n_aside), touched)
     rows = rows.join(heads, "key").drop("key", "member", "aside")
-    x, y = F.col("value_x"), F.col("value_y")
     # Each bit that only x's mask has stands for a member that x put aside and y lacks.
     headroom = F.expr(f"{n_aside} - bit_count(mask_x & ~mask_y) AS headroom")
     matched = (
         _match_members(rows.where("code <= boundary"), rows)
         .where("boundary_x > boundary_y OR (boundary_x = boundary_y AND id_x > id_y)")
         .groupBy("id_x", "id_y", headroom)
-        .agg(F.expr("count(*) AS n_matched"), *(F.sum(sums[name](x, y)).alias(name) for name in sums))
+        .agg(F.expr("count(*) AS n_matched"), *summed(sums, "value_x", "value_y"))
         .where(f"n_matched + headroom >= {min_shared}")
     )
-    lists = heads.selectExpr("id", "key", "aside.code AS codes", "map_from_entries(aside) AS values")
+    lists = heads.selectExpr("id", "key", "aside.code AS codes", "map_from_entries(aside) AS aside")
     pairs = (
         matched.join(suffixed(lists, "x"), "id_x")
         .join(suffixed(lists, "y"), "id_y")
@@ -214,7 +213,7 @@ def _completed_sums(sums: PairSums) -> list[Column]:
         return []
 
     def add_terms(totals: Column, code: Column) -> Column:
-        x, y = F.col("values_x")[code], F.col("values_y")[code]
+        x, y = F.col("aside_x")[code], F.col("aside_y")[code]
         return F.struct(*((totals[name] + term(x, y)).alias(name) for name, term in sums.items()))
 
     return [F.inline(F.array(F.aggregate("also", F.struct(*sums), add_terms)))]

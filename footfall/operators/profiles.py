@@ -8,7 +8,7 @@ from footfall.plans.ordering import top_per_group
 
 def home_cities(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
     """``(user_id, city, n_in_city)``: where each user has most of their distinct ``pairs``."""
-    located = pairs.join(businesses.where("city IS NOT NULL").select("business_id", "city"), "business_id")
+    located = pairs.join(businesses.select("business_id", "city").dropna(), "business_id")
     counts = located.groupBy("user_id", "city").agg(F.expr("count(*) AS n_in_city"))
     return top_per_group(counts, ["user_id"], [F.desc("n_in_city"), "city"], 1).drop("position")
 

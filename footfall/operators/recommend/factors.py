@@ -143,7 +143,9 @@ class FactorModel:
             .withColumn("residual", F.col("stars") - dot("prior", "x", len(axes)))
         )
         gram = (
-            f"sum(double(x[{i}]) * x[{j}]) + {FOLD_IN_PENALTY * (i == j)}D" for i in axes for j in axes
+            f"sum(double(x[{i}]) * x[{j}]) + {FOLD_IN_PENALTY if i == j else 0}D"
+            for i in axes
+            for j in axes
         )
         systems = rated.groupBy("user_id", "prior").agg(
             F.expr("count(*) AS n_ratings"),

@@ -45,7 +45,7 @@ def rating_means(ratings: DataFrame) -> DataFrame:
 
 
 def side_of(means: DataFrame, kind: str) -> DataFrame:
-    """One kind's rows of :func:`rating_means`, under names such as ``user_id`` and ``user_mean``."""
+    """One kind's rows of :func:`rating_means`, with columns such as ``user_id``, ``user_mean``."""
     names = {
         "id": f"{kind}_id",
         "code": kind,
@@ -123,7 +123,8 @@ class RatingMatrix:
         shard = F.expr(f"explode(sequence(0, ceil(n_ratings / {SHARD_RATINGS}) - 1))")
         shards = rating_means(ratings).withColumn("shard", shard)
         shards = with_position(shards, ["kind", "id", "shard"], "code")
-        return cls(shards, materialize(with_means(ratings, shards.where("shard = 0")).drop(*PAIR_KEY)))
+        coded = with_means(ratings, shards.where("shard = 0")).drop(*PAIR_KEY)
+        return cls(shards, materialize(coded))
 
     @property
     def means(self) -> DataFrame:

@@ -16,7 +16,7 @@ _RANK_ACCURACY = 10_000
 
 
 def monthly_sketches(reviews: DataFrame) -> DataFrame:
-    """Per month, null for undated reviews: the row count and sketches of its users and businesses."""
+    """Per month, null for undated reviews: the rows, and sketches of the users and businesses."""
 
     def sketch(column: str) -> str:
         hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"

@@ -11,6 +11,7 @@ from footfall.operators.graph.betweenness import Split, betweenness, estimate_be
 from footfall.operators.graph.components import Graph, label_components, threshold_sweep, with_sizes
 from footfall.operators.graph.propagation import propagate_labels
 from footfall.operators.graph.structure import MIN_SHARED, name_users
+from footfall.plans.ordering import with_position
 from footfall.plans.staging import materialize, scratch_path
 from footfall.sources.readers import load_table, load_tables, table_path, table_paths
 
@@ -77,6 +78,13 @@ def girvan_newman_communities(spark: SparkSession, folder: str) -> DataFrame:
     return name_users(split.selectExpr("node", "community", "size AS community_size", "modularity"))
 
 
+def ordered_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The divisive communities with their members, numbered by size and then by members."""
+    communities = profiles.member_lists(name_users(divisive.girvan_newman(_graph(spark, folder))))
+    numbered = with_position(communities, ["size", "community_id"])
+    return numbered.select("position", *communities.columns)
+
+
 def girvan_newman_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The graph after every removal of the divisive run, to see where modularity peaks."""
     pairs = table_path(folder, "interactions")

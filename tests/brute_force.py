@@ -66,7 +66,8 @@ def divide(edges, by_paths: bool) -> tuple[list[tuple], dict[Edge, int], dict[st
         score = modularity(edges, labels)
         n_pieces = len(set(labels.values()))
         turns.update(dict.fromkeys(removed, len(trace)))
-        trace.append((len(trace), top and float(top), len(removed), len(left), n_pieces, float(score)))
+        counts = len(removed), len(left), n_pieces
+        trace.append((len(trace), top and float(top), *counts, float(score)))
         splits.append((score, labels))
         if not left:
             return trace, turns, max(splits, key=lambda split: split[0])[1]

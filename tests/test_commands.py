@@ -77,7 +77,8 @@ def test_state_ranking(run, text_file, out, capsys):
 
 def test_ingest_lands_records_and_quarantines_lines(spark, run, text_file, out):
     run("ingest-reviews", text_file("delivery", [REVIEWS[0], "{cut off"]), out)
-    assert_rows(spark.read.parquet(f"{out}/outcome=accepted").select("text", "stars"), [("é😀", 5.0)])
+    accepted = spark.read.parquet(f"{out}/outcome=accepted")
+    assert_rows(accepted.select("text", "stars"), [("é😀", 5.0)])
     quarantined = spark.read.parquet(f"{out}/outcome=quarantined")
     assert_rows(quarantined.select("line_id", "line", "status"), [(1, "{cut off", "malformed")])
 
@@ -126,7 +127,7 @@ def test_predictions_and_their_error(run, text_file, out):
 
 def test_profiles(spark, run, text_file, out):
     run("store-profiles", text_file("train.csv", ["x,y,z", "u,a,4", "u,b,2", "v,a,5"]), out)
-    profiles = {row.user_id: row[1:] for row in spark.read.parquet(f"{out}/user_profiles").collect()}
+    profiles = {row[0]: row[1:] for row in spark.read.parquet(f"{out}/user_profiles").collect()}
     assert profiles == {"u": (3.0, 0, {"a": 1.0, "b": -1.0}), "v": (5.0, 0, {"a": 0.0})}
     assert_rows(spark.read.parquet(f"{out}/business_means"), [("a", 2, 4.5), ("b", 1, 2.0)])
 
@@ -134,7 +135,8 @@ def test_profiles(spark, run, text_file, out):
 def test_edges_and_communities(run, text_file, out, tmp_path):
     links = [*combinations("abcd", 2), *combinations("xyz", 2), ("d", "x")]
     rows = [f"{user},{''.join(link)}" for link in links for user in link]
-    run("find-communities", 1, text_file("pairs.csv", ["who,where", *rows]), tmp_path / "edges", out)
+    pairs = text_file("pairs.csv", ["who,where", *rows])
+    run("find-communities", 1, pairs, tmp_path / "edges", out)
     edges = written_lines(tmp_path / "edges")
     assert edges[:4] == ["user_id_1,user_id_2,betweenness", "d,x,12.0", "x,y,5.0", "x,z,5.0"]
     assert ["".join(line["members"]) for line in json_lines(out)] == ["xyz", "abcd"]

@@ -1,6 +1,8 @@
 """Sketches, samples and hashing against the exact answers."""
 
+from collections import Counter
 from fractions import Fraction
+from math import comb
 from statistics import mean
 
 import pytest
@@ -36,7 +38,8 @@ def test_distinct_counts(spark, folder):
         GROUP BY period
         """,
     )
-    estimates = {row.period: row for row in reviews.approx_distinct_reviewers(spark, folder).collect()}
+    rows = reviews.approx_distinct_reviewers(spark, folder).collect()
+    estimates = {row.period: row for row in rows}
     assert len(estimates) == len(exact)
     for period, n_reviews, *counts in exact:
         assert estimates[period].n_reviews == n_reviews
@@ -57,7 +60,8 @@ def test_basket_size_quantiles(spark, folder):
     pairs = "(SELECT DISTINCT * FROM visits WHERE user_id NOTNULL AND business_id NOTNULL)"
     assert len(rows) == 10
     for row in rows:
-        sizes = [n for (n,) in run_sql(folder, f"SELECT count(*) FROM {pairs} GROUP BY {row.kind}_id")[1]]
+        _, counts = run_sql(folder, f"SELECT count(*) FROM {pairs} GROUP BY {row.kind}_id")
+        sizes = [size for (size,) in counts]
         assert (row.n_baskets, row.max_size) == (len(sizes), max(sizes)) and row.size in sizes
         assert mean(size < row.size for size in sizes) <= row.percentile / 100 + 0.001
         assert mean(size <= row.size for size in sizes) >= row.percentile / 100 - 0.001
@@ -73,7 +77,8 @@ def test_many_baskets_are_sampled_whole(spark):
     items = "explode(filter(array(1, 2, 3, 30), n -> id % n = 0)) AS item"
     rows = spark.range(200_000).selectExpr("id AS basket", items)
     sample = materialize(baskets.sample_baskets(rows, error=0.02))
-    shares = {tuple(row[0]): row.share for row in itemsets.frequent_by_share(sample, Fraction(1, 10)).collect()}
+    frequent = itemsets.frequent_by_share(sample, Fraction(1, 10))
+    shares = {tuple(items): share for items, _, share in frequent.collect()}
     exact = {(2,): 1 / 2, (3,): 1 / 3, (2, 3): 1 / 6}
     assert baskets.count_baskets(sample) < 40_000
     assert shares == pytest.approx(
@@ -82,7 +87,7 @@ def test_many_baskets_are_sampled_whole(spark):
 
 
 def test_signatures_estimate_similarity(spark, folder):
-    signed = {row[0]: row.signature for row in similarity.minhash_signatures(spark, folder).collect()}
+    signed = dict(similarity.minhash_signatures(spark, folder).drop("n_users").collect())
     errors = [
         abs(mean(x == y for x, y in zip(signed[one], signed[other], strict=True)) - value)
         for (one, other), value in similarities(folder).items()
@@ -104,6 +109,15 @@ def test_candidates_follow_from_the_signatures(spark, awkward_site):
     assert_rows(similarity.lsh_candidate_pairs(spark, awkward_site), expected)
 
 
+def test_band_loads_follow_from_the_signatures(spark, awkward_site):
+    signed = similarity.minhash_signatures(spark, awkward_site).collect()
+    expected = []
+    for band in range(20):
+        sizes = Counter(tuple(row.signature[2 * band : 2 * band + 2]) for row in signed).values()
+        expected.append((band, len(sizes), max(sizes), sum(comb(size, 2) for size in sizes)))
+    assert_rows(similarity.lsh_band_loads(spark, awkward_site), expected)
+
+
 def assert_nearly_all_similar_pairs(found, folder):
     true = {pair: value for pair, value in similarities(folder).items() if value >= 0.5}
     pairs = {row[:2] for row in found}
@@ -123,7 +137,8 @@ def test_crowded_buckets_lose_no_pairs(spark, awkward_site, monkeypatch):
     assert_nearly_all_similar_pairs(minhash.similar_pairs(sets, 0.5).collect(), awkward_site)
 
 
-def test_recall_report(spark, awkward_site):
+def test_recall_report_counts_crowded_buckets_and_copies_right(spark, awkward_site, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWDED_BUCKET", 5)
     signed = similarity.minhash_signatures(spark, awkward_site).collect()
     true = {pair: value for pair, value in similarities(awkward_site).items() if value >= 0.5}
     expected = []

@@ -104,7 +104,8 @@ def test_the_blend_beats_its_baseline(spark, folder, error_ratio):
 def test_streamed_scores(spark, folder, error_ratio):
     scores = {row[:2]: row for row in streams.stream_rating_scores(spark, folder).collect()}
     _, asked = run_sql(folder, "FROM ratings_val WHERE user_id NOTNULL AND business_id NOTNULL")
-    assert {pair: row.n_requests for pair, row in scores.items()} == Counter(row[:2] for row in asked)
+    n_requests = {pair: row.n_requests for pair, row in scores.items()}
+    assert n_requests == Counter(row[:2] for row in asked)
     rated = [(row[2], scores[row[:2]]) for row in asked if 1 <= (row[2] or 0) <= 5]
     assert error_ratio((stars, row.prediction) for stars, row in rated if not row.is_cold) < 0.9
 
@@ -122,8 +123,9 @@ def test_folding_in_adds_users_and_changes_nothing_else(spark, table, tmp_path):
     businesses = {"a": [1, 0], "b": [0.5, 1], "c": [1, 1]}
     model = model_of(table, {"old": [2, 2], "older": [1, 1]}, businesses)
     model.save(Store(spark, path := str(tmp_path / "model")))
-    lines = "new,c,1 new,a,1 new,b,4 new,a,3 new,c,5 new,unknown,2 old,a,1 old,b,1 old,c,1 shy,a,1 shy,b,1"
-    (tmp_path / "lines").write_text(lines.replace(" ", "\n"))
+    fitted_on = ["new,c,1", "new,a,1", "new,b,4", "new,a,3", "new,c,5", "new,unknown,2"]
+    passed_over = ["old,a,1", "old,b,1", "old,c,1", "shy,a,1", "shy,b,1"]
+    (tmp_path / "lines").write_text("\n".join(fitted_on + passed_over))
 
     used, prior = np.array([businesses["a"], businesses["b"]]), np.array([1.5, 1.5])
     ridge = used.T @ used + FOLD_IN_PENALTY * np.eye(2)
@@ -147,8 +149,8 @@ def test_pruned_recommendations_are_the_best_of_all(table, monkeypatch):
     for user, own in rated.items():
         city = cities[min(own)]
         on_offer = [name for name in businesses.keys() - own - closed if cities[name] == city]
-        ranked = sorted((-float(users[user] @ businesses[name]), name) for name in on_offer)
-        expected += [(user, n + 1, city, name, -score) for n, (score, name) in enumerate(ranked[:4])]
+        best = sorted((-float(users[user] @ businesses[name]), name) for name in on_offer)[:4]
+        expected += [(user, n + 1, city, name, -score) for n, (score, name) in enumerate(best)]
     listings = [(name, city, int(name not in closed)) for name, city in cities.items()]
     recommended = retrieval.recommend_in_home_city(
         model_of(table, users, businesses),

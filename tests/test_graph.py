@@ -26,7 +26,8 @@ def linked(prefix: str, pairs) -> list[tuple[str, str]]:
 
 
 def random_edges(prefix: str, n_nodes: int, n_edges: int, seed: int) -> list[tuple[str, str]]:
-    return linked(prefix, random.Random(seed).sample(list(combinations(range(n_nodes), 2)), n_edges))
+    possible = list(combinations(range(n_nodes), 2))
+    return linked(prefix, random.Random(seed).sample(possible, n_edges))
 
 
 # Two dense groups with two links between them: 17 edges, one more than a task takes in the tests.
@@ -104,13 +105,13 @@ def test_a_sample_that_is_too_rough_grows_until_it_is_exact(small_graph):
     assert_rows(estimates, betweenness(small_graph.edges))
 
 
-def test_estimated_betweenness_of_raters_is_close(spark):
+def test_estimated_betweenness_of_raters_is_close(graph_of):
     folder = data_folder("sf0.01")
     links = overlaps("ratings_train", "user_id", "business_id")
     _, edges = run_sql(folder, f"SELECT key_1, key_2 FROM {links} WHERE n_shared >= 7")
     true = brute_force.betweenness(edges, by_paths=False, unit=1.0)
-    graph = Graph.of(materialize(spark.createDataFrame(list(true), "src string, dst string")))
-    estimates = {row[1:3]: row.betweenness for row in estimate_betweenness(graph, n_roots=32).collect()}
+    rows = estimate_betweenness(graph_of(list(true)), n_roots=32).collect()
+    estimates = {(row.src, row.dst): row.betweenness for row in rows}
     top = sorted(true, key=true.get)[-len(true) // 100 :]
     assert estimates.keys() == true.keys() and estimates != pytest.approx(true)
     assert sum(abs(estimates[edge] - true[edge]) for edge in top) < 0.2 * sum(map(true.get, top))
@@ -190,6 +191,13 @@ class TestQueriesWithoutSql:
         expected = [(node, label, sizes[label], score) for node, label in best.items()]
         assert_rows(queries.girvan_newman_communities(spark, folder), expected)
 
+    def test_ordered_communities(self, spark, site):
+        folder, _, (_, _, best) = site
+        groups = (sorted(node for node in best if best[node] == name) for name in {*best.values()})
+        in_order = sorted(groups, key=lambda members: (len(members), members))
+        expected = [(n + 1, each[0], len(each), each) for n, each in enumerate(in_order)]
+        assert_rows(queries.ordered_communities(spark, folder), expected)
+
     def test_favourites(self, spark, site):
         folder, _, (_, _, best) = site
         names = dict(run_sql(folder, "SELECT business_id, name FROM businesses")[1])

@@ -22,11 +22,12 @@ def test_an_unwritten_table(reopen):
 
 def test_changes_are_laid_over_the_rows_and_folded_in(reopen, table, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
-    steps = [({"a": 1, "b": 1}, ""), ({"b": 2, "c": 2}, "a"), ({"a": 3}, "c"), ({"b": 4}, ""), ({}, "a")]
+    written = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": 3}, {"b": 4}, {}]
     expected = {}
-    for rows, gone in steps:
+    for rows, gone in zip(written, [[], ["a"], ["c"], [], ["a"]]):
+        deleted = table(zip(gone), "key string")
         with reopen().commit() as commit:
-            commit.merge("rows", table(rows.items(), SCHEMA), ["key"], table(zip(gone), "key string"))
+            commit.merge("rows", table(rows.items(), SCHEMA), ["key"], deleted)
         expected = {key: value for key, value in (expected | rows).items() if key not in gone}
         assert_rows(reopen().read("rows"), expected.items())
     assert len(reopen().folders("rows")) == 2
