@@ -1,6 +1,7 @@
 """Baskets, kept as distinct non-null ``(basket, item)`` rows so that none has to fit in a row."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from footfall.sources.schemas import PAIR_KEY
 
 # The basket and item columns of each case: businesses by user, and users by business.
 CASES = {1: ("user_id", "business_id"), 2: ("business_id", "user_id")}
+# The accepted chance that a sample misjudges the share of a given itemset.
+_RISK_PER_ITEMSET = 1e-9
 
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:
@@ -79,17 +82,22 @@ def count_baskets(baskets: DataFrame) -> int:
 
 
 def sample_baskets(
-    baskets: DataFrame, error: float, risk: float = 1e-3, n_itemsets: int = 1_000_000
+    rows: DataFrame, key: str, to_baskets: Callable[[DataFrame], DataFrame], error: float
 ) -> DataFrame:
-    """Whole baskets, chosen by hash, that give the share of any itemset to within ``error``.
+    """The baskets of enough keys, chosen by hash, to give any itemset's share to within ``error``.
 
-    By Hoeffding's bound that fails for one of ``n_itemsets`` sets with at most probability
-    ``risk``. The sample's size does not depend on the input's, and a smaller input is kept whole.
+    Their number follows from Hoeffding's bound and not from the input, so ``to_baskets`` is spared
+    most rows of a large input. A small one is kept whole.
     """
-    needed = math.log(2 * n_itemsets / risk) / (2 * error**2)
-    estimate = baskets.agg(F.approx_count_distinct("basket", 0.02)).first()[0]
-    rate = 1.1 * needed / max(estimate, 1)
-    return baskets.where(f"pmod(xxhash64(basket), {1 << 40}) < {rate * (1 << 40)}D")
+    needed = math.log(2 / _RISK_PER_ITEMSET) / (2 * error**2)
+    draw = F.expr(f"pmod(xxhash64({key}), {1 << 40}) / {1 << 40}")
+    rate = 1.2 * needed / max(rows.agg(F.approx_count_distinct(key)).first()[0], 1)
+    while True:
+        sample = materialize(to_baskets(rows.where(draw < rate)))
+        # Keys may turn out to have no basket.
+        if rate >= 1 or count_baskets(sample) >= needed:
+            return sample
+        rate *= 2
 
 
 def containing_baskets(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:

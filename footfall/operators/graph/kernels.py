@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Betweenness values this close, relative to the larger, are tied.
 TIE = 1e-9
@@ -27,8 +28,10 @@ class Component:
             field.name: column.to_numpy(zero_copy_only=False, writable=True)
             for field, column in zip(edges.type, edges.flatten())
         }
-        ends = np.stack([self.columns["src"], self.columns["dst"]])
-        self.names, (self.src, self.dst) = np.unique(ends, return_inverse=True)
+        ends = pa.concat_arrays([edges.field("src"), edges.field("dst")])
+        names = ends.unique().sort()
+        self.names = names.to_numpy(zero_copy_only=False)
+        self.src, self.dst = pc.index_in(ends, names).to_numpy().astype(np.int64).reshape(2, -1)
 
     def per_node(self, name: str) -> np.ndarray:
         """A node attribute that the edges carry as ``src_name`` and ``dst_name``."""
@@ -45,7 +48,11 @@ class Component:
 
 
 class Search:
-    """Breadth-first searches from several roots at once. A *cell* is a root's copy of a node."""
+    """Breadth-first searches from several roots at once. A *cell* is a root's copy of a node.
+
+    ``levels``, ``n_paths`` and ``n_parents`` have an entry per cell. ``layers`` holds, per level,
+    the arcs that reach it as arrays of parent cells, child cells and edge numbers.
+    """
 
     def __init__(self, n_nodes: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray):
         tails, heads = np.concatenate([src, dst]), np.concatenate([dst, src])
@@ -61,6 +68,7 @@ class Search:
         self.n_parents = np.zeros(len(self.levels), np.int64)
         self.layers = []
         self.levels[frontier], self.n_paths[frontier] = 0, 1
+        marks = np.empty(len(self.levels), np.int64)
         while True:
             nodes = frontier % n_nodes
             fans = degrees[nodes]
@@ -75,7 +83,9 @@ class Search:
             self.levels[children] = len(self.layers)
             np.add.at(self.n_paths, children, self.n_paths[parents])
             np.add.at(self.n_parents, children, 1)
-            frontier = np.flatnonzero(self.levels == len(self.layers))
+            # One arc into each child is left with its mark, which lists the children once each.
+            marks[children] = numbers = np.arange(len(children))
+            frontier = children[marks[children] == numbers]
 
 
 def searches(n_nodes: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> Iterator[Search]:

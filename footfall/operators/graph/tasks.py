@@ -21,6 +21,8 @@ TASK_EDGES = 500_000
 TASK_VISITS = 2_000_000
 # Each task gets at least this many roots, so that shipping the edges does not outweigh searching.
 TASK_ROOTS = 16
+# The most tasks that one packed component is copied to.
+MAX_BLOCKS = 64
 
 
 def split_by_size(
@@ -36,16 +38,20 @@ def split_by_size(
 
 
 def pack(edges: DataFrame, by: Sequence[str] = ("component",)) -> DataFrame:
-    """One row per group, its other columns in the array ``edges``. Sizes must have been checked."""
+    """One row per group, its other columns in the array ``edges``. Sizes must have been checked.
+
+    The array is sorted, so that a kernel breaks ties the same way in every run.
+    """
     edge = F.struct(*(name for name in edges.columns if name not in by))
-    return spread(edges, *by).groupBy(*by).agg(F.collect_list(edge).alias("edges"))
+    return spread(edges, *by).groupBy(*by).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
 
 def deal_roots(packed: DataFrame) -> DataFrame:
     """Repeat each packed component once per ``block`` of its ``roots``, or of all its nodes."""
     roots = "roots" if "roots" in packed.columns else "array_union(edges.src, edges.dst)"
-    n_blocks = f"int(ceil(size({roots}) * least(size(edges) / {TASK_VISITS}, 1 / {TASK_ROOTS})))"
-    blocks = packed.withColumn("n_blocks", F.expr(n_blocks)).withColumn(
+    wanted = f"ceil(size({roots}) * least(size(edges) / {TASK_VISITS}, 1 / {TASK_ROOTS}))"
+    n_blocks = F.expr(f"int(least({wanted}, {MAX_BLOCKS}))")
+    blocks = packed.withColumn("n_blocks", n_blocks).withColumn(
         "block", F.expr("explode(sequence(0, n_blocks - 1))")
     )
     return spread(blocks, "component", "block")

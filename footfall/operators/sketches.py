@@ -13,6 +13,8 @@ from footfall.operators.baskets import distinct_pairs
 _REGISTER_BITS = 14
 # Percentiles are off by at most one part in this many of the ranks.
 _RANK_ACCURACY = 10_000
+# The input partitions' sketches are merged in up to this many groups before the last merge.
+_MERGERS = 512
 
 
 def monthly_sketches(reviews: DataFrame) -> DataFrame:
@@ -55,13 +57,16 @@ def heavy_hitters(reviews: DataFrame, min_share: float = 0.005, error: float = 0
         raise ValueError("error must be positive and below half of min_share")
     n_reported = math.ceil(1 / (min_share - 2 * error)) + 1
     n_tracked = max(math.ceil(4 / error), n_reported)
-    summary = reviews.selectExpr(
-        "count(*) AS n_rows",
-        f"approx_top_k(user_id, {n_reported}, {n_tracked}) AS users",
-        f"approx_top_k(business_id, {n_reported}, {n_tracked}) AS businesses",
+    partial = reviews.groupBy(F.spark_partition_id() % _MERGERS).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"approx_top_k_accumulate(user_id, {n_tracked}) AS users"),
+        F.expr(f"approx_top_k_accumulate(business_id, {n_tracked}) AS businesses"),
     )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported}) AS top"
     return (
-        summary.selectExpr("n_rows", "stack(2, 'user', users, 'business', businesses) (kind, top)")
+        partial.selectExpr("*", "stack(2, 'user', users, 'business', businesses) AS (kind, sketch)")
+        .groupBy("kind")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr(top))
         .selectExpr("n_rows", "kind", "inline(top) AS (id, n_reviews)")
         .where(f"id IS NOT NULL AND n_reviews >= {min_share - error} * n_rows")
         .drop("n_rows")

@@ -32,11 +32,8 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     Each range of the sorted rows is numbered by its own task. Only the ranges' sizes are gathered.
     """
     ranges = materialize(rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
-    range_number = f"int(shiftright(_row, {_ROW_BITS}))"
-    sizes = dict(ranges.groupBy(F.expr(range_number)).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    start = f"array({', '.join(f'{first}L' for first in starts)})[{range_number}]"
-    return ranges.withColumn(name, F.expr(f"{start} + _row % {1 << _ROW_BITS}")).drop("_row")
+    position = _range_start(ranges) + F.expr(f"_row % {1 << _ROW_BITS}")
+    return ranges.withColumn(name, position).drop("_row")
 
 
 def running_totals(
@@ -74,3 +71,13 @@ def with_group_position(
 ) -> DataFrame:
     """Number all rows of each group 1, 2, ... however large the group is."""
     return running_totals(rows, order, {name: F.lit(1)}, by)
+
+
+def _range_start(ranges: DataFrame) -> Column:
+    """The position of the first row of each row's range."""
+    if len(ranges.inputFiles()) <= 1:
+        return F.lit(1)
+    number = F.expr(f"int(shiftright(_row, {_ROW_BITS}))")
+    sizes = dict(ranges.groupBy(number).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[number]

@@ -74,13 +74,15 @@ def test_few_baskets_are_not_sampled(spark, awkward_site):
 
 
 def test_many_baskets_are_sampled_whole(spark):
-    items = "explode(filter(array(1, 2, 3, 30), n -> id % n = 0)) AS item"
-    rows = spark.range(200_000).selectExpr("id AS basket", items)
-    sample = materialize(baskets.sample_baskets(rows, error=0.02))
+    def to_baskets(rows):
+        items = "explode(filter(array(1, 2, 3, 30), n -> id % n = 0)) AS item"
+        return rows.where("id < 200000").selectExpr("id AS basket", items)
+
+    sample = baskets.sample_baskets(spark.range(400_000), "id", to_baskets, error=0.02)
     frequent = itemsets.frequent_by_share(sample, Fraction(1, 10))
     shares = {tuple(items): share for items, _, share in frequent.collect()}
     exact = {(2,): 1 / 2, (3,): 1 / 3, (2, 3): 1 / 6}
-    assert baskets.count_baskets(sample) < 40_000
+    assert 26_000 < baskets.count_baskets(sample) < 40_000
     assert shares == pytest.approx(
         {(1,): 1, **exact, **{(1, *items): share for items, share in exact.items()}}, abs=0.02
     )
