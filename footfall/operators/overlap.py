@@ -35,11 +35,6 @@ def memberships(rows: DataFrame, key: str, member: str) -> DataFrame:
     )
 
 
-def set_sizes(sets: DataFrame) -> DataFrame:
-    """``(key, size)`` of every set."""
-    return sets.groupBy("key").agg(F.expr("count(*) AS size"))
-
-
 def suffixed(rows: DataFrame, suffix: str | int, keep: tuple[str, ...] = ()) -> DataFrame:
     """One side of a self-join: all columns but those in ``keep`` get ``_suffix`` appended."""
     return rows.toDF(*(name if name in keep else f"{name}_{suffix}" for name in rows.columns))
@@ -143,8 +138,8 @@ def compare_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     An unknown key is an empty set, and the similarity of two empty sets is null.
     """
-    wanted = sets.join(pairs.selectExpr("explode(array(key_1, key_2)) AS key"), "key", "semi")
-    sizes = materialize(set_sizes(wanted))
+    wanted = pairs.selectExpr("explode(array(key_1, key_2)) AS key").distinct()
+    sizes = materialize(sets.groupBy("key").agg(F.expr("count(*) AS size")).join(wanted, "key"))
     sized = (
         pairs.select(*KEY_PAIR)
         .join(suffixed(sizes, 1), "key_1", "left")

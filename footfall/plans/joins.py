@@ -7,7 +7,9 @@ from footfall.plans.staging import materialize
 
 # Expected number of rows that one tile takes from the tiled side of a group.
 TILE_ROWS = 256
+# The most rows that one row is unrolled into by one task.
 _RUN_ROWS = 10_000
+_ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def attach(
@@ -16,8 +18,12 @@ def attach(
     """Join an aggregate with one row per key back to rows whose keys may be skewed.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    which an aggregate on the join key does not. Writing the aggregate first makes it so.
+    which an aggregate on the join key does not. Writing the aggregate first makes it so. It also
+    declines to split where the next step would then need a shuffle of its own, so that is allowed
+    here for any session that has not made the choice itself.
     """
+    if rows.sparkSession.conf.get(_ALWAYS_SPLIT, None) is None:
+        rows.sparkSession.conf.set(_ALWAYS_SPLIT, "true")
     return rows.join(materialize(per_key), on, how)
 
 

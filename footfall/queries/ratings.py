@@ -90,14 +90,13 @@ def cf_error_report(spark: SparkSession, folder: str) -> DataFrame:
     by_user, by_item = side_by_side(
         spark, lambda: UserNeighbourhood(matrix, pairs), lambda: ItemNeighbourhood(matrix, pairs)
     )
-    return evaluation.error_report(
-        {
-            "user_cf_predictions": by_user.predict(),
-            "user_cf_all_neighbours": by_user.predict_from_all(),
-            "item_cf_predictions": by_item.predict_uncentred(),
-            "item_cf_centred_predictions": by_item.predict(),
-        }
-    )
+    methods = {
+        "user_cf_predictions": by_user.predict,
+        "user_cf_all_neighbours": by_user.predict_from_all,
+        "item_cf_predictions": by_item.predict_uncentred,
+        "item_cf_centred_predictions": by_item.predict,
+    }
+    return evaluation.error_report(dict(zip(methods, side_by_side(spark, *methods.values()))))
 
 
 def als_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for name in TABLES:
             if os.path.exists(path := table_path(folder, name)):
-                database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
+                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
