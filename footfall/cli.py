@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from enum import Enum
 
 from footfall.jobs import (
     communities,
@@ -19,6 +20,7 @@ from footfall.jobs import (
 )
 from footfall.plans.staging import scratch_scope
 from footfall.session import build_session
+from footfall.sources.files import SharedPath
 from footfall.streaming import ratings, reviews, sets
 
 COMMANDS = (
@@ -85,6 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
                     f"--{parameter.name.replace('_', '-')}",
                     type=parameter.annotation,
                     default=parameter.default,
+                    choices=_choices(parameter.annotation),
                     help="default: %(default)s" if parameter.default != "" else None,
                 )
     return parser
@@ -92,10 +95,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove the intermediate tables that it made."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = build_session(f"footfall {job.__name__}")
+    for name, path in arguments.items():
+        if name.endswith("output") and SharedPath(spark, path).exists():
+            parser.error(f"{name} {path} exists already")
     with scratch_scope(spark):
         job(spark, **arguments)
+
+
+def _choices(annotation: type) -> list | None:
+    return list(annotation) if issubclass(annotation, Enum) else None

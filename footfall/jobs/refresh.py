@@ -54,7 +54,10 @@ def _add_reviews(commit: Commit, lines: DataFrame) -> None:
 
     def counted(reviews: DataFrame, sign: int) -> DataFrame:
         return reviews.selectExpr(
-            "business_id", f"{sign}L n_reviews", f"{sign} * stars star_sum", f"{sign}L n_added"
+            "business_id",
+            f"{sign}L AS n_reviews",
+            f"{sign} * stars AS star_sum",
+            f"{sign}L AS n_added",
         )
 
     changes = counted(winners, 1).union(counted(earlier.join(winners, key, "semi"), -1))

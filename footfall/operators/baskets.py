@@ -39,12 +39,8 @@ def larger_than(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def large_baskets(pairs: DataFrame, size: int) -> DataFrame:
-    """The baskets of the users with strictly more than ``size`` distinct businesses.
-
-    Most users have too few rows even with their repeats, and are left out before the costly step.
-    """
-    baskets = baskets_of(larger_than(pairs, "user_id", size))
-    return larger_than(materialize(baskets), "basket", size)
+    """The baskets of the users with strictly more than ``size`` distinct businesses."""
+    return larger_than(materialize(baskets_of(pairs)), "basket", size)
 
 
 def as_lists(baskets: DataFrame) -> DataFrame:
@@ -62,7 +58,7 @@ def pairs_by_state(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def large_state_baskets(pairs: DataFrame, businesses: DataFrame, size: int) -> DataFrame:
     """``(state, basket, item)``: like :func:`large_baskets`, with a basket per user and state."""
-    baskets = pairs_by_state(larger_than(pairs, "user_id", size), businesses).selectExpr(
+    baskets = pairs_by_state(pairs, businesses).selectExpr(
         "state", "concat_ws(':', length(state), state, user_id) AS basket", "business_id AS item"
     )
     return larger_than(materialize(baskets), "basket", size)
@@ -123,7 +119,7 @@ def count_support(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
         .unionByName(singles.selectExpr("array(item) AS items", "support"))
     )
     counted = itemsets.join(supports, "items", "left")
-    return counted.withColumn("support", F.expr("IF(size(items) > 0, nvl(support, 0), NULL)"))
+    return counted.withColumn("support", F.expr("IF(size(items) > 0, coalesce(support, 0), NULL)"))
 
 
 def watched_members(watched_sets: DataFrame) -> DataFrame:
@@ -134,6 +130,11 @@ def watched_members(watched_sets: DataFrame) -> DataFrame:
     )
 
 
+def restricted_to(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The rows of ``baskets`` whose item occurs in any of the ``items`` arrays."""
+    return attach(baskets, itemsets.selectExpr("explode(items) AS item").distinct(), "item", "semi")
+
+
 def _item_supports(baskets: DataFrame) -> DataFrame:
     return materialize(baskets.groupBy("item").agg(F.expr("count(*) AS support")))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.operators.graph import kernels, tasks
 from footfall.operators.graph.components import Graph, with_sizes
 from footfall.operators.graph.paths import CELL, in_root_batches, search_by_joins
-from footfall.operators.graph.structure import EDGE
+from footfall.operators.graph.structure import EDGE, edge_between
 from footfall.plans.joins import attach
 from footfall.plans.staging import materialize, union_all
 
@@ -99,7 +99,10 @@ def _relative_error(estimates: DataFrame) -> float:
 
 
 def _credits(edges: DataFrame, roots: DataFrame | None, split: Split, tilted: bool) -> DataFrame:
-    """``(component, src, dst, credit)`` summed over ``roots``, or over all nodes."""
+    """``(component, src, dst, credit)`` summed over ``roots``, or over all nodes.
+
+    ``tilted`` credit counts the more the further from the root; see :func:`estimate_betweenness`.
+    """
     small, large = tasks.split_by_size(edges)
     packed = tasks.pack(small)
     if roots is not None:
@@ -139,6 +142,6 @@ def _credits_by_joins(edges: DataFrame, roots: DataFrame, split: Split, tilted:
         received = flows.groupBy("root", F.col("parent").alias("node")).agg(
             F.expr("sum(flow) AS received")
         )
-        ends = "least(node, parent) AS src", "greatest(node, parent) AS dst"
-        credits.append(flows.selectExpr(*ends, f"{scale} * flow AS credit"))
+        credit = F.expr(f"{scale} * flow AS credit")
+        credits.append(flows.select(*edge_between("node", "parent"), credit))
     return union_all(credits).groupBy(*EDGE).agg(F.expr("sum(credit) AS credit"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import kernels, tasks
-from footfall.operators.graph.structure import EDGE, arcs, at_both_ends
+from footfall.operators.graph.structure import EDGE, arcs, at_both_ends, edge_between
 from footfall.plans.joins import attach
 from footfall.plans.staging import materialize
 
@@ -104,7 +104,7 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
     contracted = materialize(
         at_both_ends(edges, parents, "parent")
         .where("src_parent != dst_parent")
-        .selectExpr("least(src_parent, dst_parent) src", "greatest(src_parent, dst_parent) dst")
+        .select(*edge_between("src_parent", "dst_parent"))
         .distinct()
     )
     if contracted.count() <= tasks.TASK_EDGES:

@@ -231,16 +231,16 @@ def _states(graph: Graph, removals: DataFrame, scope: Sequence[str]) -> DataFram
         arcs(graph.edges)
         .groupBy("component")
         .agg(F.expr("cast(count(*) AS decimal(18, 0)) AS volume"))
-        .groupBy(*scope)
     )
-    start = sizes.agg(
+    # The untouched graph is written as a first turn, whose effects are the starting values.
+    start = sizes.groupBy(*scope).agg(
         F.expr("cast(array() AS array<bigint>) AS turn"),
         F.expr("0L AS n_removed"),
         F.expr("sum(volume) DIV 2 AS n_original"),
         F.expr("count(*) AS n_new_pieces"),
         F.expr("0L AS n_separated"),
         F.expr("-sum(volume * volume) AS square_drop"),
-    ).where("n_original > 0")
+    )
     turns = removals.groupBy(*scope, "turn").agg(
         F.expr("max(betweenness) AS top_betweenness"),
         F.expr("count(*) AS n_removed"),
@@ -255,7 +255,7 @@ def _states(graph: Graph, removals: DataFrame, scope: Sequence[str]) -> DataFram
         "n_communities": F.col("n_new_pieces"),
         "squares": -F.col("square_drop"),
     }
-    steps = turns.unionByName(start, allowMissingColumns=True)
+    steps = turns.unionByName(start.where("n_original > 0"), allowMissingColumns=True)
     return (
         running_totals(steps, ["turn"], totals, scope)
         .withColumn("score", F.expr("4 * cast(m AS decimal(18, 0)) * n_inner - squares"))

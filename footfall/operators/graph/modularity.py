@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph import kernels, tasks
 from footfall.operators.graph.components import Graph
-from footfall.operators.graph.structure import EDGE, arcs, at_both_ends, degrees
+from footfall.operators.graph.structure import EDGE, arcs, at_both_ends, degrees, edge_between
 from footfall.plans.joins import attach
 from footfall.plans.staging import materialize
 
@@ -22,7 +22,8 @@ def score_split(edges: DataFrame, labels: DataFrame) -> DataFrame:
     n_edges = edges.count()
     communities = materialize(
         at_both_ends(edges, labels, "label")
-        .selectExpr("explode(array(src_label, dst_label)) label", "src_label = dst_label is_inner")
+        .withColumn("is_inner", F.expr("src_label = dst_label"))
+        .withColumn("label", F.expr("explode(array(src_label, dst_label))"))
         .groupBy("label")
         .agg(F.expr("count_if(is_inner) DIV 2 AS inner_edges"), F.expr("count(*) AS degree_sum"))
         .join(labels.groupBy("label").agg(F.expr("count(*) AS n_nodes")), "label")
@@ -74,15 +75,11 @@ def _cluster(edges: DataFrame, volumes: DataFrame, total_volume: int) -> DataFra
         coarse_edges = materialize(
             at_both_ends(large, moved, "label")
             .where("src_label != dst_label")
-            .groupBy(
-                "component",
-                F.expr("least(src_label, dst_label) AS src"),
-                F.expr("greatest(src_label, dst_label) AS dst"),
-            )
+            .groupBy("component", *edge_between("src_label", "dst_label"))
             .agg(F.expr("sum(weight) AS weight"))
         )
         above = _cluster(coarse_edges, coarse_volumes, total_volume).toDF("label", "above")
-        moved = moved.join(above, "label", "left").selectExpr("node", "nvl(above, label) AS label")
+        moved = moved.join(above, "label", "left").withColumn("label", F.coalesce("above", "label"))
     return materialize(labels.unionByName(moved.select("node", "label")))
 
 

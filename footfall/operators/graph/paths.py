@@ -90,7 +90,9 @@ def _from_every_root(
 
 
 def _paths_by_joins(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    at_root = roots.selectExpr("root", "root node", "0 level", "array() parents", "1D n_paths")
+    at_root = roots.selectExpr(
+        "root", "root AS node", "0 AS level", "array() AS parents", "1D AS n_paths"
+    )
     further = (
         layer.steps.groupBy(*CELL).agg(
             F.lit(level).alias("level"),

@@ -1,6 +1,6 @@
 """Building the overlap graph, and what a node's direct surroundings look like."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.overlap import memberships, overlap_pairs
@@ -36,6 +36,11 @@ def name_users(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(_USER_COLUMNS)
 
 
+def edge_between(one: str, other: str) -> list[Column]:
+    """The columns ``src`` and ``dst`` of the edge between two node columns."""
+    return [F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")]
+
+
 def arcs(edges: DataFrame) -> DataFrame:
     """Each edge as two ``(node, other, ...)`` rows."""
     rest = (name for name in edges.columns if name not in EDGE)

@@ -51,7 +51,8 @@ def pair_changes(
     )
 
     def measure(sets: DataFrame, name: str) -> DataFrame:
-        return compare_sets(changed, sets).selectExpr(*KEY_PAIR, f"nvl(similarity, 0) AS {name}")
+        compared = compare_sets(changed, sets)
+        return compared.selectExpr(*KEY_PAIR, f"coalesce(similarity, 0) AS {name}")
 
     before, after = side_by_side(
         changed.sparkSession,

@@ -39,7 +39,10 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, scope: Sequence[str]
         .where(f"support >= {min_support}")
         .withColumn("key", F.monotonically_increasing_id())
     )
-    covers = materialize(baskets.join(singles, [*scope, "item"]).selectExpr("key", "basket member"))
+    # Each frequent item's set of baskets.
+    covers = materialize(
+        baskets.join(singles, [*scope, "item"]).selectExpr("key", "basket AS member")
+    )
     pairs = _frequent_pairs(singles, covers, min_support, scope)
     found = [
         singles.selectExpr(*scope, "array(item) AS items", "support"),
@@ -108,7 +111,7 @@ def support_sweep(baskets: DataFrame, supports: Sequence[int]) -> DataFrame:
         frequent_itemsets(baskets, min(supports))
         .withColumn("min_support", F.explode(F.lit(list(supports))))
         .where("support >= min_support")
-        .selectExpr("min_support", "support", "size(items) size", "posexplode(items) (place, item)")
+        .selectExpr("*", "size(items) AS size", "posexplode(items) AS (place, item)")
         .groupBy("min_support", "size")
         .agg(
             F.expr("count_if(place = 0) AS n_itemsets"),

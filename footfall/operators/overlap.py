@@ -22,6 +22,8 @@ MAX_SET_ASIDE = 12
 CHUNK_MEMBERS = 4096
 # A member's code has its popularity, on a log scale, above this many bits of serial number.
 _SERIAL_BITS = 54
+# Members of equal popularity are dealt to this many tiers, which keeps a set's prefix short.
+_SUBTIERS = 16
 # Keeps a product such as 0.1 * 30 from being rounded up past the whole number that it stands for.
 _SLACK = 1e-9
 
@@ -108,7 +110,7 @@ def jaccard_pairs(sets: DataFrame, threshold: float, touched: DataFrame | None =
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and at most at 1")
-    tier = F.expr(f"shiftright(code, {_SERIAL_BITS}) * 16 + code % 16")
+    tier = F.expr(f"shiftright(code, {_SERIAL_BITS}) * {_SUBTIERS} + code % {_SUBTIERS}")
     rows = sets.join(_shared_members(sets, touched), "member", "left").withColumn("tier", tier)
     heads = _number_sets(_last_tiers(rows, threshold), touched)
     rows = materialize(rows.where("code IS NOT NULL").join(heads, "key").drop("key", "member"))
@@ -171,8 +173,9 @@ def compare_sized(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .selectExpr(*columns, *(f"chunk % {n_chunks(f'size_{n}')} AS chunk_{n}" for n in (1, 2)))
         .join(suffixed(chunks, 1), ["key_1", "chunk_1"], "left")
         .join(suffixed(chunks, 2), ["key_2", "chunk_2"], "left")
+        .withColumn("shared", F.array_intersect("members_1", "members_2"))
         .groupBy(*columns)
-        .agg(F.expr("coalesce(sum(array_size(array_intersect(members_1, members_2))), 0) n_shared"))
+        .agg(F.expr("coalesce(sum(array_size(shared)), 0) AS n_shared"))
         .withColumn("similarity", F.expr("try_divide(n_shared, size_1 + size_2 - n_shared)"))
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.ratings import DEFAULT_STARS, mae, rmse
@@ -21,11 +21,8 @@ def root_mean_squared_error(predictions: DataFrame, column: str = "prediction")
 
 def error_report(predictions: Mapping[str, DataFrame]) -> DataFrame:
     """One row of error figures for each named table of ``stars`` and ``prediction``."""
-    predicted = F.col("prediction")
     figures = [
-        F.expr("count(*) AS n_pairs"),
-        rmse(predicted).alias("rmse"),
-        mae(predicted).alias("mae"),
+        *_error_figures(F.col("prediction")),
         F.expr(f"count_if(round(abs(prediction - stars), 6) >= {FAR_OFF}) AS n_far"),
     ]
     return union_all(
@@ -67,5 +64,10 @@ def baseline_errors(training: DataFrame, validation: DataFrame) -> DataFrame:
         .withColumn("segment", F.expr(segments))
         .selectExpr("segment", "stars", methods)
         .groupBy("method", "segment")
-        .agg(F.expr("count(*) n_pairs"), rmse(predicted).alias("rmse"), mae(predicted).alias("mae"))
+        .agg(*_error_figures(predicted))
     )
+
+
+def _error_figures(predicted: Column) -> list[Column]:
+    errors = rmse(predicted).alias("rmse"), mae(predicted).alias("mae")
+    return [F.expr("count(*) AS n_pairs"), *errors]

@@ -98,7 +98,7 @@ def translate(rows: DataFrame, dictionary: DataFrame, source: str, target: str)
     translated = rows
     for kind in KINDS:
         column = f"{kind}_id"
-        entries = dictionary.where(f"kind = '{kind}'").selectExpr(f"{source} {column}", target)
+        entries = dictionary.where(f"kind = '{kind}'").selectExpr(f"{source} AS {column}", target)
         translated = translated.join(entries, column, "left").withColumn(column, F.col(target))
         translated = translated.select(*rows.columns)
     return translated

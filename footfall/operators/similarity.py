@@ -42,7 +42,8 @@ def most_similar(sets: DataFrame, n: int, min_shared: int) -> DataFrame:
             overlap_pairs(kept, min_shared)
             .join(suffixed(sizes, 1), "key_1")
             .join(suffixed(sizes, 2), "key_2")
-            .selectExpr(*KEY_PAIR, "n_shared", "n_shared / (size_1 + size_2 - n_shared) similarity")
+            .withColumn("similarity", F.expr("n_shared / (size_1 + size_2 - n_shared)"))
+            .drop("size_1", "size_2")
         )
         return top_per_group(both_directions(pairs), ["key"], [F.desc("similarity"), "other"], n)
 

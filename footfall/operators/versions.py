@@ -52,6 +52,6 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     )
     return (
         usable.groupBy(*PAIR_KEY)
-        .agg(F.expr("max(struct(rank, review_id, stars)) AS latest"), F.expr("count(*) n_reviews"))
-        .select(*PAIR_KEY, "latest.stars", "latest.review_id", "n_reviews")
+        .agg(F.expr("max(struct(rank, review_id, stars)) AS last"), F.expr("count(*) AS n_reviews"))
+        .select(*PAIR_KEY, "last.stars", "last.review_id", "n_reviews")
     )

@@ -33,7 +33,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes read, so it would fold such input into few tasks.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
 
 

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from footfall.cli import COMMANDS, build_parser
+from footfall.cli import COMMANDS, build_parser, main
 from footfall.sources.store import Store
 from tests.support import assert_rows, data_folder, written_lines
 
@@ -142,8 +142,11 @@ def test_edges_and_communities(run, text_file, out, tmp_path):
     assert ["".join(line["members"]) for line in json_lines(out)] == ["xyz", "abcd"]
 
 
-def test_a_standard_query_by_name(spark, run, out):
+def test_a_standard_query_by_name_never_overwrites(spark, run, out):
     with pytest.raises(ValueError, match="unknown query"):
         run("run-query", "everything", data_folder("sf0.001"), out)
-    run("run-query", "input_quality_audit", data_folder("sf0.001"), out)
+    command = ["run-query", "input_quality_audit", data_folder("sf0.001"), str(out)]
+    main(command)
+    with pytest.raises(SystemExit):
+        main(command)
     assert spark.read.parquet(str(out)).count() == 6
