@@ -1,8 +1,11 @@
 """The streaming jobs under shuffled batches, with a stop before a commit and one just after."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from footfall.operators.recommend.factors import FactorModel, FactorSettings
 from footfall.queries import deliveries_sql, streams_sql
 from footfall.sources.readers import table_path
-from footfall.sources.schemas import RATING, TABLES
+from footfall.sources.schemas import PAIR, RATING, TABLES
 from footfall.sources.store import Store
 from footfall.streaming import ratings, reviews, sets
 from tests.support import assert_matches_sql, assert_rows, run_sql, write_rows
@@ -63,6 +66,23 @@ def test_review_totals(spark, awkward_site, feed):
     assert_matches_sql(totals, awkward_site, streams_sql.STREAM_REVIEW_TOTALS)
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path, store):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(reviews.follow_top_reviewed, spark, str(inbox), store, every=1)
+        deadline = time.monotonic() + 300
+        for number in range(2):
+            draft = Path(write_rows(tmp_path / f"{number}.parquet", [("u", "b")], PAIR))
+            draft.rename(inbox / draft.name)
+            while Store(spark, store).notes.get("batch") != number and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert_rows(running.result(), [("user", 1, "u", 2), ("business", 1, "b", 2)])
+
+
 def test_top_reviewed(spark, awkward_site, feed):
     top = feed("reviews", partial(reviews.follow_top_reviewed, spark))
     assert_matches_sql(top, awkward_site, streams_sql.STREAM_TOP_REVIEWED)
