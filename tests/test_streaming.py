@@ -83,6 +83,14 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path, store):
         assert_rows(running.result(), [("user", 1, "u", 2), ("business", 1, "b", 2)])
 
 
+def test_a_store_that_lost_its_progress_is_refused(spark, tmp_path, store):
+    with Store(spark, store).commit(batch=3):
+        pass
+    inbox = write_rows(tmp_path / "pairs.parquet", [("u", "b")], PAIR)
+    with pytest.raises(RuntimeError, match="is gone"):
+        sets.follow_user_graph(spark, inbox, store)
+
+
 def test_top_reviewed(spark, awkward_site, feed):
     top = feed("reviews", partial(reviews.follow_top_reviewed, spark))
     assert_matches_sql(top, awkward_site, streams_sql.STREAM_TOP_REVIEWED)
