@@ -17,6 +17,8 @@ _PIECES = "node string, piece string"
 def label_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``, materialized; a component is named after its least node.
 
+    Nodes are strings or integers.
+
     Each pass merges every node into one of its neighbours, found by an aggregate that a hub cannot
     skew, and shrinks the graph by a constant factor. Once the contracted graph has been counted
     and fits into a task, that task finishes it.
@@ -110,11 +112,11 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
     if contracted.count() <= tasks.TASK_EDGES:
         whole = contracted.groupBy(F.lit("").alias("component"))
         packed = whole.agg(F.expr("collect_list(struct(src, dst)) AS edges"))
-        above = tasks.run_kernel(packed, kernels.piece_rows, _PIECES).toDF("parent", "component")
-        above = F.broadcast(above)
+        node_type = edges.schema["src"].dataType.simpleString()
+        above = tasks.run_kernel(packed, kernels.piece_rows, f"node {node_type}, piece {node_type}")
     else:
-        above = materialize(_contract(contracted, depth + 1).toDF("parent", "component"))
-    labels = parents.join(above, "parent", "left").selectExpr(
+        above = _contract(contracted, depth + 1)
+    labels = attach(parents, above.toDF("parent", "component"), "parent", "left").selectExpr(
         "node", "coalesce(component, parent) AS component"
     )
     if depth != 1:

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.staging import materialize
@@ -9,7 +9,6 @@ from footfall.plans.staging import materialize
 TILE_ROWS = 256
 # The most rows that one row is unrolled into by one task.
 _RUN_ROWS = 10_000
-_ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def attach(
@@ -18,12 +17,8 @@ def attach(
     """Join an aggregate with one row per key back to rows whose keys may be skewed.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    which an aggregate on the join key does not. Writing the aggregate first makes it so. It also
-    declines to split where the next step would then need a shuffle of its own, so that is allowed
-    here for any session that has not made the choice itself.
+    which an aggregate on the join key does not. Writing the aggregate first makes it so.
     """
-    if rows.sparkSession.conf.get(_ALWAYS_SPLIT, None) is None:
-        rows.sparkSession.conf.set(_ALWAYS_SPLIT, "true")
     return rows.join(materialize(per_key), on, how)
 
 
@@ -32,9 +27,13 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes read, so it would fold such input into few tasks.
     """
-    spark = rows.sparkSession
+    return rows.repartition(shuffle_width(rows.sparkSession), *columns)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is larger."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def tiled_join(
