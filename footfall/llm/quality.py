@@ -4,7 +4,7 @@ Each rule votes for or against a document, or abstains. No rule has a veto: thei
 estimated from how they agree across the corpus, and the votes are weighed by them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,8 @@ STOP_WORDS = """
 """.split()
 
 _WINDOW_WORDS = 3
+# The rest of a word from its first character that is neither a letter nor common punctuation.
+_ODD_WORD = r"""[^a-z\s\p{L}\p{M}.,;:?'’"()-]\S*"""
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     Rule("letters", "n_letters < 0.75 * word_chars", "n_letters > 0.9 * word_chars"),
     Rule("capitals", "n_capitals > 0.4 * n_letters", "n_capitals < 0.15 * n_letters"),
-    Rule("plain_words", "n_plain_words < 0.7 * n_words", "n_plain_words > 0.85 * n_words"),
+    Rule("odd_words", "n_odd_words > 0.3 * n_words", "n_odd_words < 0.15 * n_words"),
     Rule(
         "stop_words",
         "n_words >= 50 AND n_stop_words < 0.05 * n_words",
@@ -107,28 +109,28 @@ def measure(docs: DataFrame) -> DataFrame:
         "doc_id",
         words_of("text").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_count("text", F.lit(_ODD_WORD)).alias("n_odd_words"),
     )
-    split = split.select(
-        "*", F.array_join("words", "").alias("chars"), _sorted_windows(split.words).alias("windows")
+    split = (
+        split.withColumn("chars", F.array_join("words", ""))
+        .withColumn("marks", _sorted_marks(split.words))
+        .withColumn("windows", _sorted_suspects(split.words, F.col("marks")))
+        .withColumn("repeats", _repeated_starts(F.col("windows")))
     )
-    phrases = F.transform("windows", lambda window: F.substring_index(window, " ", _WINDOW_WORDS))
-    split = split.withColumn("phrases", phrases)
-    split = split.withColumn("repeats", _repeated_starts(split.windows, split.phrases))
 
-    def n_chars(character_class: str) -> Column:
-        return F.length(F.regexp_replace("chars", f"[^{character_class}]+", ""))
+    def n_chars_besides(character_class: str) -> Column:
+        return F.length(F.regexp_replace("chars", f"[{character_class}]+", ""))
 
-    plain_word = r"^\p{P}?\p{L}[\p{L}\p{M}'’-]*+[.,;:!?]?[\"')»”]?$"
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length("chars"),
-        "n_symbols": n_chars("#*$%&|<>"),
+        "n_symbols": n_chars_besides("^#*$%&|<>"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _covered_words(split.repeats),
         "n_lines": F.size("lines"),
-        "n_letters": n_chars(r"\p{L}\p{M}"),
-        "n_capitals": n_chars(r"\p{Lu}"),
-        "n_plain_words": F.size(F.filter("words", lambda word: word.rlike(plain_word))),
+        "n_letters": F.length("chars") - n_chars_besides(r"\p{L}\p{M}"),
+        "n_capitals": n_chars_besides(r"\P{Lu}"),
+        "n_odd_words": split.n_odd_words,
         "n_stop_words": F.size(F.filter("words", lambda word: word.isin(STOP_WORDS))),
         "n_distinct_words": F.size(F.array_distinct("words")),
     }
@@ -136,29 +138,45 @@ def measure(docs: DataFrame) -> DataFrame:
     return split.select(*KEY, "doc_id", *named)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window as its words and then its start, sorted so that equal phrases are neighbours.
+def _sorted_marks(words: Column) -> Column:
+    """For every window a number with its hash in the upper half and its start in the lower."""
 
-    The last starts lack some words. They are padded with empty ones and so equal no other.
-    """
+    def mark(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_words(words, start)), 32) + start
+
+    return F.sort_array(F.transform(words, mark))
 
-    def window(word: Column, start: Column) -> Column:
-        later = (F.ifnull(F.get(words, start + n), F.lit("")) for n in range(1, _WINDOW_WORDS))
-        return F.concat_ws(" ", word, *later, start.cast("string"))
 
-    return F.sort_array(F.transform(words, window))
+def _sorted_suspects(words: Column, marks: Column) -> Column:
+    """The windows that share their hash, each written out as its words and then its start."""
 
+    def written(mark: Column) -> Column:
+        start = mark.bitwiseAND(0x7FFFFFFF).cast("int")
+        # The last starts lack some words. Padded with empty ones, they equal no other window.
+        padded = (F.ifnull(word, F.lit("")) for word in _window_words(words, start))
+        return F.concat_ws(" ", *padded, start.cast("string"))
 
-def _repeated_starts(windows: Column, phrases: Column) -> Column:
-    """The starts, in order, of the windows whose phrase equals a neighbour's."""
+    suspects = _alike_to_a_neighbour(marks, lambda mark: F.shiftright(mark, 32))
+    return F.sort_array(F.transform(suspects, written))
 
-    def is_repeated(_: Column, n: Column) -> Column:
-        return (phrases[n] == F.get(phrases, n - 1)) | (phrases[n] == F.get(phrases, n + 1))
 
-    repeated = F.filter(windows, is_repeated)
+def _repeated_starts(windows: Column) -> Column:
+    """The starts, in order, of the sorted windows whose words equal a neighbour's."""
+    repeated = _alike_to_a_neighbour(windows, lambda w: F.substring_index(w, " ", _WINDOW_WORDS))
     return F.sort_array(F.transform(repeated, lambda w: F.substring_index(w, " ", -1).cast("int")))
 
 
+def _window_words(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + n) for n in range(_WINDOW_WORDS)]
+
+
+def _alike_to_a_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
+    def is_alike(item: Column, n: Column) -> Column:
+        return (key(item) == key(F.get(items, n - 1))) | (key(item) == key(F.get(items, n + 1)))
+
+    return F.filter(items, is_alike)
+
+
 def _covered_words(starts: Column) -> Column:
     """The number of words in windows with these sorted starts, which may overlap."""
     following = F.slice(starts, 2, F.size(starts))
