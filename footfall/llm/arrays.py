@@ -68,6 +68,12 @@ def as_lists(values: Sequence, lengths: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def as_bytes(values: np.ndarray, lengths: Sequence[int]) -> pa.Array:
+    """``values`` cut into consecutive runs of these lengths, each as one string of bytes."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in a row, and the offsets of the strings in them."""
     _, offsets, data = (wide := strings.cast(pa.large_binary())).buffers()

@@ -15,11 +15,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Columns, as_lists, map_slices, offsets_of, ranges
+from footfall.llm.arrays import Columns, as_bytes, map_slices, offsets_of, ranges
 from footfall.llm.documents import KEY, KEY_SCHEMA, decide, keyed_texts
 from footfall.llm.edit_distance import within_edits
 from footfall.llm.hashing import RabinKarp, mix, parity_sketch
 from footfall.llm.linking import Comparison, link_classes, shared_buckets
+from footfall.llm.sieve import recurring_hashes
 from footfall.operators.graph.structure import EDGE, at_both_ends
 from footfall.plans.joins import attach
 from footfall.plans.staging import materialize
@@ -86,22 +87,21 @@ def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
 def _removals(texts: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """``(KEY, removed)`` of the documents that lose a line."""
     index = partial(_index_lines, RabinKarp(), max_edits, chars_per_edit)
-    schema = f"{KEY_SCHEMA}, doc_id bigint, line_no int, digest binary, buckets array<bigint>"
+    schema = f"{KEY_SCHEMA}, doc_id bigint, line_no int, digest binary, hashes binary"
     places = materialize(map_slices(texts, index, schema))
     lines = materialize(
         places.groupBy("digest")
         .agg(
             F.expr(f"min({_PLACE}) AS first"),
             F.expr("count(*) AS n_places"),
-            F.expr("any_value(buckets) AS buckets"),
+            F.expr("any_value(hashes) AS hashes"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = shared_buckets(
-        lines.selectExpr("node", "posexplode(buckets) AS (number, bucket)").selectExpr(
-            "bucket", "node", f"number <= {max_edits} AS is_indexed"
-        )
-    )
+    n_hashes = lines.count() * len(probe_plan(max_edits))
+    entries = materialize(recurring_hashes(lines.select("node", "hashes"), n_hashes))
+    is_indexed = f"number <= {max_edits} AS is_indexed"
+    members = shared_buckets(entries.selectExpr("hash AS bucket", "node", is_indexed))
     candidates = _fetch_lines(texts, lines.join(members.select("node").distinct(), "node", "semi"))
     classes = link_classes(members, _edit_distance(candidates, max_edits, chars_per_edit))
 
@@ -165,7 +165,7 @@ def _edit_distance(candidates: DataFrame, max_edits: int, chars_per_edit: int) -
 def _index_lines(
     hasher: RabinKarp, max_edits: int, chars_per_edit: int, rows: pa.RecordBatch
 ) -> Columns:
-    """Each line that is not blank, with its digest and the buckets of its :func:`probe_plan`."""
+    """Each line that is not blank, with its digest and the hashes of its :func:`probe_plan`."""
     split = pc.split_pattern(rows["text"], "\n")
     n_lines = pc.list_value_length(split).to_numpy()
     lines = split.flatten()
@@ -190,7 +190,7 @@ def _index_lines(
         **{name: rows[name].take(owners) for name in (*KEY, "doc_id")},
         "line_no": ranges(0, n_lines)[filled],
         "digest": list(map(xxhash.xxh3_128_digest, encoded)),
-        "buckets": as_lists(mix(substrings).view(np.int64) ^ index_number, is_valid.sum(axis=1)),
+        "hashes": as_bytes(mix(substrings).view(np.int64) ^ index_number, is_valid.sum(axis=1)),
     }
 
 

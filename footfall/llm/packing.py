@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import bin_packing
-from footfall.llm.arrays import Columns, map_slices, offsets_of, ranges
+from footfall.llm.arrays import Columns, as_bytes, map_slices, offsets_of, ranges
 from footfall.llm.documents import decide, keyed_texts
 from footfall.llm.tokens import Encoder, default_tokenizer
 from footfall.plans.joins import spread
@@ -88,13 +88,12 @@ def _cut(encoder: Encoder, capacity: int, end_id: int, rows: pa.RecordBatch) ->
     owners, numbers = np.arange(len(rows)).repeat(n_pieces), ranges(0, n_pieces)
     ends = (n_ids - (n_pieces - 1) * capacity)[owners] + numbers * capacity
     starts = np.maximum(ends - capacity, 0)
-    buffers = [None, pa.py_buffer(offsets_of(ends - starts) * ids.itemsize), pa.py_buffer(ids)]
     return {
         "doc_id": rows["doc_id"].take(owners),
         "piece": numbers,
         "start": starts,
         "length": ends - starts,
-        "ids": pa.Array.from_buffers(pa.large_binary(), len(owners), buffers),
+        "ids": as_bytes(ids, ends - starts),
     }
 
 

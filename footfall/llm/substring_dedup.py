@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Columns, as_lists, map_slices, offsets_of, ranges, starts_run
+from footfall.llm.arrays import Columns, map_slices, offsets_of, ranges
 from footfall.llm.documents import KEY, SPACE, WORD, decide, keyed_texts
 from footfall.llm.hashing import RabinKarp, mix, word_hashes
+from footfall.llm.sieve import as_packets, count_within_slice
 from footfall.llm.spans import gaps_between, merged_spans, total_length
 from footfall.plans.joins import shuffle_width
 from footfall.plans.staging import materialize, union_all
@@ -97,31 +98,11 @@ def _packets(
     owners = np.arange(len(rows)).repeat(n_windows)[in_share]
     hashes = hasher.windows(words[1], window)[places]
 
-    n_places, salts = _count_within_slice(hashes)
-    parts = ((routes + salts) % n_parts).astype(np.min_scalar_type(n_parts))
-    order = parts.argsort(kind="stable")
-    used_parts, sizes = np.unique(parts[order], return_counts=True)
+    n_places, salts = count_within_slice(hashes)
     columns = {
         "hash": (hashes + salts).view(np.int64),
         "n_places": n_places,
         "start": (places - first_words[owners]).astype(np.int32),
         **{name: rows[name].to_numpy()[owners] for name in KEY},
     }
-    lists = {name: as_lists(values[order], sizes) for name, values in columns.items()}
-    return {"part": used_parts, **lists}
-
-
-def _count_within_slice(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each window: its number of places in the slice, up to 2, and a salt.
-
-    A window seen twice here is repeated whatever else turns up, and one of its places is enough to
-    tell other slices so. The others get a salt, which scatters a hot window over all tasks.
-    """
-    order = hashes.argsort()
-    is_first = starts_run(hashes[order])
-    n_places = np.full(len(hashes), 2, np.int8)
-    n_places[order[is_first & np.roll(is_first, -1)]] = 1
-    salts = np.zeros(len(hashes), np.uint64)
-    later = order[~is_first]
-    salts[later] = mix(later.astype(np.uint64) + hashes.sum())
-    return n_places, salts
+    return as_packets(routes + salts, n_parts, columns)
