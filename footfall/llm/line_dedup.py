@@ -114,7 +114,7 @@ def _removals(texts: DataFrame, max_edits: int, chars_per_edit: int) -> DataFram
     entry = """struct(line_no, keeper.doc_id AS keep_id, keeper.line_no AS keep_line_no,
                       first = keeper AS is_exact)"""
     return (
-        attach(places, attach(repeated, keepers, "component"), "digest")
+        places.join(attach(repeated, keepers, "component"), "digest")
         .where(f"{_PLACE} != keeper")
         .groupBy(KEY)
         .agg(F.expr(f"sort_array(collect_set({entry})) AS removed"))

@@ -57,8 +57,7 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
         )
         .where("has_pair")
     )
-    members = attach(entries.drop("is_indexed"), buckets.drop("has_pair"), "bucket")
-    return materialize(members.hint("rebalance"))
+    return materialize(attach(entries.drop("is_indexed"), buckets.drop("has_pair"), "bucket"))
 
 
 def link_classes(members: DataFrame, comparison: Comparison) -> DataFrame:

@@ -91,19 +91,18 @@ def near_duplicates(
     def group() -> DataFrame:
         signed = map_slices(texts, sign, schema)
         rows = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
-        # Equal sets are one node, named after one of their rows.
+        # Equal sets are one node, and one of their rows stands for it.
+        first = F.min(F.struct(F.col("row").alias("node"), *KEY, "bands")).alias("first")
         nodes = materialize(
-            rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
+            rows.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*")
         )
-        named = rows.withColumnRenamed("row", "node").join(nodes, "node", "semi")
         members = shared_buckets(
-            named.selectExpr("explode(bands) AS bucket", "node", "true AS is_indexed")
+            nodes.selectExpr("explode(bands) AS bucket", "node", "true AS is_indexed")
         )
-        candidates = rows.selectExpr("row AS node", *KEY).join(
-            members.select("node").distinct(), "node", "semi"
-        )
-        comparison = _jaccard(attach(texts, candidates, KEY), shingle_words, threshold)
-        return _elect(rows, nodes.join(link_classes(members, comparison), "node", "left"))
+        candidates = nodes.select("node", *KEY).join(members.select("node").distinct(), "node")
+        comparison = _jaccard(texts.join(candidates, KEY), shingle_words, threshold)
+        classes = link_classes(members, comparison)
+        return _elect(rows, nodes.select("digest", "node").join(classes, "node", "left"))
 
     return decide(docs.sparkSession, group)
 
@@ -136,7 +135,7 @@ def _jaccard(candidates: DataFrame, shingle_words: int, threshold: float) -> Com
 def _elect(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give every row the figures of its group, from the nodes ``(digest, node, component)``."""
     grouped = materialize(
-        attach(rows, nodes, "digest", "left").selectExpr(
+        rows.join(nodes, "digest", "left").selectExpr(
             *KEY, "doc_id", "n_shingles", "row", "coalesce(component, node, row) AS component"
         )
     )
