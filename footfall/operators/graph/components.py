@@ -26,6 +26,15 @@ def label_components(edges: DataFrame) -> DataFrame:
     return materialize(_contract(edges, depth=0))
 
 
+def label_contracted(edges: DataFrame, depth: int = 1) -> DataFrame:
+    """``(node, label)`` of materialized edges that are left between groups already merged."""
+    if edges.count() > tasks.TASK_EDGES:
+        return _contract(edges, depth)
+    packed = edges.selectExpr("collect_list(struct(src, dst)) AS edges").where("size(edges) > 0")
+    node_type = edges.schema["src"].dataType.simpleString()
+    return tasks.run_kernel(packed, kernels.piece_rows, f"node {node_type}, piece {node_type}")
+
+
 def with_sizes(labels: DataFrame, label: str = "component") -> DataFrame:
     """Add ``size``, the number of rows with the same ``label``."""
     return attach(labels, labels.groupBy(label).agg(F.expr("count(*) AS size")), label)
@@ -109,13 +118,7 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
         .select(*edge_between("src_parent", "dst_parent"))
         .distinct()
     )
-    if contracted.count() <= tasks.TASK_EDGES:
-        whole = contracted.groupBy(F.lit("").alias("component"))
-        packed = whole.agg(F.expr("collect_list(struct(src, dst)) AS edges"))
-        node_type = edges.schema["src"].dataType.simpleString()
-        above = tasks.run_kernel(packed, kernels.piece_rows, f"node {node_type}, piece {node_type}")
-    else:
-        above = _contract(contracted, depth + 1)
+    above = label_contracted(contracted, depth + 1)
     labels = attach(parents, above.toDF("parent", "component"), "parent", "left").selectExpr(
         "node", "coalesce(component, parent) AS component"
     )

@@ -22,6 +22,17 @@ def attach(
     return rows.join(materialize(per_key), on, how)
 
 
+def attach_once(
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`attach` for a result that is read only once, without writing the aggregate.
+
+    Coalescing to more partitions than it has moves no row, but hides how the aggregate is
+    partitioned, so that the join shuffles both of its sides.
+    """
+    return rows.join(per_key.coalesce(2**31 - 1), on, how)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash rows over all cores ahead of a step that costs far more than its input suggests.
 
