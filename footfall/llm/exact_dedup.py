@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from footfall.llm.arrays import as_lists, flat_bytes
 from footfall.llm.documents import KEY, KEY_SCHEMA, SPACE, decide, keyed_texts
 from footfall.llm.perfect_hash import PerfectHash
-from footfall.plans.joins import attach
+from footfall.plans.joins import attach, attach_once
 from footfall.plans.staging import materialize
 
 # The expected number of digests in a shard, and in one batch of lookups. A shard takes about 1 MB.
@@ -67,7 +67,7 @@ def exact_duplicates(docs: DataFrame, history: History | None = None) -> DataFra
         rows = materialize(_digests(texts).withColumn("row", F.monotonically_increasing_id()))
         index = materialize(_index(rows)) if history is None else history.index
         members = _look_up(materialize(rows.select("digest").distinct()), index)
-        looked_up = materialize(attach(rows, members, "digest", "left"))
+        looked_up = materialize(attach_once(rows, members, "digest", "left"))
         nonmembers = _with_own_winners(looked_up.where("winner IS NULL"), "digest")
         claims = looked_up.where("winner IS NOT NULL").withColumn("is_indexed", F.lit(True))
         known_texts = texts if history is None else texts.union(keyed_texts(history.docs))
@@ -162,9 +162,8 @@ def _check_bytes(claims: DataFrame, texts: DataFrame) -> DataFrame:
     )
     winner_key = [f"winner_{name}" for name in KEY]
     needed = repeats.select(KEY).union(repeats.select(winner_key)).distinct()
-    fetched = materialize(
-        attach(texts, needed, KEY, "semi").select(*KEY, _normalised().alias("content")).distinct()
-    )
+    fetched = attach_once(texts, needed, KEY, "semi").select(*KEY, _normalised().alias("content"))
+    fetched = materialize(fetched.distinct())
     differing = materialize(
         repeats.join(fetched, KEY)
         .join(fetched.toDF(*winner_key, "expected"), winner_key, "left")
@@ -183,7 +182,7 @@ def _with_group_figures(claims: DataFrame) -> DataFrame:
         F.expr("count(*) AS group_size"),
         F.expr("min(row) FILTER (WHERE struct(doc_id, id_key, text_key) = winner) AS kept_row"),
     )
-    return attach(claims, groups, "winner").selectExpr(
+    return attach_once(claims, groups, "winner").selectExpr(
         *KEY,
         "doc_id",
         "winner.doc_id AS keep_id",
