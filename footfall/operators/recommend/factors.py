@@ -1,29 +1,26 @@
-"""A factor model of explicit ratings, trained by Spark's alternating least squares."""
+"""A factor model of explicit ratings, trained by alternating least squares.
+
+Spark's own solver gathers all ratings of an id in one task, which a landmark outgrows. Here every
+task sums its share of each id's normal equations, and the small systems are then solved once each.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.ratings import DEFAULT_STARS, clamp, dot, rmse
 from footfall.operators.recommend.matrix import KINDS, RatingMatrix, with_means
-from footfall.plans.staging import materialize, side_by_side, use_shared_checkpoints
+from footfall.plans.staging import materialize, materialize_alone, side_by_side, successive_tables
 from footfall.sources.store import Store
 
-# The solver exchanges vectors between blocks of about this many ratings.
-BLOCK_RATINGS = 2_000_000
-# Below this many ratings a block costs more to schedule than to solve.
-MIN_BLOCK_RATINGS = 50_000
 # A new user is pulled towards the average user as hard as this ridge penalty says.
 FOLD_IN_PENALTY = 4.0
 
-_VECTORS = "kind string, id string, n_ratings bigint, mean double, factors array<float>"
 _VECTOR_KEY = ["kind", "id"]
 
 
@@ -36,6 +33,10 @@ class FactorSettings:
     regularisation: float = 0.3
     seed: int = 7
 
+    def __post_init__(self) -> None:
+        if self.rank < 1 or self.iterations < 1 or self.regularisation <= 0:
+            raise ValueError("rank, iterations and regularisation must be positive")
+
 
 DEFAULT_SETTINGS = FactorSettings()
 
@@ -52,38 +53,31 @@ class FactorModel:
     def train(
         cls, matrix: RatingMatrix, settings: FactorSettings = DEFAULT_SETTINGS
     ) -> "FactorModel":
-        """Learn the vectors of all users and businesses of ``matrix``.
+        """Learn one vector for each user and business of ``matrix`` from all of its ratings.
 
-        The solver holds all ratings of a code in one task, so a hot id is trained as several
-        shards. Each is a huge random part of its ratings; their vectors agree and are averaged.
+        The starting vectors are hashes of the ids, so no partitioning changes the model.
         """
         spark = matrix.ratings.sparkSession
-        n_ratings = matrix.totals.n_ratings
-        if not n_ratings:
-            return cls(spark.createDataFrame([], _VECTORS), settings)
-        use_shared_checkpoints(spark)
-        per_core = min(spark.sparkContext.defaultParallelism, ceil(n_ratings / MIN_BLOCK_RATINGS))
-        n_blocks = max(per_core, ceil(n_ratings / BLOCK_RATINGS))
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            userCol="user",
-            itemCol="business",
-            ratingCol="stars",
-        ).fit(matrix.sharded_ratings())
-        averages = ", ".join(f"float(avg(features[{axis}]))" for axis in range(settings.rank))
-        vectors = (
-            fitted.userFactors.union(fitted.itemFactors)
-            .withColumnRenamed("id", "code")
-            .join(matrix.shards, "code")
-            .groupBy(*_VECTOR_KEY, "n_ratings", "mean")
-            .agg(F.expr(f"array({averages}) AS factors"))
-        )
-        return cls(materialize(vectors), settings)
+
+        def fit(kind: str, other: str, fixed: DataFrame) -> DataFrame:
+            rated = matrix.ratings.join(fixed.toDF(other, "x"), other)
+            penalty = f"{settings.regularisation}D * count(*)"
+            return rated.groupBy(kind).agg(_ridge_fit("stars", penalty, settings.rank))
+
+        def alternate() -> DataFrame:
+            draws = (f"abs(hash({settings.seed}, {n}, id) / 2e9)" for n in range(settings.rank))
+            businesses = matrix.means.where("kind = 'business'").selectExpr(
+                "code", f"array({', '.join(draws)})"
+            )
+            next_users, next_businesses = successive_tables(spark), successive_tables(spark)
+            for _ in range(settings.iterations):
+                users = next_users(partial(fit, "user", "business", businesses))
+                businesses = next_businesses(partial(fit, "business", "user", users))
+            vectors = users.union(businesses).toDF("code", "x").join(matrix.means, "code")
+            factors = "cast(x AS array<float>) AS factors"
+            return vectors.selectExpr(*_VECTOR_KEY, "n_ratings", "mean", factors)
+
+        return cls(materialize_alone(spark, alternate), settings)
 
     @classmethod
     def load(cls, store: Store) -> "FactorModel":
@@ -132,8 +126,7 @@ class FactorModel:
         """Vectors for the users of ``ratings``, fitted to the business vectors as they are.
 
         Each is the average user's vector plus a ridge regression on what that leaves unexplained,
-        so a user with two ratings stays near the average. Spark sums the normal equations, and only
-        their small systems are solved in Python.
+        so a user with two ratings stays near the average.
         """
         axes = range(self.settings.rank)
         average = self.side("user").select(*(F.avg(F.col("user_factors")[i]) for i in axes)).first()
@@ -142,24 +135,12 @@ class FactorModel:
             .withColumn("prior", F.lit(list(average)).cast("array<double>"))
             .withColumn("residual", F.col("stars") - dot("prior", "x", len(axes)))
         )
-        gram = (
-            f"sum(double(x[{i}]) * x[{j}]) + {FOLD_IN_PENALTY if i == j else 0}D"
-            for i in axes
-            for j in axes
-        )
-        systems = rated.groupBy("user_id", "prior").agg(
+        fitted = rated.groupBy("user_id", "prior").agg(
             F.expr("count(*) AS n_ratings"),
             F.expr("avg(stars) AS mean"),
-            F.expr(f"array({', '.join(gram)}) AS gram"),
-            F.array(*(F.expr(f"sum(x[{i}] * residual)") for i in axes)).alias("moments"),
+            _ridge_fit("residual", f"{FOLD_IN_PENALTY}D", len(axes)).alias("shift"),
         )
-
-        @F.pandas_udf("array<double>")
-        def solve(grams: pd.Series, moments: pd.Series) -> pd.Series:
-            matrices = np.stack(grams).reshape(-1, len(axes), len(axes))
-            return pd.Series(list(np.linalg.solve(matrices, np.stack(moments)[..., None])[..., 0]))
-
-        return systems.withColumn("shift", solve("gram", "moments")).selectExpr(
+        return fitted.selectExpr(
             "'user' AS kind",
             "user_id AS id",
             "n_ratings",
@@ -194,3 +175,25 @@ def compare_settings(
         "factor_rank int, regularisation double, n_pairs bigint, "
         "baseline_rmse double, rmse double, is_best boolean",
     )
+
+
+def _ridge_fit(target: str, penalty: str, rank: int) -> Column:
+    """Aggregate: the coefficients of a ridge regression of ``target`` on the array column ``x``.
+
+    Spark sums the normal equations, and only their small systems are solved in Python.
+    """
+    rows, columns = np.triu_indices(rank)
+    gram = (
+        f"sum(double(x[{i}]) * x[{j}]) + {penalty if i == j else 0}" for i, j in zip(rows, columns)
+    )
+    moments = (f"sum(x[{i}] * {target})" for i in range(rank))
+
+    @F.arrow_udf("array<double>")
+    def solve(systems: pa.Array) -> pa.Array:
+        sums = systems.flatten().to_numpy().reshape(len(systems), len(rows) + rank)
+        matrices = np.empty((len(sums), rank, rank))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = sums[:, :-rank]
+        solutions = np.linalg.solve(matrices, sums[:, -rank:, None]).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * rank, solutions)
+
+    return solve(F.expr(f"array({', '.join([*gram, *moments])})")).alias("x")

@@ -13,10 +13,6 @@ from footfall.plans.staging import materialize
 from footfall.sources.schemas import PAIR_KEY
 
 KINDS = ("user", "business")
-# A user's profile is one row, or one row for about this many ratings if they have more.
-PROFILE_ENTRIES = 100_000
-# A solver is given about this many ratings of one user or business under one code at most.
-SHARD_RATINGS = 1_000_000
 
 
 def clean_ratings(rows: DataFrame) -> DataFrame:
@@ -70,10 +66,9 @@ def deviations(ratings: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def user_profiles(centred: DataFrame) -> DataFrame:
-    """``(user_id, user_mean, part, deviations)``: :func:`deviations` as a map by business."""
-    part = F.expr(f"int(pmod(hash(business_id), ceil(n_user_ratings / {PROFILE_ENTRIES}))) AS part")
+    """``(user_id, user_mean, deviations)``: :func:`deviations` as one map per user, by business."""
     entries = "sort_array(collect_list(struct(business_id, deviation)))"
-    return centred.groupBy("user_id", "user_mean", part).agg(
+    return centred.groupBy("user_id", "user_mean").agg(
         F.expr(f"map_from_entries({entries}) AS deviations")
     )
 
@@ -106,45 +101,24 @@ def translate(rows: DataFrame, dictionary: DataFrame, source: str, target: str)
 
 @dataclass
 class RatingMatrix:
-    """Training ratings under integer codes, which keep the order of the ids they stand for.
+    """Training ratings under integer codes, which keep the order of the ids they stand for."""
 
-    An id owns one code for each *shard* of its ratings, and is known by the first. Nearly all ids
-    have a single shard.
-    """
-
-    shards: DataFrame
-    """:func:`rating_means`, repeated for each ``shard`` with its ``code``."""
+    means: DataFrame
+    """:func:`rating_means` with the ``code`` of each id."""
     ratings: DataFrame
     """The codes ``user`` and ``business``, ``stars``, and both sides' counts and means."""
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
         """Encode the materialized result of :func:`clean_ratings`."""
-        shard = F.expr(f"explode(sequence(0, ceil(n_ratings / {SHARD_RATINGS}) - 1))")
-        shards = rating_means(ratings).withColumn("shard", shard)
-        shards = with_position(shards, ["kind", "id", "shard"], "code")
-        coded = with_means(ratings, shards.where("shard = 0")).drop(*PAIR_KEY)
-        return cls(shards, materialize(coded))
-
-    @property
-    def means(self) -> DataFrame:
-        """:func:`rating_means` with the ``code`` that each id is known by."""
-        return self.shards.where("shard = 0")
+        means = with_position(rating_means(ratings), ["kind", "id"], "code")
+        return cls(means, materialize(with_means(ratings, means).drop(*PAIR_KEY)))
 
     @cached_property
     def totals(self) -> Row:
         """``n_ratings`` and their ``mean``, which is null if there are none."""
         return self.ratings.selectExpr("count(*) AS n_ratings", "avg(stars) AS mean").first()
 
-    def sharded_ratings(self) -> DataFrame:
-        """``(user, business, stars)`` with each id's ratings dealt to the codes of its shards."""
-
-        def dealt(kind: str, other: str) -> str:
-            n_shards = f"ceil(n_{kind}_ratings / {SHARD_RATINGS})"
-            return f"`{kind}` + pmod(hash(`{other}`), {n_shards}) AS `{kind}`"
-
-        return self.ratings.selectExpr(dealt(*KINDS), dealt(*reversed(KINDS)), "stars")
-
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add codes, counts, means and the training rating, ``own_stars``, to pairs of ids."""
         own = self.ratings.select(*KINDS, F.col("stars").alias("own_stars"))

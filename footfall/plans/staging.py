@@ -37,13 +37,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def use_shared_checkpoints(spark: SparkSession) -> None:
-    """Let Spark's own iterative solvers cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     parent = _scope_folder.get() or shared_folder(spark).rstrip("/")
@@ -83,6 +76,21 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
         return write_and_scan(build(), path)
 
 
+def successive_tables(spark: SparkSession) -> Callable[[Callable[[], DataFrame]], DataFrame]:
+    """A :func:`materialize_alone` for loops: each call removes the table of the call before."""
+    written: list[str] = []
+
+    def advance(build: Callable[[], DataFrame]) -> DataFrame:
+        written.append(scratch_path(spark, "table"))
+        with scratch_scope(spark):
+            table = write_and_scan(build(), written[-1])
+        if len(written) > 1:
+            SharedPath(spark, written.pop(0)).delete()
+        return table
+
+    return advance
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

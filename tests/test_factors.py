@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 
 from footfall.jobs.prediction import fold_in_users
-from footfall.operators.recommend import matrix, retrieval
+from footfall.operators.recommend import retrieval
+from footfall.operators.recommend.blending import blend, is_held_out
 from footfall.operators.recommend.factors import FOLD_IN_PENALTY, FactorModel, FactorSettings
-from footfall.operators.recommend.matrix import dense_ids, translate
+from footfall.operators.recommend.matrix import RatingMatrix, dense_ids, translate
+from footfall.plans.staging import materialize
 from footfall.queries import ratings, streams
 from footfall.queries.ratings_sql import COLD_START_SPLIT, RATING_DEVIATIONS
 from footfall.sources.readers import load_tables
-from footfall.sources.schemas import PAIR
+from footfall.sources.schemas import PAIR, RATING
 from footfall.sources.store import Store
 from tests.support import assert_rows, data_folder, run_sql
 
@@ -54,9 +56,7 @@ def model_of(table, users: dict, businesses: dict) -> FactorModel:
     return FactorModel(table(rows, VECTORS), FactorSettings(rank=len(rows[0][-1])))
 
 
-@pytest.mark.parametrize("shard_ratings", [matrix.SHARD_RATINGS, 80])
-def test_known_pairs_are_predicted_well(spark, folder, error_ratio, shard_ratings, monkeypatch):
-    monkeypatch.setattr(matrix, "SHARD_RATINGS", shard_ratings)
+def test_known_pairs_are_predicted_well(spark, folder, error_ratio):
     rows = ratings.als_rating_predictions(spark, folder).collect()
     known = f"SELECT user_id, business_id FROM ({COLD_START_SPLIT}) WHERE kind IN ('warm', 'seen')"
     assert_rows([row[:2] for row in rows], run_sql(folder, known)[1])
@@ -64,6 +64,48 @@ def test_known_pairs_are_predicted_well(spark, folder, error_ratio, shard_rating
     assert error_ratio(row[2:] for row in rows) < 0.9
 
 
+def test_a_landmark_gets_the_one_vector_that_fits_all_its_ratings(table):
+    draw = np.random.default_rng(1)
+    rows = [
+        (f"u{user}", business, float(draw.integers(1, 6)))
+        for user in range(300)
+        for business in ("landmark", f"b{user % 20}", f"c{user % 7}")
+    ]
+    settings = FactorSettings(rank=3, iterations=2)
+
+    def vectors(n_partitions):
+        matrix = RatingMatrix.of(materialize(table(rows, RATING).repartition(n_partitions)))
+        return dict(FactorModel.train(matrix, settings).vectors.select("id", "factors").collect())
+
+    whole, in_parts = vectors(1), vectors(7)
+    assert all(in_parts[name] == pytest.approx(whole[name], abs=1e-5) for name in whole)
+    raters = np.array([in_parts[user] for user, _, _ in rows[::3]])
+    ridge = raters.T @ raters + settings.regularisation * len(raters) * np.eye(3)
+    expected = np.linalg.solve(ridge, raters.T @ [stars for _, _, stars in rows[::3]])
+    assert in_parts["landmark"] == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_blend_knows_a_user_whose_only_rating_was_held_out(table):
+    regulars = [(f"u{u}", f"b{b}", 1.0 + u % 5) for u in range(40) for b in range(12)]
+    newcomers = table(((f"new{n}", "b0", 1.0) for n in range(50)), RATING)
+    lone = tuple(newcomers.where(is_held_out()).first())
+    asked = table([(lone[0], "b1"), ("stranger", "b1")], PAIR)
+    blended = blend(table([*regulars, lone], RATING), asked).predictions
+    predictions = dict(blended.select("user_id", "prediction").collect())
+    assert predictions[lone[0]] < predictions["stranger"] - 0.5
+
+
+def test_recommendations_of_the_given_tables(spark, folder, training):
+    rows = ratings.als_top_recommendations(spark, folder).collect()
+    open_in = dict(run_sql(folder, "SELECT business_id, city FROM businesses WHERE is_open = 1")[1])
+    scores = {row[:2]: row.score for row in rows}
+    assert len(scores) == len(rows) > 1000
+    assert not {(row.user_id, row.business_id) for row in rows} & {row[:2] for row in training}
+    for user, position, city, business, score in rows:
+        assert open_in[business] == city and position <= 10
+        assert position == 1 or score <= scores[user, position - 1]
+
+
 def test_stored_vectors_fit_the_training_ratings(spark, folder, training, error_ratio):
     stored = {row[:2]: row for row in ratings.als_factor_export(spark, folder).collect()}
     sides = [(("user", user), ("business", business), stars) for user, business, stars in training]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.plans import joins
 from footfall.plans.ordering import running_totals, top_per_group, with_position
-from footfall.plans.staging import materialize, scratch_scope, shared_folder
+from footfall.plans.staging import materialize, scratch_scope, shared_folder, successive_tables
+from footfall.session import temporary_settings
 from footfall.sources.files import SharedPath
 from tests.support import assert_rows, final_plan
 
@@ -38,6 +39,21 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_table(spark):
+    advance = successive_tables(spark)
+    first = advance(lambda: spark.range(3))
+    path = first.inputFiles()[0]
+    assert advance(lambda: materialize(first).where("id > 0")).count() == 2
+    assert not SharedPath(spark, path).exists()
+
+
+def test_temporary_settings_yield_to_the_sessions_own_and_leave_no_trace(spark):
+    own, open_one = "spark.sql.shuffle.partitions", "spark.sql.limit.scaleUpFactor"
+    with temporary_settings(spark, {own: "3", open_one: "3"}):
+        assert (spark.conf.get(own), spark.conf.get(open_one)) == ("8", "3")
+    assert spark.conf.get(open_one, None) is None
+
+
 def test_positions_run_on_across_ranges(spark, settings):
     settings(MANY_PARTITIONS)
     numbered = with_position(spark.range(100), [F.desc("id")])
