@@ -13,9 +13,9 @@ from footfall.operators.overlap import (
     compare_sets,
     jaccard_pairs,
     memberships,
-    overlap_pairs,
     suffixed,
 )
+from footfall.operators.partners import best_partners
 from footfall.plans.joins import attach, tiled_join
 from footfall.plans.ordering import top_per_group
 from footfall.plans.staging import materialize
@@ -38,17 +38,11 @@ def most_similar(sets: DataFrame, n: int, min_shared: int) -> DataFrame:
     """``(key, position, other, n_shared, similarity)``: each set's ``n`` nearest by Jaccard."""
 
     def rank(kept: DataFrame, sizes: DataFrame) -> DataFrame:
-        pairs = (
-            overlap_pairs(kept, min_shared)
-            .join(suffixed(sizes, 1), "key_1")
-            .join(suffixed(sizes, 2), "key_2")
-            .withColumn("similarity", F.expr("n_shared / (size_1 + size_2 - n_shared)"))
-            .drop("size_1", "size_2")
-        )
-        return top_per_group(both_directions(pairs), ["key"], [F.desc("similarity"), "other"], n)
+        similarity = F.expr("n_shared / (size + other_size - n_shared)")
+        return best_partners(kept, n, min_shared, similarity, sizes)
 
     top = _rank_without_copies(sets, n, rank)
-    return top.select("key", "position", "other", "n_shared", "similarity")
+    return top.selectExpr("key", "position", "other", "n_shared", "score AS similarity")
 
 
 def most_shared(sets: DataFrame, n: int) -> DataFrame:
@@ -61,8 +55,7 @@ def most_shared(sets: DataFrame, n: int) -> DataFrame:
     order = [F.desc("n_shared"), "other"]
 
     def rank(kept: DataFrame, _sizes: DataFrame) -> DataFrame:
-        strong = both_directions(overlap_pairs(kept, 2))
-        strong = materialize(top_per_group(strong, ["key"], order, n))
+        strong = materialize(best_partners(kept, n, 2, F.col("n_shared")).drop("score"))
         least_keys = top_per_group(kept, ["member"], ["key"], n + 1)
         wanting = kept.join(strong.where(f"position = {n}"), "key", "anti")
         weak = attach(wanting, least_keys.selectExpr("member", "key AS other"), "member")

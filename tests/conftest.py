@@ -2,7 +2,7 @@
 
 import pytest
 
-from footfall.operators import itemsets, minhash, overlap
+from footfall.operators import crowds, itemsets, minhash, overlap
 from footfall.operators.graph import divisive, tasks
 from footfall.plans import joins
 from footfall.session import build_session
@@ -67,6 +67,7 @@ def tight_limits():
         patch.setattr(overlap, "CHUNK_MEMBERS", 4)
         patch.setattr(overlap, "MAX_SET_ASIDE", 3)
         patch.setattr(minhash, "CROWDED_BUCKET", 4)
+        patch.setattr(crowds, "hub_threshold", lambda n_rows: 6)
         patch.setattr(itemsets, "FINISH_LENGTH", 3)
         yield
 
