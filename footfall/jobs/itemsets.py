@@ -58,8 +58,9 @@ def _large_baskets(spark: SparkSession, threshold: int, pairs: str) -> DataFrame
 
 def _mine_in_two_passes(baskets: DataFrame, support: int, chunks: int, output: str) -> DataFrame:
     # A chunk whose share of the support is 1 would make every subset of every basket a candidate.
-    n_chunks = max(min(chunks, support // 2), 1)
-    candidates = materialize(son_candidates(materialize(baskets), support, n_chunks))
+    if not 1 <= chunks < max(support, 2):
+        raise ValueError(f"a support of {support} allows 1 to {max(support - 1, 1)} chunks")
+    candidates = materialize(son_candidates(materialize(baskets), support, chunks))
     frequent = candidates.where(f"support >= {support}").drop("n_chunks")
     write_json(in_report_order(candidates), f"{output}/intermediate")
     write_json(in_report_order(frequent), f"{output}/frequent")

@@ -103,8 +103,8 @@ def similar_pairs(sets: DataFrame, threshold: float, layout: Layout = DEFAULT_LA
     """``(key_1, key_2, similarity)`` of the candidates whose exact Jaccard reaches ``threshold``.
 
     One very popular member can pull a large share of all sets into the same bucket. Such buckets
-    are not unrolled into pairs: their sets go through the exact join, which finds every similar
-    pair among them.
+    are not unrolled into pairs: their sets go through the exact join, whose pairs are kept if they
+    agree in a band. The result is the same either way.
     """
     signed = materialize(signatures(sets, layout.n_hashes))
     buckets = band_buckets(signed, [layout])
@@ -117,7 +117,13 @@ def similar_pairs(sets: DataFrame, threshold: float, layout: Layout = DEFAULT_LA
     if crowded.isEmpty():
         return found
     among_crowded = jaccard_pairs(materialize(sets.join(crowded, "key", "semi")), threshold)
-    return found.unionByName(among_crowded.select(*found.columns)).distinct()
+    banded = signed.selectExpr("key", f"{layout.buckets('signature')} AS buckets")
+    agreeing = (
+        among_crowded.join(suffixed(banded, 1), "key_1")
+        .join(suffixed(banded, 2), "key_2")
+        .where("arrays_overlap(buckets_1, buckets_2)")
+    )
+    return found.unionByName(agreeing.select(*found.columns)).distinct()
 
 
 def count_candidates(buckets: DataFrame) -> DataFrame:

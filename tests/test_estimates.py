@@ -55,6 +55,17 @@ def test_heavy_hitters_among_far_more_ids_than_the_sketch_tracks(spark):
     assert found == pytest.approx({("user", "hot"): 100_000, ("user", ""): 2000}, abs=300)
 
 
+def test_heavy_hitters_of_reviews(spark, folder):
+    _, rows = run_sql(folder, "SELECT user_id, business_id FROM reviews")
+    named = (each for row in rows for each in zip(("user", "business"), row) if each[1] is not None)
+    exact = Counter(named)
+    found = {row[:2]: row[2] for row in reviews.approx_heavy_hitters(spark, folder).collect()}
+    assert found.keys() >= {key for key, n in exact.items() if n >= 0.005 * len(rows)} != set()
+    for key, estimate in found.items():
+        assert exact[key] >= 0.003 * len(rows)
+        assert abs(estimate - exact[key]) < 0.001 * len(rows) + 1
+
+
 def test_basket_size_quantiles(spark, folder):
     rows = reviews.approx_basket_size_quantiles(spark, folder).collect()
     pairs = "(SELECT DISTINCT * FROM visits WHERE user_id NOTNULL AND business_id NOTNULL)"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
+from footfall.operators import minhash
 from footfall.operators.baskets import as_lists
 from footfall.operators.itemsets import frequent_itemsets, son_candidates
 from footfall.operators.overlap import jaccard_pairs, overlap_pairs
@@ -47,6 +48,14 @@ class TestJoins:
         assert_rows(overlap_pairs(sets, 2, table(zip(touched), "key string")), expected)
 
 
+def test_the_size_of_a_bucket_changes_no_hashed_pair(sets, monkeypatch):
+    few_bands = minhash.Layout(n_bands=2, n_rows=2)
+    listed = minhash.similar_pairs(sets, 0.3, few_bands).collect()
+    monkeypatch.setattr(minhash, "CROWDED_BUCKET", 1)
+    assert_rows(minhash.similar_pairs(sets, 0.3, few_bands), listed)
+    assert 0 < len(listed) < sum(row[2] / row[3] >= 0.3 for row in OVERLAPS)
+
+
 def test_nonsense_thresholds_are_refused(sets):
     for refused in (overlap_pairs, jaccard_pairs, frequent_itemsets):
         with pytest.raises(ValueError):
