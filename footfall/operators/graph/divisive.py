@@ -26,16 +26,15 @@ from footfall.plans.ordering import running_totals, top_per_group
 from footfall.plans.staging import materialize, scratch_path, scratch_scope
 from footfall.sources.store import Commit, Store
 
-# A piece of at most this many edges is dismantled to the end by one task. Above it a single
-# betweenness pass costs more than a Spark job does, so all tasks share each pass.
-TASK_PIECE_EDGES = 20_000
-# Progress is stored after pieces of about this many edges have been dismantled.
+# A betweenness pass visits each edge once per node. A task spends about this many visits on a
+# piece, some seconds, and hands back what is left. A piece whose single pass takes more is
+# *oversized*, and all tasks share each of its passes.
+PIECE_VISITS = 200_000_000
+# Progress is stored each time that pieces of about this many edges have had their turn.
 WAVE_EDGES = 200_000_000
 
 _EFFECTS = {"n_new_pieces": "bigint", "n_separated": "bigint", "square_drop": "decimal(38, 0)"}
-_REMOVALS = "component string, src string, dst string, history array<double>, " + ", ".join(
-    f"{name} {declared}" for name, declared in _EFFECTS.items()
-)
+_REMOVAL = ["component", *EDGE, "history", *_EFFECTS]
 
 
 def girvan_newman(
@@ -68,11 +67,11 @@ def dismantle(graph: Graph, split: Split, progress: Store) -> DataFrame:
     edges whose ends came apart, and ``square_drop``, the fall in the sum of the pieces' squared
     degree sums. A run that stopped goes on from what it had committed to ``progress``.
     """
-    if "pieces" not in progress:
+    if "split" not in progress.notes:
         whole = at_both_ends(graph.edges, materialize(degrees(graph.edges)), "degree").selectExpr(
             "*", "component AS piece", "cast(array() AS array<double>) history", "false AS is_cut"
         )
-        with progress.commit(split=split.value, waves_done=0) as commit:
+        with progress.commit(split=split.value, waves_left=0) as commit:
             _file_pieces(whole, commit)
     if progress.notes["split"] != split.value:
         raise ValueError(f"{progress.path} holds a run with another way to split credit")
@@ -83,17 +82,9 @@ def dismantle(graph: Graph, split: Split, progress: Store) -> DataFrame:
             commit.append("removals", removals)
             _file_pieces(remaining, commit)
 
-    pieces = progress.read("pieces")
-    n_waves = progress.notes.get("n_waves") or max(ceil(pieces.count() / WAVE_EDGES), 1)
-    for wave in range(progress.notes["waves_done"], n_waves):
-        due = pieces.where(f"pmod(xxhash64(piece), {n_waves}) = {wave}")
-        packed = tasks.pack(due, ["component", "piece", "history"])
-        by_paths = split is Split.PATHS
-        with progress.commit(n_waves=n_waves, waves_done=wave + 1) as commit:
-            commit.append(
-                "removals",
-                tasks.run_kernel(packed, kernels.removal_rows, _REMOVALS, by_paths=by_paths),
-            )
+    while "waiting" in progress or progress.notes["waves_left"]:
+        with scratch_scope(progress.spark):
+            _run_wave(progress, split)
     return progress.read("removals")
 
 
@@ -135,10 +126,33 @@ class DivisiveRun:
         return pieces.selectExpr("node", "component", "piece AS community", "modularity")
 
 
+def _run_wave(progress: Store, split: Split) -> None:
+    """Give one share of the ``due`` pieces a turn in tasks; what is left of them is ``waiting``."""
+    if not progress.notes["waves_left"]:
+        n_waves = max(ceil(progress.read("waiting").count() / WAVE_EDGES), 1)
+        with progress.commit(n_waves=n_waves, waves_left=n_waves) as commit:
+            commit.rename("waiting", "due")
+    wave = progress.notes["waves_left"] - 1
+    due = progress.read("due").where(f"pmod(xxhash64(piece), {progress.notes['n_waves']}) = {wave}")
+    schema = ", ".join(map(" ".join, [*due.dtypes, *_EFFECTS.items()]))
+    packed = tasks.pack(due, ["component", "piece", "history"])
+    options = {"by_paths": split is Split.PATHS, "budget": PIECE_VISITS}
+    outcome = materialize(tasks.run_kernel(packed, kernels.removal_rows, schema, **options))
+    with progress.commit(waves_left=wave) as commit:
+        commit.append("removals", outcome.where("piece = ''").select(_REMOVAL))
+        if not (left := outcome.where("piece != ''")).isEmpty():
+            commit.append("waiting", left.select(due.columns))
+        if not wave:
+            commit.drop("due")
+
+
 def _file_pieces(edges: DataFrame, commit: Commit) -> None:
-    """Queue the pieces that a task can finish; the others replace the table ``oversized``."""
-    small, large = tasks.split_by_size(edges, TASK_PIECE_EDGES, by="piece")
-    commit.append("pieces", small)
+    """Queue the pieces that a task can work on; the others replace the table ``oversized``."""
+    # A node counts 1 over all of its edges, and less once some of them lead to other pieces.
+    n_nodes = "sum(1 / src_degree + 1 / dst_degree)"
+    is_costly = F.expr(f"{n_nodes} * count_if(NOT is_cut) > {PIECE_VISITS}")
+    small, large = tasks.split_by_size(edges, "piece", is_costly)
+    commit.append("waiting", small)
     if large is None:
         commit.drop("oversized")
     else:

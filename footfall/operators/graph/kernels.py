@@ -4,7 +4,6 @@ The ``*_rows`` functions take a :class:`Component` and yield batches of result c
 imports nothing of the package, so it can be sent to executors that do not have it installed.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -165,18 +164,22 @@ def distance_rows(component: Component) -> Rows:
         }
 
 
-def removal_rows(component: Component, by_paths: bool) -> Rows:
-    """Remove the edges of highest betweenness until none is left; see :mod:`.divisive`."""
+def removal_rows(component: Component, by_paths: bool, budget: int) -> Rows:
+    """Remove edges of highest betweenness for ``budget`` edge visits; see :mod:`.divisive`.
+
+    Yields the removed edges under an empty ``piece``, and the edges of each piece that is left.
+    """
     degrees, is_cut = component.per_node("degree"), component.columns["is_cut"]
     removed, histories, effects = [], [], []
     pieces = [(np.arange(len(is_cut)), component.settings["history"])]
-    while pieces:
+    while pieces and budget > 0:
         inner, history = pieces.pop()
         ends = np.stack([component.src[inner], component.dst[inner]])
         nodes, (src, dst) = np.unique(ends, return_inverse=True)
         live = ~is_cut[inner]
         roots = np.arange(len(nodes))
         values = edge_credits(len(nodes), src[live], dst[live], roots, by_paths, False) / 2
+        budget -= len(nodes) * len(values)
         top = values.max()
         cut = inner[live][values >= top * (1 - TIE)]
         is_cut[cut] = True
@@ -193,56 +196,13 @@ def removal_rows(component: Component, by_paths: bool) -> Rows:
         effects += [(0, 0, 0)] * (len(cut) - 1)
         for label in set(labels[src[live]].tolist()):
             pieces.append((inner[together & (labels[src] == label)], history))
-    yield {
-        "src": component.columns["src"][removed],
-        "dst": component.columns["dst"][removed],
-        "history": histories,
-        **dict(zip(("n_new_pieces", "n_separated", "square_drop"), map(list, zip(*effects)))),
-    }
-
 
-def community_rows(component: Component, total_volume: int) -> Rows:
-    """Each node with the least node of its community by the Louvain method."""
-    edges = component.src, component.dst, component.columns["weight"]
-    labels = _louvain(*edges, component.per_node("volume"), total_volume)
-    _, least, communities = np.unique(labels, return_index=True, return_inverse=True)
-    yield {"node": component.names, "label": component.names[least[communities]]}
+    def rows(edges: list[int], piece: str, histories: list, effects: list[tuple]) -> dict:
+        figures = zip(("n_new_pieces", "n_separated", "square_drop"), map(list, zip(*effects)))
+        columns = {name: column[edges] for name, column in component.columns.items()}
+        return {**columns, **dict(figures), "piece": piece, "history": histories}
 
-
-def _louvain(
-    src: np.ndarray, dst: np.ndarray, weights: np.ndarray, volumes: np.ndarray, total_volume: int
-) -> np.ndarray:
-    """Move single nodes, cluster the resulting communities likewise, then move nodes again."""
-    neighbours = [[] for _ in volumes]
-    for one, other, weight in zip(src.tolist(), dst.tolist(), weights.tolist()):
-        neighbours[one].append((other, weight))
-        neighbours[other].append((one, weight))
-    moved = _move_nodes(neighbours, volumes.tolist(), total_volume, list(range(len(volumes))))
-    communities, labels = np.unique(moved, return_inverse=True)
-    if len(communities) == len(volumes):
-        return labels
-    between = labels[src] != labels[dst]
-    coarse_edges = labels[src[between]], labels[dst[between]], weights[between]
-    coarse = _louvain(*coarse_edges, np.bincount(labels, volumes).astype(np.int64), total_volume)
-    return _move_nodes(neighbours, volumes.tolist(), total_volume, coarse[labels].tolist())
-
-
-def _move_nodes(neighbours: list, volumes: list, total_volume: int, labels: list) -> np.ndarray:
-    """Move nodes to the neighbouring community that raises modularity most, until none does."""
-    totals = defaultdict(int)
-    for label, volume in zip(labels, volumes):
-        totals[label] += volume
-    settled = False
-    while not settled:
-        settled = True
-        for node, volume in enumerate(volumes):
-            own = labels[node]
-            totals[own] -= volume
-            ties = defaultdict(int, {own: 0})
-            for other, weight in neighbours[node]:
-                ties[labels[other]] += weight
-            gains = {label: ties[label] * total_volume - volume * totals[label] for label in ties}
-            labels[node] = max(gains, key=gains.get)
-            totals[labels[node]] += volume
-            settled = settled and labels[node] == own
-    return np.array(labels)
+    yield rows(removed, "", histories, effects)
+    for inner, history in pieces:
+        name = f"of {component.names[component.src[inner[0]]]}"
+        yield rows(inner, name, [history] * len(inner), [(0, 0, 0)] * len(inner))

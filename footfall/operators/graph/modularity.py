@@ -1,16 +1,14 @@
 """Modularity (Newman and Girvan 2004), and communities that raise it greedily."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graph import kernels, tasks
 from footfall.operators.graph.components import Graph
 from footfall.operators.graph.structure import EDGE, arcs, at_both_ends, degrees, edge_between
 from footfall.plans.joins import attach
-from footfall.plans.staging import materialize
-
-# Passes of simultaneous node moves over a large component before it is contracted.
-SWEEPS = 6
+from footfall.plans.staging import materialize, materialize_alone, successive_tables
 
 
 def score_split(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,8 +43,9 @@ def louvain_communities(graph: Graph) -> DataFrame:
     A community that is not connected is taken apart at the end, which can only raise modularity.
     """
     volumes = materialize(degrees(graph.edges).withColumnRenamed("degree", "volume"))
-    weighted = graph.edges.withColumn("weight", F.expr("1L"))
-    labels = _cluster(weighted, volumes, total_volume=2 * graph.edges.count())
+    weighted = graph.edges.selectExpr(*EDGE, "1L AS weight")
+    cluster = partial(_cluster, weighted, volumes, total_volume=2 * graph.edges.count())
+    labels = materialize_alone(graph.edges.sparkSession, cluster)
     inner = materialize(at_both_ends(graph.edges, labels, "label").where("src_label = dst_label"))
     communities = graph.pieces(inner).selectExpr("node", "piece AS label")
     modularity = score_split(graph.edges, communities).agg(F.max("modularity")).first()[0]
@@ -56,57 +55,87 @@ def louvain_communities(graph: Graph) -> DataFrame:
 
 
 def _cluster(edges: DataFrame, volumes: DataFrame, total_volume: int) -> DataFrame:
-    """``(node, label)`` of weighted edges. A large component is contracted to fit a task."""
-    small, large = tasks.split_by_size(edges)
-    labels = tasks.run_kernel(
-        tasks.pack(at_both_ends(small, volumes, "volume")),
-        kernels.community_rows,
-        "node string, label string",
-        total_volume=total_volume,
-    )
-    if large is None:
-        return materialize(labels)
-
-    moved = _move_nodes(large, volumes, total_volume)
+    """``(node, label)``: move nodes, cluster their communities likewise, then move nodes again."""
+    ties = arcs(edges)
+    moved = _move_nodes(ties, volumes.withColumn("label", F.col("node")), total_volume)
     coarse_volumes = materialize(
         moved.groupBy(F.col("label").alias("node")).agg(F.expr("sum(volume) AS volume"))
     )
     if coarse_volumes.count() < moved.count():
         coarse_edges = materialize(
-            at_both_ends(large, moved, "label")
+            at_both_ends(edges, moved, "label")
             .where("src_label != dst_label")
-            .groupBy("component", *edge_between("src_label", "dst_label"))
+            .groupBy(*edge_between("src_label", "dst_label"))
             .agg(F.expr("sum(weight) AS weight"))
         )
         above = _cluster(coarse_edges, coarse_volumes, total_volume).toDF("label", "above")
-        moved = moved.join(above, "label", "left").withColumn("label", F.coalesce("above", "label"))
-    return materialize(labels.unionByName(moved.select("node", "label")))
+        merged = moved.join(above, "label").selectExpr("node", "volume", "above AS label")
+        moved = _move_nodes(ties, merged, total_volume)
+    return moved.select("node", "label")
 
 
-def _move_nodes(edges: DataFrame, volumes: DataFrame, total_volume: int) -> DataFrame:
-    """``(node, volume, label)`` after moving nodes, all at once, to their best community.
+def _move_nodes(ties: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
+    """``(node, volume, label, ...)`` once no single node can raise modularity by moving.
 
-    In each sweep a coin lets a community either give or take nodes, so no two nodes swap places.
+    Many nodes move at once, which could make them miss each other. After a sweep that gains
+    nothing, each community therefore takes part in one move only; then the gains add up, and the
+    loop ends.
     """
-    ties = arcs(edges.select(*EDGE, "weight"))
-    nodes = volumes.join(ties.select("node").distinct(), "node")
-    labels = materialize(nodes.selectExpr("node", "volume", "node AS label"))
-    for sweep in range(SWEEPS):
-        coin = f"pmod(xxhash64({sweep}, {{}}), 2)".format
-        options = (
-            ties.join(labels.selectExpr("node AS other", "label AS target"), "other")
-            .select("node", "target", "weight")
-            .union(labels.selectExpr("node", "label", "0L"))
-            .groupBy("node", "target")
-            .agg(F.expr("sum(weight) AS weight"))
-            .join(labels, "node")
-            .where(f"target = label OR {coin('label')} < {coin('target')}")
-        )
-        totals = labels.groupBy(F.col("label").alias("target")).agg(F.expr("sum(volume) AS total"))
-        gain = f"weight - volume / {total_volume} * (total - IF(target = label, volume, 0))"
-        labels = materialize(
-            attach(options, totals, "target")
-            .groupBy("node", "volume")
-            .agg(F.expr(f"max_by(target, struct({gain}, target = label, target)) AS label"))
+    advance = successive_tables(ties.sparkSession)
+    best_score = None
+    while True:
+        wishes = advance(partial(_wishes, ties, labels, total_volume))
+        score, n_wishes = wishes.selectExpr("sum(score)", "count_if(gain > 0)").first()
+        if not n_wishes:
+            return wishes
+        has_gained = best_score is None or score > best_score
+        best_score = score if has_gained else best_score
+        labels = _granted(wishes, together=has_gained)
+
+
+def _wishes(ties: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
+    """Each node's best ``target`` and its ``gain`` there; the ``score``s add up to modularity.
+
+    Gains and scores are integers, in units of one over the squared total volume.
+    """
+    labels = materialize(labels.select("node", "volume", "label"))
+    options = (
+        ties.join(labels.selectExpr("node AS other", "label AS target"), "other")
+        .select("node", "target", "weight")
+        .union(labels.selectExpr("node", "label", "0L"))
+        .groupBy("node", "target")
+        .agg(F.expr("cast(sum(weight) AS decimal(17, 0)) AS weight"))
+        .join(labels, "node")
+    )
+    totals = labels.groupBy(F.col("label").alias("target")).agg(F.expr("sum(volume) AS total"))
+    volume = "cast(volume AS decimal(17, 0))"
+    worth = f"weight * {total_volume} - {volume} * (total - IF(target = label, volume, 0))"
+    return (
+        attach(options, totals, "target")
+        .withColumn("worth", F.expr(worth))
+        .groupBy("node", "volume", "label")
+        .agg(
+            F.expr("max(struct(worth, target)) AS best"),
+            F.expr("max(worth) FILTER (WHERE target = label) AS own"),
         )
-    return labels
+        .withColumn("score", F.expr(f"own - {volume} * volume"))
+        .selectExpr("node", "volume", "label", "best.target", "best.worth - own AS gain", "score")
+    )
+
+
+def _granted(wishes: DataFrame, together: bool) -> DataFrame:
+    """The labels after a sweep, in which a community only gives or only takes nodes.
+
+    It does what its most gainful move asks. ``together`` lets other moves of that direction follow.
+    """
+    moves = wishes.where("gain > 0").selectExpr(
+        "gain", "node", "stack(2, label, false, target, true) AS (community, takes)"
+    )
+    roles = moves.groupBy("community").agg(F.expr("max(struct(gain, hash(node), node, takes))"))
+    leads_both = "node = here.node AND node = there.node"
+    may_move = "NOT here.takes AND there.takes" if together else leads_both
+    return (
+        wishes.join(roles.toDF("label", "here"), "label", "left")
+        .join(roles.toDF("target", "there"), "target", "left")
+        .selectExpr("node", "volume", f"IF(gain > 0 AND {may_move}, target, label) AS label")
+    )

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,11 +26,15 @@ MAX_BLOCKS = 64
 
 
 def split_by_size(
-    edges: DataFrame, limit: int | None = None, by: str = "component"
+    edges: DataFrame, by: str = "component", is_costly: Column | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of the groups that fit into a task, and those of the others if there are any."""
-    limit = TASK_EDGES if limit is None else min(limit, TASK_EDGES)
-    oversized = edges.groupBy(by).count().where(f"count > {limit}").select(by)
+    """The edges of the groups that fit into a task, and those of the others if there are any.
+
+    :param is_costly: an aggregate that rules further groups out.
+    """
+    is_large = F.count("*") > TASK_EDGES
+    verdict = (is_large if is_costly is None else is_large | is_costly).alias("is_oversized")
+    oversized = edges.groupBy(by).agg(verdict).where("is_oversized").select(by)
     if oversized.isEmpty():
         return edges, None
     oversized = materialize(oversized)

@@ -21,9 +21,18 @@ class SharedPath:
         """Whether the path names one file rather than a folder or a pattern."""
         return self._files.isFile(self._path)
 
-    def count_matches(self) -> int:
-        """The number of entries that this path matches as a glob pattern."""
-        return len(self._files.globStatus(self._path) or [])
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def matches(self) -> list[str]:
+        """The paths that this one matches as a glob pattern."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._path) or []]
+
+    def last_match(self) -> str | None:
+        """The last of :meth:`matches` by name."""
+        found = self._files.globStatus(self._path)
+        return found[len(found) - 1].getPath().toString() if found else None
 
     def first_data_file(self) -> str | None:
         """The name of some file at or below this path or pattern that Spark would read."""

@@ -2,24 +2,29 @@
 
 Every write goes to a new folder. A numbered record, published last, lists the folders that make up
 each table, so a job that stops midway leaves the earlier tables as they were. Nothing is ever
-overwritten or removed. A store has one writer at a time.
+overwritten. A store has one writer at a time, which removes only what it has written itself.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.plans.ordering import top_per_group
-from footfall.plans.staging import union_all, write_and_scan
+from footfall.plans.staging import materialize, union_all, write_and_scan
 from footfall.sources.files import SharedPath
 
-# A table that has grown to more folders than this is rewritten as one.
-MAX_PARTS = 32
+# When a table has more folders than this, its newest and smallest are rewritten as one.
+MAX_PARTS = 16
+# A writer removes what it wrote once that has been superseded for so many commits.
+KEPT_VERSIONS = 8
+# A lookup of at most this many keys hands their hashes to the scan; a larger one reads all rows.
+PUSHED_KEYS = 10_000
 
 
 class Store:
@@ -28,10 +33,12 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.version = SharedPath(spark, f"{self.path}/_commits/*.json").count_matches()
+        self.version = self._latest_version()
         self._record = {"tables": {}, "notes": {}}
         if self.version:
             self._record = json.loads(self._record_path(self.version).read_text())
+        self._own_parts: set[str] = set()
+        self._own_versions: deque[tuple[int, set[str]]] = deque()
 
     def __contains__(self, name: str) -> bool:
         return name in self._record["tables"]
@@ -42,23 +49,71 @@ class Store:
         return dict(self._record["notes"])
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table now. Its other folders are superseded."""
+        """The folders that hold an entry now."""
         return [f"{self.path}/{part}" for part in self._table(name)["parts"]]
 
+    def is_table(self, name: str) -> bool:
+        """Whether an entry is a table, and not a folder of files in another format."""
+        return "schema" in self._table(name)
+
+    def superseded(self) -> list[str]:
+        """The folders of past commits that the latest does not need, for their owner to remove."""
+        current = _parts_of(self._record["tables"])
+        folders = SharedPath(self.spark, f"{self.path}/[^_]*/[0-9]*-*").matches()
+        parts = sorted(folder.split("/")[-2:] for folder in folders)
+        return [
+            f"{self.path}/{name}/{part}"
+            for name, part in parts
+            if f"{name}/{part}" not in current and int(part.split("-")[0]) <= self.version
+        ]
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table as last committed. With a ``schema``, a table not yet written reads as empty."""
         if name not in self and schema is not None:
             return self.spark.createDataFrame([], schema).limit(0)
         return self._scan(self._table(name))
 
+    def lookup(
+        self, name: str, keys: DataFrame, schema: StructType | str | None = None
+    ) -> DataFrame:
+        """The rows of :meth:`read` that match ``keys`` in the columns that the table is indexed by.
+
+        Rows are stored in the order of a hash of those columns, so Parquet's statistics let a few
+        keys be found without reading the pages of the others.
+        """
+        if name not in self:
+            return self.read(name, schema)
+        index = self._table(name)["index"]
+        keys = materialize(keys.select(index).distinct())
+        hashes = [row[0] for row in keys.select(F.hash(*index)).take(PUSHED_KEYS + 1)]
+        pushed = F.expr(f"_hash IN ({', '.join(map(str, [0, *hashes]))})")
+        rows = self._scan(self._table(name), pushed if len(hashes) <= PUSHED_KEYS else None)
+        return rows.join(keys, index, "semi").select(rows.columns)
+
     @contextmanager
     def commit(self, **notes: object) -> Iterator["Commit"]:
         """Collect writes that become visible together, if the block ends without an error."""
         commit = Commit(self, dict(self._record["tables"]))
         yield commit
         record = {"tables": commit.tables, "notes": {**self.notes, **notes}}
+        if self._latest_version() != self.version:
+            raise FileExistsError(f"another writer has committed to {self.path}")
         self._record_path(self.version + 1).publish_text(json.dumps(record))
         self._record, self.version = record, self.version + 1
+        self._own_versions.append((self.version, _parts_of(commit.tables)))
+        self._expire()
+
+    def _expire(self) -> None:
+        """Remove this writer's oldest record, and those of its folders that no later one lists."""
+        if len(self._own_versions) > KEPT_VERSIONS:
+            self._record_path(self._own_versions.popleft()[0]).delete()
+            for part in self._own_parts.difference(*(parts for _, parts in self._own_versions)):
+                SharedPath(self.spark, f"{self.path}/{part}").delete()
+                self._own_parts.remove(part)
+
+    def _latest_version(self) -> int:
+        last = SharedPath(self.spark, f"{self.path}/_commits/*.json").last_match()
+        return int(last.rsplit("/", 1)[1].removesuffix(".json")) if last else 0
 
     def _record_path(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{version:010d}.json")
@@ -68,20 +123,31 @@ class Store:
             raise LookupError(f"no table {name!r} has been committed to {self.path}")
         return self._record["tables"][name]
 
-    def _scan(self, table: dict) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        base, *later = (f"{self.path}/{part}" for part in table["parts"])
+    def _scan(self, table: dict, condition: Column | None = None) -> DataFrame:
+        """The table's rows; ``condition`` may use the hidden column ``_hash``."""
+        base, *later = table["parts"]
+        names = StructType.fromJson(table["schema"]).names
         if not (later and table["key"]):
-            return self.spark.read.schema(schema).parquet(base, *later)
-        flagged = StructType(list(schema)).add("_deleted", "boolean")
-        changes = union_all(
-            self.spark.read.schema(flagged).parquet(folder).withColumn("_part", F.lit(number))
-            for number, folder in enumerate(later)
-        )
-        latest = top_per_group(changes, table["key"], [F.desc("_part")], 1, "_recency")
-        untouched = self.spark.read.schema(schema).parquet(base).join(changes, table["key"], "anti")
-        current = latest.where("_deleted IS NULL").select(*schema.names)
-        return current.unionByName(untouched)
+            return self._overlay(table, table["parts"], condition).select(names)
+        changes = self._overlay(table, later, condition)
+        untouched = self._overlay(table, [base], condition).join(changes, table["key"], "anti")
+        return changes.where("_deleted IS NULL").unionByName(untouched).select(names)
+
+    def _overlay(self, table: dict, parts: list[str], condition: Column | None = None) -> DataFrame:
+        """Consecutive parts as one, in which the last version or deletion of each key is left."""
+        schema = StructType.fromJson(table["schema"]).add("_deleted", "boolean")
+        schema.add("_hash", "integer")
+
+        def read(*parts: str) -> DataFrame:
+            folders = (f"{self.path}/{part}" for part in parts)
+            rows = self.spark.read.schema(schema).parquet(*folders)
+            return (rows if condition is None else rows.where(condition)).drop("_hash")
+
+        if len(parts) == 1 or not table["key"]:
+            return read(*parts)
+        layers = union_all(read(part).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
+        latest = top_per_group(layers, table["key"], [F.desc("_part")], 1, "_recency")
+        return latest.drop("_part", "_recency")
 
 
 class Commit:
@@ -94,30 +160,40 @@ class Commit:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         self.drop(name)
-        return self._add_part(name, rows, rows.schema, key=[])
+        return self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table that has no key."""
-        return self._add_part(name, rows, rows.schema, key=[])
+    def append(self, name: str, rows: DataFrame, index: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to a table that has no key; ``index`` serves :meth:`Store.lookup`."""
+        return self._add_part(name, rows, _layout(rows, [], index))
 
     def merge(
-        self, name: str, rows: DataFrame, key: list[str], deleted: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: list[str],
+        deleted: DataFrame | None = None,
+        index: Sequence[str] = (),
     ) -> DataFrame:
         """Insert or replace ``rows`` by their non-null ``key`` and drop the keys in ``deleted``.
 
-        Only these changes are written; readers lay them over the earlier rows.
+        Only these changes are written; readers lay them over the earlier rows. ``index`` serves
+        :meth:`Store.lookup` and must be part of the key.
         """
         if deleted is None or name not in self.tables:
-            return self._add_part(name, rows, rows.schema, key)
+            return self._add_part(name, rows, _layout(rows, key, index))
         gone = deleted.select(*key, F.lit(True).alias("_deleted"))
         changes = rows.unionByName(gone, allowMissingColumns=True)
-        written = self._add_part(name, changes, rows.schema, key)
+        written = self._add_part(name, changes, _layout(rows, key, index))
         return written.where("_deleted IS NULL").drop("_deleted")
 
     def drop(self, name: str) -> None:
         """Leave the table, if there is one, out of the new record."""
         self.tables.pop(name, None)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Let a table take the place of another, without rewriting it."""
+        self.tables[new_name] = self.tables.pop(name)
+
     def new_folder(self, name: str) -> str:
         """A path for files of any format, which will take the place of the earlier ``name``."""
         part = self._new_part(name)
@@ -129,15 +205,41 @@ class Commit:
         return self.store._scan(self.tables[name])
 
     def _new_part(self, name: str) -> str:
-        return f"{name}/{self.store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-
-    def _add_part(
-        self, name: str, rows: DataFrame, schema: StructType, key: list[str]
-    ) -> DataFrame:
+        part = f"{name}/{self.store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        self.store._own_parts.add(part)
+        return part
+
+    def _add_part(self, name: str, rows: DataFrame, layout: dict) -> DataFrame:
+        earlier = self.tables.get(name, {**layout, "parts": []})
+        if earlier.get("index", []) != layout["index"]:
+            raise ValueError(f"table {name!r} was written with another index")
+        if layout["index"]:
+            rows = rows.withColumn("_hash", F.hash(*layout["index"])).sortWithinPartitions("_hash")
         part = self._new_part(name)
-        written = write_and_scan(rows, f"{self.store.path}/{part}")
-        parts = [*self.tables.get(name, {}).get("parts", []), part]
-        self.tables[name] = {"schema": schema.jsonValue(), "key": key, "parts": parts}
-        if len(parts) > MAX_PARTS:
-            self.replace(name, self.read(name))
+        written = write_and_scan(rows, f"{self.store.path}/{part}").drop("_hash")
+        self.tables[name] = {**layout, "parts": [*earlier["parts"], part]}
+        if len(self.tables[name]["parts"]) > MAX_PARTS:
+            self._compact(name, layout)
         return written
+
+    def _compact(self, name: str, layout: dict) -> None:
+        """Rewrite the parts from the first on that is no larger than all after it together.
+
+        A large part is thus left alone until as much again has been added.
+        """
+        table = self.tables[name]
+        folders = (f"{self.store.path}/{part}" for part in table["parts"])
+        sizes = [SharedPath(self.store.spark, folder).size() for folder in folders]
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        first = min([len(sizes) - 2, *outgrown])
+        rows = self.store._overlay(table, table["parts"][first:]) if first else self.read(name)
+        self.tables[name] = {**layout, "parts": table["parts"][:first]}
+        self._add_part(name, rows, layout)
+
+
+def _layout(rows: DataFrame, key: list[str], index: Sequence[str]) -> dict:
+    return {"schema": rows.schema.jsonValue(), "key": key, "index": list(index)}
+
+
+def _parts_of(tables: dict[str, dict]) -> set[str]:
+    return {part for table in tables.values() for part in table["parts"]}

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ from footfall.sources.schemas import TABLES
 
 def data_folder(scale: str) -> str:
     """The folder of the given tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -70,6 +73,22 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """The rows that the file scans of a query returned when it was collected."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     plain = [_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 

@@ -81,9 +81,14 @@ def test_shortest_paths_and_closeness(small_graph, either_way):
     )
 
 
-def test_the_two_splits_differ_where_path_counts_do():
-    assert brute_force.betweenness(BARBELL, False) != brute_force.betweenness(BARBELL, True)
-    assert brute_force.betweenness(UNEVEN, False) != brute_force.betweenness(UNEVEN, True)
+def test_the_two_splits_differ_where_path_counts_do(graph_of):
+    edges = graph_of(UNEVEN).edges
+    equal, by_paths = (
+        betweenness(edges, split).where("src = 'é4' AND dst = 'é5'").first().betweenness
+        for split in Split
+    )
+    # Of the three shortest paths from 0 to 5, and of those from 1 to 4, one crosses this edge.
+    assert (equal, by_paths) == pytest.approx((2.75, 8 / 3))
 
 
 @pytest.mark.parametrize("split", Split)
@@ -157,6 +162,24 @@ def test_a_stopped_division_resumes(spark, small_graph, tmp_path, monkeypatch):
     assert len(waves) == 4
 
 
+def test_a_component_takes_turns_and_resumes_midway(spark, graph_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(divisive, "PIECE_VISITS", 1_500)
+    edges = random_edges("a", 12, 24, 1) + random_edges("b", 12, 24, 2) + [("a1", "b1")]
+    graph, run_wave = graph_of(edges), divisive._run_wave
+
+    def stop_after_one_wave(progress, split):
+        run_wave(progress, split)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(divisive, "_run_wave", stop_after_one_wave)
+        dismantle(graph, Split.EQUAL, Store(spark, str(tmp_path)))
+    progress = Store(spark, str(tmp_path))
+    assert 0 < progress.read("removals").count() < len(edges)
+    assert progress.read("waiting").select("component").distinct().count() == 1
+    assert_divides_like_the_definition(graph, edges, progress)
+
+
 def test_values_tied_across_a_grid_line_fall_together(graph_of, spark, tmp_path):
     graph = graph_of([("a", "b"), ("c", "d"), ("e", "f")])
     nudged = "array(element_at(map('a', 1D + 2e-10, 'c', 1D - 2e-10, 'e', 1D - 5e-9), src))"
@@ -165,7 +188,7 @@ def test_values_tied_across_a_grid_line_fall_together(graph_of, spark, tmp_path)
     assert_rows(trace.select("round_number", "n_removed"), [(0, 0), (1, 2), (2, 1)])
 
 
-def test_louvain_finds_a_ring_of_cliques(graph_of, either_way):
+def test_louvain_finds_a_ring_of_cliques(graph_of):
     cliques = [pair for n in range(0, 20, 5) for pair in combinations(range(n, n + 5), 2)]
     edges = linked("n", cliques + [(n, (n + 6) % 20) for n in range(0, 20, 5)])
     expected = brute_force.components(linked("n", cliques))
@@ -221,6 +244,18 @@ class TestQueriesWithoutSql:
         assert labels == brute_force.components(inner, labels)
         assert rows[0].modularity == pytest.approx(float(brute_force.modularity(edges, labels)))
         assert rows[0].modularity >= unsplit + 0.9 * (best - unsplit)
+        moves = {(x, labels[y]) for edge in edges for x, y in (edge, edge[::-1])} - labels.items()
+        score = brute_force.modularity(edges, labels)
+        assert all(brute_force.modularity(edges, labels | dict([move])) <= score for move in moves)
+
+    def test_communities_per_component(self, spark, site):
+        folder, edges, _ = site
+        labels, expected = brute_force.components(edges), []
+        for name in set(labels.values()):
+            part = [edge for edge in edges if labels[edge[0]] == name]
+            trace, _, best = brute_force.divide(part, by_paths=True)
+            expected += [(node, name, best[node], max(row[-1] for row in trace)) for node in best]
+        assert_rows(queries.girvan_newman_per_component(spark, folder), expected)
 
 
 def test_each_component_divided_on_its_own_terms(small_graph):

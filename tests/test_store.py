@@ -4,7 +4,7 @@ import pytest
 
 from footfall.sources import store as store_module
 from footfall.sources.store import Store
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_scanned
 
 SCHEMA = "key string, value int"
 
@@ -51,3 +51,36 @@ def test_a_writer_that_was_overtaken_is_refused(reopen):
     with pytest.raises(FileExistsError), second.commit(writer="second"):
         pass
     assert reopen().notes == {"writer": "first"}
+
+
+def test_a_writer_expires_only_what_it_wrote_itself(reopen, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 2)
+    stale, writer = reopen(), None
+    for value in range(6):
+        writer = writer if value > 1 else reopen()
+        with writer.commit() as commit:
+            commit.replace("rows", table([("a", value)], SCHEMA))
+    versions = sorted(int(folder.name[:10]) for folder in (tmp_path / "rows").iterdir())
+    assert versions == [1, 5, 6] and len(reopen().superseded()) == 2
+    (tmp_path / "_commits/0000000001.json").unlink()
+    assert_rows(reopen().read("rows"), [("a", 5)])
+    with pytest.raises(FileExistsError), stale.commit():
+        pass
+
+
+def test_small_changes_neither_rewrite_nor_read_a_large_table(spark, reopen, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    store = reopen()
+    with store.commit() as commit:
+        rows = spark.range(0, 400_000, numPartitions=1).selectExpr("string(id) key", "0 AS value")
+        commit.merge("rows", rows, ["key"], index=["key"])
+    (base,) = store.folders("rows")
+    for changed, gone in [("1", "2"), ("3", "1"), ("4", "5")]:
+        with store.commit() as commit:
+            deleted = table([(gone,)], "key string")
+            commit.merge("rows", table([(changed, 1)], SCHEMA), ["key"], deleted, ["key"])
+    assert store.folders("rows")[:-1] == [base]
+
+    found = store.lookup("rows", table(zip("1236"), "key string"))
+    assert_rows(found, [("3", 1), ("6", 0)])
+    assert rows_scanned(found) < 150_000

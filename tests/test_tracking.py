@@ -2,8 +2,9 @@
 
 from footfall.jobs.tracking import track_communities
 from footfall.operators.graph.tracking import follow_communities
+from footfall.queries.graph import community_tracking
 from footfall.sources import schemas
-from tests.support import assert_rows, write_rows
+from tests.support import assert_rows, data_folder, write_rows
 
 
 def test_every_kind_of_event(table):
@@ -57,3 +58,13 @@ def test_later_runs_go_on_with_the_stored_names(spark, tmp_path):
             (2, "tue", "2-x", "birth", 2, 2, None),
         ],
     )
+
+
+def test_every_community_of_the_given_tables_is_accounted_for(spark):
+    events = community_tracking(spark, data_folder("sf0.001")).collect()
+    living = set()
+    for delivery in range(9):
+        now = {row.community_id: row.event for row in events if row.delivery == delivery}
+        assert {name for name, event in now.items() if event not in ("birth", "split")} == living
+        living = {name for name, event in now.items() if event != "end"}
+    assert living
