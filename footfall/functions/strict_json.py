@@ -2,7 +2,7 @@
 
 Spark's JSON reader is forgiving: it reads the number 7 as the string "7" and ignores whatever
 follows the first object of a line. Deliveries are judged more strictly, by way of variants.
-An object that has the same key twice is ambiguous and does not parse.
+The rare objects that no variant can hold are left to :mod:`.unbounded_json`.
 """
 
 from pyspark.sql import Column
