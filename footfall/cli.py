@@ -65,6 +65,7 @@ COMMANDS = (
     sets.follow_similar_businesses,
     sets.follow_user_graph,
     standard.run_query,
+    standard.list_superseded,
 )
 
 

@@ -34,8 +34,8 @@ def ingest_ratings(spark: SparkSession, lines: str, output: str) -> DataFrame:
 def export_state_pairs(spark: SparkSession, reviews: str, businesses: str, store: str) -> DataFrame:
     """Export who reviewed what as CSV, in one folder per state.
 
-    The export is the entry ``pairs`` of the store, which a rerun replaces in one step. Returns the
-    written files, read back.
+    The export is the entry ``pairs`` of the store, which a rerun replaces in one step. Other jobs
+    read it as ``STORE/pairs`` or ``STORE/pairs/state=XX``. Returns the written files, read back.
     """
     pairs = pairs_by_state(
         read_json_records(spark, reviews, schemas.REVIEW),

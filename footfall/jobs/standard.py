@@ -1,4 +1,4 @@
-"""Running one of the standard queries by name."""
+"""Running one of the standard queries by name, and looking after stores."""
 
 import inspect
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.queries import deliveries, graph, itemsets, ratings, reviews, similarity, streams
 from footfall.sources.sinks import write_table
+from footfall.sources.store import Store
 
 QUERIES = {
     name: function
@@ -20,3 +21,9 @@ def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataF
     if name not in QUERIES:
         raise ValueError(f"unknown query {name!r}: choose one of {', '.join(sorted(QUERIES))}")
     return write_table(QUERIES[name](spark, tables), output)
+
+
+def list_superseded(spark: SparkSession, store: str) -> None:
+    """Print the folders of earlier runs that a store no longer needs, for you to remove."""
+    for folder in Store(spark, store).superseded():
+        print(folder)

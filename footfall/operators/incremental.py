@@ -1,42 +1,51 @@
 """Keeping the results of set joins current while the sets grow.
 
-Only a pair with a set that gained a member can change, so only such pairs are searched again.
+Only a pair with a set that gained a member can change, so only such pairs are searched again. The
+store holds the memberships twice, as ``members`` by key and as ``holders`` by member, and each
+member's ``popularity``. A batch looks up just the sets that it touches and their possible partners.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.operators.overlap import KEY_PAIR, compare_sets, jaccard_pairs, overlap_pairs
+from footfall.plans.joins import attach
+from footfall.plans.ordering import with_group_position
 from footfall.plans.staging import materialize, side_by_side
 from footfall.sources.store import Commit
 
 MEMBERS = "key string, member string"
 SIMILAR_PAIRS = "key_1 string, key_2 string, similarity double"
 EDGES = "key_1 string, key_2 string"
+_POPULARITY = "member string, n_sets bigint"
 
 
 def refresh_similar_pairs(commit: Commit, arrived: DataFrame, threshold: float) -> None:
-    """Add to table ``members``, and insert, update and delete in ``similar_pairs`` to match."""
-    stored = commit.store.read("similar_pairs", SIMILAR_PAIRS)
-    touched = _grow_sets(commit, arrived)
-    current = jaccard_pairs(commit.read("members"), threshold, touched).select(*stored.columns)
+    """Add to the stored sets, and insert, update and delete in ``similar_pairs`` to match."""
+    # A partner, former or new, has at least this share of the members that the set had before.
+    sets, touched = _grow_sets(commit, arrived, min_shared=f"floor({threshold}D * earlier_size)")
+    current = jaccard_pairs(sets, threshold, touched).select(*KEY_PAIR, "similarity")
     withdrawn = None
     if touched is not None:
         current = materialize(current)
         withdrawn = (
-            stored.selectExpr(*KEY_PAIR, "explode(array(key_1, key_2)) AS key")
+            commit.store.lookup("similar_pairs", sets.selectExpr("key AS key_1"))
+            .selectExpr(*KEY_PAIR, "explode(array(key_1, key_2)) AS key")
             .join(touched, "key", "semi")
             .select(*KEY_PAIR)
             .subtract(current.select(*KEY_PAIR))
         )
-    commit.merge("similar_pairs", current, KEY_PAIR, deleted=withdrawn)
+    commit.merge("similar_pairs", current, KEY_PAIR, deleted=withdrawn, index=["key_1"])
 
 
 def append_new_edges(commit: Commit, arrived: DataFrame, min_shared: int) -> None:
-    """Add to table ``members``, and append to ``edges`` the pairs that now overlap enough."""
-    stored = commit.store.read("edges", EDGES)
-    touched = _grow_sets(commit, arrived)
-    current = overlap_pairs(commit.read("members"), min_shared, touched).select(*KEY_PAIR)
-    commit.append("edges", current.join(stored, KEY_PAIR, "anti"))
+    """Add to the stored sets, and append to ``edges`` the pairs that now overlap enough."""
+    sets, touched = _grow_sets(commit, arrived, str(min_shared))
+    current = overlap_pairs(sets, min_shared, touched).select(*KEY_PAIR)
+    if touched is not None:
+        current = materialize(current)
+        current = current.join(commit.store.lookup("edges", current), KEY_PAIR, "anti")
+    commit.append("edges", current, index=KEY_PAIR)
 
 
 def pair_changes(
@@ -62,10 +71,40 @@ def pair_changes(
     return before.join(after, KEY_PAIR).join(changed, KEY_PAIR)
 
 
-def _grow_sets(commit: Commit, arrived: DataFrame) -> DataFrame | None:
-    """Store the unseen memberships and return their keys, or None if all sets are new."""
-    if "members" not in commit.store:
-        commit.append("members", arrived)
-        return None
-    unseen = arrived.join(commit.store.read("members"), ["key", "member"], "anti")
-    return materialize(commit.append("members", unseen).select("key").distinct())
+def _grow_sets(
+    commit: Commit, arrived: DataFrame, min_shared: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Store the unseen memberships. Returns the sets to search and the keys of those that grew.
+
+    A set that shares ``min_shared`` members with a grown one has one of them that is not among the
+    ``min_shared - 1`` most popular, so the holders of those are not read. If all sets are new, all
+    are returned and the keys are None.
+    """
+    store = commit.store
+    if is_first := "members" not in store:
+        new = commit.append("members", arrived, ["key"])
+    else:
+        arrived = materialize(arrived)
+        earlier = materialize(store.lookup("members", arrived))
+        new = commit.append("members", arrived.join(earlier, ["key", "member"], "anti"), ["key"])
+    gains = new.selectExpr("member", "1L AS n_sets")
+
+    def popularity_of(rows: DataFrame) -> DataFrame:
+        counts = store.lookup("popularity", rows, _POPULARITY).union(gains)
+        return counts.groupBy("member").agg(F.sum("n_sets").alias("n_sets"))
+
+    commit.append("holders", new, ["member"])
+    commit.merge("popularity", popularity_of(new), ["member"], index=["member"])
+    if is_first:
+        return new, None
+
+    touched = materialize(new.select("key").distinct())
+    earlier = earlier.join(touched, "key", "semi")
+    grown = earlier.unionByName(new)
+    ranked = with_group_position(
+        attach(grown, popularity_of(grown), "member"), ["key"], [F.desc("n_sets"), "member"]
+    )
+    sizes = earlier.groupBy("key").agg(F.expr("count(*) AS earlier_size"))
+    rarer = attach(ranked, sizes, "key", "left").where(f"position >= coalesce({min_shared}, 0)")
+    keys = store.lookup("holders", rarer).select("key").union(touched)
+    return materialize(store.lookup("members", keys).unionByName(new)), touched

@@ -1,16 +1,22 @@
-"""Readers for the site's inputs, as Parquet or in the text formats they are delivered in."""
+"""Readers for the site's inputs, as Parquet or in the text formats they are delivered in.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A path may also name an entry of a store, as in ``store/ratings`` or ``store/pairs/state=AZ``, which
+is then read as last committed.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.plans.joins import attach
-from footfall.plans.ordering import running_totals
+from footfall.plans.ordering import running_totals, with_group_position
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.files import SharedPath
 from footfall.sources.store import Store
 
+_LEDGER = "file_name string, digest binary, occurrence bigint, line_id bigint"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of the site's tables keeps the table ``name``."""
@@ -41,69 +47,98 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Records from JSON lines, or from a Parquet copy of them."""
-    reader = spark.read.schema(schema)
-    return reader.parquet(path) if is_parquet(spark, path) else reader.json(path)
+    source = _table_or_text(spark, path, schema)
+    return spark.read.schema(schema).json(source) if isinstance(source, str) else source
 
 
 def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Records from headed CSV files by column position, or from a Parquet copy of them.
+    """Records from headed CSV files by column position, or from a Parquet copy of them."""
+    source = _table_or_text(spark, path, schema)
+    if isinstance(source, str):
+        return csv_records(located_lines(spark.read.text(source)), schema)
+    return source
+
+
+def read_lines(spark: SparkSession, path: str, ledger: Store | None = None) -> DataFrame:
+    """Delivered lines as ``(line_id, file_name, line)``, from a line table or from text files.
+
+    Text files are numbered through in the order of their names. A ``ledger`` keeps the numbers
+    between runs: a line that its file held when last read keeps its number, wherever it stands now,
+    and all other lines follow the known ones.
+    """
+    source = _table_or_text(spark, path, schemas.LINE)
+    if not isinstance(source, str):
+        return source
+    lines = _number_through(located_lines(spark.read.text(source)))
+    return lines if ledger is None else _renumber(materialize(lines), ledger)
+
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text scan with their file and the block of it that they were read from."""
+    return text.selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line"
+    )
+
+
+def csv_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The records of the :func:`located_lines` of whole CSV files.
 
     Files are often concatenations, so every line equal to its file's first line is dropped.
     """
-    if is_parquet(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    lines = _text_lines(spark, path)
     headers = (
-        lines.where("block = 0").groupBy("file_name").agg(F.min_by("line", "row").alias("line"))
+        _with_row(lines.where("block = 0"))
+        .groupBy("file_name")
+        .agg(F.min_by("line", "row").alias("line"))
     )
     body = attach(lines, headers, ["file_name", "line"], "anti").where("line != ''")
     record = F.from_csv("line", schema.simpleString(), {"escape": '"'})
     return body.select(F.inline(F.array(record)))
 
 
-def read_lines(spark: SparkSession, path: str, ledger: Store | None = None) -> DataFrame:
-    """Delivered lines as ``(line_id, file_name, line)``, from a line table or from text files.
+def _table_or_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame | str:
+    """The Parquet table at ``path``, or else the path of its text files."""
+    steps = path.rstrip("/").split("/")
+    for depth in range(1, min(len(steps), 3)):
+        root, (name, *below) = "/".join(steps[:-depth]), steps[-depth:]
+        if not root.endswith(":/") and SharedPath(spark, f"{root}/_commits").exists():
+            store = Store(spark, root)
+            if store.is_table(name):
+                return store.read(name).select(schema.names)
+            names_a_version = bool(below) and below[0][0].isdigit()
+            return path if names_a_version else "/".join([*store.folders(name), *below])
+    return spark.read.schema(schema).parquet(path) if is_parquet(spark, path) else path
 
-    Text files are numbered through in the order of their names. A ``ledger`` keeps the numbers
-    between runs: a file seen before gets its earlier ones, and new files follow all known files.
-    """
-    if is_parquet(spark, path):
-        return spark.read.schema(schemas.LINE).parquet(path)
-    lines = materialize(_text_lines(spark, path))
-    blocks = materialize(
-        lines.groupBy("file_name", "block").agg(
-            F.min("row").alias("first_row"), F.count("*").alias("n_lines")
-        )
-    )
-    files = _number_files(blocks.groupBy("file_name").agg(F.sum("n_lines").alias("size")), ledger)
-    from_here = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(F.desc("block")))
-    shifts = blocks.join(files, "file_name").select(
-        "file_name", "block", (F.col("end") - from_here - F.col("first_row")).alias("shift")
-    )
-    return attach(lines, shifts, ["file_name", "block"]).selectExpr(
-        "row + shift AS line_id", "file_name", "line"
-    )
 
+def _with_row(lines: DataFrame) -> DataFrame:
+    """Add ``row``, which counts up within each block."""
+    return lines.withColumn("row", F.monotonically_increasing_id())
 
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their file, the block of it they were read from, and their order in the block."""
-    return spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS row",
-        "value AS line",
+
+def _number_through(lines: DataFrame) -> DataFrame:
+    """Number :func:`located_lines` from 0, file after file."""
+    lines = materialize(_with_row(lines))
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.min("row").alias("first_row"), F.count("*").alias("n_lines")
+    )
+    ends = running_totals(blocks, ["file_name", "block"], {"end": F.col("n_lines")})
+    return attach(lines, ends, ["file_name", "block"]).selectExpr(
+        "end - n_lines + row - first_row AS line_id", "file_name", "line"
     )
 
 
-def _number_files(files: DataFrame, ledger: Store | None) -> DataFrame:
-    """``(file_name, end)``: the line number that follows the last line of each file."""
-    if ledger is None:
-        return running_totals(files, ["file_name"], {"end": F.col("size")}).drop("size")
-    known = ledger.read("delivered_files", "file_name string, size bigint, end bigint")
-    taken = known.agg(F.max("end")).first()[0] or 0
-    unseen = running_totals(
-        files.join(known, ["file_name", "size"], "anti"), ["file_name"], {"end": F.col("size")}
+def _renumber(lines: DataFrame, ledger: Store) -> DataFrame:
+    """Give known lines their earlier numbers, and record the files as they are now."""
+    same_line = ["file_name", "digest"]
+    key = [*same_line, "occurrence"]
+    digested = lines.withColumn("digest", F.unhex(F.sha2("line", 256)))
+    known = ledger.lookup("delivered_lines", lines, _LEDGER).toDF(*key, "known_id")
+    first_free = ledger.notes.get("next_line_id", 0)
+    matched = materialize(
+        with_group_position(digested, same_line, ["line_id"], "occurrence")
+        .join(known, key, "full")
+        .withColumn("line_id", F.coalesce("known_id", F.col("line_id") + first_free))
     )
-    with ledger.commit() as commit:
-        commit.merge("delivered_files", unseen.withColumn("end", unseen.end + taken), ["file_name"])
-    return ledger.read("delivered_files").drop("size")
+    with ledger.commit(next_line_id=first_free + lines.count()) as commit:
+        new = matched.where("known_id IS NULL").select(*key, "line_id")
+        commit.merge("delivered_lines", new, key, matched.where("line IS NULL"), ["file_name"])
+    return matched.where("line IS NOT NULL").select(schemas.LINE.names)

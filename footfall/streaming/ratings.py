@@ -11,7 +11,7 @@ from footfall.sources import schemas
 from footfall.sources.deliveries import accepted, parse_rating_lines
 from footfall.sources.schemas import PAIR_KEY
 from footfall.sources.store import Commit, Store
-from footfall.streaming.runner import follow, read_stream
+from footfall.streaming.runner import follow, follow_csv, read_line_stream
 
 # Stars are summed as decimals, so that taking a replaced rating out leaves no trace of it.
 _EXACT = "decimal(38, 16)"
@@ -26,7 +26,7 @@ def follow_business_means(spark: SparkSession, lines: str, store: str, every: in
     """Keep the tables ``ratings`` and ``means`` current while corrections replace ratings."""
     kept = Store(spark, store)
     current = (
-        accepted(parse_rating_lines(read_stream(spark, lines, schemas.LINE)))
+        accepted(parse_rating_lines(read_line_stream(spark, lines)))
         .groupBy(*PAIR_KEY)
         .agg(F.expr("max_by(stars, line_id) AS stars"), F.expr("count(*) AS n_lines"))
     )
@@ -40,15 +40,15 @@ def follow_business_means(spark: SparkSession, lines: str, store: str, every: in
         )
 
     def update(changed: DataFrame, commit: Commit) -> None:
-        outdated = kept.read("ratings", _CURRENT).join(changed, PAIR_KEY, "semi")
+        outdated = kept.lookup("ratings", changed, _CURRENT)
         shifts = counted(changed, 1).union(counted(outdated, -1))
         shifts = materialize(sum_by(shifts, "business_id"))
-        affected = kept.read("means", _MEANS).drop("mean_stars").join(shifts, "business_id", "semi")
+        affected = kept.lookup("means", shifts, _MEANS).drop("mean_stars")
         means = sum_by(affected.unionByName(shifts), "business_id").withColumn(
             "mean_stars", F.expr("double(star_sum) / n_users")
         )
-        commit.merge("ratings", changed, PAIR_KEY)
-        commit.merge("means", means, ["business_id"])
+        commit.merge("ratings", changed, PAIR_KEY, index=PAIR_KEY)
+        commit.merge("means", means, ["business_id"], index=["business_id"])
 
     follow(current, kept, update, every, "update")
     return kept.read("means", _MEANS).select("business_id", "n_users", "mean_stars", "n_replaced")
@@ -66,10 +66,9 @@ def follow_rating_requests(
     if "vectors" not in kept:
         FactorModel.load(Store(spark, model)).save(kept)
     pinned = FactorModel.load(kept)
-    pairs = read_stream(spark, requests, schemas.RATING).dropna(subset=PAIR_KEY)
 
     def update(arrived: DataFrame, commit: Commit) -> None:
-        scores = pinned.estimate(arrived).select(
+        scores = pinned.estimate(arrived.dropna(subset=PAIR_KEY)).select(
             *arrived.columns,
             F.isnull("estimate").alias("is_cold"),
             F.coalesce(clamp(F.col("estimate")), F.lit(DEFAULT_STARS)).alias("prediction"),
@@ -83,5 +82,5 @@ def follow_rating_requests(
         totals = sum_by(errors.unionByName(earlier), "is_cold")
         commit.replace("error", totals.withColumn("rmse", F.expr("sqrt(square_sum / n_rated)")))
 
-    follow(pairs, kept, update, every)
+    follow_csv(requests, schemas.RATING, kept, update, every)
     return kept.read("scores", _SCORES)

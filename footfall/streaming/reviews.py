@@ -7,11 +7,12 @@ from footfall.functions.reviews import both_ids, review_figures, review_month
 from footfall.operators.exploration import TOP_N
 from footfall.operators.rankings import rank_by_stars, star_totals, state_totals, sum_by
 from footfall.plans.ordering import top_per_group
+from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.deliveries import accepted, parse_review_lines, rejected
 from footfall.sources.readers import read_json_records
 from footfall.sources.store import Commit, Store
-from footfall.streaming.runner import follow, read_stream
+from footfall.streaming.runner import follow, read_line_stream, read_stream
 
 _TOP = "kind string, position int, id string, n_reviews bigint"
 _RANKING = "position int, state string, n_reviews bigint, stars double"
@@ -77,20 +78,20 @@ def follow_state_ranking(
 def follow_review_lines(spark: SparkSession, lines: str, store: str, every: int = 0) -> DataFrame:
     """Land each distinct good review line once in ``versions``, and bad ones in ``quarantine``."""
     kept = Store(spark, store)
-    parsed = parse_review_lines(read_stream(spark, lines, schemas.LINE))
+    parsed = parse_review_lines(read_line_stream(spark, lines))
     schema = _versions(parsed).schema
 
     def update(arrived: DataFrame, commit: Commit) -> None:
-        known = kept.read("versions", schema).selectExpr(
+        versions = materialize(_versions(arrived))
+        known = kept.lookup("versions", versions, schema).selectExpr(
             "digest", "line_id AS known_line_id", "n_deliveries AS n_known"
         )
         merged = (
-            _versions(arrived)
-            .join(known, "digest", "left")
+            versions.join(known, "digest", "left")
             .withColumn("line_id", F.least("line_id", "known_line_id"))
             .withColumn("n_deliveries", F.expr("n_deliveries + coalesce(n_known, 0)"))
         )
-        commit.merge("versions", merged.select(*schema.names), ["digest"])
+        commit.merge("versions", merged.select(*schema.names), ["digest"], index=["digest"])
         commit.append("quarantine", rejected(arrived))
 
     follow(parsed, kept, update, every)

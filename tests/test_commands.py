@@ -83,13 +83,19 @@ def test_ingest_lands_records_and_quarantines_lines(spark, run, text_file, out):
     assert_rows(quarantined.select("line_id", "line", "status"), [(1, "{cut off", "malformed")])
 
 
-def test_a_new_export_replaces_the_earlier(spark, run, text_file, out):
+def test_a_new_export_replaces_the_earlier(spark, run, text_file, out, tmp_path, capsys):
     businesses = text_file("businesses", BUSINESSES)
     run("export-state-pairs", text_file("all", REVIEWS), businesses, out)
     exported = run("export-state-pairs", text_file("last", REVIEWS[2:]), businesses, out)
     (folder,) = Store(spark, str(out)).folders("pairs")
     assert_rows(exported, [("AA", "v ", "a")])
     assert written_lines(f"{folder}/state=AA") == ["user_id,business_id", "v ,a"]
+    for number, entry in enumerate(["pairs", "pairs/state=AA"]):
+        mined = run("mine-baskets", 2, 1, out / entry, tmp_path / str(number), "--chunks", 1)
+        assert_rows(mined.select("items", "support"), [(["v "], 1)])
+    run("list-superseded", out)
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert superseded != folder and "u,b" in written_lines(f"{superseded}/state=BB")
 
 
 def test_exported_ratings_feed_the_similarity_job(run, text_file, out, tmp_path):
@@ -105,6 +111,8 @@ def test_itemset_files(run, text_file, out):
     pairs = text_file("pairs.csv", ["who,where", *rows[:4], "who,where", *rows[4:]])
     with pytest.raises(ValueError, match="unknown case"):
         run("mine-baskets", 3, 4, pairs, out)
+    with pytest.raises(ValueError, match="1 to 3 chunks"):
+        run("mine-baskets", 2, 4, pairs, out, "--chunks", 4)
     run("mine-baskets", 2, 4, pairs, out)
 
     def itemsets(block):
@@ -114,6 +122,36 @@ def test_itemset_files(run, text_file, out):
     assert itemsets("frequent") == ["a", "b", "ab"]
 
 
+def test_a_basket_of_just_the_threshold_is_not_large(run, text_file, out):
+    sizes = {"u": 71, "v": 71, "w": 70}
+    rows = [f"{user},{user * (n > 1)}{n}" for user, size in sizes.items() for n in range(size)]
+    run("mine-large-baskets", 70, 2, text_file("pairs.csv", ["x,y", *rows]), out, "--chunks", 1)
+    frequent = [(line["items"], line["support"]) for line in json_lines(out / "frequent")]
+    assert frequent == [(["0"], 2), (["1"], 2), (["0", "1"], 2)]
+
+
+@pytest.mark.parametrize(
+    ("method", "prediction"),
+    # v deviates like u on a and w unlike; for v and w, c rises with a. u has mean 3, a 11/3, c 3.5.
+    [("user-all", 3 + (-0.5 - 0.5) / 2), ("item", 3.5 + 4 - 11 / 3), ("item-uncentred", 3.5 + 4)],
+)
+def test_each_neighbourhood_method_by_hand(run, text_file, out, method, prediction):
+    ratings = ["x,y,z", "u,a,4", "u,b,2", "v,a,5", "v,c,4", "w,a,2", "w,c,3"]
+    validation = text_file("val.csv", ["x,y,z", "u,c,4"])
+    error = run("predict-ratings", text_file("train.csv", ratings), validation, method, out)
+    header, line = written_lines(out)
+    assert header == "user_id,business_id,prediction" and line.startswith("u,c,")
+    assert (float(line[4:]), error) == pytest.approx((prediction, abs(prediction - 4)))
+
+
+def test_the_factor_models_error_is_taken_before_clamping(run, text_file, out):
+    training = text_file("train.csv", ["x,y,z", "u,a,1"])
+    validation = text_file("val.csv", ["x,y,z", "u,a,1", "stranger,a,1"])
+    # A lone rating is fitted short by just the regularisation.
+    assert run("predict-ratings", training, validation, "als", out) == pytest.approx(0.3, abs=1e-3)
+    assert written_lines(out) == ["user_id,business_id,prediction", "u,a,1.0"]
+
+
 def test_predictions_and_their_error(run, text_file, out):
     header = "user_id, business_id, stars"
     training = text_file("train.csv", [header, "u,a,4", "u,b,2", header, "v,a,5", "v,c,3"])
@@ -128,7 +166,7 @@ def test_predictions_and_their_error(run, text_file, out):
 def test_profiles(spark, run, text_file, out):
     run("store-profiles", text_file("train.csv", ["x,y,z", "u,a,4", "u,b,2", "v,a,5"]), out)
     profiles = {row[0]: row[1:] for row in spark.read.parquet(f"{out}/user_profiles").collect()}
-    assert profiles == {"u": (3.0, 0, {"a": 1.0, "b": -1.0}), "v": (5.0, 0, {"a": 0.0})}
+    assert profiles == {"u": (3.0, {"a": 1.0, "b": -1.0}), "v": (5.0, {"a": 0.0})}
     assert_rows(spark.read.parquet(f"{out}/business_means"), [("a", 2, 4.5), ("b", 1, 2.0)])
 
 
@@ -142,6 +180,12 @@ def test_edges_and_communities(run, text_file, out, tmp_path):
     assert ["".join(line["members"]) for line in json_lines(out)] == ["xyz", "abcd"]
 
 
+def test_ranked_edges(run, text_file, out):
+    rows = [f"{user},{link}" for link in ("ab", "bc", "cd") for user in link]
+    run("rank-edges", 1, text_file("pairs.csv", ["who,where", *rows]), out)
+    assert written_lines(out)[1:] == ["b,c,4.0", "a,b,3.0", "c,d,3.0"]
+
+
 def test_a_standard_query_by_name_never_overwrites(spark, run, out):
     with pytest.raises(ValueError, match="unknown query"):
         run("run-query", "everything", data_folder("sf0.001"), out)

@@ -164,3 +164,12 @@ def test_requests_are_scored_once_and_by_the_same_model(spark, table, tmp_path,
     )
     error = Store(spark, store).read("error").select("is_cold", "n_rated", "rmse")
     assert_rows(error, [(False, 2, 5**0.5), (True, 1, 2.0)])
+
+
+def test_json_lines_and_headed_csv_are_followed_too(spark, tmp_path, store):
+    (dump := tmp_path / "reviews.json").write_text('{"user_id": "u", "business_id": "b"}\n' * 2)
+    top = reviews.follow_top_reviewed(spark, str(dump), f"{store}/top")
+    assert_rows(top, [("user", 1, "u", 2), ("business", 1, "b", 2)])
+    (pairs := tmp_path / "pairs.csv").write_text("who,inn\nu,inn\nwho,inn\nv,inn\n")
+    edges = sets.follow_user_graph(spark, str(pairs), f"{store}/graph", threshold=1)
+    assert_rows(edges, [("u", "v")])
