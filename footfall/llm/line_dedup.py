@@ -19,10 +19,10 @@ from footfall.llm.arrays import Columns, as_bytes, map_slices, offsets_of, range
 from footfall.llm.documents import KEY, KEY_SCHEMA, decide, keyed_texts
 from footfall.llm.edit_distance import within_edits
 from footfall.llm.hashing import RabinKarp, mix, parity_sketch
-from footfall.llm.linking import Comparison, link_classes, shared_buckets
+from footfall.llm.linking import Comparison, shared_buckets, with_classes
 from footfall.llm.sieve import recurring_hashes
-from footfall.operators.graph.structure import EDGE, at_both_ends
-from footfall.plans.joins import attach
+from footfall.operators.graph.structure import at_both_ends
+from footfall.plans.joins import attach_once
 from footfall.plans.staging import materialize
 
 # An edit changes as many grams as a gram is long. Short grams bound the distance most tightly;
@@ -102,19 +102,18 @@ def _removals(texts: DataFrame, max_edits: int, chars_per_edit: int) -> DataFram
     entries = materialize(recurring_hashes(lines.select("node", "hashes"), n_hashes))
     is_indexed = f"number <= {max_edits} AS is_indexed"
     members = shared_buckets(entries.selectExpr("hash AS bucket", "node", is_indexed))
-    candidates = _fetch_lines(texts, lines.join(members.select("node").distinct(), "node", "semi"))
-    classes = link_classes(members, _edit_distance(candidates, max_edits, chars_per_edit))
-
-    repeated = materialize(
-        lines.join(classes, "node", "left")
-        .where("n_places > 1 OR component IS NOT NULL")
-        .selectExpr("digest", "first", "coalesce(component, node) AS component")
+    candidates = members.selectExpr("node", "true AS is_candidate").distinct()
+    # Most lines stand once and resemble no other, and need no further thought.
+    suspects = materialize(
+        lines.drop("hashes").join(candidates, "node", "left").where("n_places > 1 OR is_candidate")
     )
+    fetched = _fetch_lines(texts, suspects.where("is_candidate"))
+    repeated = with_classes(suspects, members, _edit_distance(fetched, max_edits, chars_per_edit))
     keepers = repeated.groupBy("component").agg(F.min("first").alias("keeper"))
     entry = """struct(line_no, keeper.doc_id AS keep_id, keeper.line_no AS keep_line_no,
                       first = keeper AS is_exact)"""
     return (
-        places.join(attach(repeated, keepers, "component"), "digest")
+        places.join(attach_once(repeated, keepers, "component"), "digest")
         .where(f"{_PLACE} != keeper")
         .groupBy(KEY)
         .agg(F.expr(f"sort_array(collect_set({entry})) AS removed"))
@@ -126,7 +125,7 @@ def _fetch_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = lines.groupBy("first.id_key", "first.text_key").agg(
         F.expr("collect_list(struct(first.line_no, node)) AS wanted")
     )
-    found = attach(texts, wanted, KEY).select("text", "wanted")
+    found = attach_once(texts, wanted, KEY).select("text", "wanted")
     return map_slices(found, _pick_lines, "node bigint, line string").distinct()
 
 
@@ -145,9 +144,9 @@ def _edit_distance(candidates: DataFrame, max_edits: int, chars_per_edit: int) -
         }
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        schema = "src bigint, dst bigint, is_linked boolean"
+        schema = ", ".join(map(" ".join, [*pairs.dtypes, ("is_linked", "boolean")]))
         verified = map_slices(at_both_ends(pairs, lines, "line"), verify, schema, by="src_line")
-        return verified.where("is_linked").select(*EDGE)
+        return verified.where("is_linked").drop("is_linked")
 
     features = map_slices(
         lines.drop("sketch"),

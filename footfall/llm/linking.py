@@ -9,7 +9,7 @@ rule out a true link, and propose their closest partners until none is left.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Columns, map_slices
-from footfall.operators.graph.components import label_components
-from footfall.operators.graph.structure import EDGE, edge_between
-from footfall.plans.joins import attach, spread
-from footfall.plans.ordering import top_per_group
+from footfall.operators.graph.components import label_components, label_contracted
+from footfall.operators.graph.structure import EDGE
+from footfall.plans.joins import attach, attach_once, spread
 from footfall.plans.staging import materialize
 
 # The expected number of members on either side of a tile.
@@ -28,7 +27,9 @@ TILE_MEMBERS = 512
 # A bucket with more members than this outside its largest class is split by rare features.
 CROWDED_MEMBERS = 4096
 # The partners that a member may propose at first; each further search allows so many times more.
-PROPOSALS = 16
+PROPOSALS = 32
+
+_PROPOSAL = "src bigint, dst bigint, src_class bigint, dst_class bigint, margin bigint"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Comparison:
     features: DataFrame
     """``(node, features, reach)``: a linked node lacks at most ``reach`` of this set."""
     confirm: Callable[[DataFrame], DataFrame]
-    """Keeps the pairs ``(src, dst)`` that are linked, judged on the nodes' whole content."""
+    """Keeps the rows ``(src, dst, ...)`` that are links, judged on the nodes' whole content."""
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -57,45 +58,50 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
         )
         .where("has_pair")
     )
-    return materialize(attach(entries.drop("is_indexed"), buckets.drop("has_pair"), "bucket"))
+    return materialize(attach_once(entries.drop("is_indexed"), buckets.drop("has_pair"), "bucket"))
 
 
-def link_classes(members: DataFrame, comparison: Comparison) -> DataFrame:
-    """``(node, component)``, materialized, for the linked nodes among :func:`shared_buckets`."""
+def with_classes(nodes: DataFrame, members: DataFrame, comparison: Comparison) -> DataFrame:
+    """Add the ``component`` of each ``node``, by the links within the :func:`shared_buckets`."""
     stars = members.where("node != leader").select("leader", "node").toDF(*EDGE).distinct()
-    links = materialize(comparison.confirm(stars))
-    classes = label_components(links)
+    merges = [label_components(materialize(comparison.confirm(stars)))]
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return reduce(_renamed, merges, rows.withColumn("component", F.col("node")))
 
-    unsettled = _unsettled(members.where("size > 2"), classes)
+    unsettled = _unsettled(labelled(members.where("size > 2")))
     is_crowded = F.col("n_loose") > CROWDED_MEMBERS
     if not unsettled.where(is_crowded).isEmpty():
         thinned = _split_crowds(unsettled.where(is_crowded), comparison.features)
         others = unsettled.where(~is_crowded).select("bucket", "node")
-        unsettled = _unsettled(others.union(thinned), classes)
+        unsettled = _unsettled(labelled(others.union(thinned)))
 
     n_partners = PROPOSALS
     while not (proposals := _propose(unsettled, comparison.sketches, n_partners)).isEmpty():
-        pairs = proposals.select(*edge_between("node", "partner")).distinct()
-        links = links.union(materialize(comparison.confirm(pairs)))
-        classes = label_components(links)
-        unfinished = proposals.where(f"position = {n_partners}").select("node")
+        links = comparison.confirm(proposals).select("src_class", "dst_class").toDF(*EDGE)
+        merges.append(materialize(label_contracted(materialize(links))))
+        unfinished = proposals.where(f"position = {n_partners}").selectExpr("src AS node")
         if unfinished.isEmpty():
             break
         buckets = unsettled.join(unfinished, "node", "semi").select("bucket").distinct()
-        unsettled = _unsettled(attach(unsettled, buckets, "bucket", "semi"), classes)
+        unsettled = _unsettled(_renamed(attach(unsettled, buckets, "bucket"), merges[-1]))
         n_partners *= PROPOSALS
-    return classes
+    return labelled(nodes)
+
 
+def _renamed(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """Replace each ``component`` that was merged into another."""
+    renamed = rows.join(merge.toDF("component", "merged"), "component", "left")
+    return renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
-def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several classes, materialized.
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members ``(bucket, node, component)`` of the buckets with several classes, materialized.
 
     A member ``is_loose`` if it is outside the bucket's largest class. Each pair of different
     classes has a loose end.
     """
-    labelled = members.join(classes.toDF("node", "label"), "node", "left").selectExpr(
-        "bucket", "node", "coalesce(label, node) AS component"
-    )
+    labelled = members.select("bucket", "node", "component")
     buckets = (
         labelled.groupBy("bucket", "component")
         .count()
@@ -107,7 +113,7 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
         )
         .where("n_loose > 0")
     )
-    members = attach(labelled, buckets, "bucket")
+    members = attach_once(labelled, buckets, "bucket")
     return materialize(members.withColumn("is_loose", F.expr("component != largest")))
 
 
@@ -118,65 +124,75 @@ def _split_crowds(crowds: DataFrame, features: DataFrame) -> DataFrame:
     those becomes a bucket. Only a node with too few rare features also stays in its crowds.
     """
     held = materialize(
-        attach(features, crowds.select("node").distinct(), "node", "semi").select(
+        attach_once(features, crowds.select("node").distinct(), "node", "semi").select(
             "node", "reach", F.explode("features").alias("feature")
         )
     )
     rare = held.groupBy("feature").count().where(f"count <= {TILE_MEMBERS}")
     rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "feature"))
     rarest = materialize(
-        attach(held, rare, "feature").withColumn("rarity", rarity).where("rarity <= reach + 1")
+        attach_once(held, rare, "feature").withColumn("rarity", rarity).where("rarity <= reach + 1")
     )
     staying = crowds.join(rarest.where("rarity > reach"), "node", "anti").select("bucket", "node")
     return staying.union(rarest.where("count > 1").select("feature", "node"))
 
 
 def _propose(unsettled: DataFrame, sketches: DataFrame, n_partners: int) -> DataFrame:
-    """``(node, partner, position)``, materialized: each loose member's closest partners."""
-    members = unsettled.join(sketches, "node").withColumns(
-        {
-            "n_rows": F.expr(f"int(ceil(n_loose / {TILE_MEMBERS}))"),
-            "n_columns": F.expr(f"int(ceil(size / {TILE_MEMBERS}))"),
-        }
-    )
-    tile = ["bucket", "row", "column"]
-
-    def side(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
-        chunks = rows.groupBy(
-            "bucket", F.expr(f"pmod(hash(node), n_{own}s) AS {own}"), f"n_{other}s"
-        ).agg(
-            F.expr(f"collect_list(struct(node, component, slack, sketch)) AS {name}"),
-            F.expr(f"sum(length(sketch)) AS {name}_bytes"),
-        )
-        copies = chunks.withColumn(other, F.expr(f"explode(sequence(0, n_{other}s - 1))"))
-        return spread(copies, *tile)
+    """Each loose member ``src`` with its closest possible partners ``dst`` and their ``position``.
 
-    tiles = side(members.where("is_loose"), "row", "column", "seekers").join(
-        side(members, "column", "row", "targets").hint("merge"), tile
+    A bucket is cut into chunks, the loose members' first. A tile is a loose chunk with any other.
+    """
+    n_loose = f"int(ceil(n_loose / {TILE_MEMBERS}))"
+    n_firm = f"int(ceil((size - n_loose) / {TILE_MEMBERS}))"
+    chunk = f"IF(is_loose, pmod(hash(node), {n_loose}), {n_loose} + pmod(hash(node), {n_firm}))"
+    n_others = f"{n_loose} + IF(is_loose, {n_firm}, 0)"
+    copies = (
+        unsettled.join(sketches, "node")
+        .groupBy("bucket", F.expr(f"{chunk} AS chunk"), F.expr(f"{n_others} AS n_others"))
+        .agg(
+            F.expr("collect_list(struct(is_loose, node, component, slack, sketch)) AS members"),
+            F.expr("sum(length(sketch)) AS n_bytes"),
+        )
+        .withColumn("other", F.expr("explode(sequence(0, n_others - 1))"))
+        .withColumn("tile", F.expr("sort_array(array(chunk, other))"))
+    )
+    tiles = (
+        spread(copies, "bucket", "tile")
+        .groupBy("bucket", "tile")
+        .agg(F.collect_list("members").alias("chunks"), F.sum("n_bytes").alias("n_bytes"))
     )
-    schema = "node bigint, partner bigint, margin double"
-    found = map_slices(tiles, partial(_search_tiles, n_partners), schema, by="seekers_bytes")
-    closest = top_per_group(found.distinct(), ["node"], [F.desc("margin"), "partner"], n_partners)
-    return materialize(closest.drop("margin"))
+    found = map_slices(tiles, partial(_search_tiles, n_partners), _PROPOSAL, by="n_bytes")
+    position = F.dense_rank().over(Window.partitionBy("src").orderBy(F.desc("margin"), "dst"))
+    closest = found.withColumn("position", position).where(f"position <= {n_partners}")
+    return materialize(closest.drop("margin").distinct())
 
 
 def _search_tiles(n_partners: int, tiles: pa.RecordBatch) -> Columns:
-    """For each seeker, the closest targets of other classes in its tile that may be links."""
-    found = []
-    for seekers, targets in zip(tiles["seekers"], tiles["targets"]):
-        (nodes, classes, slacks, sketches), (partners, their_classes, their_slacks, theirs) = (
-            [field.to_numpy(zero_copy_only=False) for field in side.values.flatten()]
-            for side in (seekers, targets)
-        )
-        margins = slacks[:, None] + their_slacks - _differing_bits(sketches, theirs)
-        margins[classes[:, None] == their_classes] = -1
-        rows = np.flatnonzero(margins.max(axis=1) >= 0)
-        columns = (-margins[rows]).argsort(axis=1)[:, :n_partners]
-        rows, columns = rows.repeat(columns.shape[1]), columns.ravel()
-        possible = margins[rows, columns] >= 0
-        rows, columns = rows[possible], columns[possible]
-        found.append((nodes[rows], partners[columns], margins[rows, columns]))
-    return dict(zip(("node", "partner", "margin"), map(np.concatenate, zip(*found))))
+    """Let each loose chunk of each tile search the other chunk, or itself if it is alone."""
+    found = [np.empty((5, 0), np.int64)]
+    for tile in tiles["chunks"]:
+        chunks = [
+            [field.to_numpy(zero_copy_only=False) for field in chunk.values.flatten()]
+            for chunk in tile
+        ]
+        for (is_loose, *seekers), (_, *targets) in zip(chunks, reversed(chunks)):
+            if is_loose[0]:
+                found.append(_closest(seekers, targets, n_partners))
+    return dict(zip([*EDGE, "src_class", "dst_class", "margin"], np.hstack(found)))
+
+
+def _closest(seekers: list[np.ndarray], targets: list[np.ndarray], n_partners: int) -> np.ndarray:
+    """For each seeker the closest targets of other classes that their sketches do not rule out."""
+    nodes, classes, slacks, sketches = seekers
+    partners, their_classes, their_slacks, their_sketches = targets
+    margins = slacks[:, None] + their_slacks - _differing_bits(sketches, their_sketches)
+    margins[classes[:, None] == their_classes] = -1
+    rows = np.flatnonzero(margins.max(axis=1) >= 0)
+    columns = (-margins[rows]).argsort(axis=1)[:, :n_partners]
+    rows, columns = rows.repeat(columns.shape[1]), columns.ravel()
+    margins = margins[rows, columns]
+    pairs = [nodes[rows], partners[columns], classes[rows], their_classes[columns], margins]
+    return np.stack(pairs)[:, margins >= 0]
 
 
 def _differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Columns, as_lists, map_slices, offsets_of, ranges, starts_run
 from footfall.llm.documents import KEY, KEY_SCHEMA, decide, keyed_texts
 from footfall.llm.hashing import RabinKarp, mix, parity_sketch, word_hashes
-from footfall.llm.linking import Comparison, link_classes, shared_buckets
-from footfall.operators.graph.structure import EDGE, at_both_ends
-from footfall.plans.joins import attach
+from footfall.llm.linking import Comparison, shared_buckets, with_classes
+from footfall.operators.graph.structure import at_both_ends
+from footfall.plans.joins import attach_once
 from footfall.plans.staging import materialize
 
 # Shingles are hashed into a universe of this size, on which the two permutations act.
@@ -101,8 +101,7 @@ def near_duplicates(
         )
         candidates = nodes.select("node", *KEY).join(members.select("node").distinct(), "node")
         comparison = _jaccard(texts.join(candidates, KEY), shingle_words, threshold)
-        classes = link_classes(members, comparison)
-        return _elect(rows, nodes.select("digest", "node").join(classes, "node", "left"))
+        return _elect(rows, with_classes(nodes.select("digest", "node"), members, comparison))
 
     return decide(docs.sparkSession, group)
 
@@ -123,7 +122,7 @@ def _jaccard(candidates: DataFrame, shingle_words: int, threshold: float) -> Com
         return (
             at_both_ends(pairs, sets, "size", "features")
             .where(f"{whole + part} * {shared} >= {part} * (src_size + dst_size)")
-            .select(*EDGE)
+            .select(pairs.columns)
         )
 
     slack = f"ceil(size * {whole - part} / {whole + part}) AS slack"
@@ -136,7 +135,7 @@ def _elect(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give every row the figures of its group, from the nodes ``(digest, node, component)``."""
     grouped = materialize(
         rows.join(nodes, "digest", "left").selectExpr(
-            *KEY, "doc_id", "n_shingles", "row", "coalesce(component, node, row) AS component"
+            *KEY, "doc_id", "n_shingles", "row", "coalesce(component, row) AS component"
         )
     )
     groups = grouped.groupBy("component").agg(
@@ -144,7 +143,7 @@ def _elect(rows: DataFrame, nodes: DataFrame) -> DataFrame:
         F.expr("count(*) AS group_size"),
         F.expr("min(struct(doc_id IS NULL, doc_id, text_key, row)).row AS kept_row"),
     )
-    return attach(grouped, groups, "component").selectExpr(
+    return attach_once(grouped, groups, "component").selectExpr(
         *KEY, "doc_id", "n_shingles", "component_id", "group_size", "row = kept_row AS kept"
     )
 
