@@ -33,20 +33,27 @@ def randomness(token: str, encoding: str) -> float:
     alphabet = ALPHABETS[encoding]
     values = [alphabet.index(symbol) for symbol in token]
     p_values = [
-        uniformity(Counter(token), Counter(alphabet)),
-        uniformity(Counter(map(_KIND_OF.get, token)), Counter(map(_KIND_OF.get, alphabet))),
+        uniformity(token, alphabet),
+        balance_of_kinds(token, alphabet),
         runs(values, len(alphabet)),
         serial_correlation(values, len(alphabet)),
     ]
     return min(p * len(p_values) / rank for rank, p in enumerate(sorted(p_values), 1))
 
 
-def uniformity(observed: Counter, cell_sizes: Counter) -> float:
-    """Pearson's chi-squared test that each cell is hit in proportion to its size."""
-    scale = observed.total() / cell_sizes.total()
-    expected = {cell: size * scale for cell, size in cell_sizes.items()}
-    statistic = sum((observed[cell] - mean) ** 2 / mean for cell, mean in expected.items())
-    return chi_squared_tail(statistic, len(cell_sizes) - 1)
+def uniformity(token: str, alphabet: str) -> float:
+    """Pearson's chi-squared test that all symbols of the alphabet are equally likely."""
+    counts, expected = Counter(token), len(token) / len(alphabet)
+    statistic = sum((counts[symbol] - expected) ** 2 for symbol in alphabet) / expected
+    return chi_squared_tail(statistic, len(alphabet) - 1)
+
+
+def balance_of_kinds(token: str, alphabet: str) -> float:
+    """The same for kinds of symbols, by the likelihood ratio, which a missing kind moves more."""
+    counts, sizes = (Counter(map(_KIND_OF.get, symbols)) for symbols in (token, alphabet))
+    scale = len(token) / len(alphabet)
+    statistic = 2 * sum(n * math.log(n / (sizes[kind] * scale)) for kind, n in counts.items())
+    return chi_squared_tail(statistic, len(sizes) - 1)
 
 
 def runs(values: list[int], n_symbols: int) -> float:

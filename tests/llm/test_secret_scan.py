@@ -2,7 +2,6 @@
 
 import random
 import re
-from collections import Counter
 
 import pytest
 
@@ -13,6 +12,7 @@ from tests.support import assert_rows
 
 WRITTEN_TOKENS = [
     "Donaudampfschifffahrtsgesellschaft",
+    "zwerchfellstumpfwink",
     "AbstractSingletonProxyFactoryBean",
     "INTERNATIONALIZATIONSETTINGS",
     "state-of-the-art-performance",
@@ -57,8 +57,9 @@ def test_random_tokens_seldom_fail_the_battery(encoding, length):
 
 def test_each_test_sees_its_own_kind_of_order():
     alphabet = randomness.ALPHABETS["hex"]
-    assert randomness.uniformity(Counter("0f" * 20), Counter(alphabet)) < 1e-9
-    assert randomness.uniformity(Counter(alphabet * 2), Counter(alphabet)) == 1
+    assert randomness.uniformity("0f" * 20, alphabet) < 1e-9
+    assert randomness.uniformity(alphabet * 2, alphabet) == 1
+    assert randomness.balance_of_kinds("0123456789" * 3, alphabet) < 1e-6
     assert randomness.runs([0, 15] * 20, 16) < 1e-6 > randomness.runs([0] * 20 + [15] * 20, 16)
     assert randomness.serial_correlation(list(range(64)), 64) < 1e-9
 
