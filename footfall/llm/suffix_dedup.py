@@ -22,7 +22,7 @@ from footfall.llm.documents import KEY, KEY_SCHEMA, decide, keyed_texts
 from footfall.llm.hashing import RabinKarp
 from footfall.llm.spans import merged_spans, total_length
 from footfall.llm.suffix_array import common_prefixes, sort_suffixes
-from footfall.plans.joins import attach, spread
+from footfall.plans.joins import attach_once, spread
 from footfall.plans.staging import materialize
 
 # The most distinct segments of one anchor in a suffix array. More are dealt anew by longer grams.
@@ -85,7 +85,7 @@ def _repeated_runs(texts: DataFrame, length: int, grams: list[int]) -> DataFrame
     if not crowded.isEmpty():
         crowd = segments.join(crowded, "anchor", "semi").toDF(*KEY, "bytes", "copies")
         runs = runs.union(_repeated_runs(materialize(crowd), length, longer_grams))
-    return attach(places.select(*KEY, "offset", *_SEGMENT), runs, _SEGMENT).selectExpr(
+    return attach_once(places.select(*KEY, "offset", *_SEGMENT), runs, _SEGMENT).selectExpr(
         *KEY, "offset + start AS start", "offset + end AS end"
     )
 
@@ -102,12 +102,12 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     )
     shared = outlines.groupBy("anchor").agg(F.sum("n_places").alias("total")).where("total > 1")
     wanted = (
-        attach(outlines, shared.select("anchor"), "anchor", "semi")
+        attach_once(outlines, shared.select("anchor"), "anchor", "semi")
         .groupBy(KEY)
         .agg(F.expr("sort_array(collect_set(struct(offset, size, anchor))) AS outlines"))
     )
     schema = f"{KEY_SCHEMA}, copies bigint, offset int, anchor bigint, bytes binary"
-    places = map_slices(attach(texts, wanted, KEY), _copy_segments, schema, by="bytes")
+    places = map_slices(attach_once(texts, wanted, KEY), _copy_segments, schema, by="bytes")
     return places.withColumn("segment_key", F.xxhash64("bytes"))
 
 
