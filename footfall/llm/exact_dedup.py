@@ -60,6 +60,8 @@ def exact_duplicates(docs: DataFrame, history: History | None = None) -> DataFra
 
     A repeat is compared byte by byte with its winner before it is dropped. ``group_size`` counts
     the rows of ``docs``. Null and blank texts are one group. Of repeated rows at most one is kept.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts(docs)
 

@@ -66,6 +66,8 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     ``labels`` are those of all matches, distinct and sorted. ``score`` is the highest restriction,
     from 0 to 1, and 0 for a text without a match such as a null or empty one. Every row is scanned
     by itself, so repeated rows get the same result.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     automaton = ahocorasick.Automaton()
     for phrase, family in {**notices, TAG: None}.items():

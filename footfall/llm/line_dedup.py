@@ -47,6 +47,8 @@ def remove_repeated_lines(
     whether it ``is_exact``, equal to the line that stays. Blank lines always stay, and a null text
     is one of them. Rows that agree in id and text are one document and get the same result;
     between different texts with the same id, a hash of the text decides.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if max_edits < 0 or chars_per_edit < 1:
         raise ValueError("max_edits must not be negative, and chars_per_edit must be positive")

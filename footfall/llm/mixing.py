@@ -45,6 +45,8 @@ def mix_sources(
     ``length`` words from ``start`` on; ``taken`` adds them up. A null or blank text has size 0 and
     is not taken, and neither is a source without a positive weight. Null is a source, and repeated
     rows count each. Equal quotients go to the source that sorts first. Reruns agree.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if share < 0 or min(max_repeats, block_words, shard_blocks) < 1:
         raise ValueError("share must not be negative, and the sizes must be positive")

@@ -80,6 +80,8 @@ def near_duplicates(
 
     Every link is confirmed on the full sets of 64-bit shingle hashes. There are as many bands as it
     takes to miss a pair at the threshold with probability ``miss_rate``, and closer ones far less.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and shingle_words > 0 and band_rows > 0):
         raise ValueError("threshold and miss_rate must be shares, and the sizes positive")

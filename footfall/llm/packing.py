@@ -33,6 +33,8 @@ def cut_pieces(
     Only a document longer than ``capacity`` is cut, into full pieces after a first that may be
     shorter. ``start`` counts the document's ids before the piece. A null or empty text is one piece
     of just ``end_id``, and repeated rows yield their pieces once each.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -80,6 +80,8 @@ def score_quality(
     fewer than ``min_words``, as null and empty texts have, or with over ``max_repeat_percent`` of
     its words in repeated phrases. Any other is kept if its probability reaches ``threshold``.
     Repeated rows each take part in the estimate and get the same verdict.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     names = [rule.name for rule in rules]
 

@@ -47,6 +47,8 @@ def find_secrets(docs: DataFrame, min_length: int = 20, error_rate: float = 0.05
     The tests gain power with length, so tokens are judged in families of one encoding and similar
     length. In each, the Benjamini-Hochberg procedure runs over the distinct tokens of the whole
     corpus, which holds the expected share of random tokens among the dismissed to ``error_rate``.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_length < 2 or not 0 < error_rate < 1:
         raise ValueError("min_length must be at least 2, and error_rate between 0 and 1")

@@ -35,6 +35,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, passes: int = 2) ->
     a task counts ``n`` windows, a window is thus wrongly removed with probability ``n / 2**64``.
     The hashes are counted in ``passes`` shares, one after the other. More passes read the texts
     more often and need less disk; the result is the same.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1 or passes < 1:
         raise ValueError("window and passes must be positive")
