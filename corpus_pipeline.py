@@ -2,6 +2,9 @@
 
 Run as ``python corpus_pipeline.py TABLES OUTPUT``. Each stage takes the documents that the one
 before it kept, and its result is written to the shared folder before the next begins.
+
+Every stage accepts nulls in any column, texts of any length, repeated rows and an empty table, and
+settles ties as its operator does. All but the last return whole rows, with any extra columns.
 """
 
 import argparse
