@@ -109,7 +109,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(count) AS size"),
             F.expr("sum(count) - max(count) AS n_loose"),
-            F.expr("max_by(component, count) AS largest"),
+            F.expr("max(struct(count, component)).component AS largest"),
         )
         .where("n_loose > 0")
     )
