@@ -100,7 +100,8 @@ class Store:
             raise FileExistsError(f"another writer has committed to {self.path}")
         self._record_path(self.version + 1).publish_text(json.dumps(record))
         self._record, self.version = record, self.version + 1
-        self._own_versions.append((self.version, _parts_of(commit.tables)))
+        self._own_parts |= commit.written
+        self._own_versions.append((self.version, _parts_of(commit.tables) | commit.written))
         self._expire()
 
     def _expire(self) -> None:
@@ -156,6 +157,7 @@ class Commit:
     def __init__(self, store: Store, tables: dict[str, dict]):
         self.store = store
         self.tables = tables
+        self.written: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -206,7 +208,7 @@ class Commit:
 
     def _new_part(self, name: str) -> str:
         part = f"{name}/{self.store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        self.store._own_parts.add(part)
+        self.written.add(part)
         return part
 
     def _add_part(self, name: str, rows: DataFrame, layout: dict) -> DataFrame:
