@@ -41,11 +41,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     U+FFFD for a character that was cut. All occurrences go, within a document and overlapping ones
     too, so there are no ties and repeated rows remove each other. A null, empty or shorter text
     stays as it is, and no string reaches across documents.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("length must be positive")
     texts = keyed_texts(docs).select(*KEY, "doc_id", F.col("text").cast("binary").alias("bytes"))
-    removals = decide(docs.sparkSession, lambda: _removal_spans(texts, length))
+    grams = sorted({max(length // 4, 1), length - length // 8, length})
+    counted = texts.selectExpr(*KEY, "bytes", "1L AS copies")
+    removals = decide(docs.sparkSession, lambda: _repeated_spans(counted, length, grams))
     marked = texts.join(removals, KEY, "left").select(
         "doc_id", F.coalesce("spans", F.array()).alias("spans"), "bytes"
     )
@@ -62,16 +66,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-def _removal_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``(KEY, spans)`` of the documents that hold a repeated window."""
-    grams = sorted({max(length // 4, 1), length - length // 8, length})
-    runs = _repeated_runs(texts.select(*KEY, "bytes", F.expr("1L AS copies")), length, grams)
-    found = runs.groupBy(KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS runs"))
-    return found.select(*KEY, merged_spans(found.runs["start"], found.runs["end"]).alias("spans"))
-
-
-def _repeated_runs(texts: DataFrame, length: int, grams: list[int]) -> DataFrame:
-    """``(KEY, start, end)``: the bytes of each run of repeated windows in ``(KEY, bytes, copies)``.
+def _repeated_spans(texts: DataFrame, length: int, grams: list[int]) -> DataFrame:
+    """``(KEY, spans)`` of those of ``(KEY, bytes, copies)`` that hold a repeated window.
 
     The segments of a crowded anchor hold all places of their windows, so they are a corpus of their
     own. It is searched with the next of ``grams``; the last is a whole window and crowds no anchor.
@@ -84,10 +80,15 @@ def _repeated_runs(texts: DataFrame, length: int, grams: list[int]) -> DataFrame
     runs = _search_suffix_arrays(segments.join(crowded, "anchor", "anti"), length)
     if not crowded.isEmpty():
         crowd = segments.join(crowded, "anchor", "semi").toDF(*KEY, "bytes", "copies")
-        runs = runs.union(_repeated_runs(materialize(crowd), length, longer_grams))
-    return attach_once(places.select(*KEY, "offset", *_SEGMENT), runs, _SEGMENT).selectExpr(
-        *KEY, "offset + start AS start", "offset + end AS end"
+        in_crowd = _repeated_spans(materialize(crowd), length, longer_grams)
+        runs = runs.union(in_crowd.select(*KEY, F.inline("spans")))
+    run = "struct(offset + start AS start, offset + end AS end)"
+    found = (
+        attach_once(places, runs, _SEGMENT)
+        .groupBy(KEY)
+        .agg(F.expr(f"sort_array(collect_set({run})) AS runs"))
     )
+    return found.select(*KEY, merged_spans(found.runs["start"], found.runs["end"]).alias("spans"))
 
 
 def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
