@@ -163,7 +163,8 @@ def _check_bytes(claims: DataFrame, texts: DataFrame) -> DataFrame:
         .distinct()
     )
     winner_key = [f"winner_{name}" for name in KEY]
-    needed = repeats.select(KEY).union(repeats.select(winner_key)).distinct()
+    # The keys grow with the corpus, so they are hashed by partition; the texts then need no sort.
+    needed = repeats.select(KEY).union(repeats.select(winner_key)).distinct().hint("shuffle_hash")
     fetched = attach_once(texts, needed, KEY, "semi").select(*KEY, _normalised().alias("content"))
     fetched = materialize(fetched.distinct())
     differing = materialize(
