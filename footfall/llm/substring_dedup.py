@@ -42,7 +42,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, passes: int = 2) ->
         raise ValueError("window and passes must be positive")
     texts = keyed_texts(docs)
     removals = decide(docs.sparkSession, lambda: _removal_spans(texts, window, passes))
-    split = texts.join(removals, KEY, "left").select(
+    # The removals are hashed by partition, so that the texts need no sort.
+    split = texts.join(removals.hint("shuffle_hash"), KEY, "left").select(
         "doc_id",
         F.coalesce("spans", F.array()).alias("spans"),
         "text",
