@@ -50,7 +50,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     grams = sorted({max(length // 4, 1), length - length // 8, length})
     counted = texts.selectExpr(*KEY, "bytes", "1L AS copies")
     removals = decide(docs.sparkSession, lambda: _repeated_spans(counted, length, grams))
-    marked = texts.join(removals, KEY, "left").select(
+    # The removals are hashed by partition, so that the texts need no sort.
+    marked = texts.join(removals.hint("shuffle_hash"), KEY, "left").select(
         "doc_id", F.coalesce("spans", F.array()).alias("spans"), "bytes"
     )
     schema = "doc_id bigint, spans array<struct<start: int, end: int>>, kept binary"
