@@ -39,8 +39,13 @@ def larger_than(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def large_baskets(pairs: DataFrame, size: int) -> DataFrame:
-    """The baskets of the users with strictly more than ``size`` distinct businesses."""
-    return larger_than(materialize(baskets_of(pairs)), "basket", size)
+    """The baskets of the users with strictly more than ``size`` distinct businesses.
+
+    Such a user has more than ``size`` rows, so only those users' baskets are written and measured.
+    """
+    busy = pairs.groupBy(F.col("user_id").alias("basket")).count().where(f"count > {size}")
+    candidates = attach(baskets_of(pairs), busy.select("basket"), "basket", "semi")
+    return larger_than(materialize(candidates), "basket", size)
 
 
 def as_lists(baskets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from footfall.operators import minhash
-from footfall.operators.baskets import as_lists
+from footfall.operators.baskets import as_lists, large_baskets
 from footfall.operators.itemsets import frequent_itemsets, son_candidates
 from footfall.operators.overlap import jaccard_pairs, overlap_pairs
 from footfall.plans.staging import materialize
@@ -71,6 +71,13 @@ def test_itemsets_agree_with_fp_growth_however_they_are_chunked(sets):
     assert_rows(son_candidates(baskets, 12, 3).where("support >= 12").drop("n_chunks"), expected)
 
 
+def test_repeats_and_nulls_do_not_make_a_basket_large(table):
+    visits = {"above": "abc", "at": "ab", "repeats": "aabb", "nulls": ["a", "b", None], None: "abc"}
+    rows = [(user, business) for user, businesses in visits.items() for business in businesses]
+    baskets = large_baskets(table(rows, "user_id string, business_id string"), 2)
+    assert_rows(baskets, [("above", business) for business in "abc"])
+
+
 def test_an_itemset_exactly_at_the_support_is_kept(table):
     # In floating point 7 / 25 * 25 exceeds 7.
     rows = [(f"b{n}", item) for n in range(25) for item in ("xy" if n < 7 else [f"own {n}"])]
