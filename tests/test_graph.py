@@ -162,24 +162,43 @@ def test_a_stopped_division_resumes(spark, small_graph, tmp_path, monkeypatch):
     assert len(waves) == 4
 
 
-def test_a_component_takes_turns_and_resumes_midway(spark, graph_of, tmp_path, monkeypatch):
-    monkeypatch.setattr(divisive, "PIECE_VISITS", 1_500)
-    edges = random_edges("a", 12, 24, 1) + random_edges("b", 12, 24, 2) + [("a1", "b1")]
-    graph, run_wave = graph_of(edges), divisive._run_wave
+def stopped_after_one_wave(graph: Graph, folder) -> Store:
+    """The progress of a division that was interrupted, opened anew."""
+    spark, run_wave = graph.edges.sparkSession, divisive._run_wave
 
-    def stop_after_one_wave(progress, split):
+    def run_and_stop(progress, split):
         run_wave(progress, split)
         raise KeyboardInterrupt
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(divisive, "_run_wave", stop_after_one_wave)
-        dismantle(graph, Split.EQUAL, Store(spark, str(tmp_path)))
-    progress = Store(spark, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(divisive, "_run_wave", run_and_stop)
+        dismantle(graph, Split.EQUAL, Store(spark, str(folder)))
+    return Store(spark, str(folder))
+
+
+def test_a_component_takes_turns_and_resumes_midway(graph_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(divisive, "PIECE_VISITS", 1_500)
+    edges = random_edges("a", 12, 24, 1) + random_edges("b", 12, 24, 2) + [("a1", "b1")]
+    graph = graph_of(edges)
+    progress = stopped_after_one_wave(graph, tmp_path)
     assert 0 < progress.read("removals").count() < len(edges)
     assert progress.read("waiting").select("component").distinct().count() == 1
     assert_divides_like_the_definition(graph, edges, progress)
 
 
+def test_a_large_component_is_shared_out_and_divides_alike(spark, graph_of, tmp_path, monkeypatch):
+    edges = [edge for n in range(8) for edge in random_edges(f"{n}-", 30, 250, n)]
+    graph = graph_of(edges + [(f"{n}-{end}", f"{n + 1}-{end}") for n in range(7) for end in "12"])
+    in_one_turn = dismantle(graph, Split.EQUAL, Store(spark, str(tmp_path / "whole")))
+    monkeypatch.setattr(divisive, "PIECE_VISITS", 1_000_000)
+    progress = stopped_after_one_wave(graph, tmp_path / "turns")
+    waiting = progress.read("waiting").agg(*map(F.count_distinct, ("component", "piece"))).first()
+    assert waiting[0] == 1 < waiting[1]
+    resumed = dismantle(graph, Split.EQUAL, progress)
+    assert resumed.count() == 2014
+    assert_rows(DivisiveRun(graph, resumed).trace(), DivisiveRun(graph, in_one_turn).trace())
+
+
 def test_values_tied_across_a_grid_line_fall_together(graph_of, spark, tmp_path):
     graph = graph_of([("a", "b"), ("c", "d"), ("e", "f")])
     nudged = "array(element_at(map('a', 1D + 2e-10, 'c', 1D - 2e-10, 'e', 1D - 5e-9), src))"
