@@ -18,6 +18,8 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The recovery tests lose shuffle output far more often than a cluster does.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Tests run thousands of tiny jobs, which these settings make cheaper to start.
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",

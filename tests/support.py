@@ -3,7 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +90,37 @@ def rows_scanned(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def collect_together(
+    spark: SparkSession,
+    queries: Mapping[str, Callable[[SparkSession, str], DataFrame]],
+    folder: str,
+    jobs_per_loss: float = math.inf,
+) -> dict[str, Future]:
+    """The rows of queries that run side by side.
+
+    Each time that ``jobs_per_loss`` Spark jobs have started, all shuffle output so far is lost.
+    """
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        running = {
+            name: pool.submit(lambda query: query(spark, folder).collect(), query)
+            for name, query in queries.items()
+        }
+        last_loss = scheduler.numTotalJobs()
+        while wait(running.values(), timeout=0.05).not_done:
+            if (n_jobs := scheduler.numTotalJobs()) >= last_loss + jobs_per_loss:
+                lose_shuffle_output(spark)
+                last_loss = n_jobs
+    return running
+
+
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Tell a local session's scheduler that the machine with all its shuffle files is gone."""
+    context = spark.sparkContext._jsc.sc()
+    host = context.env().blockManager().blockManagerId().host()
+    context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     plain = [_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
