@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum
 
 from footfall.jobs import (
@@ -69,11 +69,15 @@ COMMANDS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Callable] = COMMANDS,
+    program: str = "footfall",
+    purpose: str = "Mine a review site's data.",
+) -> argparse.ArgumentParser:
     """A parser in which a parameter without a default is positional and any other an option."""
-    parser = argparse.ArgumentParser(prog="footfall", description="Mine a review site's data.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in COMMANDS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.split("\n")[0], description=description
@@ -95,8 +99,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and remove the intermediate tables that it made."""
-    parser = build_parser()
+    """Run one of :data:`COMMANDS`."""
+    run_command(build_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run one command of a :func:`build_parser`, and remove the intermediate tables it made."""
     arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
