@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import KEY, decide, keyed_texts, words_of
+from footfall.llm.documents import KEY, decide, keyed_texts, repeat_rows, words_of
 from footfall.plans.joins import count_up
 from footfall.plans.ordering import running_totals, with_group_position, with_position
 from footfall.plans.staging import materialize
@@ -84,6 +84,11 @@ def mix_sources(
     return decide(docs.sparkSession, mix)
 
 
+def mixed_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as often as :func:`mix_sources` took it, rounded to whole texts."""
+    return repeat_rows(docs, mix, F.round(F.try_divide("taken", "size")), "source")
+
+
 def shard_quotas(mix: DataFrame) -> DataFrame:
     """``(shard, source, n_blocks, n_words)`` of a result of :func:`mix_sources`."""
     return (
