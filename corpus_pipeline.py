@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.documents import decide, keep_rows, repeat_rows
 from footfall.llm.exact_dedup import exact_duplicates
-from footfall.llm.mixing import cycled_weights, mix_sources
+from footfall.llm.mixing import cycled_weights, mix_sources, mixed_rows
 from footfall.llm.near_dedup import near_duplicates
 from footfall.llm.packing import cut_pieces, place_pieces
 from footfall.llm.quality import score_quality
@@ -45,8 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts stay whole, so the one document of each source that the mix ends in is rounded.
     """
-    mixed = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
-    return repeat_rows(docs, mixed, F.round(F.try_divide("taken", "size")), "source")
+    return mixed_rows(docs, mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
