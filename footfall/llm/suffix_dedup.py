@@ -150,7 +150,8 @@ def _anchor_runs(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     more than one place in it. Only such a run can outgrow ``width``; it is then cut.
     """
     # A hash's place rides in its lowest bits, so the minimum also tells where it was found.
-    place_bits = len(hashes).bit_length()
+    # Every piece gives up as many bits as the longest, or equal windows could differ in anchor.
+    place_bits = (PIECE_WINDOWS + width - 1).bit_length()
     least = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < width:

@@ -71,6 +71,17 @@ def test_repeats_of_400_bytes(documents):
     assert all(row.text == row.kept.decode(errors="replace") for row in result)
 
 
+@pytest.mark.parametrize("n_before", [210, 211, 1000, suffix_dedup.PIECE_WINDOWS - 1])
+def test_a_repeat_is_found_whatever_the_lengths_of_its_texts(documents, n_before):
+    # The hashes of this window's grams differ only in their lowest bits.
+    window = "g" + "_" * 399
+    before = re.sub("[^ -~]", "", prose(0, n_before))[:n_before]
+    rows = [(0, window, "s0"), (1, before + window, "s0")]
+    result = remove_repeated_bytes(documents(rows)).collect()
+    assert [row.n_removed for row in result] == [400, 400]
+    assert_rows([row[:-1] for row in result], by_counting(rows, 400))
+
+
 @pytest.mark.parametrize("length", [1, 24])
 def test_crowded_anchors_and_long_texts_change_nothing(documents, monkeypatch, length):
     monkeypatch.setattr(suffix_dedup, "ANCHOR_SEGMENTS", 2)
