@@ -1,6 +1,7 @@
 """Finding secrets by their form, and by telling random tokens from written ones."""
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Columns, map_slices
 from footfall.llm.documents import decide, keyed_texts
 from footfall.llm.randomness import infer_encoding, randomness
+from footfall.llm.spans import merged_spans
 from footfall.plans.staging import materialize
 
 # Each kind of secret with a known form: its pattern, and the least length of one of its groups.
@@ -44,6 +46,9 @@ def find_secrets(docs: DataFrame, min_length: int = 20, error_rate: float = 0.05
     encoding, and is reported as ``random`` unless they show that it is not. Spans are ordered by
     start, then by kind in that order. A null or empty text has none; repeated rows get the same.
 
+    No encoding has one of ``+/`` together with one of ``-_``. The tokens of such a run are its
+    maximal base64 and base64url parts, and random ones that overlap or touch make one span.
+
     The tests gain power with length, so tokens are judged in families of one encoding and similar
     length. In each, the Benjamini-Hochberg procedure runs over the distinct tokens of the whole
     corpus, which holds the expected share of random tokens among the dismissed to ``error_rate``.
@@ -62,12 +67,20 @@ def find_secrets(docs: DataFrame, min_length: int = 20, error_rate: float = 0.05
             cutoff = F.try_element_at(cutoffs, token.family)
             return F.when(cutoff.isNull() | (_step(token.p_value) < cutoff), token.match)
 
-        matches = F.concat("matches", F.array_compact(F.transform("tokens", if_random)))
-        return found.select("doc_id", F.transform(F.sort_array(matches), _as_span).alias("spans"))
+        judged = found.withColumn("random", F.array_compact(F.transform("tokens", if_random)))
+        matches = F.concat("matches", _merge_random(judged.random))
+        return judged.select("doc_id", F.transform(F.sort_array(matches), _as_span).alias("spans"))
 
     return decide(docs.sparkSession, judge)
 
 
+def _merge_random(matches: Column) -> Column:
+    """One match for each maximal stretch that the matches of random tokens cover."""
+    spans = merged_spans(F.sort_array(matches["start"]), F.sort_array(matches["end"]))
+    rank = F.lit(len(FORMS))
+    return F.transform(spans, lambda span: F.struct(span.start, rank, span.end).cast(_MATCH))
+
+
 def _as_span(match: Column) -> Column:
     kind = F.lit([*FORMS, RANDOM])[match.rank]
     return F.struct(kind.alias("kind"), match.start.alias("start"), match.end.alias("end"))
@@ -114,10 +127,22 @@ def _match_forms(text: str) -> list[tuple]:
 
 def _test_tokens(text: str, min_length: int) -> list[tuple]:
     tested = []
-    for match in re.finditer(f"[A-Za-z0-9+/_-]{{{min_length},}}", text):
-        if encoding := infer_encoding(token := match[0]):
-            family = f"{encoding} {len(token).bit_length()}"
-            signed_hash = xxhash.xxh3_64_intdigest(token.encode()) - (1 << 63)
-            place = match.start(), len(FORMS), match.end()
-            tested.append((place, signed_hash, family, randomness(token, encoding)))
+    for match, encoding in _find_tokens(text, min_length):
+        token = match[0]
+        family = f"{encoding} {len(token).bit_length()}"
+        signed_hash = xxhash.xxh3_64_intdigest(token.encode()) - (1 << 63)
+        place = match.start(), len(FORMS), match.end()
+        tested.append((place, signed_hash, family, randomness(token, encoding)))
     return tested
+
+
+def _find_tokens(text: str, min_length: int) -> Iterator[tuple[re.Match, str]]:
+    """Each run of key symbols with its encoding, or if it has none, its maximal parts that do."""
+    for run in re.finditer(f"[A-Za-z0-9+/_-]{{{min_length},}}", text):
+        if encoding := infer_encoding(run[0]):
+            yield run, encoding
+            continue
+        for symbols in ("+/", "_-"):
+            pattern = re.compile(f"[A-Za-z0-9{symbols}]{{{min_length},}}")
+            for part in pattern.finditer(text, *run.span()):
+                yield part, infer_encoding(part[0])

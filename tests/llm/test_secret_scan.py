@@ -96,6 +96,34 @@ def test_known_forms_and_random_tokens_are_found(documents):
     assert set(by_test) <= {(number, 2, 34) for number in range(len(keys))}
 
 
+def test_keys_are_found_once_in_runs_that_fit_no_encoding(documents):
+    # These keys and addresses are made up for the test.
+    draw = random.Random(3)
+    one, two, three = (random_token(draw, "base62", 24) for _ in range(3))
+    cases = [
+        ("https://example.com/d/", f"{one[:10]}-_{two[:10]}", "/view"),
+        ("é sk_live_", f"{one[:9]}+/{two[:9]}", " ends"),
+        # The key holds a part that is long enough for the other encoding.
+        ("sk_live_", f"{one[:5]}+{two}/{three[:5]}", ""),
+        # The key lies within a part that is not random.
+        (f"my_app/{'downloads/' * 9}", one, "/view"),
+        # Two random parts overlap.
+        ("", f"{one}+{two}_{three}", ""),
+        # The path and the key's first half make a part that passes for random too.
+        ("https://example.", f"com/files/{one[:10]}-_{two[:10]}", "/view"),
+    ]
+    without_key = [
+        f"sk_live_{one[:9]}+/{two[:8]}",
+        "usr/local/share/applications/state-of-the-art-performance",
+    ]
+    texts = [*map("".join, cases), *without_key]
+    found = find_secrets(documents([(n, text, "s0") for n, text in enumerate(texts)]))
+    assert_rows(
+        [(row.doc_id, *span) for row in found.collect() for span in row.spans],
+        [(n, "random", len(before), len(before + key)) for n, (before, key, _) in enumerate(cases)],
+    )
+
+
 def test_a_doubtful_token_is_judged_by_its_company(documents):
     draw = random.Random(2)
 
