@@ -1,7 +1,7 @@
 """Operators that turn a table of documents into training data for language models.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. They share these
-rules, and each says in its docstring what follows from them for its own result:
+Documents are a DataFrame with an integer ``doc_id`` and a string ``text``. The operators share
+these rules, and each says in its docstring what follows from them for its own result:
 
 - A null text counts as empty, and texts are read whole however long they are.
 - A null ``doc_id`` is an id like any other, and comes last wherever the smallest id wins.

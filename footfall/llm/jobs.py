@@ -6,6 +6,8 @@ A job that cleans or mixes writes documents again, so its output can be the next
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.conversations import repair_conversations, turn_rows
+from footfall.llm.decontamination import find_contamination
 from footfall.llm.documents import keep_rows, repeat_rows
 from footfall.llm.exact_dedup import History, build_index, exact_duplicates
 from footfall.llm.license_scan import find_licenses
@@ -15,6 +17,7 @@ from footfall.llm.near_dedup import near_duplicates
 from footfall.llm.packing import SEQUENCE_TOKENS, assemble_sequences, cut_pieces, place_pieces
 from footfall.llm.quality import score_quality
 from footfall.llm.secret_scan import find_secrets
+from footfall.llm.spelling import group_spellings, letter_runs
 from footfall.llm.substring_dedup import remove_repeated_words
 from footfall.llm.suffix_dedup import remove_repeated_bytes
 from footfall.sources.sinks import write_table
@@ -91,6 +94,33 @@ def cut_repeated_bytes(
     return write_table(cut.drop("kept"), output)
 
 
+def drop_contaminated(
+    spark: SparkSession,
+    documents: str,
+    benchmark: str,
+    output: str,
+    window: int = 10,
+    containment: float = 1.0,
+) -> DataFrame:
+    """Keep the documents that hold no ``window`` consecutive words of a benchmark's item."""
+    docs, items = spark.read.parquet(documents), spark.read.parquet(benchmark)
+    found = find_contamination(docs, items, window, min(window, 3), containment)
+    return write_table(keep_rows(docs, found.where("n_hit = 0")), output)
+
+
+def list_spellings(
+    spark: SparkSession, documents: str, output: str, min_length: int = 7, ratio: int = 10
+) -> DataFrame:
+    """Write each word with the spelling, one edit away and far more common, that it stands for."""
+    words = letter_runs(spark.read.parquet(documents), min_length)
+    return write_table(group_spellings(words, min_length, ratio=ratio), output)
+
+
+def repair_chats(spark: SparkSession, conversations: str, output: str) -> DataFrame:
+    """Write a table of turns anew, with user and assistant alternating in each conversation."""
+    return write_table(turn_rows(repair_conversations(spark.read.parquet(conversations))), output)
+
+
 def mix(
     spark: SparkSession,
     documents: str,
@@ -133,6 +163,9 @@ COMMANDS = (
     cut_repeated_lines,
     cut_repeated_words,
     cut_repeated_bytes,
+    drop_contaminated,
+    list_spellings,
+    repair_chats,
     mix,
     pack,
 )

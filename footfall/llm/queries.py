@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.decontamination import find_contamination
 from footfall.llm.documents import words_of
 from footfall.llm.exact_dedup import exact_duplicates
 from footfall.llm.license_scan import find_licenses
@@ -127,3 +128,16 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_words(load_documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words within ten-word windows of ``benchmark``, and the items found."""
+    benchmark = spark.read.parquet(table_path(folder, "benchmark"))
+    return find_contamination(load_documents(spark, folder), benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )

@@ -64,3 +64,35 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+BENCHMARK_DECONTAMINATION = r"""
+WITH split AS MATERIALIZED (
+    SELECT * EXCLUDE (text),
+           regexp_extract_all(
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text, false AS is_item FROM documents
+          UNION ALL BY NAME
+          SELECT item_id::VARCHAR AS item_id, text, true AS is_item FROM benchmark)
+), windows AS MATERIALIZED (
+    SELECT item_id, least(len(words), 10) AS size,
+           unnest([array_to_string(words[n : n + 9], ' ')
+                   FOR n IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM split WHERE is_item AND len(words) > 0
+), stretches AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([array_to_string(words[n : n + size - 1], ' ')
+                   FOR n IN range(1, len(words) - size + 2)]) AS phrase
+    FROM split, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
+    FROM stretches JOIN windows USING (size, phrase)
+)
+SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT hits.item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), ''))
+           AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM split LEFT JOIN hits USING (doc_id) WHERE NOT is_item GROUP BY doc_id
+"""

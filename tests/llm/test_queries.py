@@ -25,6 +25,8 @@ COLUMNS = {
     "sequence_packing": "piece int, start bigint, length bigint, ids_crc32 bigint, "
     "sequence_id bigint, offset bigint",
     "substring_dedup": "n_words bigint, n_removed bigint, kept_sha256 string",
+    "benchmark_decontamination": "n_words bigint, n_hit bigint, n_items bigint, "
+    "items_sha256 string, contaminated boolean",
 }
 WITH_SQL = [name for name in COLUMNS if hasattr(queries_sql, name.upper())]
 
@@ -36,7 +38,10 @@ def run_ahead(spark, folder, names):
 
 
 def folder_of(docs, path) -> str:
+    """Write documents, and the beginnings of the first three as a benchmark."""
     docs.write.parquet(f"{path}/documents.parquet")
+    items = docs.where("doc_id < 3").selectExpr("doc_id AS item_id", "left(text, 150) AS text")
+    items.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -53,8 +58,8 @@ def on_empty_table(spark, documents, tmp_path_factory):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql(on_given_table, name):
     with duckdb.connect() as database:
-        path = f"{data_folder('sf0.001')}/documents.parquet"
-        database.read_parquet(path).create_view("documents")
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{data_folder('sf0.001')}/{table}.parquet").create_view(table)
         expected = database.sql(getattr(queries_sql, name.upper()))
         assert on_given_table[name].result().columns == expected.columns
         assert_rows(on_given_table[name].result(), expected.fetchall())
