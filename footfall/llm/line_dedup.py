@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Columns, as_bytes, map_slices, offsets_of, ranges
@@ -23,12 +23,12 @@ from footfall.llm.linking import Comparison, shared_buckets, with_classes
 from footfall.llm.sieve import recurring_hashes
 from footfall.operators.graph.structure import at_both_ends
 from footfall.plans.joins import attach_once
-from footfall.plans.staging import materialize
+from footfall.plans.staging import materialize, union_all
 
-# An edit changes as many grams as a gram is long. Short grams bound the distance most tightly;
-# long ones are rare enough to split a crowd of lines that share a segment.
+# A bucket with more unsettled lines than this is split by segments of the rest of the lines.
+CROWDED_LINES = 256
+# An edit changes as many grams as a gram is long, so short grams bound the distance most tightly.
 _SKETCH_GRAM = 2
-_RARE_GRAM = 8
 
 _PLACE = "struct(doc_id IS NULL AS lacks_id, doc_id, text_key, id_key, line_no)"
 
@@ -150,16 +150,75 @@ def _edit_distance(candidates: DataFrame, max_edits: int, chars_per_edit: int) -
         verified = map_slices(at_both_ends(pairs, lines, "line"), verify, schema, by="src_line")
         return verified.where("is_linked").drop("is_linked")
 
-    features = map_slices(
-        lines.drop("sketch"),
-        partial(_long_grams, RabinKarp()),
-        "node bigint, features array<bigint>",
-        by="line",
-    )
     return Comparison(
         lines.select("node", "sketch", F.lit(_SKETCH_GRAM * max_edits).alias("slack")),
-        features.withColumn("reach", F.lit(_RARE_GRAM * max_edits)),
         confirm,
+        CROWDED_LINES,
+        partial(_split_crowds, lines, max_edits, chars_per_edit),
+    )
+
+
+def _split_crowds(
+    lines: DataFrame, max_edits: int, chars_per_edit: int, crowds: DataFrame
+) -> DataFrame:
+    """``(bucket, node)``: small buckets that still hold every link between the crowds' lines.
+
+    Two linked lines are as close without a segment that they share, so the join is repeated on the
+    ``rest`` of the lines in every bucket that is still crowded. A line takes part once for each
+    ``surplus`` that it can have over its partner's length, and is indexed where that is 0.
+    """
+    entries = (
+        lines.join(crowds.select("node").distinct(), "node")
+        .selectExpr("node", "line AS rest", f"explode(sequence(0, {max_edits})) AS surplus")
+        .withColumn("bucket", F.expr("bigint(length(rest) - surplus)"))
+        .withColumn("n_edits", F.expr(f"int(least({max_edits}, bucket div {chars_per_edit}))"))
+        .where("n_edits >= greatest(surplus, 1)")
+    )
+    settled = []
+    while True:
+        entries = materialize(entries)
+        buckets = entries.groupBy("bucket").agg(
+            F.expr("count(*) AS size"), F.expr("min(surplus) = 0 AS is_indexed")
+        )
+        shared = buckets.where("size > 1 AND is_indexed").select("bucket", "size")
+        sized = materialize(attach_once(entries, shared, "bucket"))
+        is_crowded = F.expr(f"size > {CROWDED_LINES} AND length(rest) - surplus > n_edits")
+        settled.append(sized.where(~is_crowded).select("bucket", "node"))
+        if sized.where(is_crowded).isEmpty():
+            return union_all(settled)
+        entries = _by_segments(_without_common_ends(sized.where(is_crowded)))
+
+
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off what all of a bucket's rests start and end with, which changes no distance."""
+
+    def common_start(text: str) -> Column:
+        agree = f"zip_with(split(min({text}), ''), split(max({text}), ''), (x, y) -> x <=> y)"
+        return F.expr(f"int(array_position(array_append({agree}, false), false)) - 1")
+
+    ends = entries.groupBy("bucket").agg(
+        common_start("rest").alias("head"), common_start("reverse(rest)").alias("tail")
+    )
+    middle = F.expr("substring(rest, head + 1, greatest(length(rest) - head - tail, surplus))")
+    return attach_once(entries, ends, "bucket").withColumn("rest", middle)
+
+
+def _by_segments(entries: DataFrame) -> DataFrame:
+    """Each entry in one bucket per step of its :func:`probe_plan`, less the substring looked up."""
+    start, end = (f"(length(rest) - surplus) * (segment + {n}) div (n_edits + 1)" for n in (0, 1))
+    return (
+        entries.withColumn("segment", F.expr("explode(sequence(0, n_edits))"))
+        .withColumn("shift", F.expr("explode(sequence(-segment, segment))"))
+        .selectExpr("*", f"int({start}) + shift AS start", f"int({end}) + shift AS end")
+        .where("abs(surplus - shift) <= n_edits - segment AND start >= 0 AND end <= length(rest)")
+        .selectExpr(
+            "node",
+            "concat(left(rest, start), substring(rest, end + 1)) AS rest",
+            "surplus",
+            "xxhash64(bucket, segment, substring(rest, start + 1, end - start)) AS bucket",
+            "n_edits",
+        )
+        .distinct()
     )
 
 
@@ -203,17 +262,8 @@ def _pick_lines(rows: pa.RecordBatch) -> Columns:
 
 
 def _sketch(hasher: RabinKarp, rows: pa.RecordBatch) -> Columns:
-    lines = rows["line"].to_pylist()
-    return {"sketch": [parity_sketch(_grams(hasher, line, _SKETCH_GRAM)) for line in lines]}
-
-
-def _long_grams(hasher: RabinKarp, rows: pa.RecordBatch) -> Columns:
-    grams = (_grams(hasher, line, _RARE_GRAM) for line in rows["line"].to_pylist())
-    return {"features": [np.unique(hashes).view(np.int64) for hashes in grams]}
-
-
-def _grams(hasher: RabinKarp, line: str, width: int) -> np.ndarray:
-    return mix(hasher.windows(_code_points(line), width))
+    grams = (hasher.windows(_code_points(line), _SKETCH_GRAM) for line in rows["line"].to_pylist())
+    return {"sketch": [parity_sketch(mix(hashes)) for hashes in grams]}
 
 
 def _code_points(text: str) -> np.ndarray:

@@ -13,19 +13,18 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Columns, map_slices
 from footfall.operators.graph.components import label_components, label_contracted
 from footfall.operators.graph.structure import EDGE
 from footfall.plans.joins import attach, attach_once, spread
+from footfall.plans.ordering import top_per_group
 from footfall.plans.staging import materialize
 
 # The expected number of members on either side of a tile.
 TILE_MEMBERS = 512
-# A bucket with more members than this outside its largest class is split by rare features.
-CROWDED_MEMBERS = 4096
 # The partners that a member may propose at first; each further search allows so many times more.
 PROPOSALS = 32
 
@@ -38,10 +37,12 @@ class Comparison:
 
     sketches: DataFrame
     """``(node, sketch, slack)``: linked nodes' parity sketches differ in at most both slacks."""
-    features: DataFrame
-    """``(node, features, reach)``: a linked node lacks at most ``reach`` of this set."""
     confirm: Callable[[DataFrame], DataFrame]
     """Keeps the rows ``(src, dst, ...)`` that are links, judged on the nodes' whole content."""
+    crowd_size: int
+    """A bucket is crowded if it has more members than this outside its largest class."""
+    split: Callable[[DataFrame], DataFrame]
+    """Gives smaller buckets ``(bucket, node)`` that hold every link within the crowded ones."""
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -70,9 +71,9 @@ def with_classes(nodes: DataFrame, members: DataFrame, comparison: Comparison) -
         return reduce(_renamed, merges, rows.withColumn("component", F.col("node")))
 
     unsettled = _unsettled(labelled(members.where("size > 2")))
-    is_crowded = F.col("n_loose") > CROWDED_MEMBERS
+    is_crowded = F.col("n_loose") > comparison.crowd_size
     if not unsettled.where(is_crowded).isEmpty():
-        thinned = _split_crowds(unsettled.where(is_crowded), comparison.features)
+        thinned = comparison.split(unsettled.where(is_crowded).select("bucket", "node"))
         others = unsettled.where(~is_crowded).select("bucket", "node")
         unsettled = _unsettled(labelled(others.union(thinned)))
 
@@ -99,9 +100,10 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """The members ``(bucket, node, component)`` of the buckets with several classes, materialized.
 
     A member ``is_loose`` if it is outside the bucket's largest class. Each pair of different
-    classes has a loose end.
+    classes has a loose end. A node is listed once, however many of its keys led to the bucket, or
+    its repeats would use up the proposals of others.
     """
-    labelled = members.select("bucket", "node", "component")
+    labelled = members.select("bucket", "node", "component").distinct()
     buckets = (
         labelled.groupBy("bucket", "component")
         .count()
@@ -117,26 +119,6 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return materialize(members.withColumn("is_loose", F.expr("component != largest")))
 
 
-def _split_crowds(crowds: DataFrame, features: DataFrame) -> DataFrame:
-    """``(bucket, node)``: smaller buckets that still hold every link within the crowded ones.
-
-    Two linked nodes share one of their ``reach + 1`` rarest features, so each rare feature among
-    those becomes a bucket. Only a node with too few rare features also stays in its crowds.
-    """
-    held = materialize(
-        attach_once(features, crowds.select("node").distinct(), "node", "semi").select(
-            "node", "reach", F.explode("features").alias("feature")
-        )
-    )
-    rare = held.groupBy("feature").count().where(f"count <= {TILE_MEMBERS}")
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "feature"))
-    rarest = materialize(
-        attach_once(held, rare, "feature").withColumn("rarity", rarity).where("rarity <= reach + 1")
-    )
-    staying = crowds.join(rarest.where("rarity > reach"), "node", "anti").select("bucket", "node")
-    return staying.union(rarest.where("count > 1").select("feature", "node"))
-
-
 def _propose(unsettled: DataFrame, sketches: DataFrame, n_partners: int) -> DataFrame:
     """Each loose member ``src`` with its closest possible partners ``dst`` and their ``position``.
 
@@ -162,9 +144,8 @@ def _propose(unsettled: DataFrame, sketches: DataFrame, n_partners: int) -> Data
         .agg(F.collect_list("members").alias("chunks"), F.sum("n_bytes").alias("n_bytes"))
     )
     found = map_slices(tiles, partial(_search_tiles, n_partners), _PROPOSAL, by="n_bytes")
-    position = F.dense_rank().over(Window.partitionBy("src").orderBy(F.desc("margin"), "dst"))
-    closest = found.withColumn("position", position).where(f"position <= {n_partners}")
-    return materialize(closest.drop("margin").distinct())
+    closest = top_per_group(found.distinct(), ["src"], [F.desc("margin"), "dst"], n_partners)
+    return materialize(closest.drop("margin"))
 
 
 def _search_tiles(n_partners: int, tiles: pa.RecordBatch) -> Columns:

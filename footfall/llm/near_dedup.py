@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Columns, as_lists, map_slices, offsets_of, ranges, starts_run
@@ -24,6 +24,9 @@ from footfall.plans.staging import materialize
 UNIVERSE = 1 << 20
 # The shingles whose signature coordinates are looked up together.
 _STEP_SHINGLES = 512
+# A bucket with more unsettled documents than this is split by the shingles that few of them have.
+CROWDED_DOCUMENTS = 4096
+RARE_SHINGLE_DOCUMENTS = 512
 
 
 class CirculantMinHash:
@@ -130,7 +133,29 @@ def _jaccard(candidates: DataFrame, shingle_words: int, threshold: float) -> Com
     slack = f"ceil(size * {whole - part} / {whole + part}) AS slack"
     reach = f"size * {whole - part} div {whole} AS reach"
     sketches = sets.selectExpr("node", "sketch", slack)
-    return Comparison(sketches, sets.selectExpr("node", "features", reach), confirm)
+    split = partial(_split_crowds, sets.selectExpr("node", "features", reach))
+    return Comparison(sketches, confirm, CROWDED_DOCUMENTS, split)
+
+
+def _split_crowds(sets: DataFrame, crowds: DataFrame) -> DataFrame:
+    """``(bucket, node)``: smaller buckets that still hold every link within the crowded ones.
+
+    A linked set lacks at most ``reach`` of a node's features, so the two share one of their
+    ``reach + 1`` rarest, and each rare feature among those becomes a bucket. Only a node with too
+    few rare features also stays in its crowds.
+    """
+    held = materialize(
+        attach_once(sets, crowds.select("node").distinct(), "node", "semi").select(
+            "node", "reach", F.explode("features").alias("feature")
+        )
+    )
+    rare = held.groupBy("feature").count().where(f"count <= {RARE_SHINGLE_DOCUMENTS}")
+    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "feature"))
+    rarest = materialize(
+        attach_once(held, rare, "feature").withColumn("rarity", rarity).where("rarity <= reach + 1")
+    )
+    staying = crowds.join(rarest.where("rarity > reach"), "node", "anti").select("bucket", "node")
+    return staying.union(rarest.where("count > 1").select("feature", "node"))
 
 
 def _elect(rows: DataFrame, nodes: DataFrame) -> DataFrame:

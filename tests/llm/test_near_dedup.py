@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from footfall.llm import linking
+from footfall.llm import linking, near_dedup
 from footfall.llm.hashing import mix, parity_sketch
 from footfall.llm.near_dedup import CirculantMinHash, bands_needed, near_duplicates
 from tests.brute_force import components
@@ -84,7 +84,8 @@ def test_groups_equal_those_of_all_pairs(documents):
 
 def test_crowded_buckets_lose_no_link(documents, monkeypatch):
     monkeypatch.setattr(linking, "TILE_MEMBERS", 6)
-    monkeypatch.setattr(linking, "CROWDED_MEMBERS", 4)
+    monkeypatch.setattr(near_dedup, "CROWDED_DOCUMENTS", 4)
+    monkeypatch.setattr(near_dedup, "RARE_SHINGLE_DOCUMENTS", 6)
     monkeypatch.setattr(linking, "PROPOSALS", 3)
     result = near_duplicates(documents(corpus()), shingle_words=3, threshold=0.85)
     assert_rows(result.select(VERDICT), by_all_pairs(corpus(), 3, 85))
