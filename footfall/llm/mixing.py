@@ -10,8 +10,6 @@ from footfall.plans.joins import count_up
 from footfall.plans.ordering import running_totals, with_group_position, with_position
 from footfall.plans.staging import materialize
 
-# Blocks shrink until the average source gets this many, so that rounding to blocks stays slight.
-_BLOCKS_PER_SOURCE = 500
 # Wrapped in a struct, a null source joins like any other.
 _ORIGIN = "struct(source) AS origin"
 
@@ -35,10 +33,11 @@ def mix_sources(
     """Draw ``share`` times the corpus' words from its sources, in proportion to their ``weights``.
 
     A source's target stops at ``max_repeats`` times its size, and the others share the excess by
-    weight. The mix is made of blocks of at most ``block_words``, all equal, which go one by one to
-    the source with the highest quotient ``target / (2 * blocks so far + 1)``. Every
-    ``shard_blocks`` of them are a shard, so each shard has integer quotas close to the weights. The
-    seed then decides which documents make up a source's blocks and which block fills which place.
+    weight. The mix is made of blocks of ``block_words``, which go one by one to the source with the
+    highest quotient ``target / (2 * blocks so far + 1)``. Only a source's last block is cut short,
+    to end at its target. Every ``shard_blocks`` of them are a shard, so each shard has integer
+    quotas close to the weights. The seed then decides which documents make up a source's blocks and
+    which block fills which place.
 
     Returns ``(KEY, doc_id, source, size, source_size, target, taken, spans)`` for every row, with
     the source as part of the key. ``spans`` lists the ``shard`` and ``block`` of the mix that take
@@ -62,10 +61,8 @@ def mix_sources(
             )
         )
         sources = _targets(sized, weights, share, max_repeats)
-        mean_target = sources.where("target > 0").agg(F.avg("target")).first()[0] or 0
-        block = max(min(round(mean_target) // _BLOCKS_PER_SOURCE, block_words), 1)
-        seats = _apportion(sources, block).withColumn("shard", F.expr(f"seat div {shard_blocks}"))
-        spans = _fill_seats(sized, sources, seats, block, max_repeats, seed)
+        seats = _apportion(sources, block_words).selectExpr("*", f"seat div {shard_blocks} shard")
+        spans = _fill_seats(sized, sources, seats, block_words, max_repeats, seed)
         return (
             sized.join(spans, "row", "left")
             .join(sources, "origin")
@@ -99,7 +96,7 @@ def shard_quotas(mix: DataFrame) -> DataFrame:
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """``(origin, source_size, capacity, target)``, materialized.
+    """``(origin, source_size, target, quota)``, materialized; the quota is in whole words.
 
     Sources reach their capacity in the order of capacity per weight. Supposing that all before some
     source are full gives the rest a rate of words per weight; the true rate is the highest of
@@ -121,20 +118,15 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: in
     weight_left = F.lit(total_weight) - F.expr("weight_so_far - weight")
     rate = filling.agg(F.max(F.try_divide(words_left, weight_left))).first()[0] or 0.0
     target = F.least(sources.capacity.cast("double"), F.zeroifnull("weight") * rate)
-    return materialize(sources.withColumn("target", target).drop("weight"))
+    targets = {"target": target, "quota": F.round(target).cast("bigint")}
+    return materialize(sources.withColumns(targets).drop("weight", "capacity"))
 
 
 def _apportion(sources: DataFrame, block: int) -> DataFrame:
-    """``(origin, seat)``: the source of each block of the mix, numbered by falling quotient.
-
-    No source claims more than its target, rounded up. A full one claims its last, short block too.
-    """
-    votes = f"IF(target < capacity, target / {block}, ceil(capacity / {block}))"
-    voting = sources.selectExpr("origin", f"{votes} AS votes", f"ceil({votes}) AS n_claims")
-    n_seats = round(voting.agg(F.round(F.sum("votes"), 3)).first()[0] or 0)
-    claims = count_up(voting, "n_claims", "claim")
-    order = [F.expr("votes / (2 * claim - 1)").desc(), F.asc_nulls_last("origin.source")]
-    ranked = with_position(claims, order).where(f"position <= {n_seats}")
+    """``(origin, seat)``: the source of each block of the mix, numbered by falling quotient."""
+    wanted = sources.selectExpr("origin", "target", f"(quota + {block - 1}) div {block} n_claims")
+    order = [F.expr("target / (2 * claim - 1)").desc(), F.asc_nulls_last("origin.source")]
+    ranked = with_position(count_up(wanted, "n_claims", "claim"), order)
     return ranked.selectExpr("origin", "position - 1 AS seat")
 
 
@@ -152,14 +144,16 @@ def _fill_seats(
     laid_out = running_totals(sized.where("size > 0"), shuffled, {"end": F.col("size")}, ["origin"])
     firsts = f"sequence(end - size, {max_repeats} * source_size - 1, source_size)"
     numbers = f"sequence(first div {block} + 1, (first + size - 1) div {block} + 1)"
+    block_end = f"least(number * {block}, quota)"
     span = F.expr("struct(shard, seat AS block, start, length)")
     return (
         laid_out.join(sources, "origin")
         .withColumn("first", F.expr(f"explode({firsts})"))
+        .where("first < quota")
         .withColumn("number", F.expr(f"explode({numbers})"))
         .join(selected, ["origin", "number"])
         .withColumn("start", F.expr(f"greatest((number - 1) * {block} - first, 0)"))
-        .withColumn("length", F.expr(f"least(number * {block} - first, size) - start"))
+        .withColumn("length", F.expr(f"least({block_end} - first, size) - start"))
         .groupBy("row")
         .agg(F.sum("length").alias("taken"), F.sort_array(F.collect_list(span)).alias("spans"))
     )

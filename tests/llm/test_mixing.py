@@ -1,6 +1,5 @@
 """Mixing against targets and seats that are worked out one step at a time."""
 
-import math
 from collections import Counter
 
 import pytest
@@ -62,12 +61,12 @@ def test_targets_stop_at_three_times_a_source(mix, sizes, targets):
     )
 
 
-def test_sources_come_within_a_block_of_their_targets(mix, targets):
+def test_sources_come_within_a_word_of_their_targets(mix, targets):
     rows = mix.collect()
     for source, target in targets.items():
         own = [row for row in rows if row.source == source and row.size]
         times = sorted(row.taken / row.size for row in own)
-        assert abs(sum(row.taken for row in own) - target) < BLOCK
+        assert abs(sum(row.taken for row in own) - target) <= 0.5
         assert sum(not each.is_integer() for each in times) <= 1
         assert not times or times[-1] <= min(times[0] + 1, 3)
     for row in rows:
@@ -75,15 +74,20 @@ def test_sources_come_within_a_block_of_their_targets(mix, targets):
         assert all(0 <= span.start < span.start + span.length <= row.size for span in row.spans)
 
 
-def test_shards_get_the_seats_of_the_highest_quotients(mix, sizes, targets):
-    votes = {
-        source: math.ceil(target / BLOCK) if target == 3 * sizes[source] else target / BLOCK
-        for source, target in targets.items()
-    }
+def test_blocks_have_the_size_asked_for_even_in_a_small_corpus(documents):
+    docs, blocks = documents(ROWS), Counter()
+    for row in mix_sources(docs, cycled_weights(docs, (1, 2, 3))).collect():
+        for span in row.spans:
+            blocks[row.source, span.block] += span.length
+    short = [source for (source, _), size in blocks.items() if size != 2048]
+    assert max(blocks.values()) == 2048 and len(short) == len(set(short))
+
+
+def test_shards_get_the_seats_of_the_highest_quotients(mix, targets):
     seats, quotas = Counter(), Counter()
-    for seat in range(round(sum(votes.values()))):
-        open_sources = (source for source in votes if seats[source] < votes[source])
-        winner = max(open_sources, key=lambda source: votes[source] / (2 * seats[source] + 1))
+    while wanting := [each for each in targets if seats[each] * BLOCK < round(targets[each])]:
+        winner = max(wanting, key=lambda source: targets[source] / (2 * seats[source] + 1))
+        seat = seats.total()
         seats[winner] += 1
         quotas[seat // SHARD, winner] += 1
     assert_rows(shard_quotas(mix).drop("n_words"), [(*key, n) for key, n in quotas.items()])
