@@ -1,50 +1,86 @@
-"""Packing one shard's sizes: dominance reduction (Martello and Toth 1990), then best fit."""
+"""Packing counted sizes: dominance reduction (Martello and Toth 1990), then best fit.
+
+Equal bins are handled as one *pattern* with a count. The work thus depends on the capacity alone,
+and the bins are those that placing the items one by one would give.
+"""
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Mapping
+from typing import NamedTuple
+
+# No more than so many items of one size bear on whether a bin of up to three is dominant.
+_RELEVANT_COPIES = 4
+
+
+class Pattern(NamedTuple):
+    """``n_bins`` bins, each of which holds the counted ``sizes``."""
 
-Bins = list[list[int]]
+    sizes: Counter[int]
+    n_bins: int
 
 
-def pack(sizes: Iterable[int], capacity: int) -> Bins:
-    """The sizes in each bin."""
-    fixed, rest = fix_dominant_bins(sizes, capacity)
+def pack(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Bins for so many items of each size."""
+    fixed, rest = fix_dominant_bins(counts, capacity)
     return fixed + best_fit_decreasing(rest, capacity)
 
 
-def fix_dominant_bins(sizes: Iterable[int], capacity: int) -> tuple[Bins, list[int]]:
-    """Bins of up to three items that some optimal packing has, and the sizes that are left.
+def fix_dominant_bins(
+    counts: Mapping[int, int], capacity: int
+) -> tuple[list[Pattern], Counter[int]]:
+    """Bins of up to three items that some optimal packing has, and the counts that are left.
 
     One set of partners for an item dominates another if the other can be split into parts that each
     fit into the place of one of its members. Swapping them then never costs a bin, so partners that
-    dominate all alternatives are fixed for good.
+    dominate all alternatives are fixed for good, and again for as long as their sizes last.
     """
-    free, bins = sorted(sizes), []
-    for size in sorted(set(free), reverse=True):
-        while _take(free, size):
+    left, free, patterns = Counter(counts), [], []
+
+    def restock(size: int) -> None:
+        copies = [size] * min(left[size], _RELEVANT_COPIES)
+        free[bisect_left(free, size) : bisect_right(free, size)] = copies
+
+    for size in sorted(left):
+        restock(size)
+    for size in sorted(left, reverse=True):
+        while left[size]:
+            del free[bisect_left(free, size)]
             partners = _dominant_partners(free, capacity - size)
+            insort(free, size)
             if partners is None:
-                insort(free, size)
                 break
-            for partner in partners:
-                _take(free, partner)
-            bins.append([size, *partners])
-    return bins, free
-
-
-def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> Bins:
-    """Put each item, the largest first, into the fullest bin that has room for it."""
-    bins: Bins = []
-    rooms: list[tuple[int, int]] = []
-    for size in sorted(sizes, reverse=True):
-        tightest = bisect_left(rooms, (size, 0))
-        if tightest == len(rooms):
-            rooms.append((capacity, len(bins)))
-            bins.append([])
-        room, number = rooms.pop(tightest)
-        bins[number].append(size)
-        insort(rooms, (room - size, number))
-    return bins
+            sizes = Counter([size, *partners])
+            patterns.append(Pattern(sizes, min(left[each] // n for each, n in sizes.items())))
+            for each, n in sizes.items():
+                left[each] -= n * patterns[-1].n_bins
+                restock(each)
+    return patterns, +left
+
+
+def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Put each item, the largest first, into the fullest bin that has room for it.
+
+    That bin stays the best for the next items of the same size until it has no room for them.
+    """
+    # Open bins by their room, beginning with more empty ones than can be needed.
+    rooms, patterns = [capacity], [Pattern(Counter(), sum(counts.values()))]
+
+    def reopen(room: int, pattern: Pattern) -> None:
+        if pattern.n_bins:
+            patterns.insert(bisect_right(rooms, room), pattern)
+            insort(rooms, room)
+
+    for size, n_left in sorted(counts.items(), reverse=True):
+        while n_left:
+            tightest = bisect_left(rooms, size)
+            room, (sizes, n_bins) = rooms.pop(tightest), patterns.pop(tightest)
+            n_each = min(room // size, n_left)
+            n_filled = min(n_left // n_each, n_bins)
+            reopen(room - n_each * size, Pattern(sizes + Counter({size: n_each}), n_filled))
+            reopen(room, Pattern(sizes, n_bins - n_filled))
+            n_left -= n_each * n_filled
+    return [pattern for pattern in patterns if pattern.sizes]
 
 
 def _dominant_partners(free: list[int], room: int) -> list[int] | None:
@@ -76,12 +112,3 @@ def _has_pair_between(free: list[int], low: int, high: int) -> bool:
             return True
         smaller = bisect_right(free, free[smaller])
     return False
-
-
-def _take(free: list[int], size: int) -> bool:
-    """Remove one item of this size, if there is one."""
-    last = bisect_right(free, size) - 1
-    if last < 0 or free[last] != size:
-        return False
-    del free[last]
-    return True

@@ -4,9 +4,8 @@
 joins their ids. Ids are carried as bytes: little-endian unsigned 32-bit integers.
 """
 
-import math
+from collections import Counter
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import bin_packing
-from footfall.llm.arrays import Columns, as_bytes, map_slices, offsets_of, ranges
+from footfall.llm.arrays import Columns, as_bytes, map_slices, ranges
 from footfall.llm.documents import decide, keyed_texts
 from footfall.llm.tokens import Encoder, default_tokenizer
-from footfall.plans.joins import spread
-from footfall.plans.ordering import with_position
+from footfall.plans.ordering import with_group_position
 
 SEQUENCE_TOKENS = 2048
-# The most pieces that one task packs. A shard may end in one sequence that is not full.
-SHARD_PIECES = 100_000
+
+_RUN = ["length", "first", "last", "first_sequence", "per_sequence", "first_offset"]
 
 
 def cut_pieces(
@@ -46,10 +44,10 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` from 1 to ``capacity``.
 
-    The pieces are dealt to shards in the order of their lengths, so every shard is a small likeness
-    of the whole. There, sequences that provably belong to an optimal packing are fixed, and the
-    rest is packed by best fit. Offsets run from 0 without gaps. Equal lengths are ordered by a hash
-    of the row, so reruns agree.
+    The whole corpus is packed as one instance, from the count of each length: sequences that
+    provably belong to an optimal packing are fixed, and the rest is packed by best fit. A piece
+    then finds its place by its rank among those of its length, which goes by a hash of the row, so
+    reruns agree. Offsets run from 0 without gaps.
     """
     spark = pieces.sparkSession
     boxed = pieces.select(
@@ -61,12 +59,21 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     rows = decide(spark, lambda: boxed)
 
     def place() -> DataFrame:
-        n_shards = max(math.ceil(rows.count() / SHARD_PIECES), 1)
-        ranked = with_position(rows.drop("piece"), ["length", "hash", "row"])
-        shards = spread(ranked.withColumn("shard", ranked.position % n_shards), "shard")
-        return shards.groupBy("shard").applyInArrow(
-            lambda shard: _place_shard(shard, n_shards, capacity),
-            "row bigint, sequence_id bigint, offset bigint",
+        is_possible = F.col("length").between(1, capacity)
+        counts = dict(rows.groupBy(F.when(is_possible, F.col("length"))).count().collect())
+        if None in counts:
+            raise ValueError(f"every length must be between 1 and {capacity}")
+        # Each length adds a few patterns at most, so the capacity alone bounds this table.
+        runs = F.broadcast(spark.createDataFrame(_runs(bin_packing.pack(counts, capacity))))
+        return (
+            with_group_position(rows.drop("piece"), ["length"], ["hash", "row"])
+            .join(runs, "length")
+            .where("position BETWEEN first AND last")
+            .selectExpr(
+                "row",
+                "first_sequence + (position - first) div per_sequence AS sequence_id",
+                "first_offset + (position - first) % per_sequence * length AS offset",
+            )
         )
 
     placed = F.col("piece")
@@ -99,22 +106,15 @@ def _cut(encoder: Encoder, capacity: int, end_id: int, rows: pa.RecordBatch) ->
     }
 
 
-def _place_shard(shard: pa.Table, n_shards: int, capacity: int) -> pa.Table:
-    """Pack a shard's lengths, and hand the places of each length to its pieces."""
-    shard = shard.sort_by("position")
-    sizes = shard["length"].to_pylist()
-    if not 0 < (sizes[0] or 0) <= sizes[-1] <= capacity:
-        raise ValueError(f"every length must be between 1 and {capacity}")
-    bins = bin_packing.pack(sizes, capacity)
-    lengths, counts = np.fromiter(chain(*bins), np.int64), [len(packed) for packed in bins]
-    sequences = np.arange(len(bins)).repeat(counts)
-    before = offsets_of(lengths)
-    offsets = before[:-1] - before[offsets_of(counts)][sequences]
-    by_length = lengths.argsort(kind="stable")
-    return pa.table(
-        {
-            "row": shard["row"],
-            "sequence_id": sequences[by_length] * n_shards + shard["shard"][0].as_py(),
-            "offset": offsets[by_length],
-        }
-    )
+def _runs(patterns: list[bin_packing.Pattern]) -> pa.Table:
+    """Which pieces of each length, from the ``first`` to the ``last``, go into each pattern."""
+    runs, n_placed, n_sequences = [], Counter(), 0
+    for sizes, n_bins in patterns:
+        offset = 0
+        for length, n_each in sizes.items():
+            first = n_placed[length] + 1
+            n_placed[length] += n_each * n_bins
+            runs.append((length, first, n_placed[length], n_sequences, n_each, offset))
+            offset += n_each * length
+        n_sequences += n_bins
+    return pa.table(list(np.array(runs, np.int64).reshape(-1, len(_RUN)).T), _RUN)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from functools import cache
 from itertools import chain
 
@@ -12,7 +13,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from footfall.llm import packing
 from footfall.llm.bin_packing import best_fit_decreasing, fix_dominant_bins, pack
 from footfall.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from footfall.llm.tokens import Encoder, default_tokenizer
@@ -42,27 +42,50 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == [e.ids for e in expected]
 
 
+def bins_of(patterns: list) -> list[list[int]]:
+    return [list(sizes.elements()) for sizes, n_bins in patterns for _ in range(n_bins)]
+
+
 @settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), max_size=10))
 def test_fixed_bins_never_cost_the_optimum(sizes):
-    fixed, rest = fix_dominant_bins(sizes, 30)
-    assert len(fixed) + fewest_bins(tuple(rest), 30) == fewest_bins(tuple(sorted(sizes)), 30)
-    bins = pack(sizes, 30)
+    fixed, rest = fix_dominant_bins(Counter(sizes), 30)
+    n_bins = len(bins_of(fixed)) + fewest_bins(tuple(sorted(rest.elements())), 30)
+    assert n_bins == fewest_bins(tuple(sorted(sizes)), 30)
+    bins = bins_of(pack(Counter(sizes), 30))
     assert sorted(chain(*bins)) == sorted(sizes) and all(sum(each) <= 30 for each in bins)
 
 
 def test_singles_pairs_and_triples_are_fixed():
-    fixed = [[99], [70, 30], [50, 25, 22], [20]]
-    assert fix_dominant_bins(chain(*fixed), 100) == (fixed, [])
-    assert fix_dominant_bins([4, 3, 2, 1], 100) == ([], [1, 2, 3, 4])
+    bins = [[99], [70, 30], [50, 25, 22], [20]]
+    fixed, rest = fix_dominant_bins(Counter(chain(*bins)), 100)
+    assert (bins_of(fixed), rest) == (bins, {})
+    assert fix_dominant_bins(Counter([4, 3, 2, 1]), 100) == ([], Counter([1, 2, 3, 4]))
 
 
 def test_best_fit_takes_the_fullest_bin():
-    assert best_fit_decreasing([12, 9, 9, 2], 20) == [[12], [9, 9, 2]]
+    assert bins_of(best_fit_decreasing(Counter([12, 9, 9, 2]), 20)) == [[9, 9, 2], [12]]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 25)))
+def test_counted_best_fit_equals_placing_the_items_one_by_one(counts):
+    loads = []
+    for size in sorted(Counter(counts).elements(), reverse=True):
+        if fullest := max((load for load in loads if load + size <= 40), default=0):
+            loads.remove(fullest)
+        loads.append(fullest + size)
+    assert sorted(map(sum, bins_of(best_fit_decreasing(counts, 40)))) == sorted(loads)
+
+
+def test_trillions_of_items_make_few_patterns():
+    counts = {size: 10**12 // (size + 50) for size in range(1, 2049)}
+    patterns = pack(counts, 2048)
+    least = sum(size * n for size, n in counts.items()) / 2048
+    assert len(patterns) < 3 * 2048 and least <= sum(n for _, n in patterns) < 1.0001 * least
 
 
-def test_sequences_give_back_every_document(documents, monkeypatch):
-    monkeypatch.setattr(packing, "SHARD_PIECES", 150)
+def test_sequences_give_back_every_document(documents):
     exact_fits = [" a" * 2047, " a" * 2048, " a" * 4095]
     rows = numbered(exact_fits + [prose(n, n * n % 500) for n in range(300)])
     placed = place_pieces(cut_pieces(documents(rows)))
@@ -82,7 +105,7 @@ def test_sequences_give_back_every_document(documents, monkeypatch):
     n_ids = sum(len(piece[-1]) for piece in expected)
     assert sum(row.length for row in sequences.values()) == n_ids
     assert all(len(row.ids) // 4 == row.length <= 2048 for row in sequences.values())
-    assert len(sequences) <= n_ids / 2048 + 4
+    assert len(sequences) <= n_ids / 2048 + 1
 
 
 def test_a_piece_that_cannot_fit_is_refused(table):
