@@ -70,13 +70,14 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the bytes in repeated strings of 400 bytes, and a digest of the others."""
+    """Per document: the bytes in repeated strings of 400 bytes, and the rest with its digest."""
     return remove_repeated_bytes(load_documents(spark, folder)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "text",
     )
 
 

@@ -1,12 +1,18 @@
 """The standard corpus queries on the given tables, and on an empty one."""
 
 import hashlib
+import struct
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 from footfall.llm import queries, queries_sql
+from footfall.llm.tokens import default_tokenizer
+from tests.llm.corpus import prose
+from tests.llm.test_suffix_dedup import by_counting
 from tests.support import assert_rows, data_folder
 
 COLUMNS = {
@@ -16,7 +22,8 @@ COLUMNS = {
     "n_repeat_words bigint, base_failed boolean, kept boolean, probability double",
     "line_dedup": "n_lines bigint, n_exact bigint, n_near bigint, removed "
     "array<struct<line_no:int,keep_id:bigint,keep_line_no:int,is_exact:boolean>>, text string",
-    "suffix_array_dedup": "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    "suffix_array_dedup": "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, "
+    "text string",
     "exact_dedup": "keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
     "source_mixing": "size bigint, source_size bigint, target double, taken bigint, source string",
     "minhash_dedup": "n_shingles bigint, component_id bigint, kept boolean, group_size bigint",
@@ -91,3 +98,23 @@ def test_scan_reports(spark, documents, tmp_path):
             (2, 0, 0, None, None, "", "", 0.0),
         ],
     )
+
+
+def test_digests_of_what_is_kept_and_packed(spark, documents, tmp_path):
+    twice = prose(1, 90)
+    rows = [(1, f"{twice} é {prose(2, 900)} {twice}", None), (2, twice, None), (3, None, None)]
+    folder = folder_of(documents(rows), tmp_path)
+    assert_rows(
+        queries.suffix_array_dedup(spark, folder),
+        [
+            (*counts, len(spans), hashlib.sha256(kept).hexdigest(), kept.decode())
+            for *counts, spans, kept in by_counting(rows, 400)
+        ],
+    )
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    pieces = queries.sequence_packing(spark, folder).collect()
+    assert len(pieces) > len(rows)
+    for piece in pieces:
+        ids = [*tokenizer.encode(rows[piece.doc_id - 1][1] or "", add_special_tokens=False).ids, 0]
+        packed = struct.pack(f"<{piece.length}I", *ids[piece.start :][: piece.length])
+        assert piece.ids_crc32 == zlib.crc32(packed)
