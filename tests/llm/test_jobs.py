@@ -108,3 +108,22 @@ def test_an_existing_output_is_refused(spark, stored):
     with pytest.raises(SystemExit):
         run_command(build_parser(COMMANDS), ["scan-licenses", docs, docs])
     assert column(docs, "text") == TEXTS[:1]
+
+
+def test_contaminated_documents_are_dropped(run, stored, table, new_path):
+    table([(1, TEXTS[1][100:300])], "item_id int, text string").write.parquet(items := new_path())
+    assert column(run("drop-contaminated", stored(TEXTS[:3]), items)) == [0, 2]
+
+
+def test_spellings_are_listed(run, stored):
+    listed = run("list-spellings", "--ratio", 2, stored(["Separate separate seperate"] * 2))
+    forms = pq.read_table(listed).sort_by("word").select(["word", "form"]).to_pydict()
+    assert forms == {"word": ["separate", "seperate"], "form": [None, "separate"]}
+
+
+def test_chats_are_repaired(run, table, new_path):
+    # The turns are made up for the test.
+    rows = [(1, 3, "user", "Ready?"), (1, 7, "user", "Yes.")]
+    table(rows, "conv_id int, turn int, role string, text string").write.parquet(path := new_path())
+    repaired = pq.read_table(run("repair-chats", path)).sort_by("turn").to_pydict()
+    assert (repaired["turn"], repaired["role"]) == ([0, 1], ["user", "assistant"])

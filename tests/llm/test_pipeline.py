@@ -1,12 +1,13 @@
 """The pipeline, stage by stage and as a whole."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
-from footfall.plans.staging import materialize
-from tests.llm.corpus import numbered, prose, reworded, words_of
+from footfall.plans.staging import materialize, side_by_side
+from tests.llm.corpus import ODD_ROWS, numbered, prose, reworded, words_of
 from tests.support import assert_rows
 
 CLEAN = [prose(n, 150 + n) for n in range(150)]
@@ -70,3 +71,15 @@ def test_a_corpus_that_is_all_rejected_leaves_nothing(spark, documents):
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, ""))
         assert_rows(docs, [])
+
+
+def test_each_stage_takes_the_odd_rows_by_itself(spark, documents):
+    docs = documents(ODD_ROWS)
+    steps = (partial(stage, spark, docs, "") for _, stage in corpus_pipeline.STAGES)
+    good, unique, distinct, mixed, packed = (rows.collect() for rows in side_by_side(spark, *steps))
+    given = ids(docs.collect())
+    assert ids(good) == Counter(GOOD_ODD_IDS)
+    assert given - ids(unique) == Counter([9001, 9002, None, None, 9008])
+    assert given - ids(distinct) == Counter([None, 9008])
+    assert all(words_of(row.text) for row in mixed) and None in {row.source for row in mixed}
+    assert ids(row for row in packed if row.piece == 0) == given

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from footfall.llm import randomness
+from footfall.llm import randomness, secret_scan
 from footfall.llm.secret_scan import find_secrets
 from tests.llm.corpus import numbered, prose
 from tests.support import assert_rows
@@ -136,3 +136,17 @@ def test_a_doubtful_token_is_judged_by_its_company(documents):
     found = find_secrets(documents(numbered(among_keys + among_names)))
     n_spans = {row.doc_id: len(row.spans) for row in found.collect()}
     assert (n_spans[0], n_spans[len(among_keys)]) == (1, 0)
+
+
+def test_each_family_gets_the_cutoff_of_the_step_up_procedure(spark, table):
+    draw, tokens, expected = random.Random(9), [], {}
+    for family, n_unlikely in {"none": 0, "few": 5, "many": 150}.items():
+        steps = [draw.randrange(60, 200) for _ in range(n_unlikely)]
+        steps = sorted(steps + [draw.randrange(60) for _ in range(200)], reverse=True)
+        tokens += [(family, n, 10 ** (-(step + 0.5) / 50)) for n, step in enumerate(steps)]
+        for rank, step in enumerate(steps, start=1):
+            if 10 ** (-step / 50) <= 0.05 * rank / len(steps):
+                expected[family] = step
+    repeated = table(tokens + tokens[-1:] * 900, "family string, hash bigint, p_value double")
+    assert spark.range(1).select(secret_scan._cutoffs(repeated, 0.05)).first()[0] == expected
+    assert "many" in expected and "none" not in expected
