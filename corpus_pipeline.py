@@ -31,25 +31,35 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each text, white space aside, also where whole rows repeat."""
+    """One row for each text, white space aside, also where whole rows repeat.
+
+    Null, empty and blank texts are all the same text.
+    """
     return repeat_rows(docs, exact_duplicates(docs), F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each group of texts with a similarity of 0.8 on five-word shingles."""
+    """One row for each group of texts with a similarity of 0.8 on five-word shingles.
+
+    A text without words resembles no other, so all null, empty and blank ones stay.
+    """
     return repeat_rows(docs, near_duplicates(docs), F.col("kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row as often as the mix takes it, from never to three times.
 
-    Texts stay whole, so the one document of each source that the mix ends in is rounded.
+    Texts stay whole, so the one document of each source that the mix ends in is rounded. A text
+    without words is never taken, and null is a source like any other.
     """
     return mixed_rows(docs, mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row in pieces, each with its checksum and its place in a sequence."""
+    """The token ids of every row in pieces, each with its checksum and its place in a sequence.
+
+    A null or empty text is one piece, of just the id that ends a document.
+    """
     placed = place_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
