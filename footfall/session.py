@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit this library's jobs."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,6 +30,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many blocks, in any thread, rely on each temporary setting of each session.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "footfall", settings: Mapping[str, str] | None = None
@@ -39,12 +45,18 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply those ``settings`` that the session leaves open, until the last such block ends."""
+    with _users_lock:
+        held = [name for name in settings if _users[spark, name] or not spark.conf.get(name, None)]
+        for name in held:
+            spark.conf.set(name, settings[name])
+            _users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _users_lock:
+            for name in held:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)

@@ -1,6 +1,7 @@
 """Staging, skew-proof joins and distributed ordering."""
 
 import re
+from contextlib import ExitStack
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -54,6 +55,16 @@ def test_temporary_settings_yield_to_the_sessions_own_and_leave_no_trace(spark):
     assert spark.conf.get(open_one, None) is None
 
 
+def test_temporary_settings_last_until_their_last_user_is_done(spark):
+    name = "spark.sql.limit.scaleUpFactor"
+    with ExitStack() as first:
+        first.enter_context(temporary_settings(spark, {name: "3"}))
+        with temporary_settings(spark, {name: "3"}):
+            first.close()
+            assert spark.conf.get(name, None) == "3"
+    assert spark.conf.get(name, None) is None
+
+
 def test_positions_run_on_across_ranges(spark, settings):
     settings(MANY_PARTITIONS)
     numbered = with_position(spark.range(100), [F.desc("id")])
