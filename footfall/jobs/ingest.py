@@ -11,9 +11,9 @@ from footfall.operators.baskets import pairs_by_state
 from footfall.operators.versions import latest_ratings
 from footfall.sources import schemas
 from footfall.sources.deliveries import parse_business_lines, parse_rating_files, parse_review_lines
+from footfall.sources.publishing import Publication
 from footfall.sources.readers import read_json_records, read_lines
 from footfall.sources.sinks import read_written_csv, write_csv, write_table
-from footfall.sources.store import Store
 
 
 def ingest_reviews(spark: SparkSession, lines: str, output: str) -> DataFrame:
@@ -31,20 +31,22 @@ def ingest_ratings(spark: SparkSession, lines: str, output: str) -> DataFrame:
     return _land(parse_rating_files(read_lines(spark, lines)), output)
 
 
-def export_state_pairs(spark: SparkSession, reviews: str, businesses: str, store: str) -> DataFrame:
+def export_state_pairs(
+    spark: SparkSession, reviews: str, businesses: str, destination: str
+) -> DataFrame:
     """Export who reviewed what as CSV, in one folder per state.
 
-    The export is the entry ``pairs`` of the store, which a rerun replaces in one step. Other jobs
-    read it as ``STORE/pairs`` or ``STORE/pairs/state=XX``. Returns the written files, read back.
+    The export is the folder ``DESTINATION/pairs``, with a folder ``state=XX`` for each state, and a
+    rerun replaces it as a whole. Returns the written files, read back.
     """
     pairs = pairs_by_state(
         read_json_records(spark, reviews, schemas.REVIEW),
         read_json_records(spark, businesses, schemas.BUSINESS),
     )
-    with Store(spark, store).commit() as commit:
-        folder = commit.new_folder("pairs")
-        write_csv(pairs, folder, partition_by=["state"])
-    return read_written_csv(spark, folder, pairs.schema)
+    export = Publication(spark, destination, "pairs")
+    with export.replace() as draft:
+        write_csv(pairs, draft, partition_by=["state"])
+    return read_written_csv(spark, export.path, pairs.schema)
 
 
 def export_latest_ratings(spark: SparkSession, reviews: str, output: str) -> DataFrame:

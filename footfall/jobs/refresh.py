@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 
 from footfall.operators.rankings import rank_by_stars, star_totals, state_totals, sum_by
 from footfall.operators.versions import from_dump, newer_versions
+from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.deliveries import accepted, parse_business_lines, parse_review_lines
+from footfall.sources.keyed import lookup, upsert
 from footfall.sources.readers import read_json_records, read_lines
 from footfall.sources.store import Commit, Store
 
+_REVIEW_KEY = ["review_id"]
+_BUSINESS_KEY = ["business_id"]
+
 
 def start_state_totals(spark: SparkSession, reviews: str, businesses: str, store: str) -> None:
     """Store the totals of the review dump and the states of the catalogue, afresh."""
     dump = read_json_records(spark, reviews, schemas.REVIEW)
     listings = read_json_records(spark, businesses, schemas.BUSINESS)
     with Store(spark, store).commit() as commit:
-        commit.replace("dump_ids", dump.select("review_id").distinct())
-        commit.replace("totals", star_totals(dump).withColumn("n_added", F.expr("0L")))
-        commit.replace("states", from_dump(listings.select("business_id", "state")))
+        commit.replace("dump_ids", dump.select("review_id").distinct(), _REVIEW_KEY)
+        commit.replace("totals", star_totals(dump).selectExpr("*", "0L AS n_added"), _BUSINESS_KEY)
+        commit.replace("states", from_dump(listings.select("business_id", "state")), _BUSINESS_KEY)
         commit.drop("added")
 
 
@@ -46,11 +51,13 @@ def refresh_state_ranking(
 
 
 def _add_reviews(commit: Commit, lines: DataFrame) -> None:
-    key = ["review_id"]
+    key = _REVIEW_KEY
     delivered = accepted(parse_review_lines(lines)).select(*key, "line_id", "business_id", "stars")
-    earlier = commit.store.read("added", delivered.schema)
+    delivered = materialize(delivered)
+    earlier = lookup(commit, "added", delivered, delivered.schema)
     newer = newer_versions(earlier, delivered, key, F.struct("line_id"))
-    winners = commit.merge("added", newer.join(commit.read("dump_ids"), key, "anti"), key)
+    unseen = newer.join(lookup(commit, "dump_ids", delivered), key, "anti")
+    winners = upsert(commit, "added", unseen, key)
 
     def counted(reviews: DataFrame, sign: int) -> DataFrame:
         return reviews.selectExpr(
@@ -62,12 +69,12 @@ def _add_reviews(commit: Commit, lines: DataFrame) -> None:
 
     changes = counted(winners, 1).union(counted(earlier.join(winners, key, "semi"), -1))
     changes = sum_by(changes, "business_id")
-    affected = commit.read("totals").join(changes, "business_id", "semi")
-    commit.merge("totals", sum_by(affected.unionByName(changes), "business_id"), ["business_id"])
+    affected = lookup(commit, "totals", changes)
+    upsert(commit, "totals", sum_by(affected.unionByName(changes), "business_id"), _BUSINESS_KEY)
 
 
 def _move_businesses(commit: Commit, lines: DataFrame) -> None:
-    key = ["business_id"]
-    delivered = accepted(parse_business_lines(lines)).select(*key, "state", "line_id")
-    newer = newer_versions(commit.read("states"), delivered, key, F.struct("line_id"))
-    commit.merge("states", newer, key)
+    key = _BUSINESS_KEY
+    delivered = materialize(accepted(parse_business_lines(lines)).select(*key, "state", "line_id"))
+    newer = newer_versions(lookup(commit, "states", delivered), delivered, key, F.struct("line_id"))
+    upsert(commit, "states", newer, key)

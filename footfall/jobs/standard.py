@@ -5,6 +5,7 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.queries import deliveries, graph, itemsets, ratings, reviews, similarity, streams
+from footfall.sources.publishing import superseded_results
 from footfall.sources.sinks import write_table
 from footfall.sources.store import Store
 
@@ -23,7 +24,16 @@ def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataF
     return write_table(QUERIES[name](spark, tables), output)
 
 
-def list_superseded(spark: SparkSession, store: str) -> None:
-    """Print the folders of earlier runs that a store no longer needs, for you to remove."""
-    for folder in Store(spark, store).superseded():
+def rewrite_table(spark: SparkSession, store: str, name: str, buckets: int = 0) -> DataFrame:
+    """Write a stored table anew, once it has outgrown its buckets or has many small files.
+
+    Without a number of ``buckets``, a bucketed table gets one per shuffle partition.
+    """
+    with Store(spark, store).commit() as commit:
+        return commit.replace(name, commit.read(name), commit.bucket_columns(name), buckets)
+
+
+def list_superseded(spark: SparkSession, path: str) -> None:
+    """Print the folders that a store or a destination no longer needs, for you to remove."""
+    for folder in superseded_results(spark, path) + Store(spark, path).superseded():
         print(folder)

@@ -1,9 +1,10 @@
 """Merging deliveries into stored tables.
 
 A stored record remembers the ``line_id`` it came from, so a delivery that is applied again, or out
-of order, cannot undo a later one. Only the records that change are written. ``initial`` names the
-dump that a store starts from and is ignored once the store holds the table. Each job returns the
-merged table with what happened to every record.
+of order, cannot undo a later one. Only the buckets that a delivery names are read, and only those
+in which a record changes are written anew. ``initial`` names the dump that a store starts from and
+is ignored once the store holds the table. Each job returns the merged table with what happened to
+every record.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.reviews import date_rank
 from footfall.operators.recommend.matrix import clean_ratings
 from footfall.operators.versions import from_dump, merge_outcome, newer_versions
+from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.deliveries import (
     accepted,
@@ -22,6 +24,7 @@ from footfall.sources.deliveries import (
     parse_rating_lines,
     parse_review_lines,
 )
+from footfall.sources.keyed import lookup, upsert
 from footfall.sources.readers import read_csv_records, read_json_records, read_lines
 from footfall.sources.store import Store
 
@@ -76,13 +79,14 @@ def upsert_ratings(spark: SparkSession, lines: str, store: str, initial: str = "
 
 
 def _upsert(table: _Table, lines: str, store: Store, initial: str) -> DataFrame:
-    delivered = accepted(table.parse(read_lines(store.spark, lines, ledger=store)))
+    delivered = materialize(accepted(table.parse(read_lines(store.spark, lines, ledger=store))))
     if initial and table.name not in store:
         with store.commit() as commit:
             dump = table.read_dump(store.spark, initial).dropna(subset=table.key)
-            commit.replace(table.name, from_dump(dump))
+            commit.replace(table.name, from_dump(dump), table.key)
     stored = store.read(table.name, delivered.schema)
     with store.commit() as commit:
-        newer = newer_versions(stored, delivered, table.key, table.version())
-        winners = commit.merge(table.name, newer, table.key)
+        rivals = lookup(store, table.name, delivered, delivered.schema)
+        newer = newer_versions(rivals, delivered, table.key, table.version())
+        winners = upsert(commit, table.name, newer, table.key)
     return merge_outcome(stored, winners, table.key, table.compared).drop("line_id")

@@ -12,6 +12,7 @@ from footfall.operators.overlap import KEY_PAIR, compare_sets, jaccard_pairs, ov
 from footfall.plans.joins import attach
 from footfall.plans.ordering import with_group_position
 from footfall.plans.staging import materialize, side_by_side
+from footfall.sources.keyed import lookup, upsert
 from footfall.sources.store import Commit
 
 MEMBERS = "key string, member string"
@@ -29,13 +30,13 @@ def refresh_similar_pairs(commit: Commit, arrived: DataFrame, threshold: float)
     if touched is not None:
         current = materialize(current)
         withdrawn = (
-            commit.store.lookup("similar_pairs", sets.selectExpr("key AS key_1"))
+            lookup(commit, "similar_pairs", sets.selectExpr("key AS key_1"))
             .selectExpr(*KEY_PAIR, "explode(array(key_1, key_2)) AS key")
             .join(touched, "key", "semi")
             .select(*KEY_PAIR)
             .subtract(current.select(*KEY_PAIR))
         )
-    commit.merge("similar_pairs", current, KEY_PAIR, deleted=withdrawn, index=["key_1"])
+    upsert(commit, "similar_pairs", current, KEY_PAIR, deleted=withdrawn, bucket_by=["key_1"])
 
 
 def append_new_edges(commit: Commit, arrived: DataFrame, min_shared: int) -> None:
@@ -44,8 +45,8 @@ def append_new_edges(commit: Commit, arrived: DataFrame, min_shared: int) -> Non
     current = overlap_pairs(sets, min_shared, touched).select(*KEY_PAIR)
     if touched is not None:
         current = materialize(current)
-        current = current.join(commit.store.lookup("edges", current), KEY_PAIR, "anti")
-    commit.append("edges", current, index=KEY_PAIR)
+        current = current.join(lookup(commit, "edges", current), KEY_PAIR, "anti")
+    commit.append("edges", current, bucket_by=KEY_PAIR)
 
 
 def pair_changes(
@@ -85,16 +86,16 @@ def _grow_sets(
         new = commit.append("members", arrived, ["key"])
     else:
         arrived = materialize(arrived)
-        earlier = materialize(store.lookup("members", arrived))
+        earlier = materialize(lookup(store, "members", arrived))
         new = commit.append("members", arrived.join(earlier, ["key", "member"], "anti"), ["key"])
     gains = new.selectExpr("member", "1L AS n_sets")
 
     def popularity_of(rows: DataFrame) -> DataFrame:
-        counts = store.lookup("popularity", rows, _POPULARITY).union(gains)
+        counts = lookup(store, "popularity", rows, _POPULARITY).union(gains)
         return counts.groupBy("member").agg(F.sum("n_sets").alias("n_sets"))
 
     commit.append("holders", new, ["member"])
-    commit.merge("popularity", popularity_of(new), ["member"], index=["member"])
+    upsert(commit, "popularity", popularity_of(new), ["member"])
     if is_first:
         return new, None
 
@@ -106,5 +107,5 @@ def _grow_sets(
     )
     sizes = earlier.groupBy("key").agg(F.expr("count(*) AS earlier_size"))
     rarer = attach(ranked, sizes, "key", "left").where(f"position >= coalesce({min_shared}, 0)")
-    keys = store.lookup("holders", rarer).select("key").union(touched)
-    return materialize(store.lookup("members", keys).unionByName(new)), touched
+    keys = lookup(store, "holders", rarer).select("key").union(touched)
+    return materialize(lookup(store, "members", keys).unionByName(new)), touched

@@ -21,10 +21,10 @@ def star_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def sum_by(totals: DataFrame, key: str) -> DataFrame:
+def sum_by(totals: DataFrame, *key: str) -> DataFrame:
     """Add up all other columns per value of ``key``, keeping their names."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name != key)
-    return totals.groupBy(key).agg(*sums)
+    sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in key)
+    return totals.groupBy(*key).agg(*sums)
 
 
 def state_totals(business_totals: DataFrame, businesses: DataFrame) -> DataFrame:

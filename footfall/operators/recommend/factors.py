@@ -1,7 +1,7 @@
 """A factor model of explicit ratings, trained by alternating least squares.
 
-Spark's own solver gathers all ratings of an id in one task, which a landmark outgrows. Here every
-task sums its share of each id's normal equations, and the small systems are then solved once each.
+Spark's own solver gathers all ratings of an id in one task, which a landmark outgrows. The training
+here, in :mod:`.blocks`, sums such an id's normal equations in parts.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.ratings import DEFAULT_STARS, clamp, dot, rmse
-from footfall.operators.recommend.matrix import KINDS, RatingMatrix, with_means
-from footfall.plans.staging import materialize, materialize_alone, side_by_side, successive_tables
+from footfall.operators.recommend.blocks import RatingBlocks
+from footfall.operators.recommend.equations import solve
+from footfall.operators.recommend.matrix import KINDS, with_means
+from footfall.plans.staging import materialize, materialize_alone, side_by_side
+from footfall.sources.keyed import upsert
 from footfall.sources.store import Store
 
 # A new user is pulled towards the average user as hard as this ridge penalty says.
@@ -51,33 +54,20 @@ class FactorModel:
 
     @classmethod
     def train(
-        cls, matrix: RatingMatrix, settings: FactorSettings = DEFAULT_SETTINGS
+        cls, ratings: DataFrame | RatingBlocks, settings: FactorSettings = DEFAULT_SETTINGS
     ) -> "FactorModel":
-        """Learn one vector for each user and business of ``matrix`` from all of its ratings.
+        """Learn one vector for each user and business from all their ratings.
 
-        The starting vectors are hashes of the ids, so no partitioning changes the model.
+        :param ratings: materialized :func:`.matrix.clean_ratings`, or those already laid out.
         """
-        spark = matrix.ratings.sparkSession
-
-        def fit(kind: str, other: str, fixed: DataFrame) -> DataFrame:
-            rated = matrix.ratings.join(fixed.toDF(other, "x"), other)
-            penalty = f"{settings.regularisation}D * count(*)"
-            return rated.groupBy(kind).agg(_ridge_fit("stars", penalty, settings.rank))
-
-        def alternate() -> DataFrame:
-            draws = (f"abs(hash({settings.seed}, {n}, id) / 2e9)" for n in range(settings.rank))
-            businesses = matrix.means.where("kind = 'business'").selectExpr(
-                "code", f"array({', '.join(draws)})"
-            )
-            next_users, next_businesses = successive_tables(spark), successive_tables(spark)
-            for _ in range(settings.iterations):
-                users = next_users(partial(fit, "user", "business", businesses))
-                businesses = next_businesses(partial(fit, "business", "user", users))
-            vectors = users.union(businesses).toDF("code", "x").join(matrix.means, "code")
-            factors = "cast(x AS array<float>) AS factors"
-            return vectors.selectExpr(*_VECTOR_KEY, "n_ratings", "mean", factors)
-
-        return cls(materialize_alone(spark, alternate), settings)
+        is_laid_out = isinstance(ratings, RatingBlocks)
+
+        def learn() -> DataFrame:
+            blocks = ratings if is_laid_out else RatingBlocks.of(ratings, settings.rank)
+            return blocks.means.join(blocks.alternate(**asdict(settings)), _VECTOR_KEY)
+
+        spark = (ratings.means if is_laid_out else ratings).sparkSession
+        return cls(materialize_alone(spark, learn), settings)
 
     @classmethod
     def load(cls, store: Store) -> "FactorModel":
@@ -87,7 +77,7 @@ class FactorModel:
     def save(self, store: Store) -> None:
         """Store the vectors and settings, in place of any earlier model."""
         with store.commit(settings=asdict(self.settings)) as commit:
-            commit.replace("vectors", self.vectors)
+            commit.replace("vectors", self.vectors, _VECTOR_KEY)
 
     def side(self, kind: str) -> DataFrame:
         """One kind's vectors, as for instance ``(user_id, user_factors)``."""
@@ -107,6 +97,14 @@ class FactorModel:
         known = self.estimate(pairs).where("estimate IS NOT NULL")
         return known.withColumn("prediction", clamp(F.col("estimate")))
 
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add ``is_cold``, whether a side is unknown, and ``prediction``, then the default."""
+        return self.estimate(pairs).select(
+            *pairs.columns,
+            F.isnull("estimate").alias("is_cold"),
+            F.coalesce(clamp(F.col("estimate")), F.lit(DEFAULT_STARS)).alias("prediction"),
+        )
+
     def predict_all(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``source``: the model, a side's mean, or the default."""
         source = """
@@ -152,19 +150,20 @@ class FactorModel:
 def add_vectors(store: Store, vectors: DataFrame) -> None:
     """Insert or replace some vectors of a saved model, leaving all others as they are."""
     with store.commit() as commit:
-        commit.merge("vectors", vectors, _VECTOR_KEY)
+        upsert(commit, "vectors", vectors, _VECTOR_KEY)
 
 
 def compare_settings(
-    matrix: RatingMatrix, validation: DataFrame, candidates: Sequence[FactorSettings]
+    ratings: DataFrame, validation: DataFrame, candidates: Sequence[FactorSettings]
 ) -> DataFrame:
     """Train a model for each candidate, concurrently, and measure it on the pairs that it knows."""
     spark = validation.sparkSession
     validation = materialize(validation)
-    overall_mean = F.lit(matrix.totals.mean).cast("double")
+    overall_mean = F.lit(ratings.agg(F.avg("stars")).first()[0]).cast("double")
+    blocks = RatingBlocks.of(ratings, max(settings.rank for settings in candidates))
 
     def measure(settings: FactorSettings) -> tuple:
-        predictions = FactorModel.train(matrix, settings).predict_known(validation)
+        predictions = FactorModel.train(blocks, settings).predict_known(validation)
         errors = predictions.agg(F.count("*"), rmse(overall_mean), rmse(F.col("prediction")))
         return settings.rank, settings.regularisation, *errors.first()
 
@@ -189,11 +188,9 @@ def _ridge_fit(target: str, penalty: str, rank: int) -> Column:
     moments = (f"sum(x[{i}] * {target})" for i in range(rank))
 
     @F.arrow_udf("array<double>")
-    def solve(systems: pa.Array) -> pa.Array:
+    def solve_all(systems: pa.Array) -> pa.Array:
         sums = systems.flatten().to_numpy().reshape(len(systems), len(rows) + rank)
-        matrices = np.empty((len(sums), rank, rank))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = sums[:, :-rank]
-        solutions = np.linalg.solve(matrices, sums[:, -rank:, None]).ravel()
+        solutions = solve(sums, rank).ravel()
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * rank, solutions)
 
-    return solve(F.expr(f"array({', '.join([*gram, *moments])})")).alias("x")
+    return solve_all(F.expr(f"array({', '.join([*gram, *moments])})")).alias("x")

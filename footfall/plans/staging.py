@@ -69,6 +69,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_scan(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_bucketed(rows: DataFrame, n_buckets: int, column: str) -> DataFrame:
+    """Like :func:`materialize`, but the scan joins and groups on ``column`` without a shuffle.
+
+    Spark reads buckets only through its catalogue. The entry is dropped at once; the files stay.
+    """
+    spark, name = rows.sparkSession, f"footfall_{uuid.uuid4().hex}"
+    path = SharedPath(spark, scratch_path(spark, "table")).qualified()
+    rows.write.bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the intermediate tables that it needed."""
     path = scratch_path(spark, "table")

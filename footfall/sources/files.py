@@ -21,16 +21,20 @@ class SharedPath:
         """Whether the path names one file rather than a folder or a pattern."""
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def qualified(self) -> str:
+        """The path from the root of its file system, with that system's scheme."""
+        return self._files.makeQualified(self._path).toString()
 
-    def matches(self) -> list[str]:
-        """The paths that this one matches as a glob pattern."""
-        return [match.getPath().toString() for match in self._files.globStatus(self._path) or []]
+    def depth(self) -> int:
+        """The number of names in :meth:`qualified`."""
+        return self._files.makeQualified(self._path).depth()
+
+    def matching_names(self) -> list[str]:
+        """The last names of the paths that this one matches as a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path) or []]
 
     def last_match(self) -> str | None:
-        """The last of :meth:`matches` by name."""
+        """The last path by name that this one matches as a glob pattern."""
         found = self._files.globStatus(self._path)
         return found[len(found) - 1].getPath().toString() if found else None
 
@@ -63,6 +67,17 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def make_folder(self) -> None:
+        """Create a folder at this path unless there is one."""
+        self._files.mkdirs(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a new path, which must not exist yet."""
+        target = self._path_class(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"cannot move {self._path.toString()} to {path}")
+
     def delete(self) -> None:
         """Remove the path and everything below it."""
         self._files.delete(self._path, True)

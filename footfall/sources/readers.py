@@ -1,7 +1,6 @@
 """Readers for the site's inputs, as Parquet or in the text formats they are delivered in.
 
-A path may also name an entry of a store, as in ``store/ratings`` or ``store/pairs/state=AZ``, which
-is then read as last committed.
+A path may also name a table of a store, as in ``store/ratings``, which is read as last committed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from footfall.plans.ordering import running_totals, with_group_position
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.files import SharedPath
+from footfall.sources.keyed import lookup, upsert
 from footfall.sources.store import Store
 
 _LEDGER = "file_name string, digest binary, occurrence bigint, line_id bigint"
@@ -97,15 +97,9 @@ def csv_records(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _table_or_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame | str:
     """The Parquet table at ``path``, or else the path of its text files."""
-    steps = path.rstrip("/").split("/")
-    for depth in range(1, min(len(steps), 3)):
-        root, (name, *below) = "/".join(steps[:-depth]), steps[-depth:]
-        if not root.endswith(":/") and SharedPath(spark, f"{root}/_commits").exists():
-            store = Store(spark, root)
-            if store.is_table(name):
-                return store.read(name).select(schema.names)
-            names_a_version = bool(below) and below[0][0].isdigit()
-            return path if names_a_version else "/".join([*store.folders(name), *below])
+    root, _, name = path.rstrip("/").rpartition("/")
+    if not root.endswith(":/") and SharedPath(spark, f"{root}/_commits").exists():
+        return Store(spark, root).read(name).select(schema.names)
     return spark.read.schema(schema).parquet(path) if is_parquet(spark, path) else path
 
 
@@ -131,7 +125,7 @@ def _renumber(lines: DataFrame, ledger: Store) -> DataFrame:
     same_line = ["file_name", "digest"]
     key = [*same_line, "occurrence"]
     digested = lines.withColumn("digest", F.unhex(F.sha2("line", 256)))
-    known = ledger.lookup("delivered_lines", lines, _LEDGER).toDF(*key, "known_id")
+    known = lookup(ledger, "delivered_lines", lines, _LEDGER).toDF(*key, "known_id")
     first_free = ledger.notes.get("next_line_id", 0)
     matched = materialize(
         with_group_position(digested, same_line, ["line_id"], "occurrence")
@@ -140,5 +134,5 @@ def _renumber(lines: DataFrame, ledger: Store) -> DataFrame:
     )
     with ledger.commit(next_line_id=first_free + lines.count()) as commit:
         new = matched.where("known_id IS NULL").select(*key, "line_id")
-        commit.merge("delivered_lines", new, key, matched.where("line IS NULL"), ["file_name"])
+        upsert(commit, "delivered_lines", new, key, matched.where("line IS NULL"), ["file_name"])
     return matched.where("line IS NOT NULL").select(schemas.LINE.names)

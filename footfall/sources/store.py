@@ -1,247 +1,183 @@
 """Parquet tables that change together, all or nothing.
 
-Every write goes to a new folder. A numbered record, published last, lists the folders that make up
-each table, so a job that stops midway leaves the earlier tables as they were. Nothing is ever
-overwritten. A store has one writer at a time, which removes only what it has written itself.
+Every write goes to a new folder ``NAME/version=...``. A small pointer file, published last, names
+the folders that make up each table now, so a job that stops midway leaves the earlier tables as
+they were. Reading a table is a plain scan of those folders. Nothing is ever overwritten or removed,
+and a store has one writer at a time.
+
+A table may be partitioned into buckets by a hash of some columns. Spark then prunes a scan to the
+buckets that some keys fall into, and single buckets can be replaced; see :mod:`.keyed`.
 """
 
 import json
 import uuid
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.plans.ordering import top_per_group
-from footfall.plans.staging import materialize, union_all, write_and_scan
+from footfall.plans.joins import shuffle_width
 from footfall.sources.files import SharedPath
 
-# When a table has more folders than this, its newest and smallest are rewritten as one.
-MAX_PARTS = 16
-# A writer removes what it wrote once that has been superseded for so many commits.
-KEPT_VERSIONS = 8
-# A lookup of at most this many keys hands their hashes to the scan; a larger one reads all rows.
-PUSHED_KEYS = 10_000
-
 
-class Store:
-    """A folder of named tables, with a few notes on how far their job has come."""
+class Tables:
+    """The named tables of a store, as of some version."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, tables: dict[str, dict]):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = self._latest_version()
-        self._record = {"tables": {}, "notes": {}}
-        if self.version:
-            self._record = json.loads(self._record_path(self.version).read_text())
-        self._own_parts: set[str] = set()
-        self._own_versions: deque[tuple[int, set[str]]] = deque()
+        self.path = path
+        self._tables = tables
 
     def __contains__(self, name: str) -> bool:
-        return name in self._record["tables"]
-
-    @property
-    def notes(self) -> dict:
-        """The latest value of every note given to :meth:`commit`."""
-        return dict(self._record["notes"])
+        return name in self._tables
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold an entry now."""
-        return [f"{self.path}/{part}" for part in self._table(name)["parts"]]
+        """The folders that hold a table."""
+        return [f"{self._home(name)}/{folder}" for folder in self._table(name)["folders"]]
 
-    def is_table(self, name: str) -> bool:
-        """Whether an entry is a table, and not a folder of files in another format."""
-        return "schema" in self._table(name)
+    def bucket_columns(self, name: str) -> list[str]:
+        """The columns whose hash is a row's bucket; none if the table is not partitioned."""
+        return self._table(name)["bucket_by"]
 
-    def superseded(self) -> list[str]:
-        """The folders of past commits that the latest does not need, for their owner to remove."""
-        current = _parts_of(self._record["tables"])
-        folders = SharedPath(self.spark, f"{self.path}/[^_]*/[0-9]*-*").matches()
-        parts = sorted(folder.split("/")[-2:] for folder in folders)
-        return [
-            f"{self.path}/{name}/{part}"
-            for name, part in parts
-            if f"{name}/{part}" not in current and int(part.split("-")[0]) <= self.version
-        ]
-
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table as last committed. With a ``schema``, a table not yet written reads as empty."""
+    def buckets_of(self, name: str, keys: DataFrame) -> set[int]:
+        """The buckets of a table that ``keys`` fall into."""
+        return {row[0] for row in keys.select(_bucket(self._table(name))).distinct().collect()}
+
+    def read(
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
+        """A table, or some of its buckets. With a ``schema``, one not yet written is empty."""
         if name not in self and schema is not None:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self._scan(self._table(name))
+        return self._scan(name, self.folders(name), buckets)
+
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise LookupError(f"no table {name!r} has been committed to {self.path}")
+        return self._tables[name]
+
+    def _home(self, name: str) -> str:
+        return f"{self.path}/{self._table(name)['home']}"
 
-    def lookup(
-        self, name: str, keys: DataFrame, schema: StructType | str | None = None
+    def _scan(
+        self, name: str, folders: list[str], buckets: Collection[int] | None = None
     ) -> DataFrame:
-        """The rows of :meth:`read` that match ``keys`` in the columns that the table is indexed by.
+        schema = StructType.fromJson(self._table(name)["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).load(folders, "parquet", basePath=self._home(name))
+        if buckets is not None:
+            rows = rows.where(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+        return rows.select(schema.names)
 
-        Rows are stored in the order of a hash of those columns, so Parquet's statistics let a few
-        keys be found without reading the pages of the others.
-        """
-        if name not in self:
-            return self.read(name, schema)
-        index = self._table(name)["index"]
-        keys = materialize(keys.select(index).distinct())
-        hashes = [row[0] for row in keys.select(F.hash(*index)).take(PUSHED_KEYS + 1)]
-        pushed = F.expr(f"_hash IN ({', '.join(map(str, [0, *hashes]))})")
-        rows = self._scan(self._table(name), pushed if len(hashes) <= PUSHED_KEYS else None)
-        return rows.join(keys, index, "semi").select(rows.columns)
+
+class Store(Tables):
+    """A folder of tables as last committed, with a few notes on how far their job has come."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path.rstrip("/"), {})
+        self.version = self._latest_version()
+        self.notes: dict = {}
+        """The latest value of every note given to :meth:`commit`."""
+        if self.version:
+            pointer = json.loads(self._pointer(self.version).read_text())
+            self._tables, self.notes = pointer["tables"], pointer["notes"]
 
     @contextmanager
     def commit(self, **notes: object) -> Iterator["Commit"]:
         """Collect writes that become visible together, if the block ends without an error."""
-        commit = Commit(self, dict(self._record["tables"]))
-        yield commit
-        record = {"tables": commit.tables, "notes": {**self.notes, **notes}}
+        tables, notes = dict(self._tables), self.notes | notes
+        yield Commit(self, tables)
         if self._latest_version() != self.version:
             raise FileExistsError(f"another writer has committed to {self.path}")
-        self._record_path(self.version + 1).publish_text(json.dumps(record))
-        self._record, self.version = record, self.version + 1
-        self._own_parts |= commit.written
-        self._own_versions.append((self.version, _parts_of(commit.tables) | commit.written))
-        self._expire()
-
-    def _expire(self) -> None:
-        """Remove this writer's oldest record, and those of its folders that no later one lists."""
-        if len(self._own_versions) > KEPT_VERSIONS:
-            self._record_path(self._own_versions.popleft()[0]).delete()
-            for part in self._own_parts.difference(*(parts for _, parts in self._own_versions)):
-                SharedPath(self.spark, f"{self.path}/{part}").delete()
-                self._own_parts.remove(part)
+        self._pointer(self.version + 1).publish_text(json.dumps({"tables": tables, "notes": notes}))
+        self._tables, self.notes, self.version = tables, notes, self.version + 1
+
+    def superseded(self) -> list[str]:
+        """The folders of past commits that the latest does not need, for their owner to remove."""
+        current = {folder for name in self._tables for folder in self.folders(name)}
+        partly_current = {folder.rsplit("/", 1)[0] for folder in current}
+        unneeded = []
+        for name in SharedPath(self.spark, f"{self.path}/[^_]*").matching_names():
+            for version in SharedPath(self.spark, f"{self.path}/{name}/version=*").matching_names():
+                folder = f"{self.path}/{name}/{version}"
+                if folder in partly_current:
+                    buckets = SharedPath(self.spark, f"{folder}/bucket=*").matching_names()
+                    unneeded += [f"{folder}/{bucket}" for bucket in buckets]
+                elif version < f"version={self.version + 1:010d}":
+                    unneeded.append(folder)
+        return sorted(set(unneeded) - current)
 
     def _latest_version(self) -> int:
         last = SharedPath(self.spark, f"{self.path}/_commits/*.json").last_match()
         return int(last.rsplit("/", 1)[1].removesuffix(".json")) if last else 0
 
-    def _record_path(self, version: int) -> SharedPath:
+    def _pointer(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
-    def _table(self, name: str) -> dict:
-        if name not in self:
-            raise LookupError(f"no table {name!r} has been committed to {self.path}")
-        return self._record["tables"][name]
-
-    def _scan(self, table: dict, condition: Column | None = None) -> DataFrame:
-        """The table's rows; ``condition`` may use the hidden column ``_hash``."""
-        base, *later = table["parts"]
-        names = StructType.fromJson(table["schema"]).names
-        if not (later and table["key"]):
-            return self._overlay(table, table["parts"], condition).select(names)
-        changes = self._overlay(table, later, condition)
-        untouched = self._overlay(table, [base], condition).join(changes, table["key"], "anti")
-        return changes.where("_deleted IS NULL").unionByName(untouched).select(names)
-
-    def _overlay(self, table: dict, parts: list[str], condition: Column | None = None) -> DataFrame:
-        """Consecutive parts as one, in which the last version or deletion of each key is left."""
-        schema = StructType.fromJson(table["schema"]).add("_deleted", "boolean")
-        schema.add("_hash", "integer")
-
-        def read(*parts: str) -> DataFrame:
-            folders = (f"{self.path}/{part}" for part in parts)
-            rows = self.spark.read.schema(schema).parquet(*folders)
-            return (rows if condition is None else rows.where(condition)).drop("_hash")
-
-        if len(parts) == 1 or not table["key"]:
-            return read(*parts)
-        layers = union_all(read(part).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
-        latest = top_per_group(layers, table["key"], [F.desc("_part")], 1, "_recency")
-        return latest.drop("_part", "_recency")
-
-
-class Commit:
-    """The writes of one :meth:`Store.commit`. Each returns the rows it wrote, as a fresh scan."""
 
-    def __init__(self, store: Store, tables: dict[str, dict]):
-        self.store = store
-        self.tables = tables
-        self.written: set[str] = set()
+class Commit(Tables):
+    """The tables as they will be after a :meth:`Store.commit`.
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        self.drop(name)
-        return self.append(name, rows)
+    Each write returns the rows that it wrote, as a fresh scan.
+    """
 
-    def append(self, name: str, rows: DataFrame, index: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to a table that has no key; ``index`` serves :meth:`Store.lookup`."""
-        return self._add_part(name, rows, _layout(rows, [], index))
+    def __init__(self, store: Store, tables: dict[str, dict]):
+        super().__init__(store.spark, store.path, tables)
+        self.store = store
 
-    def merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: list[str],
-        deleted: DataFrame | None = None,
-        index: Sequence[str] = (),
+    def replace(
+        self, name: str, rows: DataFrame, bucket_by: Sequence[str] = (), n_buckets: int = 0
     ) -> DataFrame:
-        """Insert or replace ``rows`` by their non-null ``key`` and drop the keys in ``deleted``.
-
-        Only these changes are written; readers lay them over the earlier rows. ``index`` serves
-        :meth:`Store.lookup` and must be part of the key.
-        """
-        if deleted is None or name not in self.tables:
-            return self._add_part(name, rows, _layout(rows, key, index))
-        gone = deleted.select(*key, F.lit(True).alias("_deleted"))
-        changes = rows.unionByName(gone, allowMissingColumns=True)
-        written = self._add_part(name, changes, _layout(rows, key, index))
-        return written.where("_deleted IS NULL").drop("_deleted")
+        """Make ``rows`` the whole table. By default it gets a bucket per shuffle partition."""
+        self._tables[name] = {
+            "home": name,
+            "schema": rows.schema.jsonValue(),
+            "bucket_by": list(bucket_by),
+            "n_buckets": n_buckets or shuffle_width(self.spark),
+        }
+        return self._write(name, rows, kept=[])
+
+    def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to a table, or start it with them."""
+        if name not in self:
+            return self.replace(name, rows, bucket_by)
+        return self._write(name, rows, kept=self._tables[name]["folders"])
+
+    def replace_buckets(self, name: str, buckets: Collection[int], rows: DataFrame) -> DataFrame:
+        """Let ``rows``, which must fall into these buckets, take the place of all they hold."""
+        folders = self._table(name)["folders"]
+        kept = [folder for folder in folders if int(folder.rsplit("=", 1)[1]) not in buckets]
+        return self._write(name, rows, kept)
 
     def drop(self, name: str) -> None:
-        """Leave the table, if there is one, out of the new record."""
-        self.tables.pop(name, None)
+        """Leave the table, if there is one, out of the new version."""
+        self._tables.pop(name, None)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Let a table take the place of another, without rewriting it."""
-        self.tables[new_name] = self.tables.pop(name)
-
-    def new_folder(self, name: str) -> str:
-        """A path for files of any format, which will take the place of the earlier ``name``."""
-        part = self._new_part(name)
-        self.tables[name] = {"parts": [part]}
-        return f"{self.store.path}/{part}"
-
-    def read(self, name: str) -> DataFrame:
-        """A table as it will be once this commit is published."""
-        return self.store._scan(self.tables[name])
-
-    def _new_part(self, name: str) -> str:
-        part = f"{name}/{self.store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        self.written.add(part)
-        return part
-
-    def _add_part(self, name: str, rows: DataFrame, layout: dict) -> DataFrame:
-        earlier = self.tables.get(name, {**layout, "parts": []})
-        if earlier.get("index", []) != layout["index"]:
-            raise ValueError(f"table {name!r} was written with another index")
-        if layout["index"]:
-            rows = rows.withColumn("_hash", F.hash(*layout["index"])).sortWithinPartitions("_hash")
-        part = self._new_part(name)
-        written = write_and_scan(rows, f"{self.store.path}/{part}").drop("_hash")
-        self.tables[name] = {**layout, "parts": [*earlier["parts"], part]}
-        if len(self.tables[name]["parts"]) > MAX_PARTS:
-            self._compact(name, layout)
-        return written
-
-    def _compact(self, name: str, layout: dict) -> None:
-        """Rewrite the parts from the first on that is no larger than all after it together.
-
-        A large part is thus left alone until as much again has been added.
-        """
-        table = self.tables[name]
-        folders = (f"{self.store.path}/{part}" for part in table["parts"])
-        sizes = [SharedPath(self.store.spark, folder).size() for folder in folders]
-        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        first = min([len(sizes) - 2, *outgrown])
-        rows = self.store._overlay(table, table["parts"][first:]) if first else self.read(name)
-        self.tables[name] = {**layout, "parts": table["parts"][:first]}
-        self._add_part(name, rows, layout)
-
-
-def _layout(rows: DataFrame, key: list[str], index: Sequence[str]) -> dict:
-    return {"schema": rows.schema.jsonValue(), "key": key, "index": list(index)}
-
-
-def _parts_of(tables: dict[str, dict]) -> set[str]:
-    return {part for table in tables.values() for part in table["parts"]}
+        """Let a table take the place of another, without moving its files."""
+        self._tables[new_name] = self._tables.pop(name)
+
+    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+        table = self._tables[name]
+        version = f"version={self.store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        path, written = f"{self._home(name)}/{version}", [version]
+        if table["bucket_by"]:
+            # Rebalancing gives a small bucket one file, and splits that of a hot key.
+            dealt = rows.withColumn("bucket", _bucket(table)).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(path)
+            buckets = SharedPath(self.spark, f"{path}/bucket=*").matching_names()
+            written = [f"{version}/{bucket}" for bucket in buckets]
+        else:
+            rows.write.parquet(path)
+        self._tables[name] = table | {"folders": kept + written}
+        return self._scan(name, self.folders(name)[len(kept) :])
+
+
+def _bucket(table: dict) -> Column:
+    return F.pmod(F.xxhash64(*table["bucket_by"]), table["n_buckets"]).cast("int")

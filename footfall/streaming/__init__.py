@@ -1,4 +1,4 @@
-"""Jobs that follow a growing folder of Parquet files and keep stored tables current.
+"""Jobs that follow a growing folder of files and keep stored tables current.
 
 With ``every`` left at 0 a job works off the files that are there and ends, returning its result;
 otherwise it looks for new files at that interval, in seconds, until it is stopped. Nothing expires,

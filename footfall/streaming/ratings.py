@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.ratings import DEFAULT_STARS, clamp, on_scale
+from footfall.functions.ratings import on_scale
 from footfall.operators.rankings import sum_by
 from footfall.operators.recommend.factors import FactorModel
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.deliveries import accepted, parse_rating_lines
+from footfall.sources.keyed import lookup, upsert
 from footfall.sources.schemas import PAIR_KEY
 from footfall.sources.store import Commit, Store
-from footfall.streaming.runner import follow, follow_csv, read_line_stream
+from footfall.streaming.runner import FileFormat, follow, follow_csv, read_line_stream
 
 # Stars are summed as decimals, so that taking a replaced rating out leaves no trace of it.
 _EXACT = "decimal(38, 16)"
@@ -40,22 +41,27 @@ def follow_business_means(spark: SparkSession, lines: str, store: str, every: in
         )
 
     def update(changed: DataFrame, commit: Commit) -> None:
-        outdated = kept.lookup("ratings", changed, _CURRENT)
+        outdated = lookup(kept, "ratings", changed, _CURRENT)
         shifts = counted(changed, 1).union(counted(outdated, -1))
         shifts = materialize(sum_by(shifts, "business_id"))
-        affected = kept.lookup("means", shifts, _MEANS).drop("mean_stars")
+        affected = lookup(kept, "means", shifts, _MEANS).drop("mean_stars")
         means = sum_by(affected.unionByName(shifts), "business_id").withColumn(
             "mean_stars", F.expr("double(star_sum) / n_users")
         )
-        commit.merge("ratings", changed, PAIR_KEY, index=PAIR_KEY)
-        commit.merge("means", means, ["business_id"], index=["business_id"])
+        upsert(commit, "ratings", changed, PAIR_KEY)
+        upsert(commit, "means", means, ["business_id"])
 
     follow(current, kept, update, every, "update")
     return kept.read("means", _MEANS).select("business_id", "n_users", "mean_stars", "n_replaced")
 
 
 def follow_rating_requests(
-    spark: SparkSession, requests: str, model: str, store: str, every: int = 0
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    store: str,
+    every: int = 0,
+    file_format: FileFormat = FileFormat.AUTO,
 ) -> DataFrame:
     """Append a prediction for each arriving pair to ``scores``, and keep the running ``error``.
 
@@ -68,11 +74,7 @@ def follow_rating_requests(
     pinned = FactorModel.load(kept)
 
     def update(arrived: DataFrame, commit: Commit) -> None:
-        scores = pinned.estimate(arrived.dropna(subset=PAIR_KEY)).select(
-            *arrived.columns,
-            F.isnull("estimate").alias("is_cold"),
-            F.coalesce(clamp(F.col("estimate")), F.lit(DEFAULT_STARS)).alias("prediction"),
-        )
+        scores = pinned.score(arrived.dropna(subset=PAIR_KEY))
         errors = (
             commit.append("scores", scores)
             .where(on_scale(F.col("stars")))
@@ -82,5 +84,5 @@ def follow_rating_requests(
         totals = sum_by(errors.unionByName(earlier), "is_cold")
         commit.replace("error", totals.withColumn("rmse", F.expr("sqrt(square_sum / n_rated)")))
 
-    follow_csv(requests, schemas.RATING, kept, update, every)
+    follow_csv(requests, schemas.RATING, kept, update, every, file_format)
     return kept.read("scores", _SCORES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from footfall.functions.reviews import both_ids, review_figures, review_month
 from footfall.operators.exploration import TOP_N
@@ -10,30 +11,44 @@ from footfall.plans.ordering import top_per_group
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.deliveries import accepted, parse_review_lines, rejected
+from footfall.sources.keyed import lookup, upsert
 from footfall.sources.readers import read_json_records
 from footfall.sources.store import Commit, Store
-from footfall.streaming.runner import follow, read_line_stream, read_stream
+from footfall.streaming.runner import FileFormat, follow, read_line_stream, read_stream
 
 _TOP = "kind string, position int, id string, n_reviews bigint"
 _RANKING = "position int, state string, n_reviews bigint, stars double"
+_VERSION = StructType([StructField("digest", BinaryType()), *schemas.REVIEW])
+_DELIVERIES = "digest binary, line_id bigint, n_deliveries bigint"
 
 
 def follow_review_totals(
-    spark: SparkSession, reviews: str, store: str, every: int = 0
+    spark: SparkSession,
+    reviews: str,
+    store: str,
+    every: int = 0,
+    file_format: FileFormat = FileFormat.AUTO,
 ) -> DataFrame:
     """Keep the table ``months`` of review figures current, however late reviews come."""
     kept = Store(spark, store)
     month = F.coalesce(review_month(), F.lit("unknown")).alias("month")
-    figures = read_stream(spark, reviews, schemas.REVIEW).groupBy(month).agg(*review_figures())
+    arriving = read_stream(spark, reviews, schemas.REVIEW, file_format)
+    figures = arriving.groupBy(month).agg(*review_figures())
     follow(figures, kept, lambda rows, commit: commit.replace("months", rows), every, "complete")
     return kept.read("months", figures.schema)
 
 
-def follow_top_reviewed(spark: SparkSession, reviews: str, store: str, every: int = 0) -> DataFrame:
+def follow_top_reviewed(
+    spark: SparkSession,
+    reviews: str,
+    store: str,
+    every: int = 0,
+    file_format: FileFormat = FileFormat.AUTO,
+) -> DataFrame:
     """Keep the table ``top`` of the twenty busiest users and businesses current."""
     kept = Store(spark, store)
     counts = (
-        read_stream(spark, reviews, schemas.PAIR)
+        read_stream(spark, reviews, schemas.PAIR, file_format)
         .select(both_ids())
         .where("id IS NOT NULL")
         .groupBy("kind", "id")
@@ -55,13 +70,18 @@ def follow_top_reviewed(spark: SparkSession, reviews: str, store: str, every: in
 
 
 def follow_state_ranking(
-    spark: SparkSession, reviews: str, businesses: str, store: str, every: int = 0
+    spark: SparkSession,
+    reviews: str,
+    businesses: str,
+    store: str,
+    every: int = 0,
+    file_format: FileFormat = FileFormat.AUTO,
 ) -> DataFrame:
     """Keep the table ``ranking`` of states current, counting a redelivered review once."""
     kept = Store(spark, store)
     catalogue = read_json_records(spark, businesses, schemas.BUSINESS)
     first_arrivals = (
-        read_stream(spark, reviews, schemas.REVIEW)
+        read_stream(spark, reviews, schemas.REVIEW, file_format)
         .select("review_id", "business_id", "stars")
         .dropDuplicates(["review_id"])
     )
@@ -76,26 +96,27 @@ def follow_state_ranking(
 
 
 def follow_review_lines(spark: SparkSession, lines: str, store: str, every: int = 0) -> DataFrame:
-    """Land each distinct good review line once in ``versions``, and bad ones in ``quarantine``."""
+    """Land each distinct good review line once in ``versions``, and bad ones in ``quarantine``.
+
+    A version's record is never written again. Only the narrow table ``deliveries``, of its first
+    line and its count, changes.
+    """
     kept = Store(spark, store)
     parsed = parse_review_lines(read_line_stream(spark, lines))
-    schema = _versions(parsed).schema
 
     def update(arrived: DataFrame, commit: Commit) -> None:
         versions = materialize(_versions(arrived))
-        known = kept.lookup("versions", versions, schema).selectExpr(
-            "digest", "line_id AS known_line_id", "n_deliveries AS n_known"
-        )
-        merged = (
-            versions.join(known, "digest", "left")
-            .withColumn("line_id", F.least("line_id", "known_line_id"))
-            .withColumn("n_deliveries", F.expr("n_deliveries + coalesce(n_known, 0)"))
+        known = materialize(lookup(kept, "deliveries", versions, _DELIVERIES))
+        unseen = versions.join(known, "digest", "anti")
+        counted = versions.select(known.columns).union(known).groupBy("digest").agg(
+            F.expr("min(line_id) AS line_id"), F.expr("sum(n_deliveries) AS n_deliveries")
         )
-        commit.merge("versions", merged.select(*schema.names), ["digest"], index=["digest"])
+        commit.append("versions", unseen.select(_VERSION.names))
+        upsert(commit, "deliveries", counted, ["digest"])
         commit.append("quarantine", rejected(arrived))
 
     follow(parsed, kept, update, every)
-    return kept.read("versions", schema)
+    return kept.read("versions", _VERSION).join(kept.read("deliveries", _DELIVERIES), "digest")
 
 
 def _versions(parsed: DataFrame) -> DataFrame:

@@ -8,17 +8,17 @@ import numpy as np
 import pytest
 
 from footfall.jobs.prediction import fold_in_users
-from footfall.operators.recommend import retrieval
+from footfall.operators.recommend import blocks, retrieval
 from footfall.operators.recommend.blending import blend, is_held_out
 from footfall.operators.recommend.factors import FOLD_IN_PENALTY, FactorModel, FactorSettings
-from footfall.operators.recommend.matrix import RatingMatrix, dense_ids, translate
+from footfall.operators.recommend.matrix import dense_ids, translate
 from footfall.plans.staging import materialize
 from footfall.queries import ratings, streams
 from footfall.queries.ratings_sql import COLD_START_SPLIT, RATING_DEVIATIONS
 from footfall.sources.readers import load_tables
 from footfall.sources.schemas import PAIR, RATING
 from footfall.sources.store import Store
-from tests.support import assert_rows, data_folder, run_sql
+from tests.support import assert_rows, data_folder, final_plan, run_sql
 
 VECTORS = "kind string, id string, n_ratings bigint, mean double, factors array<float>"
 
@@ -64,7 +64,7 @@ def test_known_pairs_are_predicted_well(spark, folder, error_ratio):
     assert error_ratio(row[2:] for row in rows) < 0.9
 
 
-def test_a_landmark_gets_the_one_vector_that_fits_all_its_ratings(table):
+def test_a_landmark_gets_the_one_vector_that_fits_all_its_ratings(table, monkeypatch):
     draw = np.random.default_rng(1)
     rows = [
         (f"u{user}", business, float(draw.integers(1, 6)))
@@ -74,8 +74,9 @@ def test_a_landmark_gets_the_one_vector_that_fits_all_its_ratings(table):
     settings = FactorSettings(rank=3, iterations=2)
 
     def vectors(n_partitions):
-        matrix = RatingMatrix.of(materialize(table(rows, RATING).repartition(n_partitions)))
-        return dict(FactorModel.train(matrix, settings).vectors.select("id", "factors").collect())
+        monkeypatch.setattr(blocks, "BLOCK_NUMBERS", 50_000 // n_partitions**2)
+        rated = materialize(table(rows, RATING).repartition(n_partitions))
+        return dict(FactorModel.train(rated, settings).vectors.select("id", "factors").collect())
 
     whole, in_parts = vectors(1), vectors(7)
     assert all(in_parts[name] == pytest.approx(whole[name], abs=1e-5) for name in whole)
@@ -85,6 +86,27 @@ def test_a_landmark_gets_the_one_vector_that_fits_all_its_ratings(table):
     assert in_parts["landmark"] == pytest.approx(expected, abs=1e-4)
 
 
+def test_hot_ids_on_both_sides_change_nothing_and_no_rating_is_shuffled(table, monkeypatch):
+    draw = np.random.default_rng(2)
+    pairs = {pair for n in range(90) for hub in (0, 1) for pair in ((n, hub), (hub, n))}
+    pairs.update(map(tuple, draw.integers(0, 80, (300, 2))))
+    rows = [(f"u{user}", f"b{place}", float(draw.integers(1, 6))) for user, place in sorted(pairs)]
+    rated = materialize(table(rows, RATING))
+    settings = FactorSettings(rank=2, iterations=5)
+    whole = FactorModel.train(rated, settings).vectors.select("id", "factors").collect()
+
+    monkeypatch.setattr(blocks, "BLOCK_NUMBERS", 300)
+    laid_out = blocks.RatingBlocks.of(rated, settings.rank)
+    held = laid_out.businesses.selectExpr("block", "size(stars) AS n").groupBy("block").sum("n")
+    assert held.count() > 8 and max(row[1] for row in held.collect()) < 90
+    in_parts = dict(FactorModel.train(laid_out, settings).vectors.select("id", "factors").collect())
+    assert len(in_parts) == len(whole) == 180
+    assert all(in_parts[name] == pytest.approx(factors, abs=1e-5) for name, factors in whole)
+    # An iteration shuffles messages three times at most: to each side, and to finish the users.
+    plan = final_plan(laid_out.alternate(2, 1, 0.3, 7)).split("Initial Plan")[1]
+    assert plan.count("Exchange") == 3 and plan.count("Bucketed: true") == plan.count("FileScan")
+
+
 def test_the_blend_knows_a_user_whose_only_rating_was_held_out(table):
     regulars = [(f"u{u}", f"b{b}", 1.0 + u % 5) for u in range(40) for b in range(12)]
     newcomers = table(((f"new{n}", "b0", 1.0) for n in range(50)), RATING)

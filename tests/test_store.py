@@ -1,8 +1,11 @@
-"""Tables that change all together or not at all."""
+"""Tables that change all together or not at all, and upserts that touch only some buckets."""
+
+from pathlib import Path
 
 import pytest
 
-from footfall.sources import store as store_module
+from footfall.jobs.standard import rewrite_table
+from footfall.sources.keyed import lookup, upsert
 from footfall.sources.store import Store
 from tests.support import assert_rows, rows_scanned
 
@@ -14,34 +17,42 @@ def reopen(spark, tmp_path):
     return lambda: Store(spark, str(tmp_path))
 
 
+@pytest.fixture
+def large_store(spark, reopen):
+    """A store whose table ``rows`` has 20,000 keys in 20 buckets."""
+    with reopen().commit() as commit:
+        rows = spark.range(20_000).selectExpr("string(id) AS key", "0 AS value")
+        commit.replace("rows", rows, ["key"], n_buckets=20)
+    return reopen()
+
+
 def test_an_unwritten_table(reopen):
     assert reopen().read("rows", SCHEMA).isEmpty()
     with pytest.raises(LookupError):
         reopen().read("rows")
 
 
-def test_changes_are_laid_over_the_rows_and_folded_in(reopen, table, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
-    written = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": 3}, {"b": 4}, {}]
+def test_upserts_insert_replace_and_delete(reopen, table):
+    written = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": 3}, {"b": 4}, {}, {}, {"c": 5}]
     expected = {}
-    for rows, gone in zip(written, [[], ["a"], ["c"], [], ["a"]]):
+    for rows, gone in zip(written, [[], ["a"], ["c"], [], ["a"], ["b"], []]):
         deleted = table(zip(gone), "key string")
         with reopen().commit() as commit:
-            commit.merge("rows", table(rows.items(), SCHEMA), ["key"], deleted)
+            upsert(commit, "rows", table(rows.items(), SCHEMA), ["key"], deleted)
         expected = {key: value for key, value in (expected | rows).items() if key not in gone}
         assert_rows(reopen().read("rows"), expected.items())
-    assert len(reopen().folders("rows")) == 2
 
 
 def test_a_stop_midway_leaves_the_earlier_tables(reopen, table):
     with reopen().commit(step=1) as commit:
-        commit.replace("rows", table([("a", 1)], SCHEMA))
+        upsert(commit, "rows", table([("a", 1)], SCHEMA), ["key"])
     with pytest.raises(KeyboardInterrupt), reopen().commit(step=2) as commit:
-        commit.replace("rows", table([("b", 2)], SCHEMA))
+        upsert(commit, "rows", table([("a", 2), ("b", 2)], SCHEMA), ["key"])
         commit.append("log", table([("b", 2)], SCHEMA))
         raise KeyboardInterrupt
     assert reopen().notes == {"step": 1} and "log" not in reopen()
     assert_rows(reopen().read("rows"), [("a", 1)])
+    assert not reopen().superseded()
 
 
 def test_a_writer_that_was_overtaken_is_refused(reopen):
@@ -53,34 +64,27 @@ def test_a_writer_that_was_overtaken_is_refused(reopen):
     assert reopen().notes == {"writer": "first"}
 
 
-def test_a_writer_expires_only_what_it_wrote_itself(reopen, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 2)
-    stale, writer = reopen(), None
-    for value in range(6):
-        writer = writer if value > 1 else reopen()
-        with writer.commit() as commit:
-            commit.replace("rows", table([("a", value)], SCHEMA))
-    versions = sorted(int(folder.name[:10]) for folder in (tmp_path / "rows").iterdir())
-    assert versions == [1, 5, 6] and len(reopen().superseded()) == 2
-    (tmp_path / "_commits/0000000001.json").unlink()
-    assert_rows(reopen().read("rows"), [("a", 5)])
-    with pytest.raises(FileExistsError), stale.commit():
-        pass
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(large_store, table):
+    before, earlier = set(large_store.folders("rows")), large_store.read("rows")
+    with large_store.commit() as commit:
+        upsert(commit, "rows", table([("1", 7)], SCHEMA), ["key"], table([("2",)], "key string"))
+    after = set(large_store.folders("rows"))
+    assert len(after) == 20 and len(after - before) == 2
+    assert large_store.superseded() == sorted(before - after)
+    assert all(Path(folder).is_dir() for folder in before)
+    totals = ["count(*)", "sum(value)"]
+    assert_rows(large_store.read("rows").selectExpr(*totals), [(19_999, 7)])
+    assert_rows(earlier.selectExpr(*totals), [(20_000, 0)])
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(large_store, table):
+    found = lookup(large_store, "rows", table(zip(["3", "unknown"]), "key string"))
+    assert_rows(found, [("3", 0)])
+    assert rows_scanned(found) < 2_200
 
 
-def test_small_changes_neither_rewrite_nor_read_a_large_table(spark, reopen, table, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
-    store = reopen()
-    with store.commit() as commit:
-        rows = spark.range(0, 400_000, numPartitions=1).selectExpr("string(id) key", "0 AS value")
-        commit.merge("rows", rows, ["key"], index=["key"])
-    (base,) = store.folders("rows")
-    for changed, gone in [("1", "2"), ("3", "1"), ("4", "5")]:
-        with store.commit() as commit:
-            deleted = table([(gone,)], "key string")
-            commit.merge("rows", table([(changed, 1)], SCHEMA), ["key"], deleted, ["key"])
-    assert store.folders("rows")[:-1] == [base]
-
-    found = store.lookup("rows", table(zip("1236"), "key string"))
-    assert_rows(found, [("3", 1), ("6", 0)])
-    assert rows_scanned(found) < 150_000
+def test_a_table_can_be_given_other_buckets(spark, large_store, reopen, table):
+    rewrite_table(spark, large_store.path, "rows", buckets=3)
+    assert len(reopen().folders("rows")) == 3 and len(reopen().superseded()) == 1
+    assert reopen().read("rows").count() == 20_000
+    assert_rows(lookup(reopen(), "rows", table([("5",)], "key string")), [("5", 0)])

@@ -5,7 +5,6 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,11 +68,14 @@ def test_review_totals(spark, awkward_site, feed):
 def test_a_running_job_picks_up_new_files(spark, tmp_path, store):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    job = partial(reviews.follow_top_reviewed, spark, str(inbox), store, every=1)
+    with pytest.raises(ValueError, match="give the file format"):
+        job()
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(reviews.follow_top_reviewed, spark, str(inbox), store, every=1)
+        running = pool.submit(job, file_format="text")
         deadline = time.monotonic() + 300
         for number in range(2):
-            draft = Path(write_rows(tmp_path / f"{number}.parquet", [("u", "b")], PAIR))
+            (draft := tmp_path / f"{number}.json").write_text('{"user_id":"u","business_id":"b"}')
             draft.rename(inbox / draft.name)
             while Store(spark, store).notes.get("batch") != number and time.monotonic() < deadline:
                 time.sleep(0.2)
