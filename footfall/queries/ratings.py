@@ -1,17 +1,19 @@
 """Predicting ratings and recommending businesses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.jobs import prediction
+from footfall.jobs.retraining import refresh_rating_model
 from footfall.operators.overlap import name_pair
-from footfall.operators.recommend import evaluation, item_based
+from footfall.operators.recommend import evaluation, item_based, ranking
 from footfall.operators.recommend.factors import FactorModel, FactorSettings, compare_settings
 from footfall.operators.recommend.item_based import ItemNeighbourhood
 from footfall.operators.recommend.matrix import RatingMatrix, clean_ratings
 from footfall.operators.recommend.retrieval import recommend_in_home_city
 from footfall.operators.recommend.user_based import UserNeighbourhood, user_weights
 from footfall.operators.similarity import SIMILAR
-from footfall.plans.staging import materialize, scratch_path, side_by_side
+from footfall.plans.staging import materialize, scratch_path, side_by_side, union_all
 from footfall.sources.readers import load_table, table_path, table_paths
 
 
@@ -84,6 +86,18 @@ def item_cf_top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return item_based.recommend_from_neighbours(_training(spark, folder), n=10)
 
 
+def recommendation_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How well those ten foresee what users liked next, against the ten most rated businesses."""
+    training = _training(spark, folder)
+    likes = materialize(ranking.new_likes(training, _validation(spark, folder)))
+    by_items, by_counts = side_by_side(
+        spark,
+        lambda: item_based.recommend_from_neighbours(training, n=10),
+        lambda: ranking.most_rated(training, likes, n=10),
+    )
+    return ranking.ranking_report({"item_cf": by_items, "popular": by_counts}, likes, n=10)
+
+
 def cf_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four neighbourhood predictors compared by their errors on the validation ratings."""
     matrix, pairs = _matrix(spark, folder), _validation(spark, folder)
@@ -101,13 +115,13 @@ def cf_error_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The factor model's predictions of the validation pairs of which it knows both sides."""
-    model = FactorModel.train(_matrix(spark, folder))
+    model = FactorModel.train(_training(spark, folder))
     return model.predict_known(_validation(spark, folder)).drop("estimate")
 
 
 def als_cold_start_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Every validation pair answered, by the factor model where it can and by means elsewhere."""
-    return FactorModel.train(_matrix(spark, folder)).predict_all(_validation(spark, folder))
+    return FactorModel.train(_training(spark, folder)).predict_all(_validation(spark, folder))
 
 
 def als_factor_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,13 +138,13 @@ def als_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
         for rank in (5, 10)
         for regularisation in (0.1, 0.2, 0.3)
     ]
-    return compare_settings(_matrix(spark, folder), _validation(spark, folder), grid)
+    return compare_settings(_training(spark, folder), _validation(spark, folder), grid)
 
 
 def als_top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The ten open businesses of each user's home city that the factor model rates highest."""
     training = _training(spark, folder)
-    model = FactorModel.train(RatingMatrix.of(training))
+    model = FactorModel.train(training)
     return recommend_in_home_city(model, training, load_table(spark, folder, "businesses"), n=10)
 
 
@@ -148,6 +162,26 @@ def blended_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.blend_ratings(spark, *inputs, scratch_path(spark, "blend"))
 
 
+def rating_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The predictions of a model trained before the deliveries and of one trained after them.
+
+    Each row has its run's error, and says whether that run's model is the one published in the end.
+    """
+    *inputs, lines = table_paths(folder, "ratings_train", "ratings_val", "rating_lines")
+    destination = scratch_path(spark, "model")
+    runs = [refresh_rating_model(spark, *inputs, destination, each) for each in ("", lines)]
+    published = runs[1] if runs[1].is_published else runs[0]
+    return union_all(
+        run.predictions.select(
+            F.lit(number).alias("run_number"),
+            "*",
+            F.lit(run.rmse).cast("double").alias("rmse"),
+            F.lit(run is published).alias("is_published"),
+        )
+        for number, run in enumerate(runs, start=1)
+    )
+
+
 def _training(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(clean_ratings(load_table(spark, folder, "ratings_train")))
 

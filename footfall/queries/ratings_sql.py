@@ -223,6 +223,40 @@ ITEM_CF_TOP_RECOMMENDATIONS = f"""
     QUALIFY position <= 10
 """
 
+RECOMMENDATION_RANKING_REPORT = f"""
+    WITH rated AS MATERIALIZED ({_clean("ratings_train")}), likes AS MATERIALIZED (
+        SELECT user_id, business_id
+        FROM ({_clean("ratings_val")})
+        ANTI JOIN rated USING (user_id, business_id) SEMI JOIN rated AS own USING (user_id)
+        WHERE stars >= 4
+    ), judged AS (
+        SELECT user_id, count(*) AS n_liked FROM likes GROUP BY user_id
+    ), lists AS MATERIALIZED (
+        SELECT 'item_cf' AS method, user_id, position, business_id
+        FROM ({ITEM_CF_TOP_RECOMMENDATIONS}) SEMI JOIN judged USING (user_id)
+        UNION ALL
+        SELECT 'popular', user_id,
+               row_number() OVER (PARTITION BY user_id ORDER BY n DESC, business_id) AS position,
+               business_id
+        FROM (FROM judged, (SELECT business_id, count(*) AS n FROM rated GROUP BY business_id))
+        ANTI JOIN rated USING (user_id, business_id) QUALIFY position <= 10
+    ), hits AS (
+        SELECT method, user_id, count(*) AS n_hits, sum(1 / log2(position + 1)) AS gain
+        FROM lists JOIN likes USING (user_id, business_id) GROUP BY ALL
+    ), methods AS (
+        SELECT unnest(['item_cf', 'popular']) AS method
+    )
+    SELECT method, count(user_id) AS n_users,
+           avg(coalesce(n_hits, 0) / 10) FILTER (n_liked > 0) AS precision_at_10,
+           avg(coalesce(n_hits, 0) / n_liked) AS recall_at_10,
+           avg(coalesce(gain, 0)
+               / list_sum([1 / log2(n + 2) FOR n IN range(least(n_liked, 10))]))
+               FILTER (n_liked > 0) AS ndcg_at_10,
+           (SELECT count(DISTINCT business_id) FROM lists WHERE lists.method = methods.method)
+               AS n_businesses
+    FROM methods LEFT JOIN judged ON true LEFT JOIN hits USING (method, user_id) GROUP BY method
+"""
+
 CF_ERROR_REPORT = " UNION ALL ".join(
     [
         _errors("user_cf_predictions", USER_CF_PREDICTIONS),
