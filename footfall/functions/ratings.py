@@ -25,7 +25,7 @@ MOMENTS: PairSums = {
 }
 
 # A variance this small next to the mean square is rounding noise of a constant series.
-_CONSTANT_BELOW = 1e-13
+CONSTANT_BELOW = 1e-13
 
 
 def on_scale(stars: Column) -> Column:
@@ -58,8 +58,8 @@ def pearson() -> Column:
     return F.expr(
         f"""
         CASE WHEN n_shared > 1
-              AND {spread_x} > {_CONSTANT_BELOW} * n_shared * sum_xx
-              AND {spread_y} > {_CONSTANT_BELOW} * n_shared * sum_yy
+              AND {spread_x} > {CONSTANT_BELOW} * n_shared * sum_xx
+              AND {spread_y} > {CONSTANT_BELOW} * n_shared * sum_yy
         THEN round((n_shared * sum_xy - sum_x * sum_y) / sqrt({spread_x} * {spread_y}), {DECIMALS})
         END
         """
