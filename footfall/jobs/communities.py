@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.betweenness import Split, betweenness
+from footfall.operators.graph.blocks import describe_blocks
 from footfall.operators.graph.components import Graph
+from footfall.operators.graph.cores import core_numbers
 from footfall.operators.graph.divisive import DivisiveRun, dismantle, girvan_newman
+from footfall.operators.graph.separation import pairs_within
 from footfall.operators.graph.structure import EDGE, name_users, user_graph, user_links
 from footfall.operators.profiles import member_lists
 from footfall.sources import schemas
@@ -20,6 +23,24 @@ def store_user_graph(spark: SparkSession, threshold: int, pairs: str, output: st
     return write_table(name_users(links), output)
 
 
+def find_cores(spark: SparkSession, threshold: int, pairs: str, output: str) -> DataFrame:
+    """Store each user's degree and core number, to see where communities are worth a search."""
+    edges = user_graph(read_csv_records(spark, pairs, schemas.PAIR), threshold)
+    return write_table(name_users(core_numbers(edges)), output)
+
+
+def find_blocks(spark: SparkSession, threshold: int, pairs: str, output: str) -> DataFrame:
+    """Store each link's block, marking the links and users that alone hold the graph together."""
+    return write_table(name_users(describe_blocks(_read_graph(spark, threshold, pairs))), output)
+
+
+def measure_separation(
+    spark: SparkSession, threshold: int, pairs: str, output: str, max_error: float = 0.1
+) -> None:
+    """Write, as CSV, about how many pairs of users are at most 1, 2, ... links apart."""
+    write_csv(pairs_within(_read_graph(spark, threshold, pairs), max_error).coalesce(1), output)
+
+
 def rank_edges(
     spark: SparkSession, threshold: int, pairs: str, output: str, split: Split = Split.EQUAL
 ) -> None:

@@ -32,7 +32,10 @@ class Split(StrEnum):
 
 
 def betweenness(edges: DataFrame, split: Split = Split.EQUAL) -> DataFrame:
-    """Add ``betweenness`` to the ``(component, src, dst)`` rows of whole components."""
+    """Add ``betweenness`` to the ``(component, src, dst)`` rows of whole components.
+
+    The :func:`.blocks.weighted_blocks` may stand in for components, each under its own name.
+    """
     return _credits(edges, None, split, tilted=False).selectExpr(
         "component", *EDGE, "credit / 2 AS betweenness"
     )

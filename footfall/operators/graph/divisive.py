@@ -2,7 +2,8 @@
 
 Taken literally the method is one long sequence: remove the whole graph's top edges, recompute,
 repeat. But a removal changes betweenness only inside its own connected piece, so every piece can be
-dismantled on its own, in parallel, and the order of all removals be worked out afterwards.
+dismantled on its own, in parallel, and the order of all removals be worked out afterwards. While a
+piece stays connected, a removal even changes nothing outside its block; see :mod:`.blocks`.
 
 The whole graph turns to a piece when the piece's top value is the highest anywhere, and stays with
 it while its values are higher still. A removal's place is therefore fixed by its *history*: the
@@ -12,6 +13,7 @@ histories fall together. Modularity then is a running sum of each removal's effe
 """
 
 from collections.abc import Sequence
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -19,16 +21,17 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph import kernels, tasks
 from footfall.operators.graph.betweenness import Split, betweenness, top_edges
+from footfall.operators.graph.blocks import weighted_blocks
 from footfall.operators.graph.components import Graph, with_sizes
 from footfall.operators.graph.structure import EDGE, arcs, at_both_ends, degrees
 from footfall.plans.joins import attach
 from footfall.plans.ordering import running_totals, top_per_group
-from footfall.plans.staging import materialize, scratch_path, scratch_scope
+from footfall.plans.staging import materialize, scratch_path, scratch_scope, successive_tables
 from footfall.sources.store import Commit, Store
 
-# A betweenness pass visits each edge once per node. A task spends about this many visits on a
-# piece, some seconds, and hands back what is left. A piece whose single pass takes more is
-# *oversized*, and all tasks share each of its passes.
+# A betweenness pass visits each edge once per node of its block. A task spends about this many
+# visits on a piece, some seconds, and hands back what is left. A piece whose single pass takes more
+# is *oversized*, and all tasks share each of its passes.
 PIECE_VISITS = 200_000_000
 # Progress is stored each time that pieces of about this many edges have had their turn.
 WAVE_EDGES = 200_000_000
@@ -76,11 +79,9 @@ def dismantle(graph: Graph, split: Split, progress: Store) -> DataFrame:
     if progress.notes["split"] != split.value:
         raise ValueError(f"{progress.path} holds a run with another way to split credit")
 
-    while "oversized" in progress:
-        with scratch_scope(progress.spark), progress.commit() as commit:
-            removals, remaining = _remove_once(progress.read("oversized"), split)
-            commit.append("removals", removals)
-            _file_pieces(remaining, commit)
+    if "oversized" in progress:
+        with scratch_scope(progress.spark):
+            _cut_down(progress, split)
 
     while "waiting" in progress or progress.notes["waves_left"]:
         with scratch_scope(progress.spark):
@@ -147,25 +148,84 @@ def _run_wave(progress: Store, split: Split) -> None:
 
 
 def _file_pieces(edges: DataFrame, commit: Commit) -> None:
-    """Queue the pieces that a task can work on; the others replace the table ``oversized``."""
-    # A node counts 1 over all of its edges, and less once some of them lead to other pieces.
-    n_nodes = "sum(1 / src_degree + 1 / dst_degree)"
-    is_costly = F.expr(f"{n_nodes} * count_if(NOT is_cut) > {PIECE_VISITS}")
+    """Queue the components that a task can surely work on; the others may be ``oversized``."""
+    # A node counts 1 over all of its edges.
+    is_costly = F.expr(f"sum(1 / src_degree + 1 / dst_degree) * count(*) > {PIECE_VISITS}")
     small, large = tasks.split_by_size(edges, "piece", is_costly)
     commit.append("waiting", small)
-    if large is None:
-        commit.drop("oversized")
-    else:
+    if large is not None:
         commit.replace("oversized", large)
 
 
-def _remove_once(edges: DataFrame, split: Split) -> tuple[DataFrame, DataFrame]:
+def _cut_down(progress: Store, split: Split) -> None:
+    """Cut the oversized pieces until tasks can take all that is left. Only the cuts are stored."""
+
+    def cut_once(valued: DataFrame) -> DataFrame:
+        removals, remaining = _remove_once(valued)
+        with progress.commit() as commit:
+            commit.append("cuts", removals.withColumn("step", F.lit(progress.version)))
+        return _with_betweenness(remaining, split)
+
+    unknown = {"block": F.expr("string(NULL)"), "betweenness": F.expr("double(NULL)")}
+    advance = successive_tables(progress.spark)
+    valued = advance(lambda: _with_betweenness(_pieces_left(progress).withColumns(unknown), split))
+    while not valued.isEmpty():
+        valued = advance(partial(cut_once, valued))
+    with progress.commit() as commit:
+        commit.append("waiting", _pieces_left(progress))
+        if "cuts" in progress:
+            commit.append("removals", progress.read("cuts").drop("step"))
+        commit.drop("oversized")
+        commit.drop("cuts")
+
+
+def _pieces_left(progress: Store) -> DataFrame:
+    """What the ``cuts`` leave of ``oversized``. A piece's history is that of the last cut at it."""
+    edges = progress.read("oversized")
+    if "cuts" not in progress:
+        return edges
+    cuts = materialize(progress.read("cuts").select(*EDGE, "history", "step"))
+    nodes = arcs(edges).select("node", "component").distinct()
+    parts = Graph(edges, nodes).pieces(edges.join(cuts, EDGE, "anti"))
+    last_cuts = arcs(cuts).join(parts, "node").groupBy("piece")
+    inner = (
+        at_both_ends(edges.drop("history"), parts, "piece")
+        .where("src_piece = dst_piece")
+        .join(cuts.drop("history"), EDGE, "left")
+        .withColumns({"piece": F.col("src_piece"), "is_cut": F.isnotnull("step")})
+    )
+    histories = last_cuts.agg(F.expr("max_by(history, step) AS history"))
+    return attach(inner, histories, "piece").select(edges.columns)
+
+
+def _with_betweenness(edges: DataFrame, split: Split) -> DataFrame:
+    """The pieces that are oversized, with ``betweenness`` computed anew where ``block`` changed."""
+
+    def standing(pieces: DataFrame) -> DataFrame:
+        return pieces.where("NOT is_cut").selectExpr("piece AS component", *EDGE)
+
+    edges = materialize(edges)
+    known = edges.select("block", *EDGE, "betweenness")
+    small, large = tasks.split_by_size(edges, "piece")
+    blocks = materialize(weighted_blocks(standing(small)).where(f"n_visits > {PIECE_VISITS}"))
+    changed = materialize(blocks.join(known, ["block", *EDGE], "anti").drop("n_visits"))
+    values = known.join(blocks, ["block", *EDGE], "semi").union(
+        betweenness(changed.withColumnRenamed("block", "component"), split)
+    )
+    if large is not None:
+        values = values.union(betweenness(standing(large), split))
+    valued = materialize(edges.drop("block", "betweenness").join(values, EDGE, "left"))
+    oversized = valued.where("betweenness IS NOT NULL").select("piece").distinct()
+    return attach(valued, oversized, "piece", "semi")
+
+
+def _remove_once(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove the top edges of every piece by joins: the removals, and the pieces that remain.
 
     A removed edge stays listed, as ``is_cut``, while its ends are in one piece.
     """
-    live = edges.where("NOT is_cut").selectExpr("piece AS component", *EDGE)
-    cut = materialize(top_edges(betweenness(live, split)).select(*EDGE, "top"))
+    live = edges.where("NOT is_cut").selectExpr("piece AS component", *EDGE, "betweenness")
+    cut = materialize(top_edges(live).select(*EDGE, "top"))
     nodes = edges.selectExpr(
         "stack(2, src, src_degree, dst, dst_degree) AS (node, degree)", "piece AS component"
     ).distinct()

@@ -95,15 +95,24 @@ def searches(n_nodes: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray)
 
 
 def edge_credits(
-    n_nodes: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray, by_paths: bool, tilted: bool
+    weights: np.ndarray,
+    src: np.ndarray,
+    dst: np.ndarray,
+    roots: np.ndarray,
+    by_paths: bool,
+    tilted: bool = False,
 ) -> np.ndarray:
-    """The credit that crosses each edge on its way to ``roots``; see :mod:`.betweenness`."""
+    """The credit that crosses each edge on its way to ``roots``; see :mod:`.betweenness`.
+
+    A node counts as many times as its weight, as a root and as a sender.
+    """
     credits = np.zeros(len(src))
-    for search in searches(n_nodes, src, dst, roots):
+    for search in searches(len(weights), src, dst, roots):
+        supplies = np.outer(weights[search.roots], weights).ravel()
         received = np.zeros(len(search.levels))
         for depth, (parents, children, edges) in reversed(list(enumerate(search.layers))):
             own, scale = (1 / max(depth, 1), 2 * depth) if tilted else (1, 1)
-            flow = own + received[children]
+            flow = own * supplies[children] + received[children]
             if by_paths:
                 flow *= search.n_paths[parents] / search.n_paths[children]
             else:
@@ -123,6 +132,100 @@ def least_connected(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarra
     return labels
 
 
+def find_blocks(weights: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of a connected graph, by depth-first search (Hopcroft and Tarjan 1973).
+
+    ``ends`` has the nodes of the edges as two rows. Returns each edge's block, named after one of
+    its nodes, and for both ends the weight of all nodes that reach the block through that end.
+    """
+    order = ends.ravel().argsort()
+    around = ends[::-1].ravel()[order].tolist()
+    bounds = ends.ravel()[order].searchsorted(np.arange(len(weights) + 1)).tolist()
+    times, lows, tree, waiting = [-1] * len(weights), [0] * len(weights), [], [(0, 0)]
+    while waiting:
+        node, parent = waiting.pop()
+        if times[node] < 0:
+            times[node] = lows[node] = len(tree)
+            tree.append((node, parent))
+            for other in around[bounds[node] : bounds[node + 1]]:
+                if times[other] < 0:
+                    waiting.append((other, node))
+                elif times[other] < lows[node]:
+                    lows[node] = times[other]
+
+    below, hanging, blocks = weights.tolist(), weights.tolist(), list(range(len(weights)))
+    for node, parent in reversed(tree[1:]):
+        below[parent] += below[node]
+        hanging[parent] += below[node] * (lows[node] >= times[parent])
+        lows[parent] = min(lows[parent], lows[node])
+    for node, parent in tree[1:]:
+        if lows[node] < times[parent]:
+            blocks[node] = blocks[parent]
+    times, below, hanging, blocks = map(np.array, (times, below, hanging, blocks))
+    labels = blocks[np.where(times[ends[0]] > times[ends[1]], *ends)]
+    return labels, np.where(blocks[ends] == labels, hanging[ends], below[0] - below[labels])
+
+
+class Betweenness:
+    """The betweenness of a graph's edges, kept block by block while edges are removed.
+
+    Under either way of splitting credit, all that comes from beyond a block passes through one of
+    its nodes. Its values therefore depend only on its own edges and on the weights of its nodes.
+    """
+
+    def __init__(self, src: np.ndarray, dst: np.ndarray, by_paths: bool):
+        self.values = np.zeros(len(src))
+        self.n_visits = 0
+        self._ends = np.stack([src, dst])
+        self._weights = np.ones_like(self._ends)
+        self._blocks = np.zeros(len(src), np.int64)
+        self._by_paths = by_paths
+
+    def compute(self, piece: np.ndarray) -> None:
+        """Find the values of all edges of a connected piece."""
+        self._weights[:, piece] = 1
+        self._compute(piece)
+
+    def repair(self, piece: np.ndarray, cut: np.ndarray) -> None:
+        """Mend the values of a piece that is still connected without the ``cut`` edges."""
+        blocks = self._blocks[piece]
+        for block in set(self._blocks[cut].tolist()):
+            self._compute(piece[blocks == block])
+
+    def _compute(self, edges: np.ndarray) -> None:
+        labels, self._weights[:, edges] = find_blocks(*self._graph(edges))
+        order = labels.argsort()
+        _, firsts, sizes = np.unique(labels[order], return_index=True, return_counts=True)
+        edges = edges[order]
+        self._blocks[edges] = edges[firsts].repeat(sizes)
+        # This is the value of a bridge.
+        self.values[edges] = self._weights[:, edges].prod(axis=0)
+        for first, size in zip(firsts[sizes > 1], sizes[sizes > 1]):
+            weights, ends = self._graph(block := edges[first : first + size])
+            roots = np.arange(len(weights))
+            self.values[block] = edge_credits(weights, *ends, roots, self._by_paths) / 2
+            self.n_visits += len(weights) * size
+        self.n_visits += 2 * (sizes == 1).sum()
+
+    def _graph(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of some edges' nodes, and those edges with their nodes numbered anew."""
+        _, firsts, ends = np.unique(self._ends[:, edges], return_index=True, return_inverse=True)
+        return self._weights[:, edges].ravel()[firsts], ends
+
+
+def block_rows(component: Component) -> Rows:
+    """Each edge with its block and its ends' weights there; see :func:`.blocks.weighted_blocks`."""
+    n_nodes, ends = len(component.names), np.stack([component.src, component.dst])
+    labels, weights = find_blocks(np.ones(n_nodes, np.int64), ends)
+    block_sizes = np.bincount(np.unique(labels * n_nodes + ends) // n_nodes)
+    yield {
+        **component.columns,
+        **dict(zip(("src_weight", "dst_weight"), weights)),
+        "block": component.names[labels],
+        "n_visits": int(block_sizes[labels].sum()),
+    }
+
+
 def piece_rows(component: Component) -> Rows:
     """Each node with the least node of its connected piece."""
     labels = least_connected(len(component.names), component.src, component.dst)
@@ -130,8 +233,10 @@ def piece_rows(component: Component) -> Rows:
 
 
 def credit_rows(component: Component, by_paths: bool, tilted: bool) -> Rows:
-    """Each edge with its credit from this task's roots."""
-    graph = len(component.names), component.src, component.dst
+    """Each edge with its credit from this task's roots. Nodes weigh 1 unless the edges say more."""
+    is_weighted = "src_weight" in component.columns
+    weights = component.per_node("weight") if is_weighted else np.ones(len(component.names))
+    graph = weights, component.src, component.dst
     credits = edge_credits(*graph, component.roots(), by_paths, tilted)
     yield {"src": component.columns["src"], "dst": component.columns["dst"], "credit": credits}
 
@@ -171,17 +276,20 @@ def removal_rows(component: Component, by_paths: bool, budget: int) -> Rows:
     """
     degrees, is_cut = component.per_node("degree"), component.columns["is_cut"]
     removed, histories, effects = [], [], []
-    pieces = [(np.arange(len(is_cut)), component.settings["history"])]
-    while pieces and budget > 0:
-        inner, history = pieces.pop()
+    betweenness = Betweenness(component.src, component.dst, by_paths)
+    # A piece that its last cut left connected is listed with that cut.
+    pieces = [(np.arange(len(is_cut)), component.settings["history"], None)]
+    while pieces and betweenness.n_visits < budget:
+        inner, history, cut = pieces.pop()
         ends = np.stack([component.src[inner], component.dst[inner]])
         nodes, (src, dst) = np.unique(ends, return_inverse=True)
-        live = ~is_cut[inner]
-        roots = np.arange(len(nodes))
-        values = edge_credits(len(nodes), src[live], dst[live], roots, by_paths, False) / 2
-        budget -= len(nodes) * len(values)
-        top = values.max()
-        cut = inner[live][values >= top * (1 - TIE)]
+        standing = inner[~is_cut[inner]]
+        if cut is None:
+            betweenness.compute(standing)
+        else:
+            betweenness.repair(standing, cut)
+        top = (values := betweenness.values[standing]).max()
+        cut = standing[values >= top * (1 - TIE)]
         is_cut[cut] = True
         history = [earlier for earlier in history if earlier * (1 - TIE) <= top] + [top]
 
@@ -195,7 +303,8 @@ def removal_rows(component: Component, by_paths: bool, budget: int) -> Rows:
         effects += [(len(volumes) - 1, (~together).sum(), square_drop)]
         effects += [(0, 0, 0)] * (len(cut) - 1)
         for label in set(labels[src[live]].tolist()):
-            pieces.append((inner[together & (labels[src] == label)], history))
+            part = inner[together & (labels[src] == label)]
+            pieces.append((part, history, cut if len(volumes) == 1 else None))
 
     def rows(edges: list[int], piece: str, histories: list, effects: list[tuple]) -> dict:
         figures = zip(("n_new_pieces", "n_separated", "square_drop"), map(list, zip(*effects)))
@@ -203,6 +312,6 @@ def removal_rows(component: Component, by_paths: bool, budget: int) -> Rows:
         return {**columns, **dict(figures), "piece": piece, "history": histories}
 
     yield rows(removed, "", histories, effects)
-    for inner, history in pieces:
+    for inner, history, _ in pieces:
         name = f"of {component.names[component.src[inner[0]]]}"
         yield rows(inner, name, [history] * len(inner), [(0, 0, 0)] * len(inner))

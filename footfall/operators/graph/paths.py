@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph import kernels, tasks
 from footfall.operators.graph.components import Graph
-from footfall.operators.graph.structure import EDGE, arcs
+from footfall.operators.graph.structure import arcs
+from footfall.operators.graph.waves import spread_waves, steps_between
+from footfall.plans.ordering import with_group_position
 from footfall.plans.staging import materialize, materialize_alone, union_all
 
 # A search by joins takes as many roots at a time as keep roots times edges below this.
@@ -38,29 +41,32 @@ def shortest_paths(graph: Graph) -> DataFrame:
 def closeness(graph: Graph) -> DataFrame:
     """``(node, n_reachable, total_distance, eccentricity, closeness)`` within each component."""
     schema = "node string, n_reachable bigint, total_distance bigint, eccentricity int"
-    distances = _from_every_root(graph, kernels.distance_rows, schema, _distances_by_joins)
+    parts = _from_every_root(graph, kernels.distance_rows, schema, _distances_by_joins)
+    distances = parts.groupBy("node").agg(
+        F.expr("sum(n_reachable) AS n_reachable"),
+        F.expr("sum(total_distance) AS total_distance"),
+        F.expr("max(eccentricity) AS eccentricity"),
+    )
     return distances.withColumn("closeness", F.expr("n_reachable / total_distance"))
 
 
 def search_by_joins(edges: DataFrame, roots: DataFrame) -> list[Layer]:
-    """The layers at distance 1, 2, ... of a breadth-first search from all ``roots`` together."""
-    both_ways = arcs(edges.select(*EDGE)).toDF("parent", "node")
-    previous = frontier = roots.selectExpr("root", "root AS node", "1D AS n_paths")
+    """The layers at distance 1, 2, ... of a breadth-first search from all ``roots`` together.
+
+    The search itself moves bits. A root gets rows of its own only for its shortest paths' edges.
+    """
+    cells = _numbered(roots).withColumn("n_paths", F.lit(1.0))
     layers = []
-    while True:
-        # An edge of an undirected graph cannot lead back further than one layer.
-        steps = materialize(
-            frontier.selectExpr("root", "node AS parent", "n_paths AS parent_paths")
-            .join(both_ways, "parent")
-            .join(frontier.select(*CELL).union(previous.select(*CELL)), CELL, "anti")
-        )
-        if steps.isEmpty():
-            return layers
-        cells = steps.groupBy(*CELL).agg(
-            F.expr("sum(parent_paths) AS n_paths"), F.expr("count(*) AS n_parents")
+    for near, far in pairwise(spread_waves(edges, cells)):
+        parents = cells.selectExpr("number", "node AS parent", "root", "n_paths AS parent_paths")
+        steps = materialize(steps_between(edges, near, far).join(parents, ["number", "parent"]))
+        cells = materialize(
+            steps.groupBy(*CELL, "number").agg(
+                F.expr("sum(parent_paths) AS n_paths"), F.expr("count(*) AS n_parents")
+            )
         )
-        previous, frontier = frontier, materialize(cells)
-        layers.append(Layer(frontier, steps))
+        layers.append(Layer(cells.drop("number"), steps.drop("number")))
+    return layers
 
 
 def in_root_batches(
@@ -105,16 +111,23 @@ def _paths_by_joins(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _distances_by_joins(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each node's figures towards these roots. Distance is mutual, so it just counts its bits."""
+    n_roots = "aggregate(words, 0L, (total, word) -> total + bit_count(word)) AS n_roots"
     levels = (
-        layer.cells.selectExpr("root", f"{level} AS level")
-        for level, layer in enumerate(search_by_joins(edges, roots), start=1)
+        wave.selectExpr("node", f"{level} AS level", n_roots)
+        for level, wave in enumerate(spread_waves(edges, _numbered(roots)))
     )
     return (
-        union_all([roots.selectExpr("root", "0 AS level"), *levels])
-        .groupBy(F.col("root").alias("node"))
+        union_all([roots.selectExpr("root AS node", "0 AS level", "-1L AS n_roots"), *levels])
+        .groupBy("node")
         .agg(
-            F.expr("count(*) - 1 AS n_reachable"),
-            F.expr("sum(level) AS total_distance"),
+            F.expr("sum(n_roots) AS n_reachable"),
+            F.expr("sum(n_roots * level) AS total_distance"),
             F.expr("max(level) AS eccentricity"),
         )
     )
+
+
+def _numbered(roots: DataFrame) -> DataFrame:
+    ranked = with_group_position(roots.select("component", "root"), ["component"], ["root"])
+    return materialize(ranked.selectExpr("root", "root AS node", "position - 1 AS number"))

@@ -17,6 +17,10 @@ _USER_COLUMNS = {
     "root": "root_id",
     "component": "component_id",
     "community": "community_id",
+    "block_src": "block_user_1",
+    "block_dst": "block_user_2",
+    "src_is_cut": "is_cut_1",
+    "dst_is_cut": "is_cut_2",
 }
 
 

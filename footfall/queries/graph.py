@@ -8,8 +8,11 @@ from footfall.operators import profiles
 from footfall.operators.baskets import distinct_pairs
 from footfall.operators.graph import divisive, modularity, paths, structure
 from footfall.operators.graph.betweenness import Split, betweenness, estimate_betweenness
+from footfall.operators.graph.blocks import describe_blocks
 from footfall.operators.graph.components import Graph, label_components, threshold_sweep, with_sizes
+from footfall.operators.graph.cores import core_numbers
 from footfall.operators.graph.propagation import propagate_labels
+from footfall.operators.graph.separation import pairs_within
 from footfall.operators.graph.structure import MIN_SHARED, name_users
 from footfall.plans.ordering import with_position
 from footfall.plans.staging import materialize, scratch_path
@@ -40,6 +43,22 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return name_users(labels.selectExpr("node", "component", "size AS component_size"))
 
 
+def user_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each rater is in the graph of raters, to tell its tight heart from its fringe."""
+    return name_users(core_numbers(_edges(spark, folder, "ratings_train")))
+
+
+def user_graph_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each link's block, and whether it or one of its users alone holds the graph together."""
+    return name_users(describe_blocks(_graph(spark, folder)))
+
+
+def rater_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many pairs of raters lie within each distance, if three businesses make a link."""
+    edges = structure.user_graph(load_table(spark, folder, "ratings_train"), min_shared=3)
+    return pairs_within(Graph.of(edges))
+
+
 def bfs_levels(spark: SparkSession, folder: str) -> DataFrame:
     """From every user, each reachable user's distance, parents and number of shortest paths."""
     return name_users(paths.shortest_paths(_graph(spark, folder)))

@@ -199,6 +199,34 @@ def test_a_large_component_is_shared_out_and_divides_alike(spark, graph_of, tmp_
     assert_rows(DivisiveRun(graph, resumed).trace(), DivisiveRun(graph, in_one_turn).trace())
 
 
+def test_a_chain_of_small_blocks_needs_no_shared_pass(spark, graph_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(divisive, "PIECE_VISITS", 500)
+    monkeypatch.setattr(divisive, "_remove_once", None)
+    cliques = (combinations(range(first, first + 4), 2) for first in range(0, 24, 3))
+    edges = linked("c", (pair for clique in cliques for pair in clique))
+    assert_divides_like_the_definition(graph_of(edges), edges, Store(spark, str(tmp_path)))
+
+
+def test_a_shared_pass_redoes_one_block_and_stores_one_cut(spark, graph_of, tmp_path, monkeypatch):
+    edges = sorted(BARBELL + linked("b", [(8, 10), (8, 11), (10, 11)]))
+    graph, n_computed = graph_of(edges), []
+
+    def stop_at_third_pass(blocks, split):
+        n_computed.append(blocks.count())
+        if len(n_computed) == 3:
+            raise KeyboardInterrupt
+        return betweenness(blocks, split)
+
+    monkeypatch.setattr(divisive, "PIECE_VISITS", 79)
+    monkeypatch.setattr(divisive, "betweenness", stop_at_third_pass)
+    with pytest.raises(KeyboardInterrupt):
+        dismantle(graph, Split.EQUAL, Store(spark, str(tmp_path)))
+    progress = Store(spark, str(tmp_path))
+    assert n_computed[:2] == [len(edges), len(BARBELL) - 1]
+    assert progress.read("cuts").count() == 2 and not progress.superseded()
+    assert_divides_like_the_definition(graph, edges, progress)
+
+
 def test_values_tied_across_a_grid_line_fall_together(graph_of, spark, tmp_path):
     graph = graph_of([("a", "b"), ("c", "d"), ("e", "f")])
     nudged = "array(element_at(map('a', 1D + 2e-10, 'c', 1D - 2e-10, 'e', 1D - 5e-9), src))"
