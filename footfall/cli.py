@@ -13,6 +13,7 @@ from footfall.jobs import (
     prediction,
     refresh,
     reports,
+    retraining,
     similarity,
     standard,
     tracking,
@@ -21,7 +22,7 @@ from footfall.jobs import (
 from footfall.plans.staging import scratch_scope
 from footfall.session import build_session
 from footfall.sources.files import SharedPath
-from footfall.streaming import ratings, reviews, sets
+from footfall.streaming import intake, ratings, reviews, sets
 
 COMMANDS = (
     reports.explore_reviews,
@@ -41,20 +42,27 @@ COMMANDS = (
     itemsets.mine_large_baskets,
     itemsets.mine_each_state,
     itemsets.store_large_baskets,
+    itemsets.refresh_itemsets,
     similarity.find_similar_businesses,
     similarity.store_signatures,
     similarity.update_similar_pairs,
+    similarity.merge_double_listings,
     prediction.predict_ratings,
     prediction.blend_ratings,
     prediction.store_dictionary,
     prediction.store_profiles,
     prediction.train_factor_model,
     prediction.fold_in_users,
+    retraining.refresh_rating_model,
     communities.store_user_graph,
+    communities.find_cores,
+    communities.find_blocks,
+    communities.measure_separation,
     communities.rank_edges,
     communities.find_communities,
     communities.trace_division,
     tracking.track_communities,
+    intake.follow_drop_folders,
     reviews.follow_review_totals,
     reviews.follow_top_reviewed,
     reviews.follow_state_ranking,
@@ -65,6 +73,7 @@ COMMANDS = (
     sets.follow_similar_businesses,
     sets.follow_user_graph,
     standard.run_query,
+    standard.rewrite_table,
     standard.list_superseded,
 )
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.baskets import as_lists, baskets_of, large_baskets, large_state_baskets
+from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
 from footfall.operators.itemsets import frequent_itemsets, in_report_order, son_candidates
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
-from footfall.sources.readers import read_csv_records, read_json_records
+from footfall.sources.deliveries import accepted, parse_rating_files
+from footfall.sources.readers import read_csv_records, read_json_records, read_lines
 from footfall.sources.sinks import write_json, write_table
+from footfall.sources.store import Store
 
 
 def mine_baskets(
@@ -52,6 +55,27 @@ def mine_each_state(
     return frequent
 
 
+def refresh_itemsets(
+    spark: SparkSession, threshold: int, support: int, lines: str, store: str, initial: str = ""
+) -> DataFrame:
+    """Add delivered ratings to stored baskets, and update the sets ``frequent`` in large ones.
+
+    ``initial`` names the pairs that a new store starts from. The order and batching of deliveries
+    do not matter, and one that comes again changes nothing. Returns the frequent sets with their
+    supports before and after these deliveries.
+    """
+    kept, parameters = Store(spark, store), {"threshold": threshold, "support": support}
+    arrived = baskets_of(accepted(parse_rating_files(read_lines(spark, lines))))
+    if "frequent" not in kept:
+        first = baskets_of(read_csv_records(spark, initial, schemas.PAIR)) if initial else None
+        with kept.commit(parameters=parameters) as commit:
+            start_itemsets(commit, arrived.limit(0) if first is None else first, threshold, support)
+    if kept.notes["parameters"] != parameters:
+        raise ValueError(f"{store} was mined with other parameters: {kept.notes['parameters']}")
+    with kept.commit() as commit:
+        return grow_itemsets(commit, arrived, threshold, support)
+
+
 def _large_baskets(spark: SparkSession, threshold: int, pairs: str) -> DataFrame:
     return large_baskets(read_csv_records(spark, pairs, schemas.PAIR), threshold)
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import incremental, minhash
+from footfall.operators.listings import merged_ratings, retired_listings
 from footfall.operators.overlap import KEY_PAIR, name_pair
+from footfall.operators.recommend.matrix import clean_ratings
 from footfall.operators.similarity import SIMILAR, audiences
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.deliveries import accepted, parse_rating_lines
-from footfall.sources.readers import read_csv_records, read_lines
-from footfall.sources.sinks import write_csv
+from footfall.sources.readers import read_csv_records, read_json_records, read_lines
+from footfall.sources.sinks import write_csv, write_table
 from footfall.sources.store import Store
 
 
@@ -66,5 +68,22 @@ def update_similar_pairs(
     return name_pair(incremental.pair_changes(*before, *snapshot()), "business_id")
 
 
+def merge_double_listings(
+    spark: SparkSession, businesses: str, ratings: str, output: str, threshold: float = SIMILAR
+) -> DataFrame:
+    """Merge the listings that name, city and audience show to be one business.
+
+    Writes the table ``retired``, from each id that goes to its survivor, the table ``businesses``
+    without those listings, and the merged ``ratings`` as CSV. Returns these with their sources.
+    """
+    catalogue = read_json_records(spark, businesses, schemas.BUSINESS)
+    rated = materialize(clean_ratings(read_csv_records(spark, ratings, schemas.RATING)))
+    retired = write_table(retired_listings(catalogue, rated, threshold), f"{output}/retired")
+    write_table(catalogue.join(retired, "business_id", "anti"), f"{output}/businesses")
+    merged = materialize(merged_ratings(rated, retired))
+    write_csv(merged.select(schemas.RATING.names), f"{output}/ratings")
+    return merged
+
+
 def _read_audiences(spark: SparkSession, ratings: str) -> DataFrame:
     return audiences(read_csv_records(spark, ratings, schemas.RATING))

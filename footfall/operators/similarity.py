@@ -23,6 +23,8 @@ from footfall.plans.staging import materialize
 # Two audiences are similar when at least this share of the users in either is in both.
 SIMILAR = 0.5
 
+_NAMESAKES = ["name", "city"]
+
 
 def audiences(rows: DataFrame) -> DataFrame:
     """Each business's set of users."""
@@ -96,16 +98,20 @@ def similarity_clusters(sets: DataFrame, threshold: float = SIMILAR) -> DataFram
     )
 
 
-def namesake_pairs(businesses: DataFrame) -> DataFrame:
-    """``(key_1, key_2)`` of listings with the same name and city, ignoring case and padding."""
-    group = ["name", "city"]
+def namesakes(businesses: DataFrame) -> DataFrame:
+    """``(name, city, key, size)`` of the listings that share both, ignoring case and padding."""
     listings = businesses.selectExpr(
-        "business_id AS key", *(f"lower(trim({column})) AS {column}" for column in group)
+        "business_id AS key", *(f"lower(trim({column})) AS {column}" for column in _NAMESAKES)
     ).where("name != '' AND city != ''")
-    shared = listings.groupBy(*group).agg(F.expr("count(*) AS size")).where("size > 1")
-    namesakes = attach(listings, shared, group)
-    first, second = (suffixed(namesakes, side, (*group, "size")) for side in (1, 2))
-    pairs = tiled_join(first, second, on=group, size="size", salt="key_2")
+    shared = listings.groupBy(*_NAMESAKES).agg(F.expr("count(*) AS size")).where("size > 1")
+    return attach(listings, shared, _NAMESAKES)
+
+
+def namesake_pairs(businesses: DataFrame) -> DataFrame:
+    """``(key_1, key_2)`` of every two :func:`namesakes`."""
+    listings = namesakes(businesses)
+    first, second = (suffixed(listings, side, (*_NAMESAKES, "size")) for side in (1, 2))
+    pairs = tiled_join(first, second, on=_NAMESAKES, size="size", salt="key_2")
     return pairs.where("key_1 < key_2").select(*KEY_PAIR)
 
 

@@ -1,5 +1,7 @@
 """The results of :mod:`.itemsets` in plain SQL."""
 
+from footfall.queries.deliveries_sql import RATING_CSV_INGEST
+
 
 def _baskets(
     table: str, basket: str = "user_id", item: str = "business_id", scope: str = "0"
@@ -63,6 +65,19 @@ FREQUENT_USER_SETS = f"""
 
 FREQUENT_SETS_LARGE_BASKETS = f"{_LARGE} SELECT {_NAMED}, support FROM frequent"
 
+_ALL_VISITS = f"(FROM visits UNION ALL SELECT user_id, business_id FROM ({RATING_CSV_INGEST}))"
+FREQUENT_SET_REFRESH = f"""
+    {_mined(_large(_baskets(_ALL_VISITS)), "support >= 50")}, earlier AS (
+        SELECT basket, list(item) AS held FROM ({_large(_baskets("visits"))}) GROUP BY basket
+    )
+    SELECT {_NAMED}, count(*) FILTER (list_has_all(held, items)) AS support_before,
+           count(*) AS support_after,
+           CASE WHEN support_before < 50 THEN 'added'
+                WHEN support_before < support_after THEN 'grown' ELSE 'kept' END AS change
+    FROM (SELECT items, unnest(cover) AS basket FROM frequent) LEFT JOIN earlier USING (basket)
+    GROUP BY items
+"""
+
 _STATE_BASKETS = _baskets(
     "visits JOIN businesses USING (business_id)", scope="nullif(upper(trim(state, ' ')), '')"
 )

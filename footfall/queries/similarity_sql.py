@@ -85,3 +85,26 @@ DUPLICATE_LISTING_OVERLAP = f"""
     FROM listings a JOIN listings b USING (name, city)
     WHERE a.business_id < b.business_id AND name != '' AND city != ''
 """
+
+DOUBLE_LISTING_MERGE = f"""
+    WITH RECURSIVE rated AS MATERIALIZED (
+        SELECT user_id, business_id, max(stars) AS stars FROM ratings_train
+        WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars BETWEEN 1 AND 5 GROUP BY ALL
+    ), listings AS (
+        SELECT business_id, lower(trim(name, ' ')) AS name, lower(trim(city, ' ')) AS city
+        FROM businesses
+    ), doubles AS MATERIALIZED (
+        SELECT key_1, key_2 FROM listings a JOIN listings b USING (name, city)
+        JOIN {overlaps("rated")} ON key_1 = a.business_id AND key_2 = b.business_id
+        WHERE similarity >= 0.5 AND name != '' AND city != ''
+    ), reached AS (
+        SELECT business_id AS member, count(*) AS n_ratings, business_id FROM rated GROUP BY ALL
+        UNION SELECT member, n_ratings, key_2 FROM reached JOIN doubles ON business_id = key_1
+    ), survivors AS (
+        SELECT business_id, first(member ORDER BY n_ratings DESC, member) AS survivor
+        FROM reached GROUP BY business_id
+    )
+    SELECT user_id, survivor AS business_id, max(stars) AS stars,
+           list(rated.business_id ORDER BY rated.business_id) AS source_ids
+    FROM rated JOIN survivors USING (business_id) GROUP BY user_id, survivor
+"""

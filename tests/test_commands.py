@@ -6,7 +6,6 @@ from itertools import combinations
 import pytest
 
 from footfall.cli import COMMANDS, build_parser, main
-from footfall.sources.store import Store
 from tests.support import assert_rows, data_folder, written_lines
 
 REVIEWS = [
@@ -87,7 +86,8 @@ def test_a_new_export_replaces_the_earlier(spark, run, text_file, out, tmp_path,
     businesses = text_file("businesses", BUSINESSES)
     run("export-state-pairs", text_file("all", REVIEWS), businesses, out)
     exported = run("export-state-pairs", text_file("last", REVIEWS[2:]), businesses, out)
-    (folder,) = Store(spark, str(out)).folders("pairs")
+    folder = f"{out}/pairs"
+    assert_rows(spark.read.csv(folder, header=True), [("v ", "a", "AA")])
     assert_rows(exported, [("AA", "v ", "a")])
     assert written_lines(f"{folder}/state=AA") == ["user_id,business_id", "v ,a"]
     for number, entry in enumerate(["pairs", "pairs/state=AA"]):
@@ -105,6 +105,24 @@ def test_exported_ratings_feed_the_similarity_job(run, text_file, out, tmp_path)
     assert written_lines(out) == ["business_id_1,business_id_2,similarity", "a,b,0.5"]
 
 
+def test_a_chain_of_double_listings_becomes_one_business(spark, run, text_file, out):
+    names = {"a": "Café 9", "b": " café 9", "c": "CAFÉ 9", "d": "Cafe 9", "e": "Café 9"}
+    listings = [{"business_id": key, "name": name, "city": "Brill"} for key, name in names.items()]
+    audiences = {"a": "12", "b": "1234", "c": "34", "d": "1234", "e": "15", "unlisted": "1"}
+    stars = dict(zip(audiences, [5, 2, 1, 3, 3, 3]))
+    rated = [f"{user},{key},{stars[key]}" for key, users in audiences.items() for user in users]
+    inputs = text_file("listings", listings), text_file("ratings.csv", ["x,y,z", *rated])
+    merged = run("merge-double-listings", *inputs, out)
+    assert_rows(
+        merged.where("business_id = 'b' AND user_id IN ('1', '3')"),
+        [("1", "b", 5.0, ["a", "b"]), ("3", "b", 2.0, ["b", "c"])],
+    )
+    assert_rows(spark.read.parquet(f"{out}/retired"), [("a", "b"), ("c", "b")])
+    assert_rows(spark.read.parquet(f"{out}/businesses").select("business_id"), zip("bde"))
+    assert written_lines(out / "ratings")[0] == "user_id,business_id,stars"
+    assert spark.read.csv(f"{out}/ratings", header=True).count() == merged.count() == 11
+
+
 def test_itemset_files(run, text_file, out):
     baskets = {"1": "abz", "2": "ab", "3": "abz", "4": "ab"}
     rows = [f"{item},{basket}" for basket, items in baskets.items() for item in items]
@@ -186,6 +204,17 @@ def test_ranked_edges(run, text_file, out):
     assert written_lines(out)[1:] == ["b,c,4.0", "a,b,3.0", "c,d,3.0"]
 
 
+def test_cores_blocks_and_separation(run, text_file, out):
+    rows = [f"{user},{link}" for link in ("ab", "ac", "bc", "cd") for user in link]
+    pairs = text_file("pairs.csv", ["who,where", *rows])
+    cores = run("find-cores", 1, pairs, out / "cores")
+    assert_rows(cores, [("a", 2, 2), ("b", 2, 2), ("c", 3, 2), ("d", 1, 1)])
+    bridges = run("find-blocks", 1, pairs, out / "blocks").where("is_bridge")
+    assert_rows(bridges, [("c", "d", "c", "d", 2, True, True, False)])
+    run("measure-separation", 1, pairs, out / "separation")
+    assert written_lines(out / "separation") == ["distance,n_pairs", "1,4", "2,6"]
+
+
 def test_a_standard_query_by_name_never_overwrites(spark, run, out):
     with pytest.raises(ValueError, match="unknown query"):
         run("run-query", "everything", data_folder("sf0.001"), out)
