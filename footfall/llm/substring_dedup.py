@@ -1,6 +1,7 @@
 """Removing repeated passages, found by counting the Rabin-Karp hashes of all word windows."""
 
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,10 @@ from footfall.llm.spans import gaps_between, merged_spans, total_length
 from footfall.plans.joins import shuffle_width
 from footfall.plans.staging import materialize, union_all
 
+# The most windows that one task may have to count, and the most such tasks in one pass.
+TASK_WINDOWS = 8_000_000
+PASS_TASKS = 500_000
+
 # A packet holds, column by column, the windows that one slice of the input sends to one task.
 _PACKET = """
     part int, hash array<bigint>, n_places array<tinyint>,
@@ -33,8 +38,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, passes: int = 2) ->
 
     Windows are equal if their 64-bit hashes are and a second hash deals them to the same task. If
     a task counts ``n`` windows, a window is thus wrongly removed with probability ``n / 2**64``.
-    The hashes are counted in ``passes`` shares, one after the other. More passes read the texts
-    more often and need less disk; the result is the same.
+    The number of tasks grows with the corpus, so that ``n`` stays below :data:`TASK_WINDOWS`. The
+    hashes are counted in at least ``passes`` shares, one after the other. More passes read the
+    texts more often and need less disk; the result is the same.
 
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
@@ -64,7 +70,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, passes: int = 2) ->
 
 def _removal_spans(texts: DataFrame, window: int, passes: int) -> DataFrame:
     """``(KEY, spans)`` of the documents that hold a repeated window."""
-    shares = [materialize(_repeated_starts(texts, window, n, passes)) for n in range(passes)]
+    # A word and the space after it take two bytes at least.
+    most_windows = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) / 2
+    passes = max(passes, ceil(most_windows / TASK_WINDOWS / PASS_TASKS))
+    n_parts = max(shuffle_width(texts.sparkSession), ceil(most_windows / TASK_WINDOWS / passes))
+    count = partial(_repeated_starts, texts, window, n_shares=passes, n_parts=n_parts)
+    shares = [materialize(count(share)) for share in range(passes)]
     found = union_all(shares).groupBy(KEY).agg(
         F.expr("sort_array(flatten(collect_list(starts))) AS starts")
     )
@@ -72,9 +83,10 @@ def _removal_spans(texts: DataFrame, window: int, passes: int) -> DataFrame:
     return found.select(*KEY, merged_spans(found.starts, ends).alias("spans"))
 
 
-def _repeated_starts(texts: DataFrame, window: int, share: int, n_shares: int) -> DataFrame:
+def _repeated_starts(
+    texts: DataFrame, window: int, share: int, n_shares: int, n_parts: int
+) -> DataFrame:
     """``(KEY, starts)`` of the repeated windows in one share of the hashes."""
-    n_parts = shuffle_width(texts.sparkSession)
     deal = partial(_packets, RabinKarp(), window, share, n_shares, n_parts)
     return (
         map_slices(texts.drop("doc_id"), deal, _PACKET)
