@@ -4,7 +4,6 @@ import pytest
 
 from footfall.operators import crowds, itemsets, minhash, overlap
 from footfall.operators.graph import divisive, tasks
-from footfall.operators.recommend import peers
 from footfall.plans import joins
 from footfall.session import build_session
 from tests.awkward_site import write_site
@@ -71,7 +70,8 @@ def tight_limits():
         patch.setattr(overlap, "MAX_SET_ASIDE", 3)
         patch.setattr(minhash, "CROWDED_BUCKET", 4)
         patch.setattr(crowds, "hub_threshold", lambda n_rows: 6)
-        patch.setattr(peers, "TILE_PROFILES", 40)
+        patch.setattr(crowds, "FEW_PROFILES", 10)
+        patch.setattr(crowds, "TILE_PROFILES", 40)
         patch.setattr(itemsets, "FINISH_LENGTH", 3)
         yield
 
