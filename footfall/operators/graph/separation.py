@@ -32,12 +32,14 @@ def pairs_within(graph: Graph, max_error: float = 0.1, n_samples: int = 16) -> D
     spark = graph.edges.sparkSession
     dealt = materialize_alone(spark, lambda: _deal_samples(graph))
     n_edges = graph.edges.count()
+    sizes = graph.nodes.groupBy("component").count()
+    n_connected = sizes.selectExpr("sum(count / 2 * (count - 1))").first()[0] or 0
     while True:
         with scratch_scope(spark):
             counts = _pairs_per_sample(graph.edges, dealt, n_samples)
         counts[:1] = 0
         counted, estimated = counts.cumsum(axis=0).transpose(1, 0, 2)
-        n_pairs = n_edges + counted.sum(axis=1) + estimated.sum(axis=1)
+        n_pairs = np.minimum(n_edges + counted.sum(axis=1) + estimated.sum(axis=1), n_connected)
         errors = np.sqrt(n_samples * estimated.var(axis=1, ddof=1))
         is_exact = dealt.where(f"n_dealt > {n_samples}").isEmpty()
         if is_exact or (_STANDARD_ERRORS * errors < max_error * n_pairs).all():
