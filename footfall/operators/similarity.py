@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.contenders import Overlap
 from footfall.operators.copies import copy_groups, originals_only, stand_ins
 from footfall.operators.graph.components import label_components, with_sizes
 from footfall.operators.overlap import (
@@ -41,7 +42,8 @@ def most_similar(sets: DataFrame, n: int, min_shared: int) -> DataFrame:
 
     def rank(kept: DataFrame, sizes: DataFrame) -> DataFrame:
         similarity = F.expr("n_shared / (size + other_size - n_shared)")
-        return best_partners(kept, n, min_shared, similarity, sizes)
+        measure = Overlap(relative=True, min_shared=min_shared)
+        return best_partners(kept, n, min_shared, similarity, sizes, measure=measure)
 
     top = _rank_without_copies(sets, n, rank)
     return top.selectExpr("key", "position", "other", "n_shared", "score AS similarity")
@@ -57,7 +59,9 @@ def most_shared(sets: DataFrame, n: int) -> DataFrame:
     order = [F.desc("n_shared"), "other"]
 
     def rank(kept: DataFrame, _sizes: DataFrame) -> DataFrame:
-        strong = materialize(best_partners(kept, n, 2, F.col("n_shared")).drop("score"))
+        measure = Overlap(relative=False, min_shared=2)
+        strong = best_partners(kept, n, measure.min_shared, F.col("n_shared"), measure=measure)
+        strong = materialize(strong.drop("score"))
         least_keys = top_per_group(kept, ["member"], ["key"], n + 1)
         wanting = kept.join(strong.where(f"position = {n}"), "key", "anti")
         weak = attach(wanting, least_keys.selectExpr("member", "key AS other"), "member")
