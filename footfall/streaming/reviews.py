@@ -11,15 +11,21 @@ from footfall.plans.ordering import top_per_group
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.deliveries import accepted, parse_review_lines, rejected
-from footfall.sources.keyed import lookup, upsert
 from footfall.sources.readers import read_json_records
 from footfall.sources.store import Commit, Store
-from footfall.streaming.runner import FileFormat, follow, read_line_stream, read_stream
+from footfall.streaming.runner import (
+    FileFormat,
+    follow,
+    follow_together,
+    read_line_stream,
+    read_stream,
+)
 
 _TOP = "kind string, position int, id string, n_reviews bigint"
 _RANKING = "position int, state string, n_reviews bigint, stars double"
 _VERSION = StructType([StructField("digest", BinaryType()), *schemas.REVIEW])
 _DELIVERIES = "digest binary, line_id bigint, n_deliveries bigint"
+_DIGEST = "unhex(sha2(line, 256)) AS digest"
 
 
 def follow_review_totals(
@@ -98,31 +104,33 @@ def follow_state_ranking(
 def follow_review_lines(spark: SparkSession, lines: str, store: str, every: int = 0) -> DataFrame:
     """Land each distinct good review line once in ``versions``, and bad ones in ``quarantine``.
 
-    A version's record is never written again. Only the narrow table ``deliveries``, of its first
-    line and its count, changes.
+    Spark's state counts how often each text has come, so a version is new if all its deliveries are
+    in the current batch. A batch therefore reads no stored table and only appends. ``deliveries``
+    gets a row for each of its versions, with the first line and the count within that batch.
     """
     kept = Store(spark, store)
-    parsed = parse_review_lines(read_line_stream(spark, lines))
+    arriving = read_line_stream(spark, lines)
+    so_far = arriving.groupBy(F.expr(_DIGEST)).agg(F.expr("count(*) AS n_deliveries"))
 
-    def update(arrived: DataFrame, commit: Commit) -> None:
-        versions = materialize(_versions(arrived))
-        known = materialize(lookup(kept, "deliveries", versions, _DELIVERIES))
-        unseen = versions.join(known, "digest", "anti")
-        counted = versions.select(known.columns).union(known).groupBy("digest").agg(
-            F.expr("min(line_id) AS line_id"), F.expr("sum(n_deliveries) AS n_deliveries")
-        )
+    def update(arrived: DataFrame, counts: DataFrame, commit: Commit) -> None:
+        parsed = materialize(parse_review_lines(arrived))
+        versions = materialize(_versions(parsed))
+        unseen = versions.join(counts, counts.columns, "semi")
         commit.append("versions", unseen.select(_VERSION.names))
-        upsert(commit, "deliveries", counted, ["digest"])
-        commit.append("quarantine", rejected(arrived))
+        commit.append("deliveries", versions.select("digest", "line_id", "n_deliveries"))
+        commit.append("quarantine", rejected(parsed))
 
-    follow(parsed, kept, update, every)
-    return kept.read("versions", _VERSION).join(kept.read("deliveries", _DELIVERIES), "digest")
+    follow_together([arriving, so_far], kept, update, every)
+    deliveries = kept.read("deliveries", _DELIVERIES).groupBy("digest").agg(
+        F.expr("min(line_id) AS line_id"), F.expr("sum(n_deliveries) AS n_deliveries")
+    )
+    return kept.read("versions", _VERSION).join(deliveries, "digest")
 
 
 def _versions(parsed: DataFrame) -> DataFrame:
     """Good lines with the same text are one version, known by the SHA-256 of that text."""
     return (
         accepted(parsed, keep=["line"])
-        .groupBy(F.expr("unhex(sha2(line, 256)) AS digest"), *schemas.REVIEW.names)
+        .groupBy(F.expr(_DIGEST), *schemas.REVIEW.names)
         .agg(F.expr("min(line_id) AS line_id"), F.expr("count(*) AS n_deliveries"))
     )
