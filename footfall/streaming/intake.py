@@ -17,7 +17,7 @@ from footfall.sources.deliveries import (
 from footfall.sources.keyed import lookup, upsert
 from footfall.sources.schemas import LINE
 from footfall.sources.store import Commit, Store
-from footfall.streaming.runner import follow, read_text_stream
+from footfall.streaming.runner import follow_together, read_text_stream
 
 # Each feed's parser, and the table that takes its records.
 FEEDS = {
@@ -28,6 +28,8 @@ FEEDS = {
 
 _FILE = ["feed", "file_name"]
 _TEXT = ["feed", "digest"]
+_DIGEST = "unhex(sha2(line, 256)) AS digest"
+_HEADERS = "feed string, digest binary"
 _CLAIMS = "feed string, digest binary, file_name string"
 _ACCOUNTS = """
     feed string, file_name string,
@@ -55,15 +57,14 @@ def follow_drop_folders(
         read_text_stream(spark, folder).withColumn("feed", F.lit(feed))
         for feed, folder in zip(FEEDS, (reviews, businesses, ratings))
     )
-
-    def in_reading_order(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("row", F.monotonically_increasing_id())
-
-    follow(lines, kept, _take_in, every, decode=in_reading_order)
+    texts = lines.groupBy("feed", F.expr(_DIGEST)).agg(
+        F.expr("count(*) AS n_so_far"), F.expr("min(file_name) AS least_file")
+    )
+    follow_together([lines, texts], kept, _take_in, every, numbered=True).awaitTermination()
     return kept.read("files", _ACCOUNTS)
 
 
-def _take_in(arrived: DataFrame, commit: Commit) -> None:
+def _take_in(arrived: DataFrame, texts: DataFrame, commit: Commit) -> None:
     lines = _numbered(arrived)
 
     def land(feed: str) -> DataFrame:
@@ -76,7 +77,7 @@ def _take_in(arrived: DataFrame, commit: Commit) -> None:
     if feeds:
         judged = union_all(side_by_side(commit.spark, *(partial(land, feed) for feed in feeds)))
         commit.append("quarantine", judged.where("status NOT IN ('ok', 'header')"))
-        _account_for(judged, commit)
+        _account_for(judged, _claim_texts(judged, texts, commit), commit)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -91,21 +92,34 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return attach(lines, shifts, block).withColumn("line_id", F.expr("row + shift"))
 
 
-def _account_for(judged: DataFrame, commit: Commit) -> None:
-    """Add the new files to ``files``, and correct those that lose a text to a lesser name.
+def _claim_texts(judged: DataFrame, texts: DataFrame, commit: Commit) -> DataFrame:
+    """Append to ``claims`` each good text whose least file is new, with the ``former`` one.
 
-    Every good line is redelivered but one for each text, in the least file that has it. The table
-    ``claims`` lists each text with every file that has been its least so far.
+    ``texts``, from Spark's state, settles those that are new or stand in a lesser file. Earlier
+    claims are read only for a file that arrives out of order, and for a text that has also been a
+    header, since that need not be a good line in its least file.
     """
+    headers = judged.where("status = 'header'").selectExpr("feed", _DIGEST)
+    headers = commit.replace("headers", headers.union(commit.read("headers", _HEADERS)).distinct())
     firsts = materialize(
-        judged.where("status = 'ok'")
-        .groupBy("feed", F.expr("unhex(sha2(line, 256)) AS digest"))
-        .agg(F.min("file_name").alias("file_name"))
+        judged.groupBy("feed", F.expr(_DIGEST))
+        .agg(F.expr("min(file_name) FILTER (WHERE status = 'ok') file_name"), F.expr("count(*) n"))
+        .where("file_name IS NOT NULL")
+        .join(texts, _TEXT)
+        .join(headers.withColumn("was_header", F.lit(True)), _TEXT, "left")
+        .where("file_name = least_file OR was_header")
     )
-    known = lookup(commit, "claims", firsts, _CLAIMS).groupBy(_TEXT)
-    rivals = firsts.join(known.agg(F.min("file_name").alias("former")), _TEXT, "left")
-    claims = commit.append("claims", rivals.where("former IS NULL OR file_name < former"), _TEXT)
+    known = lookup(commit, "claims", firsts.where("n < n_so_far"), _CLAIMS)
+    formers = known.groupBy(_TEXT).agg(F.min("file_name").alias("former"))
+    rivals = firsts.select(*_TEXT, "file_name").join(formers, _TEXT, "left")
+    return commit.append("claims", rivals.where("former IS NULL OR file_name < former"), _TEXT)
 
+
+def _account_for(judged: DataFrame, claims: DataFrame, commit: Commit) -> None:
+    """Add the new files to ``files``, and correct those that lose a text to a lesser name.
+
+    Every good line is redelivered but one for each text, in the least file that has it.
+    """
     counted = judged.selectExpr(
         *_FILE,
         "1L AS n_lines",

@@ -51,7 +51,7 @@ def follow_business_means(spark: SparkSession, lines: str, store: str, every: in
         upsert(commit, "ratings", changed, PAIR_KEY)
         upsert(commit, "means", means, ["business_id"])
 
-    follow(current, kept, update, every, "update")
+    follow(current, kept, update, every, "update").awaitTermination()
     return kept.read("means", _MEANS).select("business_id", "n_users", "mean_stars", "n_replaced")
 
 
@@ -84,5 +84,5 @@ def follow_rating_requests(
         totals = sum_by(errors.unionByName(earlier), "is_cold")
         commit.replace("error", totals.withColumn("rmse", F.expr("sqrt(square_sum / n_rated)")))
 
-    follow_csv(requests, schemas.RATING, kept, update, every, file_format)
+    follow_csv(requests, schemas.RATING, kept, update, every, file_format).awaitTermination()
     return kept.read("scores", _SCORES)

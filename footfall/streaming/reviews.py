@@ -40,7 +40,11 @@ def follow_review_totals(
     month = F.coalesce(review_month(), F.lit("unknown")).alias("month")
     arriving = read_stream(spark, reviews, schemas.REVIEW, file_format)
     figures = arriving.groupBy(month).agg(*review_figures())
-    follow(figures, kept, lambda rows, commit: commit.replace("months", rows), every, "complete")
+
+    def update(months: DataFrame, commit: Commit) -> None:
+        commit.replace("months", months)
+
+    follow(figures, kept, update, every, "complete").awaitTermination()
     return kept.read("months", figures.schema)
 
 
@@ -71,7 +75,7 @@ def follow_top_reviewed(
         top = top_per_group(contenders, ["kind"], [F.desc("n_reviews"), "id"], TOP_N)
         commit.replace("top", top.select("kind", "position", "id", "n_reviews"))
 
-    follow(counts, kept, update, every, "update")
+    follow(counts, kept, update, every, "update").awaitTermination()
     return kept.read("top", _TOP)
 
 
@@ -97,7 +101,7 @@ def follow_state_ranking(
         totals = sum_by(added.unionByName(kept.read("totals", added.schema)), "state")
         commit.replace("ranking", rank_by_stars(commit.replace("totals", totals), "state"))
 
-    follow(first_arrivals, kept, update, every)
+    follow(first_arrivals, kept, update, every).awaitTermination()
     return kept.read("ranking", _RANKING)
 
 
@@ -120,7 +124,7 @@ def follow_review_lines(spark: SparkSession, lines: str, store: str, every: int
         commit.append("deliveries", versions.select("digest", "line_id", "n_deliveries"))
         commit.append("quarantine", rejected(parsed))
 
-    follow_together([arriving, so_far], kept, update, every)
+    follow_together([arriving, so_far], kept, update, every).awaitTermination()
     deliveries = kept.read("deliveries", _DELIVERIES).groupBy("digest").agg(
         F.expr("min(line_id) AS line_id"), F.expr("sum(n_deliveries) AS n_deliveries")
     )

@@ -19,8 +19,11 @@ from tests.support import assert_matches_sql, assert_rows, run_sql, write_rows
 
 
 @contextmanager
-def stopped(after_publishing: bool):
-    """Make a stream fail at the end of its next commit, so that Spark has to repeat the batch."""
+def stopped(after_publishing: bool, only: str = ""):
+    """Make a stream fail at the end of its next commit, so that Spark has to repeat the batch.
+
+    :param only: the path of the one store whose commits fail.
+    """
     commit = Store.commit
 
     @contextmanager
@@ -31,8 +34,11 @@ def stopped(after_publishing: bool):
                 raise ConnectionError("stopped by the test")
         raise ConnectionError("stopped by the test")
 
+    def chosen(store, **notes):
+        return (failing if only in ("", store.path) else commit)(store, **notes)
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Store, "commit", failing)
+        patch.setattr(Store, "commit", chosen)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             yield
 
