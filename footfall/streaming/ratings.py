@@ -12,11 +12,10 @@ from footfall.sources.deliveries import accepted, parse_rating_lines
 from footfall.sources.keyed import lookup, upsert
 from footfall.sources.schemas import PAIR_KEY
 from footfall.sources.store import Commit, Store
-from footfall.streaming.runner import FileFormat, follow, follow_csv, read_line_stream
+from footfall.streaming.runner import FileFormat, follow_csv, follow_together, read_line_stream
 
 # Stars are summed as decimals, so that taking a replaced rating out leaves no trace of it.
 _EXACT = "decimal(38, 16)"
-_CURRENT = "user_id string, business_id string, stars double, n_lines bigint"
 _MEANS = f"""
     business_id string, n_users bigint, n_replaced bigint, star_sum {_EXACT}, mean_stars double
 """
@@ -24,34 +23,40 @@ _SCORES = "user_id string, business_id string, stars double, is_cold boolean, pr
 
 
 def follow_business_means(spark: SparkSession, lines: str, store: str, every: int = 0) -> DataFrame:
-    """Keep the tables ``ratings`` and ``means`` current while corrections replace ratings."""
+    """Keep the tables ``ratings`` and ``means`` current while corrections replace ratings.
+
+    Spark's state tells which pairs of a batch are new, and which lines are stale or mere repeats.
+    New ratings are appended, so only corrections read and rewrite their buckets of ``ratings``.
+    """
     kept = Store(spark, store)
-    current = (
-        accepted(parse_rating_lines(read_line_stream(spark, lines)))
-        .groupBy(*PAIR_KEY)
-        .agg(F.expr("max_by(stars, line_id) AS stars"), F.expr("count(*) AS n_lines"))
+    good = accepted(parse_rating_lines(read_line_stream(spark, lines)))
+    so_far = good.groupBy(*PAIR_KEY).agg(
+        F.expr("max_by(stars, line_id) AS stars"),
+        F.expr("max(line_id) AS last_line"),
+        F.expr("count(*) AS n_so_far"),
+        F.expr("min(stars) < max(stars) AS has_varied"),
     )
 
-    def counted(ratings: DataFrame, sign: int) -> DataFrame:
-        return ratings.selectExpr(
-            "business_id",
-            f"{sign}L AS n_users",
-            f"{sign} * (n_lines - 1) AS n_replaced",
-            f"cast({sign} * stars AS {_EXACT}) AS star_sum",
+    def update(arrived: DataFrame, current: DataFrame, commit: Commit) -> None:
+        pairs = materialize(
+            arrived.groupBy(*PAIR_KEY)
+            .agg(F.expr("count(*) AS n_lines"), F.expr("max(line_id) AS line_id"))
+            .join(current, PAIR_KEY)
+            .withColumn("is_new", F.expr("n_lines = n_so_far"))
+            .withColumn("is_corrected", F.expr("NOT is_new AND line_id = last_line AND has_varied"))
         )
-
-    def update(changed: DataFrame, commit: Commit) -> None:
-        outdated = lookup(kept, "ratings", changed, _CURRENT)
-        shifts = counted(changed, 1).union(counted(outdated, -1))
-        shifts = materialize(sum_by(shifts, "business_id"))
+        corrected = pairs.where("is_corrected").select(schemas.RATING.names)
+        shifts = materialize(_shifts(pairs, lookup(kept, "ratings", corrected, schemas.RATING)))
         affected = lookup(kept, "means", shifts, _MEANS).drop("mean_stars")
         means = sum_by(affected.unionByName(shifts), "business_id").withColumn(
             "mean_stars", F.expr("double(star_sum) / n_users")
         )
-        upsert(commit, "ratings", changed, PAIR_KEY)
+        if "ratings" in kept:
+            upsert(commit, "ratings", corrected, PAIR_KEY)
+        commit.append("ratings", pairs.where("is_new").select(schemas.RATING.names), PAIR_KEY)
         upsert(commit, "means", means, ["business_id"])
 
-    follow(current, kept, update, every, "update").awaitTermination()
+    follow_together([good, so_far], kept, update, every).awaitTermination()
     return kept.read("means", _MEANS).select("business_id", "n_users", "mean_stars", "n_replaced")
 
 
@@ -86,3 +91,15 @@ def follow_rating_requests(
 
     follow_csv(requests, schemas.RATING, kept, update, every, file_format).awaitTermination()
     return kept.read("scores", _SCORES)
+
+
+def _shifts(pairs: DataFrame, outdated: DataFrame) -> DataFrame:
+    """What each business's totals gain by a batch's pairs, less the ratings that those replace."""
+    gains = pairs.selectExpr(
+        "business_id",
+        "bigint(is_new) AS n_users",
+        "n_lines - bigint(is_new) AS n_replaced",
+        f"cast(IF(is_new OR is_corrected, stars, 0) AS {_EXACT}) AS star_sum",
+    )
+    losses = outdated.selectExpr("business_id", "0L", "0L", f"cast(-stars AS {_EXACT})")
+    return sum_by(gains.union(losses), "business_id")

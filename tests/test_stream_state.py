@@ -14,6 +14,7 @@ from footfall.sources.schemas import LINE, PAIR, WATCHED_SET
 from footfall.sources.store import Store
 from footfall.streaming import sets
 from footfall.streaming.intake import follow_drop_folders
+from footfall.streaming.ratings import follow_business_means
 from footfall.streaming.reviews import follow_review_lines
 from tests.support import assert_rows, write_rows
 from tests.test_streaming import stopped
@@ -52,6 +53,25 @@ def test_redelivered_review_lines_are_known_without_their_tables(spark, tmp_path
     assert_rows(Store(spark, str(store)).read("quarantine").select("line_id"), [(8,), (11,)])
 
 
+def test_only_a_correction_reads_the_stored_ratings(spark, tmp_path):
+    def deliver(name, lines):
+        rows = [(line_id, name, line) for line_id, line in lines.items()]
+        write_rows(tmp_path / "inbox" / f"{name}.parquet", rows, LINE)
+
+    store = tmp_path / "store"
+    job = partial(follow_business_means, spark, str(tmp_path / "inbox"), str(store))
+    deliver("first", {5: "u,b,1", 6: "v,b,2"})
+    job()
+    # A stale line, a repeat, and a new pair that is corrected at once.
+    deliver("second", {1: "u,b,5", 7: "v,b,2", 8: "w,b,4", 9: "w,b,3"})
+    with unreadable(store / "ratings"):
+        assert_rows(job(), [("b", 3, 2.0, 3)])
+    deliver("third", {10: "u,b,4"})
+    assert_rows(job(), [("b", 3, 3.0, 4)])
+    current = Store(spark, str(store)).read("ratings")
+    assert_rows(current, [("u", "b", 4.0), ("v", "b", 2.0), ("w", "b", 3.0)])
+
+
 def test_watched_sets_on_many_pages_are_completed_across_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sets, "PAGE_MEMBERS", 6)
     draw, store = Random(1), tmp_path / "store"
