@@ -3,12 +3,29 @@
 import pytest
 
 import corpus_pipeline
-from footfall.llm import queries
+from footfall.llm import conversations, queries, spelling
 from tests.llm.corpus import numbered, prose, reworded
+from tests.llm.test_conversations import SCHEMA, messy_rows
 from tests.llm.test_queries import COLUMNS, folder_of
 from tests.support import assert_rows, collect_together
 
-QUERIES = {"pipeline": corpus_pipeline.run, **{name: getattr(queries, name) for name in COLUMNS}}
+
+def grouped_spellings(spark, folder):
+    return spelling.group_spellings(spelling.letter_runs(queries.load_documents(spark, folder)), 4)
+
+
+def repaired_conversations(spark, _folder):
+    # The turns are made up for the test. The last conversation is too long for one segment.
+    turns = spark.createDataFrame(messy_rows([3, 8, 20, 1200]), SCHEMA)
+    return conversations.repair_report(conversations.repair_conversations(turns), turns)
+
+
+QUERIES = {
+    "pipeline": corpus_pipeline.run,
+    "repaired_conversations": repaired_conversations,
+    "grouped_spellings": grouped_spellings,
+    **{name: getattr(queries, name) for name in COLUMNS},
+}
 
 
 @pytest.fixture(scope="module")
