@@ -3,6 +3,7 @@
 import io
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import redirect_stdout
@@ -74,6 +75,17 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def operators_in(rows: DataFrame) -> Counter[str]:
+    """How often a collected query ran each operator, not counting those that fill a cache."""
+    counts, nodes = Counter(), [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        counts[name := node.nodeName().split()[0]] += 1
+        children = node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        nodes += [node.plan()] if name.endswith("QueryStage") else []
+    return counts
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """The rows that the file scans of a query returned when it was collected."""
 

@@ -18,7 +18,7 @@ from footfall.queries.ratings_sql import COLD_START_SPLIT, RATING_DEVIATIONS
 from footfall.sources.readers import load_tables
 from footfall.sources.schemas import PAIR, RATING
 from footfall.sources.store import Store
-from tests.support import assert_rows, data_folder, final_plan, run_sql
+from tests.support import assert_rows, data_folder, final_plan, operators_in, run_sql
 
 VECTORS = "kind string, id string, n_ratings bigint, mean double, factors array<float>"
 
@@ -97,7 +97,8 @@ def test_hot_ids_on_both_sides_change_nothing_and_no_rating_is_shuffled(table, m
 
     monkeypatch.setattr(blocks, "BLOCK_NUMBERS", 300)
     laid_out = blocks.RatingBlocks.of(rated, settings.rank)
-    held = laid_out.businesses.selectExpr("block", "size(stars) AS n").groupBy("block").sum("n")
+    tiles = laid_out.businesses.selectExpr("block", "length(stars) / 8 AS n_ratings")
+    held = tiles.groupBy("block").sum("n_ratings")
     assert held.count() > 8 and max(row[1] for row in held.collect()) < 90
     in_parts = dict(FactorModel.train(laid_out, settings).vectors.select("id", "factors").collect())
     assert len(in_parts) == len(whole) == 180
@@ -107,6 +108,26 @@ def test_hot_ids_on_both_sides_change_nothing_and_no_rating_is_shuffled(table, m
     assert plan.count("Exchange") == 3 and plan.count("Bucketed: true") == plan.count("FileScan")
 
 
+def test_the_loop_finds_its_ratings_cached_and_in_order(spark, table, monkeypatch):
+    rows = [(f"u{n % 41}", f"b{n % 23}", 1.0 + n % 5) for n in range(400)]
+    written = []
+
+    def recorded(build):
+        rows = build()
+        rows.collect()
+        written.append(operators_in(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(blocks, "BLOCK_NUMBERS", 600)
+    monkeypatch.setattr(blocks, "successive_tables", lambda spark: recorded)
+    FactorModel.train(materialize(table(rows, RATING)), FactorSettings(rank=2, iterations=3))
+    # Four half-steps shuffle and sort their messages; only the first vectors come from the files.
+    (counts,) = written
+    assert counts["InMemoryTableScan"] == counts["Exchange"] == 4
+    assert counts["Sort"] == 5 and counts["Scan"] == 1
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_the_blend_knows_a_user_whose_only_rating_was_held_out(table):
     regulars = [(f"u{u}", f"b{b}", 1.0 + u % 5) for u in range(40) for b in range(12)]
     newcomers = table(((f"new{n}", "b0", 1.0) for n in range(50)), RATING)
