@@ -1,13 +1,19 @@
 """Core numbers by iterated h-indices (Montresor, De Pellegrini and Miorandi 2013)."""
 
 from functools import partial
+from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.graph.structure import arcs, degrees
+from footfall.operators.graph.components import label_components
+from footfall.operators.graph.structure import EDGE, arcs, at_both_ends, degrees
+from footfall.plans.joins import attach
 from footfall.plans.staging import materialize, successive_tables
 
+# Chains are toppled once in so many rounds, as that costs about as much as three of them.
+ROUNDS_PER_TOPPLING = 10
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(node, degree, core_number)`` for every node of materialized edges.
@@ -15,22 +21,53 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     A node's core number is the greatest k for which it is in a set of nodes that all have k
     neighbours in that set. Estimates start at the degrees. Each falls to the greatest k such that k
     neighbours are estimated at k or more, and once none can fall they are exact. A round looks only
-    at the nodes that have just lost such a neighbour.
+    at the nodes that have just lost such a neighbour. A fall that would creep along a chain, one
+    node a round, is carried through at once.
     """
-    links = arcs(edges)
+    steps = cycle([_lower_estimates] * ROUNDS_PER_TOPPLING + [_topple_chains])
     advance = successive_tables(edges.sparkSession)
     start = degrees(edges).selectExpr("*", "degree AS core_number", "degree > 1 AS is_due")
     nodes = advance(lambda: start)
     while not nodes.where("is_due").isEmpty():
-        nodes = advance(partial(_lower_estimates, links, nodes))
+        nodes = advance(partial(next(steps), edges, nodes))
     return nodes.drop("is_due")
 
 
-def _lower_estimates(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    fallen = materialize(_h_indices(links, nodes).where("lowered < core_number"))
+def _lower_estimates(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    fallen = _h_indices(edges, nodes).where("lowered < core_number")
+    return _after_fall(edges, nodes, fallen, stays_due="false")
+
+
+def _topple_chains(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Lower by one all estimates that a single fall would bring down in turn.
+
+    A node is *brittle* if it has no neighbour to spare for its estimate. Linked brittle nodes of
+    one estimate form a chain, which falls as a whole if any of them is short of neighbours (the
+    corona clusters of Goltsev, Dorogovtsev and Mendes 2006).
+    """
+    unsettled = nodes.where("is_due").select("core_number").distinct()
+    brittle = materialize(
+        _surroundings(edges, attach(nodes, unsettled, "core_number", "semi"), nodes)
+        .groupBy("node", "core_number")
+        .agg(F.expr("count_if(theirs >= core_number) - core_number AS n_spare"))
+        .where("n_spare <= 0")
+    )
+    level = at_both_ends(edges, brittle, "core_number").where("src_core_number = dst_core_number")
+    chains = label_components(materialize(level.select(EDGE))).join(brittle, "node")
+    broken = chains.where("n_spare < 0").select("component").distinct()
+    fallen = attach(chains, broken, "component", "semi").selectExpr(
+        "node", "core_number", "core_number - 1 AS lowered"
+    )
+    return _after_fall(edges, nodes, fallen, stays_due="is_due OR lowered > 1")
+
+
+def _after_fall(edges: DataFrame, nodes: DataFrame, fallen: DataFrame, stays_due: str) -> DataFrame:
+    """The nodes once those of ``fallen``, ``(node, core_number, lowered)``, have been lowered."""
+    fallen = materialize(fallen)
     # A neighbour matters only while its estimate reaches the node's own.
     weakened = (
-        links.join(fallen.toDF("other", "before", "after"), "other")
+        arcs(edges)
+        .join(fallen.toDF("other", "before", "after"), "other")
         .groupBy("node")
         .agg(F.max("before").alias("before"), F.min("after").alias("after"))
     )
@@ -42,12 +79,12 @@ def _lower_estimates(links: DataFrame, nodes: DataFrame) -> DataFrame:
             "node",
             "degree",
             f"{estimate} AS core_number",
-            f"({estimate} BETWEEN after + 1 AND before) IS TRUE AS is_due",
+            f"({estimate} BETWEEN after + 1 AND before OR {stays_due}) IS TRUE AS is_due",
         )
     )
 
 
-def _h_indices(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _h_indices(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, core_number, lowered)`` of the nodes that are due.
 
     Neighbours are counted by their estimate before any shuffle. A graph of m edges has no more than
@@ -55,11 +92,16 @@ def _h_indices(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("level")))
     return (
-        links.join(nodes.where("is_due"), "node")
-        .join(nodes.selectExpr("node AS other", "core_number AS theirs"), "other")
+        _surroundings(edges, nodes.where("is_due"), nodes)
         .groupBy("node", "core_number", F.least("core_number", "theirs").alias("level"))
         .count()
         .withColumn("backed", F.least("level", at_least))
         .groupBy("node", "core_number")
         .agg(F.max("backed").alias("lowered"))
     )
+
+
+def _surroundings(edges: DataFrame, chosen: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each chosen node once for every neighbour, with that one's estimate as ``theirs``."""
+    estimates = nodes.selectExpr("node AS other", "core_number AS theirs")
+    return arcs(edges).join(chosen, "node").join(estimates, "other")

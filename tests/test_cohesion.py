@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.operators.graph import kernels, paths, tasks, waves
+from footfall.operators.graph import cores, kernels, paths, tasks, waves
 from footfall.operators.graph.blocks import describe_blocks
 from footfall.operators.graph.components import Graph
 from footfall.operators.graph.cores import core_numbers
@@ -87,12 +87,29 @@ def with_hubs(n_nodes: int, seed: int) -> list[tuple[str, str]]:
     return linked("h", pairs)
 
 
-def test_core_numbers_equal_those_of_peeling(edge_table):
+@pytest.mark.parametrize("period", [1, cores.ROUNDS_PER_TOPPLING])
+def test_core_numbers_equal_those_of_peeling(edge_table, monkeypatch, period):
+    monkeypatch.setattr(cores, "ROUNDS_PER_TOPPLING", period)
     clique_with_tail = linked("t", [*combinations(range(12), 2), *pairwise(range(11, 24))])
     edges = with_hubs(300, 1) + random_edges("r", 40, 160, 2) + clique_with_tail + SMALL
     assert_rows(core_numbers(edge_table(edges)), by_peeling(edges))
 
 
+def test_long_chains_fall_in_few_rounds_unless_both_ends_hold(edge_table, monkeypatch):
+    def ladder(n_rungs: int) -> list[tuple[int, int]]:
+        rails = [(n, n + 2) for n in range(2 * n_rungs - 2)]
+        return rails + [(n, n + 1) for n in range(0, 2 * n_rungs, 2)]
+
+    tail = [*combinations(range(5), 2), *pairwise(range(4, 600))]
+    handle = [*tail, *combinations(range(599, 603), 2)]
+    wheel = [*ladder(200), (0, 398), (1, 399)]
+    edges = linked("t", tail) + linked("h", handle) + linked("l", ladder(300)) + linked("w", wheel)
+    rounds, lower = [], cores._lower_estimates
+    monkeypatch.setattr(cores, "_lower_estimates", lambda *them: rounds.append(1) or lower(*them))
+    assert_rows(core_numbers(edge_table(edges)), by_peeling(edges))
+    assert len(rounds) <= cores.ROUNDS_PER_TOPPLING + 2
+
+
 def test_core_numbers_of_the_given_raters(spark):
     expected = by_peeling(given_edges("sf0.01", "ratings_train", 7))
     assert_rows(queries.user_core_numbers(spark, data_folder("sf0.01")), expected)
