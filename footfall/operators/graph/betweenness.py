@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import kernels, tasks
+from footfall.operators.graph.blocks import weighted_blocks
 from footfall.operators.graph.components import Graph, with_sizes
 from footfall.operators.graph.paths import CELL, in_root_batches, search_by_joins
 from footfall.operators.graph.structure import EDGE, edge_between
@@ -34,11 +35,19 @@ class Split(StrEnum):
 def betweenness(edges: DataFrame, split: Split = Split.EQUAL) -> DataFrame:
     """Add ``betweenness`` to the ``(component, src, dst)`` rows of whole components.
 
-    The :func:`.blocks.weighted_blocks` may stand in for components, each under its own name.
+    The :func:`.blocks.weighted_blocks` may stand in for components, each under its own name. A
+    component that fits into no task is taken apart into those, so it costs nodes times edges block
+    by block, and only a block that is still too large is searched by joins.
     """
-    return _credits(edges, None, split, tilted=False).selectExpr(
-        "component", *EDGE, "credit / 2 AS betweenness"
-    )
+    small, large = tasks.split_by_size(edges)
+    values = _halved(_credits_in_tasks(tasks.pack(small), split, tilted=False))
+    if large is None:
+        return values
+    if "src_weight" in large.columns:
+        return values.unionByName(_halved(_credits_of_large_blocks(large, split)))
+    blocks = weighted_blocks(large).drop("n_visits").withColumnRenamed("block", "component")
+    by_blocks = betweenness(materialize(blocks), split).drop("component")
+    return values.unionByName(large.select("component", *EDGE).join(by_blocks, EDGE))
 
 
 def estimate_betweenness(
@@ -88,8 +97,8 @@ def _estimate(
     roots = nodes.where(drawn).withColumnRenamed("node", "root")
     scales = roots.groupBy("component").agg(F.expr("max(size) / count(*) AS scale"))
     # Tilted credit leaves out the path between an edge's own ends, which is worth exactly 1.
-    return attach(_credits(edges, roots, split, tilted=True), scales, "component").selectExpr(
-        "component", *EDGE, "1 + credit * scale / 2 AS betweenness"
+    return attach(_halved(_tilted_credits(edges, roots, split)), scales, "component").selectExpr(
+        "component", *EDGE, "1 + betweenness * scale AS betweenness"
     )
 
 
@@ -101,46 +110,76 @@ def _relative_error(estimates: DataFrame) -> float:
     return watched.selectExpr("sum(error) / sum(betweenness)").first()[0]
 
 
-def _credits(edges: DataFrame, roots: DataFrame | None, split: Split, tilted: bool) -> DataFrame:
-    """``(component, src, dst, credit)`` summed over ``roots``, or over all nodes.
+def _halved(credits: DataFrame) -> DataFrame:
+    """The ``betweenness`` of each edge from all its rows ``(component, src, dst, credit)``."""
+    half = F.expr("coalesce(sum(credit), 0) / 2 AS betweenness")
+    return credits.groupBy("component", *EDGE).agg(half)
 
-    ``tilted`` credit counts the more the further from the root; see :func:`estimate_betweenness`.
-    """
+
+def _tilted_credits(edges: DataFrame, roots: DataFrame, split: Split) -> DataFrame:
+    """Credit that counts the more the further from ``roots``; see :func:`estimate_betweenness`."""
     small, large = tasks.split_by_size(edges)
-    packed = tasks.pack(small)
-    if roots is not None:
-        of_small = roots if large is None else attach(roots, _names(large), "component", "anti")
-        lists = of_small.groupBy("component").agg(F.expr("sort_array(collect_list(root)) AS roots"))
-        packed = packed.join(lists, "component")
-    credits = tasks.run_kernel(
+    of_small = roots if large is None else attach(roots, _names(large), "component", "anti")
+    lists = of_small.groupBy("component").agg(F.expr("sort_array(collect_list(root)) AS roots"))
+    credits = _credits_in_tasks(tasks.pack(small).join(lists, "component"), split, tilted=True)
+    if large is None:
+        return credits
+    of_large = attach(roots, _names(large), "component", "semi")
+    search = partial(_credits_by_joins, split=split, tilted=True)
+    return credits.unionByName(large.join(in_root_batches(large, of_large, search), EDGE, "left"))
+
+
+def _names(edges: DataFrame) -> DataFrame:
+    return edges.select("component").distinct()
+
+
+def _credits_in_tasks(packed: DataFrame, split: Split, tilted: bool) -> DataFrame:
+    return tasks.run_kernel(
         tasks.deal_roots(packed),
         kernels.credit_rows,
         "component string, src string, dst string, credit double",
         by_paths=split is Split.PATHS,
         tilted=tilted,
     )
-    if large is not None:
-        of_large = None if roots is None else attach(roots, _names(large), "component", "semi")
-        search = partial(_credits_by_joins, split=split, tilted=tilted)
-        by_joins = large.join(in_root_batches(large, of_large, search), EDGE, "left")
-        credits = credits.unionByName(by_joins)
-    return credits.groupBy("component", *EDGE).agg(F.expr("coalesce(sum(credit), 0) AS credit"))
 
 
-def _names(edges: DataFrame) -> DataFrame:
-    return edges.select("component").distinct()
+def _credits_of_large_blocks(blocks: DataFrame, split: Split) -> DataFrame:
+    """Each block gets its own copies of its nodes, so that no search passes a cut node."""
+    apart = blocks.withColumns({end: F.concat_ws(":", "component", end) for end in EDGE})
+    ends = apart.selectExpr("stack(2, src, src_weight, dst, dst_weight) AS (node, weight)")
+    search = partial(_credits_by_joins, split=split, weights=materialize(ends.distinct()))
+    return in_root_batches(apart, None, search).selectExpr(
+        "substring_index(src, ':', 1) AS component",
+        *(f"substring({end}, instr({end}, ':') + 1) AS {end}" for end in EDGE),
+        "credit",
+    )
+
 
+def _with_supply(cells: DataFrame, weights: DataFrame | None) -> DataFrame:
+    """Add ``supply``, the number of pairs that a root and a node stand for."""
+    if weights is None:
+        return cells.withColumn("supply", F.lit(1.0))
+    weighted = cells.join(weights, "node").join(weights.toDF("root", "root_weight"), "root")
+    return weighted.withColumn("supply", F.expr("double(weight) * root_weight"))
 
-def _credits_by_joins(edges: DataFrame, roots: DataFrame, split: Split, tilted: bool) -> DataFrame:
+
+def _credits_by_joins(
+    edges: DataFrame,
+    roots: DataFrame,
+    split: Split,
+    tilted: bool = False,
+    weights: DataFrame | None = None,
+) -> DataFrame:
     share = "parent_paths / n_paths" if split is Split.PATHS else "1 / n_parents"
     received = roots.selectExpr("root", "root AS node", "0D AS received").limit(0)
     credits = [edges.selectExpr(*EDGE, "0D AS credit").limit(0)]
     for depth, layer in reversed(list(enumerate(search_by_joins(edges, roots)))):
         own, scale = (1 / max(depth, 1), 2 * depth) if tilted else (1, 1)
+        flow = f"({own}D * supply + coalesce(received, 0)) * {share} AS flow"
         flows = materialize(
-            layer.steps.join(layer.cells, CELL)
+            layer.steps.join(_with_supply(layer.cells, weights), CELL)
             .join(received, CELL, "left")
-            .selectExpr(*CELL, "parent", f"({own}D + coalesce(received, 0)) * {share} AS flow")
+            .selectExpr(*CELL, "parent", flow)
         )
         received = flows.groupBy("root", F.col("parent").alias("node")).agg(
             F.expr("sum(flow) AS received")

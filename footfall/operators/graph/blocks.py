@@ -8,7 +8,7 @@ what those cycles connect (after Tarjan and Vishkin 1985).
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import kernels, tasks
@@ -16,7 +16,7 @@ from footfall.operators.graph.components import Graph, label_components
 from footfall.operators.graph.structure import EDGE, arcs, at_both_ends, edge_between
 from footfall.operators.graph.waves import spread_waves
 from footfall.plans.joins import attach
-from footfall.plans.staging import materialize, materialize_alone, union_all
+from footfall.plans.staging import materialize, materialize_alone, successive_tables, union_all
 
 _BLOCK = "src string, dst string, block string"
 
@@ -47,25 +47,82 @@ def label_blocks(edges: DataFrame) -> DataFrame:
     blocks = tasks.run_kernel(tasks.pack(small), kernels.block_rows, _BLOCK)
     if large is None:
         return blocks
-    return blocks.union(materialize_alone(edges.sparkSession, partial(_blocks_by_joins, large)))
+    by_joins = materialize_alone(
+        edges.sparkSession, lambda: _blocks_by_joins(large, _spanning_tree(large))
+    )
+    return blocks.union(by_joins)
 
 
 def weighted_blocks(edges: DataFrame) -> DataFrame:
-    """``(src, dst, block, src_weight, dst_weight, n_visits)`` of components that fit into a task.
+    """``(src, dst, block, src_weight, dst_weight, n_visits)`` of whole components.
 
     A node weighs as many nodes as reach the block through it, itself included. That is all that the
     betweenness within a block depends on, so ``block`` is a hash of its edges and weights.
-    ``n_visits`` is what the betweenness of the whole component costs, block by block.
+    ``n_visits`` is what the betweenness of the whole component costs, block by block, and null if
+    the component fits into no task.
     """
     schema = f"{_BLOCK}, src_weight bigint, dst_weight bigint, n_visits bigint"
-    content = F.bit_xor(F.xxhash64(*EDGE, "src_weight", "dst_weight"))
-    blocks = tasks.run_kernel(tasks.pack(edges), kernels.block_rows, schema)
-    return blocks.withColumn("block", F.hex(content.over(Window.partitionBy("block"))))
+    small, large = tasks.split_by_size(edges)
+    blocks = tasks.run_kernel(tasks.pack(small), kernels.block_rows, schema)
+    blocks = blocks.withColumn("block", F.hex(_content().over(Window.partitionBy("block"))))
+    if large is None:
+        return blocks
+    by_joins = materialize_alone(edges.sparkSession, partial(_weighted_by_joins, large))
+    return blocks.unionByName(by_joins, allowMissingColumns=True)
 
 
-def _blocks_by_joins(edges: DataFrame) -> DataFrame:
-    """A node stands for the tree's edge up to its parent, and one such node names each block."""
+def _content() -> Column:
+    return F.bit_xor(F.xxhash64(*EDGE, "src_weight", "dst_weight"))
+
+
+def _weighted_by_joins(edges: DataFrame) -> DataFrame:
+    """A node weighs its branch of the tree, less the branches of its children in the block.
+
+    For the block's node nearest to the root, the whole component stands in for that branch.
+    """
     tree = _spanning_tree(edges)
+    blocks = materialize(_blocks_by_joins(edges, tree))
+    balances = (
+        tree.join(_branch_sizes(tree), "node")
+        .select("*", *edge_between("node", "parent"))
+        .join(blocks, EDGE)
+        .selectExpr("component", "block", "stack(2, node, size, parent, -size) AS (node, size)")
+        .groupBy("component", "block", "node")
+        .agg(F.expr("sum(size) AS balance"))
+    )
+    totals = tree.groupBy("component").agg(F.expr("count(*) AS n_nodes"))
+    weights = materialize(
+        attach(balances, totals, "component").selectExpr(
+            "block", "node", "balance + IF(balance < 0, n_nodes, 0) AS weight"
+        )
+    )
+    for end in EDGE:
+        blocks = blocks.join(weights.toDF("block", end, f"{end}_weight"), ["block", end])
+    blocks = materialize(blocks)
+    names = blocks.groupBy("block").agg(F.hex(_content()).alias("name"))
+    return attach(blocks, names, "block").withColumn("block", F.col("name")).drop("name")
+
+
+def _branch_sizes(tree: DataFrame) -> DataFrame:
+    """``(node, size)``: each node with all below it. A pass doubles the levels that are counted."""
+
+    def doubled(nodes: DataFrame) -> DataFrame:
+        handed_up = nodes.where("ancestor IS NOT NULL").select("ancestor", "size")
+        sizes = nodes.select("node", "size").union(handed_up).groupBy("node")
+        leaps = nodes.selectExpr("node", "ancestor AS halfway").join(
+            nodes.selectExpr("node AS halfway", "ancestor"), "halfway"
+        )
+        return sizes.agg(F.expr("sum(size) AS size")).join(leaps.drop("halfway"), "node", "left")
+
+    advance = successive_tables(tree.sparkSession)
+    nodes = tree.selectExpr("node", "1L AS size", "parent AS ancestor")
+    while not nodes.where("ancestor IS NOT NULL").isEmpty():
+        nodes = advance(partial(doubled, nodes))
+    return nodes.drop("ancestor")
+
+
+def _blocks_by_joins(edges: DataFrame, tree: DataFrame) -> DataFrame:
+    """A node stands for the tree's edge up to its parent, and one such node names each block."""
     placed = materialize(at_both_ends(edges.select(EDGE), tree, "level", "parent"))
     closing = placed.where("NOT (src_parent <=> dst OR dst_parent <=> src)")
     on_one_cycle = [closing.select(EDGE)]
@@ -89,14 +146,14 @@ def _blocks_by_joins(edges: DataFrame) -> DataFrame:
 
 
 def _spanning_tree(edges: DataFrame) -> DataFrame:
-    """``(node, level, parent)``, materialized: shortest paths to each component's least node."""
-    roots = edges.selectExpr("component AS node", "0L AS number").distinct()
+    """``(component, node, level, parent)``, materialized: shortest paths to the least nodes."""
+    roots = edges.groupBy("component").agg(F.expr("min(src) AS node"), F.expr("0L AS number"))
     waves = enumerate(spread_waves(edges, roots))
     levels = materialize(union_all(wave.selectExpr("node", f"{n} AS level") for n, wave in waves))
     return materialize(
         arcs(edges)
         .join(levels, "node")
         .join(levels.toDF("other", "other_level"), "other")
-        .groupBy("node", "level")
+        .groupBy("component", "node", "level")
         .agg(F.expr("min(other) FILTER (WHERE other_level < level) AS parent"))
     )

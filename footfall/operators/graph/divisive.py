@@ -207,13 +207,14 @@ def _with_betweenness(edges: DataFrame, split: Split) -> DataFrame:
     edges = materialize(edges)
     known = edges.select("block", *EDGE, "betweenness")
     small, large = tasks.split_by_size(edges, "piece")
-    blocks = materialize(weighted_blocks(standing(small)).where(f"n_visits > {PIECE_VISITS}"))
+    blocks = weighted_blocks(standing(small)).where(f"n_visits > {PIECE_VISITS}")
+    if large is not None:
+        blocks = blocks.unionByName(weighted_blocks(standing(large)))
+    blocks = materialize(blocks)
     changed = materialize(blocks.join(known, ["block", *EDGE], "anti").drop("n_visits"))
     values = known.join(blocks, ["block", *EDGE], "semi").union(
         betweenness(changed.withColumnRenamed("block", "component"), split)
     )
-    if large is not None:
-        values = values.union(betweenness(standing(large), split))
     valued = materialize(edges.drop("block", "betweenness").join(values, EDGE, "left"))
     oversized = valued.where("betweenness IS NOT NULL").select("piece").distinct()
     return attach(valued, oversized, "piece", "semi")

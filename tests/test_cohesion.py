@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.operators.graph import cores, kernels, paths, tasks, waves
-from footfall.operators.graph.blocks import describe_blocks
+from footfall.operators.graph.betweenness import Split, betweenness
+from footfall.operators.graph.blocks import describe_blocks, weighted_blocks
 from footfall.operators.graph.components import Graph
 from footfall.operators.graph.cores import core_numbers
 from footfall.operators.graph.separation import pairs_within
@@ -142,6 +143,41 @@ def test_blocks_equal_those_of_removing_each_node(edge_table, either_way):
     assert_rows(describe_blocks(Graph.of(edge_table(edges))), by_removing_nodes(edges))
 
 
+def test_blocks_weigh_the_same_in_tasks_and_by_joins(edge_table, monkeypatch):
+    edges = Graph.of(edge_table(with_hubs(200, 8) + random_edges("r", 40, 48, 3) + SMALL)).edges
+    in_tasks = weighted_blocks(edges).drop("n_visits").collect()
+    monkeypatch.setattr(tasks, "TASK_EDGES", 16)
+    assert_rows(weighted_blocks(edges).drop("n_visits"), in_tasks)
+
+
+@pytest.mark.parametrize("split", Split)
+def test_large_blocks_that_share_a_node_are_searched_apart(edge_table, monkeypatch, split):
+    def meshed(first: int) -> list[tuple[int, int]]:
+        return [(a + first, b + first) for a, b in combinations(range(7), 2) if (a * b + a) % 4]
+
+    edges = linked("id:", [*meshed(0), *meshed(6), (0, 1), (6, 7), (6, 9), (3, 20), (20, 21)])
+    expected = brute_force.betweenness(edges, split is Split.PATHS)
+    assert sum(n > 6 for n in Counter(row[2:4] for row in by_removing_nodes(edges)).values()) == 2
+    graph = Graph.of(edge_table(edges))
+    monkeypatch.setattr(tasks, "TASK_EDGES", 6)
+    values = betweenness(graph.edges, split)
+    assert_rows(values, [("id:0", *edge, float(value)) for edge, value in expected.items()])
+
+
+def test_a_giant_component_of_small_blocks_is_never_searched_whole(spark, monkeypatch):
+    n_circles, members = 5000, range(5)
+    inner = [(f"-{a}", f"-{b}") for a, b in combinations(members, 2)]
+    links = ", ".join(f"id || '{a}', id || '{b}'" for a, b in inner) + ", id || '-0', 'hub'"
+    edges = spark.range(n_circles).selectExpr("'all' component", f"stack(11, {links}) (src, dst)")
+    monkeypatch.setattr(tasks, "TASK_EDGES", 1000)
+    monkeypatch.setattr(paths, "steps_between", None)
+    beyond = (n_circles - 1) * len(members) + 1
+    assert_rows(
+        betweenness(materialize(edges)).groupBy("betweenness").count(),
+        [(1.0, 6 * n_circles), (beyond + 1.0, 4 * n_circles), (5.0 * beyond, n_circles)],
+    )
+
+
 def test_blocks_of_the_given_users(spark):
     blocks = queries.user_graph_blocks(spark, data_folder("sf0.01"))
     assert blocks.columns[2:] == [

@@ -207,7 +207,9 @@ def test_a_chain_of_small_blocks_needs_no_shared_pass(spark, graph_of, tmp_path,
     assert_divides_like_the_definition(graph_of(edges), edges, Store(spark, str(tmp_path)))
 
 
-def test_a_shared_pass_redoes_one_block_and_stores_one_cut(spark, graph_of, tmp_path, monkeypatch):
+def test_a_shared_pass_redoes_one_block_and_stores_one_cut(
+    spark, graph_of, either_way, tmp_path, monkeypatch
+):
     edges = sorted(BARBELL + linked("b", [(8, 10), (8, 11), (10, 11)]))
     graph, n_computed = graph_of(edges), []
 
