@@ -15,6 +15,12 @@ def merged_spans(starts: Column, ends: Column) -> Column:
     return F.zip_with(F.array_compact(opening), F.array_compact(closing), _span)
 
 
+def spans_within(spans: Column, origin: Column, length: Column) -> Column:
+    """The spans that lie in ``[origin, origin + length)``, counted from ``origin``."""
+    moved = F.transform(spans, lambda span: _span(span["start"] - origin, span["end"] - origin))
+    return F.filter(moved, lambda span: (span["start"] >= 0) & (span["end"] <= length))
+
+
 def gaps_between(spans: Column, length: Column) -> Column:
     """What ``spans`` leave of ``[0, length)``; the first and the last gap may be empty."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)

@@ -5,14 +5,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Columns, map_slices, offsets_of, ranges
 from footfall.llm.documents import KEY, SPACE, WORD, decide, keyed_texts
 from footfall.llm.hashing import RabinKarp, mix, word_hashes
 from footfall.llm.sieve import as_packets, count_within_slice
-from footfall.llm.spans import gaps_between, merged_spans, total_length
+from footfall.llm.spans import gaps_between, merged_spans, spans_within, total_length
 from footfall.plans.joins import shuffle_width
 from footfall.plans.staging import materialize, union_all
 
@@ -22,9 +22,10 @@ PASS_TASKS = 500_000
 
 # A packet holds, column by column, the windows that one slice of the input sends to one task.
 _PACKET = """
-    part int, hash array<bigint>, n_places array<tinyint>,
-    id_key array<bigint>, text_key array<bigint>, start array<int>
+    part int, hash array<bigint>, n_places array<tinyint>, number array<bigint>, start array<int>
 """
+# No text has this many words, so an origin below it and a word's position add up to an integer.
+_ORIGINS = 1 << 30
 _WORD_WITH_SPACE = f"(?:^{SPACE}+)?{WORD}{SPACE}*"
 
 
@@ -46,14 +47,14 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, passes: int = 2) ->
     """
     if window < 1 or passes < 1:
         raise ValueError("window and passes must be positive")
-    texts = keyed_texts(docs)
+    texts = _numbered(docs)
     removals = decide(docs.sparkSession, lambda: _removal_spans(texts, window, passes))
     # The removals are hashed by partition, so that the texts need no sort.
-    split = texts.join(removals.hint("shuffle_hash"), KEY, "left").select(
-        "doc_id",
-        F.coalesce("spans", F.array()).alias("spans"),
-        "text",
-        F.regexp_extract_all("text", F.lit(_WORD_WITH_SPACE), 0).alias("words"),
+    own_spans = spans_within(F.coalesce("spans", F.array()), F.col("origin"), F.size("words"))
+    split = (
+        texts.join(removals.hint("shuffle_hash"), "number", "left")
+        .withColumn("words", F.regexp_extract_all("text", F.lit(_WORD_WITH_SPACE), 0))
+        .withColumn("spans", own_spans)
     )
     kept = F.transform(
         gaps_between(split.spans, F.size("words")),
@@ -68,33 +69,47 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, passes: int = 2) ->
     )
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, number, origin)``: what a window has to carry to find its way back.
+
+    The number is a hash, so a few documents of a huge corpus share theirs. Each counts its words
+    from an origin given by a second hash, which leaves the spans of one outside the other.
+    """
+    origin = F.pmod("text_key", F.lit(_ORIGINS)).cast("int").alias("origin")
+    return keyed_texts(docs).select("doc_id", "text", _number().alias("number"), origin)
+
+
+def _number() -> Column:
+    return F.xxhash64(*KEY)
+
+
 def _removal_spans(texts: DataFrame, window: int, passes: int) -> DataFrame:
-    """``(KEY, spans)`` of the documents that hold a repeated window."""
+    """``(number, spans)`` of the documents that hold a repeated window."""
     # A word and the space after it take two bytes at least.
     most_windows = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) / 2
     passes = max(passes, ceil(most_windows / TASK_WINDOWS / PASS_TASKS))
     n_parts = max(shuffle_width(texts.sparkSession), ceil(most_windows / TASK_WINDOWS / passes))
     count = partial(_repeated_starts, texts, window, n_shares=passes, n_parts=n_parts)
     shares = [materialize(count(share)) for share in range(passes)]
-    found = union_all(shares).groupBy(KEY).agg(
+    found = union_all(shares).groupBy("number").agg(
         F.expr("sort_array(flatten(collect_list(starts))) AS starts")
     )
     ends = F.transform("starts", lambda start: start + window)
-    return found.select(*KEY, merged_spans(found.starts, ends).alias("spans"))
+    return found.select("number", merged_spans(found.starts, ends).alias("spans"))
 
 
 def _repeated_starts(
     texts: DataFrame, window: int, share: int, n_shares: int, n_parts: int
 ) -> DataFrame:
-    """``(KEY, starts)`` of the repeated windows in one share of the hashes."""
+    """``(number, starts)`` of the repeated windows in one share of the hashes."""
     deal = partial(_packets, RabinKarp(), window, share, n_shares, n_parts)
     return (
         map_slices(texts.drop("doc_id"), deal, _PACKET)
         .repartitionById(n_parts, "part")
-        .select("part", F.inline(F.arrays_zip("hash", "n_places", *KEY, "start")))
+        .select("part", F.inline(F.arrays_zip("hash", "n_places", "number", "start")))
         .withColumn("total", F.sum("n_places").over(Window.partitionBy("hash", "part")))
         .where("total > 1")
-        .groupBy(KEY)
+        .groupBy("number")
         .agg(F.collect_set("start").alias("starts"))
     )
 
@@ -117,7 +132,7 @@ def _packets(
     columns = {
         "hash": (hashes + salts).view(np.int64),
         "n_places": n_places,
-        "start": (places - first_words[owners]).astype(np.int32),
-        **{name: rows[name].to_numpy()[owners] for name in KEY},
+        "number": rows["number"].to_numpy()[owners],
+        "start": (places + (rows["origin"].to_numpy() - first_words)[owners]).astype(np.int32),
     }
     return as_packets(routes + salts, n_parts, columns)
