@@ -128,6 +128,24 @@ def test_the_loop_finds_its_ratings_cached_and_in_order(spark, table, monkeypatc
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_losing_the_cached_ratings_midway_changes_no_vector(spark, table, monkeypatch):
+    rows = [(f"u{n % 41}", f"b{n % 23}", 1.0 + n % 5) for n in range(400)]
+    rated, settings = materialize(table(rows, RATING)), FactorSettings(rank=2, iterations=3)
+    monkeypatch.setattr(blocks, "BLOCK_NUMBERS", 600)
+    undisturbed, lost = FactorModel.train(rated, settings).vectors, []
+
+    def after_a_loss(build):
+        for number in spark.sparkContext._jsc.getPersistentRDDs():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(number, True)
+            lost.append(number)
+        return materialize(build())
+
+    monkeypatch.setattr(blocks, "ITERATIONS_PER_TABLE", 1)
+    monkeypatch.setattr(blocks, "successive_tables", lambda spark: after_a_loss)
+    assert_rows(FactorModel.train(rated, settings).vectors, undisturbed)
+    assert len(lost) >= 2
+
+
 def test_the_blend_knows_a_user_whose_only_rating_was_held_out(table):
     regulars = [(f"u{u}", f"b{b}", 1.0 + u % 5) for u in range(40) for b in range(12)]
     newcomers = table(((f"new{n}", "b0", 1.0) for n in range(50)), RATING)
