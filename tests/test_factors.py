@@ -2,6 +2,7 @@
 
 from collections import Counter
 from math import sqrt
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -10,7 +11,12 @@ import pytest
 from footfall.jobs.prediction import fold_in_users
 from footfall.operators.recommend import blocks, retrieval
 from footfall.operators.recommend.blending import blend, is_held_out
-from footfall.operators.recommend.factors import FOLD_IN_PENALTY, FactorModel, FactorSettings
+from footfall.operators.recommend.factors import (
+    FOLD_IN_PENALTY,
+    FactorModel,
+    FactorSettings,
+    compare_settings,
+)
 from footfall.operators.recommend.matrix import dense_ids, translate
 from footfall.plans.staging import materialize
 from footfall.queries import ratings, streams
@@ -146,6 +152,24 @@ def test_losing_the_cached_ratings_midway_changes_no_vector(spark, table, monkey
     assert len(lost) >= 2
 
 
+def test_a_search_keeps_the_files_of_one_model_at_a_time(spark, table, monkeypatch):
+    rows = [(f"u{n % 41}", f"b{n % 23}", 1.0 + n % 5) for n in range(400)]
+    rated, train, files = materialize(table(rows, RATING)), FactorModel.train, []
+
+    def watched(*arguments):
+        assert not any(path.exists() for path in files)
+        assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
+        model = train(*arguments)
+        files.extend(Path(name.removeprefix("file:")) for name in model.vectors.inputFiles())
+        assert files[-1].exists()
+        return model
+
+    monkeypatch.setattr(FactorModel, "train", watched)
+    grid = [FactorSettings(rank=rank, iterations=2) for rank in (1, 2)]
+    assert compare_settings(rated, rated, grid).where("n_pairs = 400").count() == 2
+    assert not any(path.exists() for path in files)
+
+
 def test_the_blend_knows_a_user_whose_only_rating_was_held_out(table):
     regulars = [(f"u{u}", f"b{b}", 1.0 + u % 5) for u in range(40) for b in range(12)]
     newcomers = table(((f"new{n}", "b0", 1.0) for n in range(50)), RATING)
