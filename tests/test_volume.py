@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall.operators import similarity
+from footfall.operators.graph.tracking import snapshot_communities
 from footfall.plans.staging import materialize
 
 N_KEYS, N_MEMBERS = 2000, 200
@@ -45,3 +46,10 @@ def test_most_shared_shuffles_no_row_per_pair(spark, sets):
     with shuffled(spark) as totals:
         assert len(similarity.most_shared(sets, 5).collect()) == 5 * N_KEYS
     assert totals["rows"] < 10 * sets.count()
+
+
+def test_snapshots_shuffle_no_row_per_unlinked_pair(spark, sets):
+    dated = sets.selectExpr("*", "pmod(hash(key, member), 2) AS value")
+    with shuffled(spark) as totals:
+        assert snapshot_communities(dated, range(2), min_shared=6).collect()
+    assert totals["rows"] < 10 * sets.count()
