@@ -96,6 +96,20 @@ def test_watched_sets_on_many_pages_are_completed_across_batches(spark, tmp_path
     assert_rows(Store(spark, str(store)).read("alerts").select("set_id"), frequent.select("set_id"))
 
 
+def test_a_business_on_every_page_is_copied_only_for_the_busiest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sets, "PAGE_MEMBERS", 4)
+    watched = [(n, ["landmark", f"b{n}"]) for n in range(40)]
+    listed, store = write_rows(tmp_path / "sets.parquet", watched, WATCHED_SET), tmp_path / "store"
+    job = partial(sets.follow_watched_sets, spark, 1, str(tmp_path / "inbox"), listed, str(store))
+    first = [("busy", "b0"), ("busy", "b1"), *((f"u{n}", "landmark") for n in range(30))]
+    write_rows(tmp_path / "inbox" / "1.parquet", first, PAIR)
+    assert job().isEmpty()
+    assert Store(spark, str(store / "_sifted")).read("visits").count() == len(first)
+    second = [("u1", "b1"), *(("busy", place) for place in ("landmark", "b1", "b2", "b3"))]
+    write_rows(tmp_path / "inbox" / "2.parquet", second, PAIR)
+    assert_rows(job(), [(0, 2, 1), (1, 2, 2), (2, 2, 1), (3, 2, 1)])
+
+
 def test_chained_queries_run_together_and_end_together(spark, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     (inbox / "1.csv").write_text("who,inn\nu,inn\nwho,inn\nv,inn\n")
