@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from footfall.operators import similarity
 from footfall.operators.graph.tracking import snapshot_communities
+from footfall.operators.recommend.matrix import RatingMatrix
+from footfall.operators.recommend.user_based import UserNeighbourhood
 from footfall.plans.staging import materialize
 
 N_KEYS, N_MEMBERS = 2000, 200
@@ -53,3 +55,12 @@ def test_snapshots_shuffle_no_row_per_unlinked_pair(spark, sets):
     with shuffled(spark) as totals:
         assert snapshot_communities(dated, range(2), min_shared=6).collect()
     assert totals["rows"] < 10 * sets.count()
+
+
+def test_only_the_peers_of_requests_are_shuffled(spark, sets):
+    rated = sets.selectExpr("key user_id", "member business_id", "1D + pmod(hash(*), 5) AS stars")
+    asked = materialize(rated.dropDuplicates(["user_id"]))
+    matrix = RatingMatrix.of(rated)
+    with shuffled(spark) as totals:
+        assert len(UserNeighbourhood(matrix, asked).predict().collect()) == N_KEYS
+    assert totals["rows"] < 10 * sets.count()
