@@ -2,7 +2,8 @@
 
 Mining is level-wise (Apriori; Agrawal and Srikant 1994). Every itemset grows from its rarest item,
 so a very popular item is never a prefix, and between levels a basket survives only as its *tail*:
-the items that can still extend a frequent prefix. Equal tails are merged and weighted.
+the items that can still extend a frequent prefix. Equal tails are merged and weighted. Items are
+mined as numbers, and only the frequent sets get their names back.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.baskets import count_baskets, count_support
+from footfall.operators.baskets import count_baskets, count_support, larger_than
 from footfall.operators.overlap import overlap_pairs, suffixed
+from footfall.plans.grouping import numbered_groups
 from footfall.plans.joins import attach, spread
 from footfall.plans.ordering import with_position
 from footfall.plans.staging import materialize, union_all
@@ -33,27 +35,27 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, scope: Sequence[str]
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
-    singles = materialize(
-        baskets.groupBy(*scope, "item")
-        .agg(F.expr("count(*) AS support"))
-        .where(f"support >= {min_support}")
-        .withColumn("key", F.monotonically_increasing_id())
-    )
-    # Each frequent item's set of baskets.
-    covers = materialize(
-        baskets.join(singles, [*scope, "item"]).selectExpr("key", "basket AS member")
-    )
-    pairs = _frequent_pairs(singles, covers, min_support, scope)
-    found = [
-        singles.selectExpr(*scope, "array(item) AS items", "support"),
-        pairs.selectExpr(*scope, "array(rarer.item, other.item) AS items", "support"),
-    ]
-    tails = _first_tails(pairs, covers, scope)
+    frequent = numbered_groups(baskets, [*scope, "item"], "basket", min_support)
+    singles = frequent.selectExpr(*scope, "item", "size AS support", "number AS key")
+    singles = materialize(singles.distinct())
+    # Each frequent item's set of baskets. An item has another key in each collection.
+    covers = frequent.selectExpr("number AS key", "basket AS member")
+    pairs = _frequent_pairs(singles, covers, min_support)
+    found = [pairs.selectExpr("array(rarer, other) AS items", "support")]
+    tails = _first_tails(pairs, covers)
     while not _cheap_to_finish(tails):
-        level, tails = _next_level(tails, min_support, scope)
+        level, tails = _next_level(tails, min_support)
         found.append(level)
-    found.append(_remaining_levels(tails, min_support, scope))
-    return union_all(found).withColumn("items", F.sort_array("items"))
+    found.append(_remaining_levels(tails, min_support))
+    named = (
+        union_all(found)
+        .selectExpr("items AS keys", "support", "explode(items) AS key")
+        .join(singles.drop("support"), "key")
+        .groupBy(*scope, "keys", "support")
+        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+    )
+    alone = singles.selectExpr(*scope, "array(item) AS items", "support")
+    return alone.unionByName(named.drop("keys"))
 
 
 def frequent_by_share(baskets: DataFrame, min_share: Fraction) -> DataFrame:
@@ -137,40 +139,40 @@ def in_report_order(itemsets: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return itemsets.selectExpr("size(items) AS size", "*").orderBy(*scope, "size", "items")
 
 
-def _frequent_pairs(
-    singles: DataFrame, covers: DataFrame, min_support: int, scope: Sequence[str]
-) -> DataFrame:
+def _frequent_pairs(singles: DataFrame, covers: DataFrame, min_support: int) -> DataFrame:
     """Frequent pairs by the overlap join, which never unrolls an item's largest baskets."""
-    described = singles.selectExpr("key", "struct(support, item, key) AS entry", *scope)
+    described = singles.selectExpr("key", "struct(support, key) AS entry")
     return materialize(
         overlap_pairs(covers, min_support)
-        .join(suffixed(described, 1, tuple(scope)), "key_1")
+        .join(suffixed(described, 1), "key_1")
         .join(suffixed(described, 2), "key_2")
         .selectExpr(
-            *scope,
-            "least(entry_1, entry_2) AS rarer",
-            "greatest(entry_1, entry_2) AS other",
+            "least(entry_1, entry_2).key AS rarer",
+            "greatest(entry_1, entry_2).key AS other",
             "n_shared AS support",
         )
     )
 
 
-def _first_tails(pairs: DataFrame, covers: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """For each basket of each item: the commoner items there that it forms frequent pairs with."""
+def _first_tails(pairs: DataFrame, covers: DataFrame) -> DataFrame:
+    """For each basket of each item: the commoner items there that it forms frequent pairs with.
+
+    An item with just one such partner starts no larger set, so its baskets are not looked at.
+    """
     tails = (
-        pairs.selectExpr(*scope, "array(rarer.item) AS prefix", "rarer.key", "other")
-        .join(covers, "key")
-        .select(*scope, "prefix", "member", "other.key", "other.item")
+        larger_than(pairs, "rarer", 1)
+        .join(covers.withColumnRenamed("key", "rarer"), "rarer")
+        .selectExpr("rarer", "member", "other AS key")
         .join(covers, ["key", "member"], "semi")
-        .groupBy(*scope, "prefix", "member")
-        .agg(F.expr("sort_array(collect_list(item)) AS tail"), F.expr("1L AS weight"))
+        .groupBy("rarer", "member")
+        .agg(F.expr("sort_array(collect_list(key)) AS tail"))
     )
-    return _merge_tails(tails, scope)
+    return _merge_tails(tails.selectExpr("array(rarer) AS prefix", "tail", "1L AS weight"))
 
 
-def _merge_tails(tails: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _merge_tails(tails: DataFrame) -> DataFrame:
     """Each item of a tail is already counted with its prefix, so a tail of one is spent."""
-    useful = tails.where("size(tail) > 1").groupBy(*scope, "prefix", "tail")
+    useful = tails.where("size(tail) > 1").groupBy("prefix", "tail")
     return materialize(useful.agg(F.expr("sum(weight) AS weight")))
 
 
@@ -183,39 +185,36 @@ def _cheap_to_finish(tails: DataFrame) -> bool:
     return longest <= FINISH_LENGTH and all_levels <= max(FINISH_ROWS, FINISH_LEVELS * one_level)
 
 
-def _next_level(
-    tails: DataFrame, min_support: int, scope: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _next_level(tails: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
     """Move each tail item in turn into the prefix: the next frequent itemsets and their tails."""
     grown = tails.selectExpr("*", "posexplode(tail) AS (place, item)").selectExpr(
-        *scope,
         "array_append(prefix, item) AS prefix",
         "slice(tail, place + 2, size(tail)) AS tail",
         "weight",
     )
     level = materialize(
         grown.withColumn("item", F.explode("tail"))
-        .groupBy(*scope, "prefix", "item")
+        .groupBy("prefix", "item")
         .agg(F.expr("sum(weight) AS support"))
         .where(f"support >= {min_support}")
     )
-    extensions = level.groupBy(*scope, "prefix").agg(F.expr("collect_list(item) AS extensions"))
-    pruned = attach(grown, extensions.where("size(extensions) > 1"), [*scope, "prefix"])
+    extensions = level.groupBy("prefix").agg(F.expr("collect_list(item) AS extensions"))
+    pruned = attach(grown, extensions.where("size(extensions) > 1"), "prefix")
     return (
-        level.selectExpr(*scope, "array_append(prefix, item) AS items", "support"),
-        _merge_tails(pruned.withColumn("tail", F.array_intersect("tail", "extensions")), scope),
+        level.selectExpr("array_append(prefix, item) AS items", "support"),
+        _merge_tails(pruned.withColumn("tail", F.array_intersect("tail", "extensions"))),
     )
 
 
-def _remaining_levels(tails: DataFrame, min_support: int, scope: Sequence[str]) -> DataFrame:
+def _remaining_levels(tails: DataFrame, min_support: int) -> DataFrame:
     """Count every prefix together with every choice of two or more items of its tails."""
     chosen = "concat(prefix, filter(tail, (item, place) -> getbit(choice, place) = 1)) AS items"
     return (
         spread(tails, "prefix", "tail")
         .withColumn("choice", F.expr("explode(sequence(3, shiftleft(1, size(tail)) - 1))"))
         .where("bit_count(choice) > 1")
-        .selectExpr(*scope, chosen, "weight")
-        .groupBy(*scope, "items")
+        .selectExpr(chosen, "weight")
+        .groupBy("items")
         .agg(F.expr("sum(weight) AS support"))
         .where(f"support >= {min_support}")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from footfall.operators import similarity
 from footfall.operators.graph.tracking import snapshot_communities
+from footfall.operators.itemsets import frequent_itemsets
 from footfall.operators.recommend.matrix import RatingMatrix
 from footfall.operators.recommend.user_based import UserNeighbourhood
 from footfall.plans.staging import materialize
@@ -64,3 +65,11 @@ def test_only_the_peers_of_requests_are_shuffled(spark, sets):
     with shuffled(spark) as totals:
         assert len(UserNeighbourhood(matrix, asked).predict().collect()) == N_KEYS
     assert totals["rows"] < 10 * sets.count()
+
+
+def test_pairs_that_are_not_frequent_are_not_shuffled(spark, sets):
+    rare_with_others = sets.unionByName(sets.selectExpr("key", "key || member AS member"))
+    baskets = materialize(rare_with_others.toDF("item", "basket"))
+    with shuffled(spark) as totals:
+        assert len(frequent_itemsets(baskets, 6).collect()) > N_KEYS / 2
+    assert totals["rows"] < 5 * baskets.count()
