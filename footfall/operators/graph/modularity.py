@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import Graph
 from footfall.operators.graph.structure import EDGE, arcs, at_both_ends, degrees, edge_between
-from footfall.plans.joins import attach
 from footfall.plans.staging import materialize, materialize_alone, successive_tables
 
 
@@ -63,13 +62,14 @@ def _cluster(edges: DataFrame, volumes: DataFrame, total_volume: int) -> DataFra
     )
     if coarse_volumes.count() < moved.count():
         coarse_edges = materialize(
-            at_both_ends(edges, moved, "label")
+            at_both_ends(edges, _shuffled(moved), "label")
             .where("src_label != dst_label")
             .groupBy(*edge_between("src_label", "dst_label"))
             .agg(F.expr("sum(weight) AS weight"))
         )
         above = _cluster(coarse_edges, coarse_volumes, total_volume).toDF("label", "above")
-        merged = moved.join(above, "label").selectExpr("node", "volume", "above AS label")
+        merged = moved.join(_shuffled(above), "label")
+        merged = merged.selectExpr("node", "volume", "above AS label")
         moved = _move_nodes(ties, merged, total_volume)
     return moved.select("node", "label")
 
@@ -100,18 +100,18 @@ def _wishes(ties: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
     """
     labels = materialize(labels.select("node", "volume", "label"))
     options = (
-        ties.join(labels.selectExpr("node AS other", "label AS target"), "other")
+        ties.join(_shuffled(labels.selectExpr("node AS other", "label AS target")), "other")
         .select("node", "target", "weight")
         .union(labels.selectExpr("node", "label", "0L"))
         .groupBy("node", "target")
         .agg(F.expr("cast(sum(weight) AS decimal(17, 0)) AS weight"))
-        .join(labels, "node")
+        .join(_shuffled(labels), "node")
     )
     totals = labels.groupBy(F.col("label").alias("target")).agg(F.expr("sum(volume) AS total"))
     volume = "cast(volume AS decimal(17, 0))"
     worth = f"weight * {total_volume} - {volume} * (total - IF(target = label, volume, 0))"
     return (
-        attach(options, totals, "target")
+        options.join(_shuffled(materialize(totals)), "target")
         .withColumn("worth", F.expr(worth))
         .groupBy("node", "volume", "label")
         .agg(
@@ -123,6 +123,11 @@ def _wishes(ties: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
     )
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast join, which in a loop sends the graph through the driver every time."""
+    return rows.hint("merge")
+
+
 def _granted(wishes: DataFrame, together: bool) -> DataFrame:
     """The labels after a sweep, in which a community only gives or only takes nodes.
 
@@ -135,7 +140,7 @@ def _granted(wishes: DataFrame, together: bool) -> DataFrame:
     leads_both = "node = here.node AND node = there.node"
     may_move = "NOT here.takes AND there.takes" if together else leads_both
     return (
-        wishes.join(roles.toDF("label", "here"), "label", "left")
-        .join(roles.toDF("target", "there"), "target", "left")
+        wishes.join(_shuffled(roles.toDF("label", "here")), "label", "left")
+        .join(_shuffled(roles.toDF("target", "there")), "target", "left")
         .selectExpr("node", "volume", f"IF(gain > 0 AND {may_move}, target, label) AS label")
     )
