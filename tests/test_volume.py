@@ -73,3 +73,9 @@ def test_pairs_that_are_not_frequent_are_not_shuffled(spark, sets):
     with shuffled(spark) as totals:
         assert len(frequent_itemsets(baskets, 6).collect()) > N_KEYS / 2
     assert totals["rows"] < 5 * baskets.count()
+
+
+def test_most_similar_shuffles_no_row_per_pair(spark, sets):
+    with shuffled(spark) as totals:
+        assert len(similarity.most_similar(sets, 5, min_shared=2).collect()) > 4 * N_KEYS
+    assert totals["rows"] < 10 * sets.count()
