@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.copies import copy_groups, originals_only
+from footfall.operators.meetings import number_members
 from footfall.operators.overlap import KEY_PAIR, compare_sized, jaccard_pairs, suffixed
+from footfall.plans.grouping import numbered_groups
 from footfall.plans.joins import attach, tiled_join
 from footfall.plans.staging import materialize, side_by_side
 
@@ -61,9 +63,9 @@ def band_buckets(signed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     per_layout = ", ".join(each.buckets("signature") for each in layouts)
     buckets = signed.selectExpr(
         "key", "size", f"posexplode(array({per_layout})) AS (layout, buckets)"
-    ).selectExpr("key", "size", "layout", "explode(buckets) AS bucket")
-    shared = buckets.groupBy("bucket").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1")
-    return attach(buckets, shared, "bucket")
+    ).selectExpr("struct(key, size) AS entry", "layout", "explode(buckets) AS bucket")
+    shared = numbered_groups(buckets, ["layout", "bucket"], "entry", min_size=2)
+    return shared.selectExpr("entry.key", "entry.size", "layout", "bucket", "size AS n_sets")
 
 
 def band_loads(signed: DataFrame, layout: Layout) -> DataFrame:
@@ -161,7 +163,12 @@ def count_candidates(buckets: DataFrame) -> DataFrame:
 def recall_report(sets: DataFrame, threshold: float, layouts: Sequence[Layout]) -> DataFrame:
     """For each layout: the candidates it costs, and its recall beside what theory expects."""
     spark = sets.sparkSession
-    signed = materialize(signatures(sets, max(each.n_hashes for each in layouts)))
+    signed = signatures(sets, max(each.n_hashes for each in layouts))
+    signed = materialize(signed.withColumn("id", F.monotonically_increasing_id()))
+    # The report names no set and no member, so all further steps move numbers in their place.
+    numbered = number_members(sets).join(signed, "key")
+    sets = materialize(numbered.selectExpr("id AS key", "member"))
+    signed = signed.selectExpr("id AS key", "size", "signature")
     true_pairs, costs = side_by_side(
         spark,
         lambda: _weighted_similar_pairs(sets, threshold),

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from footfall.operators import similarity
 from footfall.operators.graph.tracking import snapshot_communities
 from footfall.operators.itemsets import frequent_itemsets
+from footfall.operators.minhash import DEFAULT_LAYOUT, band_buckets, signatures
 from footfall.operators.recommend.matrix import RatingMatrix
 from footfall.operators.recommend.user_based import UserNeighbourhood
 from footfall.plans.staging import materialize
@@ -79,3 +80,12 @@ def test_most_similar_shuffles_no_row_per_pair(spark, sets):
     with shuffled(spark) as totals:
         assert len(similarity.most_similar(sets, 5, min_shared=2).collect()) > 4 * N_KEYS
     assert totals["rows"] < 10 * sets.count()
+
+
+def test_band_buckets_are_shuffled_once_however_often_they_are_read(spark, sets, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    signed = materialize(signatures(sets, DEFAULT_LAYOUT.n_hashes))
+    with shuffled(spark) as totals:
+        buckets = band_buckets(signed, [DEFAULT_LAYOUT])
+        assert len({buckets.select(column).count() for column in buckets.columns}) == 1
+    assert totals["rows"] < 2 * N_KEYS * DEFAULT_LAYOUT.n_bands
