@@ -67,9 +67,12 @@ def refresh_itemsets(
     kept, parameters = Store(spark, store), {"threshold": threshold, "support": support}
     arrived = baskets_of(accepted(parse_rating_files(read_lines(spark, lines))))
     if "frequent" not in kept:
-        first = baskets_of(read_csv_records(spark, initial, schemas.PAIR)) if initial else None
+        first = arrived.limit(0)
+        if initial:
+            pairs = read_csv_records(spark, initial, schemas.PAIR)
+            first = pairs.select(*schemas.PAIR_KEY).dropna().toDF("basket", "item")
         with kept.commit(parameters=parameters) as commit:
-            start_itemsets(commit, arrived.limit(0) if first is None else first, threshold, support)
+            start_itemsets(commit, first, threshold, support)
     if kept.notes["parameters"] != parameters:
         raise ValueError(f"{store} was mined with other parameters: {kept.notes['parameters']}")
     with kept.commit() as commit:

@@ -2,30 +2,43 @@
 
 A row *enters* when it joins a large basket, or its basket becomes large. Supports never fall, and
 an itemset gains only if it lies within a basket that a row entered and holds that row's item. So
-only the items of those baskets are mined again, and only in the baskets that hold an entering item.
+only the frequent items of those baskets are mined again.
 
-The store has all ``baskets``, bucketed by basket, the rows of the large ones as ``counted``,
-bucketed by item, and the ``frequent`` itemsets ordered by size and then members.
+The store has all ``baskets`` as lists of ``items``, bucketed by basket. A basket has a row for each
+part and each addition, and goes by their least ``number``. The large ones are also kept by item, as
+``covers`` that list such numbers, so the ids in a large basket never move again. The ``frequent``
+itemsets are ordered by size and then members.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.operators.baskets import count_support, larger_than
+from footfall.operators.baskets import count_support, restricted_to
 from footfall.operators.itemsets import frequent_itemsets, in_report_order
-from footfall.plans.joins import attach
+from footfall.plans.grouping import Loads, group_parts, joined_parts
+from footfall.plans.joins import attach, shuffle_width
+from footfall.plans.ordering import with_position
 from footfall.plans.staging import materialize
 from footfall.sources.keyed import lookup
 from footfall.sources.store import Commit
 
-_ROW = ["basket", "item"]
+# A later basket's number is negative, with the store's version above this many bits.
+_SERIAL_BITS = 36
 
 
 def start_itemsets(commit: Commit, baskets: DataFrame, size: int, min_support: int) -> None:
-    """Store ``baskets``, and the frequent itemsets of those with more than ``size`` items."""
-    stored = commit.replace("baskets", baskets, ["basket"])
-    counted = commit.replace("counted", larger_than(stored, "basket", size), ["item"])
-    frequent = materialize(frequent_itemsets(counted, min_support))
-    commit.replace("frequent", in_report_order(frequent))
+    """Store ``baskets``, and the frequent itemsets of those with more than ``size`` items.
+
+    The rows of ``baskets`` may repeat.
+    """
+    parts = _store_lists(commit, "baskets", baskets, "basket", "item")
+    large = joined_parts(parts, ["basket"]).where(f"size > {size}")
+    counted = large.selectExpr("number AS basket", "explode(items) AS item")
+    covers = _store_lists(commit, "covers", counted, "item", "basket")
+    common = _rows(covers.where(f"is_split OR size >= {min_support}"))
+    commit.replace("frequent", in_report_order(materialize(frequent_itemsets(common, min_support))))
 
 
 def grow_itemsets(commit: Commit, arrived: DataFrame, size: int, min_support: int) -> DataFrame:
@@ -34,23 +47,21 @@ def grow_itemsets(commit: Commit, arrived: DataFrame, size: int, min_support: in
     Returns ``(items, support_before, support_after, change)`` of all that are frequent now. A set
     was ``added``, has ``grown`` or was ``kept`` as it is.
     """
-    arrived = materialize(arrived)
-    earlier = materialize(lookup(commit, "baskets", arrived))
-    new = commit.append("baskets", arrived.join(earlier, _ROW, "anti"))
-    earlier = _sharing("basket", earlier, new)
-    grown = materialize(larger_than(earlier.unionByName(new), "basket", size))
-    before = materialize(lookup(commit, "counted", grown))
-    entering = grown.join(larger_than(earlier, "basket", size), _ROW, "anti")
-    entered = commit.append("counted", entering)
-
-    after = before.unionByName(entered)
-    around = materialize(_sharing("basket", after, _sharing("item", after, entered)))
-    # Any other itemset has not changed, and its support among these baskets may be too low.
+    if "covers" not in commit:
+        # A store that still has a row for each item of a basket is laid out anew.
+        start_itemsets(commit, commit.read("baskets"), size, min_support)
+        commit.drop("counted")
+    before = commit.read("covers")
+    entering = _grow_baskets(commit, materialize(arrived), size)
+    entered = commit.append("covers", _lists(entering, ["item"], "basket"))
+
+    around = _around(commit.read("covers"), entered, min_support)
     mined = frequent_itemsets(around, min_support).selectExpr("*", "explode(items) AS item")
     recounted = materialize(_sharing("item", mined, entered).select("items", "support").distinct())
 
     known = commit.read("frequent").select("items", "support")
     added = materialize(recounted.join(known, "items", "anti").select("items"))
+    before = _rows(materialize(restricted_to(before, added)))
     changes = materialize(
         known.unionByName(count_support(added, before))
         .withColumnRenamed("support", "support_before")
@@ -65,6 +76,64 @@ def grow_itemsets(commit: Commit, arrived: DataFrame, size: int, min_support: in
     return changes.selectExpr("*", change)
 
 
+def _grow_baskets(commit: Commit, arrived: DataFrame, size: int) -> DataFrame:
+    """Store the unseen rows, and return those that enter, under the numbers of their baskets."""
+    few = F.expr(f"IF(size <= {size}, items, NULL) AS items")
+    parts = lookup(commit, "baskets", arrived, columns=["basket", "number", "size", few])
+    parts = materialize(parts)
+    figures = F.expr("min(number) AS number"), F.expr("sum(size) AS n_before")
+    heads = materialize(parts.groupBy("basket").agg(*figures))
+    unknown = arrived.select("basket").distinct().join(heads, "basket", "anti")
+    number = f"-{commit.store.version << _SERIAL_BITS}L - position"
+    heads = heads.union(with_position(unknown, ["basket"]).selectExpr("basket", number, "0L"))
+    arrived = materialize(arrived.join(heads, "basket"))
+
+    waiting = parts.drop("number").join(heads.where(f"n_before <= {size}"), "basket")
+    waiting = materialize(waiting.selectExpr("number", "explode(items) AS item"))
+    asked = _lists(arrived.where(f"n_before > {size}"), ["item"], "number")
+    asked = materialize(asked.select("item", "is_split", "numbers"))
+    covers = commit.read("covers", buckets=commit.buckets_of("covers", asked))
+    # Every part of a cover would meet every part of a split list, so such a cover is taken whole.
+    asked = asked.selectExpr("item", "IF(is_split, NULL, numbers) AS numbers").distinct()
+    counted = attach(covers, asked, "item").selectExpr(
+        "explode(coalesce(array_intersect(baskets, numbers), baskets)) AS number", "item"
+    )
+    new = materialize(arrived.join(waiting.union(counted), ["number", "item"], "anti"))
+    additions = _lists(new.withColumnRenamed("number", "own"), ["basket", "own"], "item")
+    commit.append("baskets", additions.withColumn("number", F.col("own")).drop("own"))
+
+    large = new.groupBy("number", "n_before").count().where(f"n_before + count > {size}")
+    entering = _sharing("number", waiting.union(new.select(waiting.columns)), large)
+    return materialize(entering.toDF("basket", "item"))
+
+
+def _around(covers: DataFrame, entered: DataFrame, min_support: int) -> DataFrame:
+    """The rows of the frequent items that are in a basket which a row has ``entered``."""
+    supports = covers.groupBy("item").agg(F.expr("sum(size) AS support"))
+    frequent = supports.where(f"support >= {min_support}")
+    keys = frequent.select("item", F.monotonically_increasing_id().alias("key"))
+    covers = materialize(attach(covers.select("item", "baskets"), keys, "item"))
+    held = covers.selectExpr("key", "explode(baskets) AS basket")
+    return _rows(materialize(_sharing("key", covers, _sharing("basket", held, _rows(entered)))))
+
+
+def _store_lists(commit: Commit, name: str, rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Start a table of lists, each of whose buckets is written by the task that gathers it."""
+    loads = Loads.of(rows, [key])
+    loads = replace(loads, n_tasks=max(loads.n_tasks, shuffle_width(commit.spark)))
+    lists = _lists(rows, [key], value, loads)
+    return commit.replace(name, lists, [key], loads.n_tasks, is_dealt=True)
+
+
+def _lists(rows: DataFrame, by: list[str], value: str, loads: Loads | None = None) -> DataFrame:
+    parts = group_parts(rows, by, value, loads or Loads.of(rows, by))
+    return parts.withColumnRenamed("values", f"{value}s")
+
+
+def _rows(covers: DataFrame) -> DataFrame:
+    return covers.selectExpr("explode(baskets) AS basket", "item")
+
+
 def _sharing(column: str, rows: DataFrame, others: DataFrame) -> DataFrame:
     """The ``rows`` whose value in ``column`` one of the ``others`` has too."""
     return attach(rows, others.select(column).distinct(), column, "semi")

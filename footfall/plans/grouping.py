@@ -1,11 +1,13 @@
 """Sizing and numbering groups with a single shuffle of their rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.plans.joins import attach
+from footfall.plans.joins import attach, shuffle_width
 from footfall.plans.staging import materialize
 
 # Groups are hashed to this many slots, whose rows are counted to find the hot groups.
@@ -13,36 +15,92 @@ SLOTS = 16_384
 # A slot is hot if it has more rows than this, and more than so many even shares of all rows.
 HOT_ROWS = 100_000
 HOT_SHARES = 8
+# A task sorts up to so many rows, which fit its memory, and fewer than the least are not worth one.
+TASK_ROWS = 2_000_000
+MIN_TASK_ROWS = 50_000
 
 
-def numbered_groups(rows: DataFrame, by: Sequence[str], value: str, min_size: int = 1) -> DataFrame:
+@dataclass(frozen=True)
+class Loads:
+    """What a count of a table's rows says about how to gather its groups."""
+
+    n_tasks: int
+    hot_slots: list[int]
+    n_parts: int
+    """Into how many parts the groups of hot slots are split."""
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str]) -> "Loads":
+        """Count the groups of ``rows``. The result serves for any subset of them too."""
+        loads = dict(rows.groupBy(_slot(by)).count().collect())
+        n_rows = sum(loads.values())
+        limit = max(HOT_ROWS, HOT_SHARES * n_rows / SLOTS)
+        n_busy = min(shuffle_width(rows.sparkSession), n_rows // MIN_TASK_ROWS + 1)
+        return cls(
+            max(n_busy, ceil(n_rows / TASK_ROWS)),
+            [number for number, load in loads.items() if load > limit],
+            ceil(max(loads.values(), default=1) / HOT_ROWS),
+        )
+
+
+def numbered_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    min_size: int = 1,
+    loads: Loads | None = None,
+    read_once: bool = False,
+) -> DataFrame:
     """``(*by, number, size, value)``, materialized: the distinct values of each large enough group.
 
     ``size`` counts a group's values, and ``number`` is a compact name that no other group has. The
-    columns must not be null. A group is gathered in one task unless it may be hot; then its rows
-    stay spread out and are joined to their count.
+    columns must not be null. A group is gathered in one task unless it may be hot.
+
+    :param loads: those of the groups, if known; ``rows`` are then computed only once.
+    :param read_once: do not write the result, unless hot groups make that necessary.
     """
-    rows = rows.select(*by, value)
-    slot = F.pmod(F.xxhash64(*by), F.lit(SLOTS))
-    loads = dict(rows.groupBy(slot).count().collect())
-    limit = max(HOT_ROWS, HOT_SHARES * sum(loads.values()) / SLOTS)
-    hot_slots = [number for number, load in loads.items() if load > limit]
+    loads = loads or Loads.of(rows, by)
+    groups = group_parts(rows, by, value, loads, min_size)
+    if loads.hot_slots:
+        groups = joined_parts(materialize(groups), by).where(f"size >= {min_size}")
+    elif not read_once:
+        groups = materialize(groups)
+    return groups.select(*by, "number", "size", F.explode("values").alias(value))
+
 
-    def numbered(groups: DataFrame, parity: int) -> DataFrame:
-        large = groups.where(f"size >= {min_size}")
-        return large.withColumn("number", 2 * F.monotonically_increasing_id() + parity)
+def group_parts(
+    rows: DataFrame, by: Sequence[str], value: str, loads: Loads, min_size: int = 1
+) -> DataFrame:
+    """``(*by, is_split, number, size, values)`` of each large enough group, or part of a hot one.
 
+    A whole group lies in partition ``pmod(xxhash64(*by), loads.n_tasks)``. Numbers follow from the
+    rows alone, so a partition that is computed again gets the same ones.
+    """
+    part = F.when(_slot(by).isin(loads.hot_slots), F.pmod(F.hash(value), loads.n_parts))
+    home = F.pmod(F.xxhash64(*by), loads.n_tasks)
+    task = ((home + F.zeroifnull("_part")) % loads.n_tasks).cast("int")
+    number = f"monotonically_increasing_id() % {1 << 33} * {loads.n_tasks} + _task AS number"
     # Shuffling first spares each task the sorting of its input, which would combine few rows.
-    gathered = (
-        rows.where(~slot.isin(hot_slots))
-        .repartition(*by)
-        .groupBy(*by)
-        .agg(F.collect_set(value).alias(value))
-        .withColumn("size", F.size(value).cast("bigint"))
+    return (
+        rows.select(*by, value, part.alias("_part"))
+        .withColumn("_task", task)
+        .repartitionById(loads.n_tasks, F.col("_task"))
+        .groupBy(*by, "_part", "_task")
+        .agg(F.collect_set(value).alias("values"))
+        .withColumn("is_split", F.isnotnull("_part"))
+        .where(f"is_split OR size(values) >= {min_size}")
+        .sortWithinPartitions(*by, "_part")
+        .selectExpr(*by, "is_split", number, "bigint(size(values)) AS size", "values")
     )
-    groups = numbered(gathered, 0).withColumn(value, F.explode(value))
-    if hot_slots:
-        hot = rows.where(slot.isin(hot_slots)).distinct()
-        sizes = hot.groupBy(*by).agg(F.expr("count(*) AS size"))
-        groups = groups.unionByName(attach(hot, numbered(sizes, 1), list(by)))
-    return materialize(groups.select(*by, "number", "size", value))
+
+
+def joined_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Written :func:`group_parts`, each with the ``number`` and ``size`` of its whole group."""
+    split = parts.where("is_split")
+    wholes = split.groupBy(*by).agg(F.expr("min(number) AS number"), F.expr("sum(size) AS size"))
+    split = materialize(attach(split.drop("number", "size"), wholes, list(by)))
+    return parts.where("NOT is_split").unionByName(split)
+
+
+def _slot(by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*by), F.lit(SLOTS))

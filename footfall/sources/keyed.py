@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from footfall.plans.staging import materialize
@@ -10,18 +10,23 @@ from footfall.sources.store import Commit, Tables
 
 
 def lookup(
-    tables: Tables, name: str, keys: DataFrame, schema: StructType | str | None = None
+    tables: Tables,
+    name: str,
+    keys: DataFrame,
+    schema: StructType | str | None = None,
+    columns: Sequence[str | Column] = ("*",),
 ) -> DataFrame:
     """The rows of a table that match one of ``keys`` in the columns that it is bucketed by.
 
-    With a ``schema``, a table not yet written has none.
+    With a ``schema``, a table not yet written has none. ``columns``, which must include those of
+    the keys, are selected before any row moves.
     """
     if name not in tables:
-        return tables.read(name, schema)
-    columns = tables.bucket_columns(name)
-    keys = materialize(keys.select(columns).distinct())
-    rows = tables.read(name, buckets=tables.buckets_of(name, keys))
-    return rows.join(keys, columns, "semi").select(rows.columns)
+        return tables.read(name, schema).select(*columns)
+    on = tables.bucket_columns(name)
+    keys = materialize(keys.select(on).distinct())
+    rows = tables.read(name, buckets=tables.buckets_of(name, keys)).select(*columns)
+    return rows.join(keys, on, "semi").select(rows.columns)
 
 
 def upsert(

@@ -132,16 +132,24 @@ class Commit(Tables):
         self.store = store
 
     def replace(
-        self, name: str, rows: DataFrame, bucket_by: Sequence[str] = (), n_buckets: int = 0
+        self,
+        name: str,
+        rows: DataFrame,
+        bucket_by: Sequence[str] = (),
+        n_buckets: int = 0,
+        is_dealt: bool = False,
     ) -> DataFrame:
-        """Make ``rows`` the whole table. By default it gets a bucket per shuffle partition."""
+        """Make ``rows`` the whole table. By default it gets a bucket per shuffle partition.
+
+        :param is_dealt: the rows mostly lie together by bucket already, and need no shuffle.
+        """
         self._tables[name] = {
             "home": name,
             "schema": rows.schema.jsonValue(),
             "bucket_by": list(bucket_by),
             "n_buckets": n_buckets or shuffle_width(self.spark),
         }
-        return self._write(name, rows, kept=[])
+        return self._write(name, rows, kept=[], is_dealt=is_dealt)
 
     def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to a table, or start it with them."""
@@ -163,14 +171,20 @@ class Commit(Tables):
         """Let a table take the place of another, without moving its files."""
         self._tables[new_name] = self._tables.pop(name)
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, kept: list[str], is_dealt: bool = False
+    ) -> DataFrame:
         table = self._tables[name]
         version = f"version={self.store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         path, written = f"{self._home(name)}/{version}", [version]
         if table["bucket_by"]:
-            # Rebalancing gives a small bucket one file, and splits that of a hot key.
-            dealt = rows.withColumn("bucket", _bucket(table)).hint("rebalance", "bucket")
-            dealt.write.partitionBy("bucket").parquet(path)
+            dealt = rows.withColumn("bucket", _bucket(table))
+            if not is_dealt:
+                # Rebalancing gives a small bucket one file, and splits that of a hot key.
+                dealt = dealt.hint("rebalance", "bucket")
+            # Runs of equal keys compress well, in the files and in the shuffles of their readers.
+            dealt = dealt.sortWithinPartitions("bucket", *table["bucket_by"])
+            dealt.write.option("compression", "zstd").partitionBy("bucket").parquet(path)
             buckets = SharedPath(self.spark, f"{path}/bucket=*").matching_names()
             written = [f"{version}/{bucket}" for bucket in buckets]
         else:

@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 
 from footfall.operators import similarity
 from footfall.operators.graph.tracking import snapshot_communities
+from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
 from footfall.operators.itemsets import frequent_itemsets
 from footfall.operators.minhash import DEFAULT_LAYOUT, band_buckets, signatures
 from footfall.operators.recommend.matrix import RatingMatrix
 from footfall.operators.recommend.user_based import UserNeighbourhood
+from footfall.plans import grouping
 from footfall.plans.staging import materialize
+from footfall.sources.store import Store
+from tests.support import assert_rows
 
 N_KEYS, N_MEMBERS = 2000, 200
 
@@ -89,3 +93,31 @@ def test_band_buckets_are_shuffled_once_however_often_they_are_read(spark, sets,
         buckets = band_buckets(signed, [DEFAULT_LAYOUT])
         assert len({buckets.select(column).count() for column in buckets.columns}) == 1
     assert totals["rows"] < 2 * N_KEYS * DEFAULT_LAYOUT.n_bands
+
+
+def test_a_refresh_leaves_the_rows_of_large_baskets_in_place(spark, sets, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    baskets, store = sets.selectExpr("member AS basket", "key AS item"), Store(spark, str(tmp_path))
+    arrived = materialize(baskets.selectExpr("basket", "'new' AS item").distinct())
+    with store.commit() as commit:
+        start_itemsets(commit, baskets, 50, 30)
+    with shuffled(spark) as totals, store.commit() as commit:
+        assert_rows(grow_itemsets(commit, arrived, 50, 30), [(["new"], 0, N_MEMBERS, "added")])
+    assert totals["rows"] < 2 * sets.count()
+
+
+@pytest.mark.parametrize("has_lists", [True, False])
+def test_a_refresh_joins_split_baskets_and_covers(spark, table, monkeypatch, tmp_path, has_lists):
+    monkeypatch.setattr(grouping, "HOT_ROWS", 2)
+    store, schema = Store(spark, str(tmp_path)), "basket string, item string"
+    first = table(map(tuple, "1a 1b 1c 1d 1e 2a 2b 2f 3a 3b 4a 4g 4h".split()), schema)
+    arrived = table(map(tuple, "1a 2a 4a 5a 2c 3c".split()), schema)
+    with store.commit() as commit:
+        if has_lists:
+            start_itemsets(commit, first, 2, 3)
+        else:
+            commit.replace("baskets", first, ["basket"])
+    before = {"b": 2, "c": 1, "ab": 2, "ac": 1, "bc": 1, "abc": 1}
+    added = [(list(items), support, 3, "added") for items, support in before.items()]
+    with store.commit() as commit:
+        assert_rows(grow_itemsets(commit, arrived, 2, 3), [(["a"], 3, 4, "grown"), *added])
