@@ -13,7 +13,7 @@ from footfall.operators.graph.tracking import snapshot_communities
 from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
 from footfall.operators.itemsets import frequent_itemsets
 from footfall.operators.minhash import DEFAULT_LAYOUT, band_buckets, signatures
-from footfall.operators.recommend.matrix import RatingMatrix
+from footfall.operators.recommend.matrix import RatingMatrix, ordered_ratings
 from footfall.operators.recommend.user_based import UserNeighbourhood
 from footfall.plans import grouping
 from footfall.plans.staging import materialize
@@ -121,3 +121,13 @@ def test_a_refresh_joins_split_baskets_and_covers(spark, table, monkeypatch, tmp
     added = [(list(items), support, 3, "added") for items, support in before.items()]
     with store.commit() as commit:
         assert_rows(grow_itemsets(commit, arrived, 2, 3), [(["a"], 3, 4, "grown"), *added])
+
+
+def test_sums_by_user_of_ordered_ratings_combine_before_they_move(spark, sets, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rated = sets.selectExpr("key user_id", "member business_id", "explode(array(2D, 4D, 9D)) stars")
+    ordered = materialize(ordered_ratings(rated))
+    assert_rows(ordered, rated.where("stars = 4"))
+    with shuffled(spark) as totals:
+        assert len(ordered.groupBy("user_id").count().collect()) == N_KEYS
+    assert totals["rows"] < 1.1 * N_KEYS
