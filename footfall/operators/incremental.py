@@ -13,12 +13,14 @@ from footfall.plans.joins import attach
 from footfall.plans.ordering import with_group_position
 from footfall.plans.staging import materialize, side_by_side
 from footfall.sources.keyed import lookup, upsert
-from footfall.sources.store import Commit
+from footfall.sources.store import Commit, Store
 
 MEMBERS = "key string, member string"
 SIMILAR_PAIRS = "key_1 string, key_2 string, similarity double"
 EDGES = "key_1 string, key_2 string"
 _POPULARITY = "member string, n_sets bigint"
+# If the touched sets hold this share of all rows, finding their partners costs more than it saves.
+BROAD_SHARE = 0.25
 
 
 def refresh_similar_pairs(commit: Commit, arrived: DataFrame, threshold: float) -> None:
@@ -100,6 +102,8 @@ def _grow_sets(
         return new, None
 
     touched = materialize(new.select("key").distinct())
+    if _is_broad(store, touched, earlier):
+        return commit.read("members"), touched
     earlier = earlier.join(touched, "key", "semi")
     grown = earlier.unionByName(new)
     ranked = with_group_position(
@@ -109,3 +113,10 @@ def _grow_sets(
     rarer = attach(ranked, sizes, "key", "left").where(f"position >= coalesce({min_shared}, 0)")
     keys = lookup(store, "holders", rarer).select("key").union(touched)
     return materialize(lookup(store, "members", keys).unionByName(new)), touched
+
+
+def _is_broad(store: Store, touched: DataFrame, earlier: DataFrame) -> bool:
+    """Whether a batch grows sets in every bucket, and had to read much of the table anyway."""
+    if len(store.buckets_of("members", touched)) < store.n_buckets("members"):
+        return False
+    return earlier.count() >= BROAD_SHARE * store.read("members").count()

@@ -28,6 +28,8 @@ CHUNK_MEMBERS = 4096
 _SERIAL_BITS = 54
 # Members of equal popularity are dealt to this many tiers, which keeps a set's prefix short.
 _SUBTIERS = 16
+# A set's parity map has this many words of 64 bits.
+_PARITY_WORDS = 4
 # Keeps a product such as 0.1 * 30 from being rounded up past the whole number that it stands for.
 _SLACK = 1e-9
 
@@ -128,15 +130,25 @@ def jaccard_pairs(sets: DataFrame, threshold: float, touched: DataFrame | None =
     many members at or above it in popularity, and only such members are joined on. They are found
     from a short histogram per set, so no set is ever sorted in one place.
 
+    Each member also flips one bit of its sets' parity maps. Two sets differ in at least as many
+    members as their maps do in bits, which rules most matches out before they are shuffled (bitmap
+    filter; Sandes et al. 2020).
+
     :param touched: distinct keys; only pairs with at least one of them are searched for.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and at most at 1")
     tier = F.expr(f"shiftright(code, {_SERIAL_BITS}) * {_SUBTIERS} + code % {_SUBTIERS}")
-    rows = sets.join(_shared_members(sets, touched), "member", "left").withColumn("tier", tier)
-    heads = _number_sets(_last_tiers(rows, threshold), touched)
-    rows = materialize(rows.where("code IS NOT NULL").join(heads, "key").drop("key", "member"))
-    columns = ("code", "n_sets", "id", "is_touched", "size")
+    coded = sets.join(_shared_members(sets, touched), "member", "left").drop("member")
+    rows = materialize(coded.hint("rebalance", "key").sortWithinPartitions("key"))
+    rows = rows.withColumn("tier", tier)
+    parities = _parities(rows)
+    heads = _number_sets(_last_tiers(rows, threshold).join(parities, "key"), touched)
+    rows = materialize(rows.where("code IS NOT NULL").join(heads, "key").drop("key"))
+    words = parities.columns[1:]
+    columns = ("code", "n_sets", "id", "is_touched", "size", *words)
+    n_differing = " + ".join(f"bit_count({word}_x ^ {word}_y)" for word in words)
+    may_differ = (1 - threshold) / (1 + threshold) + _SLACK
     candidates = (
         _match_members(
             rows.where("tier <= as_smaller").select(*columns),
@@ -144,6 +156,7 @@ def jaccard_pairs(sets: DataFrame, threshold: float, touched: DataFrame | None =
         )
         .where("size_x < size_y OR (size_x = size_y AND id_x < id_y)")
         .where(f"size_x >= {threshold - _SLACK}D * size_y")
+        .where(f"{n_differing} <= {may_differ}D * (size_x + size_y)")
         .selectExpr("id_x AS key_1", "id_y AS key_2", "size_x AS size_1", "size_y AS size_2")
         .distinct()
     )
@@ -204,11 +217,14 @@ def compare_sized(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _shared_members(sets: DataFrame, touched: DataFrame | None) -> DataFrame:
     """``(member, n_sets, code)`` of members that can link two sets. Codes grow with popularity."""
-    if touched is not None:
-        reachable = sets.join(touched, "key", "semi").select("member").distinct()
-        sets = sets.join(materialize(reachable), "member", "semi")
     code = f"shiftleft(floor(8 * log2(n_sets)), {_SERIAL_BITS}) + monotonically_increasing_id()"
-    counts = sets.groupBy("member").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1")
+    counts = (
+        _flagged(sets, touched)
+        .groupBy("member")
+        .agg(F.expr("count(*) AS n_sets"), F.expr("any(is_touched) AS is_reachable"))
+        .where("n_sets > 1 AND is_reachable")
+        .drop("is_reachable")
+    )
     return materialize(counts.withColumn("code", F.expr(code)))
 
 
@@ -266,12 +282,24 @@ def _ordered_keys() -> list[Column]:
 
 def _number_sets(heads: DataFrame, touched: DataFrame | None) -> DataFrame:
     """Add a compact ``id`` and the flag ``is_touched`` to a table with one row per set."""
+    return materialize(_flagged(heads, touched).withColumn("id", F.monotonically_increasing_id()))
+
+
+def _flagged(rows: DataFrame, touched: DataFrame | None) -> DataFrame:
     if touched is None:
-        flagged = heads.withColumn("is_touched", F.lit(True))
-    else:
-        marks = touched.selectExpr("key", "true AS is_touched")
-        flagged = heads.join(marks, "key", "left").fillna(False, ["is_touched"])
-    return materialize(flagged.withColumn("id", F.monotonically_increasing_id()))
+        return rows.withColumn("is_touched", F.lit(True))
+    marks = touched.selectExpr("key", "true AS is_touched")
+    return rows.join(marks, "key", "left").fillna(False, ["is_touched"])
+
+
+def _parities(rows: DataFrame) -> DataFrame:
+    """``key`` and the words of each set's parity map."""
+    bit = f"pmod(hash(code), {64 * _PARITY_WORDS})"
+    words = (
+        F.expr(f"bit_xor(IF({bit} DIV 64 = {n}, shiftleft(1L, {bit} % 64), 0)) AS parity_{n}")
+        for n in range(_PARITY_WORDS)
+    )
+    return rows.where("code IS NOT NULL").groupBy("key").agg(*words)
 
 
 def _match_members(probes: DataFrame, targets: DataFrame) -> DataFrame:

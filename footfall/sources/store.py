@@ -41,6 +41,10 @@ class Tables:
         """The columns whose hash is a row's bucket; none if the table is not partitioned."""
         return self._table(name)["bucket_by"]
 
+    def n_buckets(self, name: str) -> int:
+        """The number of buckets that a partitioned table has, empty ones included."""
+        return self._table(name)["n_buckets"]
+
     def buckets_of(self, name: str, keys: DataFrame) -> set[int]:
         """The buckets of a table that ``keys`` fall into."""
         return {row[0] for row in keys.select(_bucket(self._table(name))).distinct().collect()}

@@ -13,6 +13,7 @@ from footfall.operators.graph.tracking import snapshot_communities
 from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
 from footfall.operators.itemsets import frequent_itemsets
 from footfall.operators.minhash import DEFAULT_LAYOUT, band_buckets, signatures
+from footfall.operators.overlap import jaccard_pairs
 from footfall.operators.recommend.matrix import RatingMatrix, ordered_ratings
 from footfall.operators.recommend.user_based import UserNeighbourhood
 from footfall.plans import grouping
@@ -131,3 +132,9 @@ def test_sums_by_user_of_ordered_ratings_combine_before_they_move(spark, sets, s
     with shuffled(spark) as totals:
         assert len(ordered.groupBy("user_id").count().collect()) == N_KEYS
     assert totals["rows"] < 1.1 * N_KEYS
+
+
+def test_sets_that_differ_much_are_not_shuffled_as_candidates(spark, sets):
+    with shuffled(spark) as totals:
+        assert len(jaccard_pairs(sets, 0.5).collect()) < N_KEYS
+    assert totals["rows"] < 6 * sets.count()
