@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.baskets import count_baskets, count_support, larger_than
 from footfall.operators.overlap import overlap_pairs, suffixed
-from footfall.plans.grouping import numbered_groups
+from footfall.plans.grouping import Loads, numbered_groups
 from footfall.plans.joins import attach, spread
 from footfall.plans.ordering import with_position
 from footfall.plans.staging import materialize, union_all
@@ -27,15 +27,18 @@ FINISH_ROWS = 300_000
 FINISH_LENGTH = 16
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: int, scope: Sequence[str] = ()) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, min_support: int, scope: Sequence[str] = (), loads: Loads | None = None
+) -> DataFrame:
     """Every itemset, of any size, that at least ``min_support`` baskets contain.
 
     :param scope: columns that divide the baskets into collections to be mined apart, in one run.
         A basket must lie in one collection only.
+    :param loads: those of ``item`` and ``scope``, if known; ``baskets`` are then read only once.
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
-    frequent = numbered_groups(baskets, [*scope, "item"], "basket", min_support)
+    frequent = numbered_groups(baskets, ["item", *scope], "basket", min_support, loads)
     singles = frequent.selectExpr(*scope, "item", "size AS support", "number AS key")
     singles = materialize(singles.distinct())
     # Each frequent item's set of baskets. An item has another key in each collection.
@@ -107,10 +110,12 @@ def closed_itemsets(frequent: DataFrame) -> DataFrame:
     )
 
 
-def support_sweep(baskets: DataFrame, supports: Sequence[int]) -> DataFrame:
+def support_sweep(
+    baskets: DataFrame, supports: Sequence[int], loads: Loads | None = None
+) -> DataFrame:
     """For each support and size: the number of frequent itemsets and of the items in them."""
     return (
-        frequent_itemsets(baskets, min(supports))
+        frequent_itemsets(baskets, min(supports), loads=loads)
         .withColumn("min_support", F.explode(F.lit(list(supports))))
         .where("support >= min_support")
         .selectExpr("*", "size(items) AS size", "posexplode(items) AS (place, item)")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall.operators import similarity
+from footfall.operators.baskets import large_baskets
 from footfall.operators.graph.tracking import snapshot_communities
 from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
 from footfall.operators.itemsets import frequent_itemsets
@@ -138,3 +139,12 @@ def test_sets_that_differ_much_are_not_shuffled_as_candidates(spark, sets):
     with shuffled(spark) as totals:
         assert len(jaccard_pairs(sets, 0.5).collect()) < N_KEYS
     assert totals["rows"] < 6 * sets.count()
+
+
+def test_numbered_baskets_are_not_written_and_keep_their_numbers(sets, monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_ROWS", 5000)
+    pairs = sets.toDF("business_id", "user_id")
+    large = large_baskets(pairs, 50, numbered=True)
+    assert set(large.inputFiles()) == set(pairs.inputFiles())
+    assert large.select("basket").distinct().count() == N_MEMBERS
+    assert_rows(large, large_baskets(pairs.repartition(3), 50, numbered=True))
