@@ -164,6 +164,16 @@ def _first_tails(pairs: DataFrame, covers: DataFrame) -> DataFrame:
 
     An item with just one such partner starts no larger set, so its baskets are not looked at.
     """
+    partners = (
+        larger_than(pairs, "rarer", 1)
+        .selectExpr("stack(2, rarer, other, other, NULL) AS (key, other)")
+        .groupBy("key")
+        .agg(F.expr("collect_list(other) AS others"))
+    )
+    rows, loads = attach(covers, partners, "key"), Loads.of(covers, ["member"])
+    if not loads.hot_slots:
+        # With each basket in one task, partners are looked up without a shuffle of their own.
+        rows = rows.repartition(loads.n_tasks, "member")
     tails = (
         larger_than(pairs, "rarer", 1)
         .join(covers.withColumnRenamed("key", "rarer"), "rarer")

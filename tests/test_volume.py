@@ -12,7 +12,7 @@ from footfall.operators import similarity
 from footfall.operators.baskets import large_baskets
 from footfall.operators.graph.tracking import snapshot_communities
 from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
-from footfall.operators.itemsets import frequent_itemsets
+from footfall.operators.itemsets import frequent_itemsets, support_sweep
 from footfall.operators.minhash import DEFAULT_LAYOUT, band_buckets, signatures
 from footfall.operators.overlap import jaccard_pairs
 from footfall.operators.recommend.matrix import RatingMatrix, ordered_ratings
@@ -148,3 +148,11 @@ def test_numbered_baskets_are_not_written_and_keep_their_numbers(sets, monkeypat
     assert set(large.inputFiles()) == set(pairs.inputFiles())
     assert large.select("basket").distinct().count() == N_MEMBERS
     assert_rows(large, large_baskets(pairs.repartition(3), 50, numbered=True))
+
+
+def test_a_sweep_shuffles_no_row_per_frequent_pair_and_basket(spark):
+    cells = spark.range(1000 * 30).where("pmod(hash(id), 4) = 0")
+    baskets = materialize(cells.selectExpr("id DIV 30 AS basket", "id % 30 AS item"))
+    with shuffled(spark) as totals:
+        assert_rows(support_sweep(baskets, [35]).select("size", "n_items"), [(1, 30), (2, 30)])
+    assert totals["bytes"] < 60 * baskets.count()
