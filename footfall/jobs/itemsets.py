@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.baskets import as_lists, baskets_of, large_baskets, large_state_baskets
+from footfall.operators.baskets import (
+    as_lists,
+    baskets_of,
+    large_baskets,
+    large_state_baskets,
+    numbered_listings,
+)
 from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
-from footfall.operators.itemsets import frequent_itemsets, in_report_order, son_candidates
+from footfall.operators.itemsets import frequent_itemsets, in_report_order, named, son_candidates
 from footfall.plans.staging import materialize
 from footfall.sources import schemas
 from footfall.sources.deliveries import accepted, parse_rating_files
@@ -45,12 +51,10 @@ def mine_each_state(
     spark: SparkSession, threshold: int, support: int, pairs: str, businesses: str, output: str
 ) -> DataFrame:
     """Mine the large baskets of all states in one run and write one folder per state."""
-    baskets = large_state_baskets(
-        read_csv_records(spark, pairs, schemas.PAIR),
-        read_json_records(spark, businesses, schemas.BUSINESS),
-        threshold,
-    )
-    frequent = materialize(frequent_itemsets(baskets, support, scope=["state"]))
+    listings = numbered_listings(read_json_records(spark, businesses, schemas.BUSINESS))
+    baskets = large_state_baskets(read_csv_records(spark, pairs, schemas.PAIR), listings, threshold)
+    frequent = frequent_itemsets(baskets, support, scope=["state"])
+    frequent = materialize(named(frequent, listings, ["state"]))
     write_json(in_report_order(frequent, ["state"]), output, partition_by=["state"])
     return frequent
 

@@ -63,15 +63,22 @@ def pairs_by_state(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
     return located.select("state", *PAIR_KEY)
 
 
-def large_state_baskets(pairs: DataFrame, businesses: DataFrame, size: int) -> DataFrame:
+def numbered_listings(businesses: DataFrame) -> DataFrame:
+    """``(item, state, key)``, materialized: a number for each business in each state it names."""
+    listings = _states(businesses).distinct().withColumnRenamed("business_id", "item")
+    return materialize(listings.withColumn("key", F.monotonically_increasing_id()))
+
+
+def large_state_baskets(pairs: DataFrame, listings: DataFrame, size: int) -> DataFrame:
     """``(state, basket, item)``: numbered :func:`large_baskets`, with one per user and state.
 
-    Only a basket that is large as a whole can have a large part in some state.
+    The items are the keys of the :func:`numbered_listings`. Only a basket that is large as a whole
+    can have a large part in some state.
     """
-    states = _states(businesses).withColumnRenamed("business_id", "item")
-    located = large_baskets(pairs, size, numbered=True).join(states, "item")
-    groups = numbered_groups(located, ["state", "basket"], "item", size + 1)
-    return groups.selectExpr("state", "number AS basket", "item")
+    located = large_baskets(pairs, size, numbered=True).join(listings, "item")
+    located = materialize(located.select("state", "basket", "key"))
+    groups = numbered_groups(located, ["basket", "state"], "key", size + 1)
+    return groups.selectExpr("state", "number AS basket", "key AS item")
 
 
 def category_baskets(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -50,15 +50,19 @@ def frequent_itemsets(
         level, tails = _next_level(tails, min_support)
         found.append(level)
     found.append(_remaining_levels(tails, min_support))
-    named = (
-        union_all(found)
-        .selectExpr("items AS keys", "support", "explode(items) AS key")
-        .join(singles.drop("support"), "key")
+    alone = singles.selectExpr(*scope, "array(item) AS items", "support")
+    return alone.unionByName(named(union_all(found), singles.drop("support"), scope))
+
+
+def named(itemsets: DataFrame, names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Itemsets of keys as itemsets of what they stand for in ``names``, ``(key, item, *scope)``."""
+    return (
+        itemsets.selectExpr("items AS keys", "support", "explode(items) AS key")
+        .join(names, "key")
         .groupBy(*scope, "keys", "support")
         .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        .select(*scope, "items", "support")
     )
-    alone = singles.selectExpr(*scope, "array(item) AS items", "support")
-    return alone.unionByName(named.drop("keys"))
 
 
 def frequent_by_share(baskets: DataFrame, min_share: Fraction) -> DataFrame:
@@ -175,10 +179,9 @@ def _first_tails(pairs: DataFrame, covers: DataFrame) -> DataFrame:
         # With each basket in one task, partners are looked up without a shuffle of their own.
         rows = rows.repartition(loads.n_tasks, "member")
     tails = (
-        larger_than(pairs, "rarer", 1)
-        .join(covers.withColumnRenamed("key", "rarer"), "rarer")
-        .selectExpr("rarer", "member", "other AS key")
-        .join(covers, ["key", "member"], "semi")
+        rows.selectExpr("member", "key AS rarer", "explode(array_append(others, key)) AS key")
+        .withColumn("is_held", F.expr("any(key = rarer) OVER (PARTITION BY member, key)"))
+        .where("is_held AND key != rarer")
         .groupBy("rarer", "member")
         .agg(F.expr("sort_array(collect_list(key)) AS tail"))
     )

@@ -8,6 +8,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
+from footfall.jobs.itemsets import mine_each_state
 from footfall.operators import similarity
 from footfall.operators.baskets import large_baskets
 from footfall.operators.graph.tracking import snapshot_communities
@@ -156,3 +157,16 @@ def test_a_sweep_shuffles_no_row_per_frequent_pair_and_basket(spark):
     with shuffled(spark) as totals:
         assert_rows(support_sweep(baskets, [35]).select("size", "n_items"), [(1, 30), (2, 30)])
     assert totals["bytes"] < 60 * baskets.count()
+
+
+def test_states_are_mined_without_moving_long_ids_again(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    visits, listings = (str(tmp_path / f"{name}.parquet") for name in ("visits", "listings"))
+    business = "sha2(string(id % 2000), 512) AS business_id"
+    spark.range(40_000).selectExpr("string(id DIV 100) AS user_id", business).write.parquet(visits)
+    # Every business is listed three times, in two states.
+    state = "IF(id < 4000, 'AA', 'bb') AS state"
+    spark.range(6000).selectExpr(business, state).write.parquet(listings)
+    with shuffled(spark) as totals:
+        assert mine_each_state(spark, 70, 21, visits, listings, str(tmp_path / "out")).isEmpty()
+    assert totals["bytes"] < 3 * 128 * 40_000
