@@ -170,3 +170,17 @@ def test_states_are_mined_without_moving_long_ids_again(spark, settings, tmp_pat
     with shuffled(spark) as totals:
         assert mine_each_state(spark, 70, 21, visits, listings, str(tmp_path / "out")).isEmpty()
     assert totals["bytes"] < 3 * 128 * 40_000
+
+
+def neighbourhood_of(sets, method):
+    rated = sets.selectExpr("key user_id", "member business_id", "1D + pmod(hash(*), 5) AS stars")
+    unrated = "md5(string(pmod(hash(user_id), 100))) AS business_id"
+    asked = materialize(rated.selectExpr("user_id", unrated).distinct())
+    return method(RatingMatrix.of(rated), asked)
+
+
+def test_like_minded_raters_are_ranked_without_a_shuffle(spark, sets):
+    neighbourhood = neighbourhood_of(sets, UserNeighbourhood)
+    with shuffled(spark) as totals:
+        assert neighbourhood.like_minded().groupBy("position").count().count() == 30
+    assert totals["rows"] < 4 * N_KEYS
