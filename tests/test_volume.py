@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall.jobs.itemsets import mine_each_state
-from footfall.operators import similarity
+from footfall.operators import meetings, similarity
 from footfall.operators.baskets import large_baskets
 from footfall.operators.graph.tracking import snapshot_communities
 from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
@@ -184,3 +184,16 @@ def test_like_minded_raters_are_ranked_without_a_shuffle(spark, sets):
     with shuffled(spark) as totals:
         assert neighbourhood.like_minded().groupBy("position").count().count() == 30
     assert totals["rows"] < 4 * N_KEYS
+
+
+def test_the_lists_of_nearest_sets_are_sent_in_narrow_numbers(spark, sets, monkeypatch):
+    monkeypatch.setattr(meetings, "BLOCK_MEETINGS", 20_000)
+    with shuffled(spark) as totals:
+        assert len(similarity.most_similar(sets, 5, min_shared=2).collect()) > 4 * N_KEYS
+    assert totals["bytes"] < 195 * sets.count()
+
+
+def test_sizes_that_just_fit_a_narrow_number_add_up(table):
+    rows = [(key, n + shift) for key, shift in (("a", 0), ("b", 27)) for n in range(127)]
+    nearest = similarity.most_similar(table(rows, "key string, member int"), 1, min_shared=2)
+    assert_rows(nearest, [("a", 1, "b", 100, 100 / 154), ("b", 1, "a", 100, 100 / 154)])
