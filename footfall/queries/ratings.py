@@ -9,7 +9,7 @@ from footfall.operators.overlap import name_pair
 from footfall.operators.recommend import evaluation, item_based, ranking
 from footfall.operators.recommend.factors import FactorModel, FactorSettings, compare_settings
 from footfall.operators.recommend.item_based import ItemNeighbourhood
-from footfall.operators.recommend.matrix import RatingMatrix, clean_ratings
+from footfall.operators.recommend.matrix import RatingMatrix, clean_ratings, ordered_ratings
 from footfall.operators.recommend.retrieval import recommend_in_home_city
 from footfall.operators.recommend.user_based import UserNeighbourhood, user_weights
 from footfall.operators.similarity import SIMILAR
@@ -191,4 +191,4 @@ def _validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, folder: str) -> RatingMatrix:
-    return RatingMatrix.of(_training(spark, folder))
+    return RatingMatrix.of(materialize(ordered_ratings(load_table(spark, folder, "ratings_train"))))

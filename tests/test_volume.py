@@ -16,6 +16,7 @@ from footfall.operators.itemset_upkeep import grow_itemsets, start_itemsets
 from footfall.operators.itemsets import frequent_itemsets, support_sweep
 from footfall.operators.minhash import DEFAULT_LAYOUT, band_buckets, signatures
 from footfall.operators.overlap import jaccard_pairs
+from footfall.operators.recommend.item_based import ItemNeighbourhood
 from footfall.operators.recommend.matrix import RatingMatrix, ordered_ratings
 from footfall.operators.recommend.user_based import UserNeighbourhood
 from footfall.plans import grouping
@@ -197,3 +198,10 @@ def test_sizes_that_just_fit_a_narrow_number_add_up(table):
     rows = [(key, n + shift) for key, shift in (("a", 0), ("b", 27)) for n in range(127)]
     nearest = similarity.most_similar(table(rows, "key string, member int"), 1, min_shared=2)
     assert_rows(nearest, [("a", 1, "b", 100, 100 / 154), ("b", 1, "a", 100, 100 / 154)])
+
+
+def test_centred_item_predictions_shuffle_no_row_per_neighbour(spark, sets):
+    neighbourhood = neighbourhood_of(sets, ItemNeighbourhood)
+    with shuffled(spark) as totals:
+        assert len(neighbourhood.predict().collect()) == N_KEYS
+    assert totals["rows"] < 4 * N_KEYS
