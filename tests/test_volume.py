@@ -212,3 +212,10 @@ def test_user_predictions_shuffle_no_row_per_neighbour(spark, sets):
     with shuffled(spark) as totals:
         assert len(neighbourhood.predict().collect()) == N_KEYS
     assert totals["rows"] < 4 * N_KEYS
+
+
+def test_uncentred_item_predictions_shuffle_no_row_per_neighbour(spark, sets):
+    neighbourhood = neighbourhood_of(sets, ItemNeighbourhood)
+    with shuffled(spark) as totals:
+        assert len(neighbourhood.predict_uncentred().collect()) == N_KEYS
+    assert totals["rows"] < 4 * N_KEYS
