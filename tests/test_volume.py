@@ -21,6 +21,8 @@ from footfall.operators.recommend.matrix import RatingMatrix, ordered_ratings
 from footfall.operators.recommend.user_based import UserNeighbourhood
 from footfall.plans import grouping
 from footfall.plans.staging import materialize
+from footfall.queries.ratings import user_cf_predictions
+from footfall.sources.readers import table_path
 from footfall.sources.store import Store
 from tests.support import assert_rows
 
@@ -29,7 +31,7 @@ N_KEYS, N_MEMBERS = 2000, 200
 
 @contextmanager
 def shuffled(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``rows`` and ``bytes`` that the jobs of a block write to shuffles."""
+    """Count the ``rows`` and ``bytes`` that a block's jobs shuffle, and the bytes ``written``."""
     context, totals, tag = spark.sparkContext, Counter(), uuid4().hex
     context.addJobTag(tag)
     try:
@@ -43,6 +45,7 @@ def shuffled(spark: SparkSession) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(number):
             stage = engine.statusStore().lastStageAttempt(number)
             totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            totals.update(written=stage.outputBytes())
     assert totals["rows"]
 
 
@@ -219,3 +222,48 @@ def test_uncentred_item_predictions_shuffle_no_row_per_neighbour(spark, sets):
     with shuffled(spark) as totals:
         assert len(neighbourhood.predict_uncentred().collect()) == N_KEYS
     assert totals["rows"] < 4 * N_KEYS
+
+
+@pytest.fixture(scope="module")
+def ratings(sets):
+    stars = "1D + pmod(hash(*), 5) AS stars"
+    return materialize(sets.selectExpr("key AS user_id", "member AS business_id", stars))
+
+
+def test_a_matrix_shuffles_each_rating_once_per_side(spark, ratings, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with shuffled(spark) as totals:
+        matrix = RatingMatrix.of(ratings, clean=True)
+    assert matrix.totals.n_ratings == ratings.count()
+    assert totals["rows"] < 3 * ratings.count()
+
+
+def test_the_lists_of_raters_travel_packed(spark, ratings, monkeypatch):
+    monkeypatch.setattr(meetings, "BLOCK_MEETINGS", 20_000)
+    monkeypatch.setattr(meetings, "TASK_BLOCKS", 1)
+    matrix, asked = RatingMatrix.of(ratings), materialize(ratings.dropDuplicates(["user_id"]))
+    with shuffled(spark) as totals:
+        assert len(UserNeighbourhood(matrix, asked).predict().collect()) == N_KEYS
+    assert totals["bytes"] < 200 * ratings.count()
+
+
+def test_requests_by_way_of_a_hub_are_weighed_without_a_row_per_pair(spark, ratings):
+    at_hub = ratings.selectExpr("user_id", "'hub' AS business_id", "5D AS stars").distinct()
+    matrix = RatingMatrix.of(materialize(ratings.union(at_hub.where("user_id >= '4'"))))
+    asked = materialize(at_hub.where("user_id < '4'"))
+    with shuffled(spark) as totals:
+        UserNeighbourhood(matrix, asked)
+    assert totals["rows"] < 5 * ratings.count()
+
+
+def written_by(query, ratings, folder) -> int:
+    """The bytes that a query writes on its way to predicting all ``ratings`` from themselves."""
+    for name in ("ratings_train", "ratings_val"):
+        ratings.write.parquet(table_path(folder, name))
+    with shuffled(ratings.sparkSession) as totals:
+        assert len(query(ratings.sparkSession, folder).collect()) == ratings.count()
+    return totals["written"]
+
+
+def test_user_predictions_write_no_weight_per_peer(ratings, tmp_path):
+    assert written_by(user_cf_predictions, ratings, str(tmp_path)) < 60 * ratings.count()
