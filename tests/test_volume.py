@@ -21,7 +21,7 @@ from footfall.operators.recommend.matrix import RatingMatrix, ordered_ratings
 from footfall.operators.recommend.user_based import UserNeighbourhood
 from footfall.plans import grouping
 from footfall.plans.staging import materialize
-from footfall.queries.ratings import user_cf_predictions
+from footfall.queries.ratings import item_cf_predictions, user_cf_predictions
 from footfall.sources.readers import table_path
 from footfall.sources.store import Store
 from tests.support import assert_rows
@@ -267,3 +267,8 @@ def written_by(query, ratings, folder) -> int:
 
 def test_user_predictions_write_no_weight_per_peer(ratings, tmp_path):
     assert written_by(user_cf_predictions, ratings, str(tmp_path)) < 60 * ratings.count()
+
+
+def test_item_predictions_write_no_weight_per_peer(ratings, tmp_path):
+    swapped = ratings.toDF("business_id", "user_id", "stars")
+    assert written_by(item_cf_predictions, swapped, str(tmp_path)) < 60 * ratings.count()
